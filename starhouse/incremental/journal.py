@@ -20,6 +20,9 @@ from starhouse.sources import files
 from starhouse.sources.scratch import materialize
 from starhouse.sources.warehouse import Warehouse, load_time, stamp
 
+# Marker files: in a delivery's folder, and beside those folders for the name of the latest one.
+_STARTED, _APPLIED, _LATEST = "_STARTED", "_APPLIED", "_LATEST"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -46,11 +49,11 @@ class Journal:
         self._spark = warehouse.spark
         self._table = table
         self._delivery = delivery
-        self._history = warehouse.path("_journal", table.name, warehouse.load_id(table))
+        self._history = _history_folder(warehouse, table)
 
     def plan(self, find_changes: Callable[[], DataFrame]) -> DataFrame:
         """The delivery's changes: found and recorded the first time, and read back ever after."""
-        if not self._has(self._delivery.name, "_APPLIED"):
+        if not self._has(self._delivery.name, _APPLIED):
             self._take_turn()
         return self._record("changes", find_changes)
 
@@ -72,13 +75,13 @@ class Journal:
 
     def append(self, planned: DataFrame) -> None:
         """Add planned rows, all with new keys, to the table."""
-        if self._has(self._delivery.name, "_APPLIED"):
+        if self._has(self._delivery.name, _APPLIED):
             return
-        if self._has(self._delivery.name, "_STARTED"):
+        if self._has(self._delivery.name, _STARTED):
             planned = absent_rows(planned, self._warehouse.read(self._table), self._table.key)
-        self._mark("_STARTED")
+        self._mark(_STARTED)
         self._warehouse.append(self._table, planned)
-        self._mark("_APPLIED")
+        self._mark(_APPLIED)
 
     def rewrite(self, update: Callable[[DataFrame], DataFrame], partitions: DataFrame | None = None) -> None:
         """Replace the stored rows by what ``update`` makes of them.
@@ -87,7 +90,7 @@ class Journal:
             partitions: Values of the table's one partition column. If given, only these partitions
                 are read and rewritten.
         """
-        if self._has(self._delivery.name, "_APPLIED"):
+        if self._has(self._delivery.name, _APPLIED):
             return
         warehouse, table = self._warehouse, self._table
         if partitions is None:
@@ -96,7 +99,7 @@ class Journal:
             within = F.col(*table.partition_by).isin([value for (value,) in affected])
             rows = self._record("rows", lambda: update(warehouse.read(table).where(within)))
             warehouse.overwrite_partitions(table, rows, affected)
-        self._mark("_APPLIED")
+        self._mark(_APPLIED)
 
     def replace_keys(self, planned: DataFrame, partitions: DataFrame | None = None) -> None:
         """Put the planned rows in the place of all stored rows that have their keys."""
@@ -108,10 +111,10 @@ class Journal:
         self.rewrite(update, partitions)
 
     def _take_turn(self) -> None:
-        pointer = files.join(self._history, "_LATEST")
+        pointer = files.join(self._history, _LATEST)
         latest = files.read_text(self._spark, pointer) if files.exists(self._spark, pointer) else None
         if latest and latest != self._delivery.name:
-            if self._has(latest, "changes/_SUCCESS") and not self._has(latest, "_APPLIED"):
+            if self._has(latest, "changes/_SUCCESS") and not self._has(latest, _APPLIED):
                 raise UnfinishedDelivery(f"Apply {latest} to {self._table.name} again first; it did not end")
         files.write_text(self._spark, pointer, self._delivery.name)
 
@@ -130,7 +133,19 @@ class Journal:
         files.write_text(self._spark, files.join(self._history, self._delivery.name, marker))
 
 
+def inherit_deliveries(warehouse: Warehouse, table: Table, source: Table) -> None:
+    """Note that a table just built from ``source`` contains every delivery that was applied to that."""
+    spark, history = warehouse.spark, _history_folder(warehouse, source)
+    for name in files.list_names(spark, history):
+        if name != _LATEST and files.exists(spark, files.join(history, name, _APPLIED)):
+            files.write_text(spark, files.join(_history_folder(warehouse, table), name, _APPLIED))
+
+
 def with_change_type(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Add ``change_type``: whether planned upserts left the row inserted, updated or unchanged."""
     kinds = changes.selectExpr(key, "IF(before IS NULL, 'inserted', 'updated') AS change_type")
     return rows.join(kinds, key, "left").fillna("unchanged", ["change_type"])
+
+
+def _history_folder(warehouse: Warehouse, table: Table) -> str:
+    return warehouse.path("_journal", table.name, warehouse.load_id(table))

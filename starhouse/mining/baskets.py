@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.measures import ratio
 from starhouse.model.star import Star
 from starhouse.operators.overlaps import overlapping_sets
-from starhouse.sources.scratch import materialize, materialize_counted
+from starhouse.sources.scratch import materialize
 
 
 def item_pairs(star: Star, min_baskets: int = 5) -> DataFrame:
@@ -35,7 +35,7 @@ def frequent_item_sets(star: Star, min_baskets: int = 5, min_support: Fraction =
     contents, all_baskets = _basket_contents(star)
     threshold = max(min_baskets, ceil(all_baskets * min_support))
     frequent = materialize(contents.groupBy("item_name").count().where(f"count >= {threshold}"))
-    baskets, kept = materialize_counted(
+    baskets = materialize(
         contents.join(frequent, "item_name", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_list("item_name").alias("items"))
@@ -43,7 +43,7 @@ def frequent_item_sets(star: Star, min_baskets: int = 5, min_support: Fraction =
     )
     # The miner takes a share and rounds its count up; half a basket less keeps that exact.
     miner = FPGrowth(
-        minSupport=(threshold - 0.5) / max(kept, threshold),
+        minSupport=(threshold - 0.5) / max(baskets.count(), threshold),
         numPartitions=int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
     return miner.fit(baskets).freqItemsets.select(

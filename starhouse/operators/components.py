@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.sources.scratch import materialize, materialize_counted
+from starhouse.sources.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     (name,) = nodes.columns
     steps = []
-    links, remaining = materialize_counted(_simplify(links))
-    while remaining:
+    links = materialize(_simplify(links))
+    while not links.isEmpty():
         merges = materialize(_choose_merges(links, seed=len(steps)))
         steps.append(merges)
         merged = links.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
-        links, remaining = materialize_counted(_simplify(merged.select("new_a", "new_b")))
+        links = materialize(_simplify(merged.select("new_a", "new_b")))
 
     # Following the merges from the last step backwards keeps each join as small as its step.
     steps.insert(0, nodes.selectExpr(f"`{name}` AS node", f"`{name}` AS target"))

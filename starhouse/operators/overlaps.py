@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.frames import union_all
-from starhouse.sources.scratch import materialize, materialize_counted
+from starhouse.sources.scratch import materialize
 
 CROWD = 64
 
@@ -32,11 +32,9 @@ def overlapping_sets(memberships: DataFrame, needed: Column, crowd: int = CROWD)
     """
     memberships = memberships.toDF("set", "element")
     sets = materialize(memberships.groupBy("set").agg(F.count("*").alias("size")).withColumn("needed", needed))
-    crowded, any_crowded = materialize_counted(
-        memberships.groupBy("element").count().where(f"count > {crowd}").select("element")
-    )
+    crowded = materialize(memberships.groupBy("element").count().where(f"count > {crowd}"))
     pairs = _pairs_within_elements(memberships.join(crowded, "element", "left_anti"))
-    if any_crowded:
+    if not crowded.isEmpty():
         on_crowded = materialize(memberships.join(crowded, "element", "left_semi"))
         pairs = _add_crowded(materialize(pairs), on_crowded, sets, crowd)
     return (

@@ -21,27 +21,22 @@ def load_tables(
     tables: Sequence[Table],
     calendar: Calendar = DEFAULT_CALENDAR,
     loaded_at: datetime | None = None,
-) -> dict[str, int]:
+) -> None:
     """Build the tables side by side, stamp them with one load time and replace their stored rows.
 
     Order lines take their item ids from the stored ``dim_items``, so loading them loads that first.
-
-    Returns:
-        The number of rows written, by table name.
     """
     star = FeedStar(warehouse.spark, raw, calendar)
     moment = load_time(loaded_at)
-    written = {}
 
     def load(table: Table) -> None:
         if table == FACT_ORDER_ITEMS:
             load(DIM_ITEMS)
             star.use_stored(DIM_ITEMS, warehouse.items)
-        written[table.name] = warehouse.load(table, stamp(star.table(table), table, moment))
+        warehouse.load(table, stamp(star.table(table), table, moment))
 
     independent = [table for table in tables if table != DIM_ITEMS or FACT_ORDER_ITEMS not in tables]
     for_each(warehouse.spark, independent, load)
-    return written
 
 
 def quarantine_findings(warehouse: Warehouse, raw: Feeds, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:

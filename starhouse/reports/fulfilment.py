@@ -23,6 +23,7 @@ from starhouse.operators.ranking import exact_percentiles
 from starhouse.operators.running import SECONDS_BITS, running_total
 from starhouse.operators.runs import neighbours
 from starhouse.sources.scratch import materialize
+from starhouse.sources.warehouse import Warehouse
 
 ORDER_TIMINGS = Table(
     "order_timings",
@@ -48,6 +49,11 @@ def order_timings(star: Star) -> DataFrame:
     return timed_orders(star).withColumns(minutes).select(ORDER_TIMINGS.columns)
 
 
+def store_order_timings(warehouse: Warehouse, star: Star | None = None) -> None:
+    """Replace the warehouse's table ``order_timings``, from its own star unless another is given."""
+    warehouse.overwrite(ORDER_TIMINGS, order_timings(star or warehouse))
+
+
 def mean_times_by_store(star: Star) -> DataFrame:
     """Each store's mean minutes per phase over its orders that passed all stages, fastest store first."""
     totals = _phase_totals(star, "store_id").join(star.stores, "store_id")

@@ -169,8 +169,7 @@ def campaign_period_lift(spark: SparkSession, feed_dir: str) -> DataFrame:
 def order_timings(spark: SparkSession, feed_dir: str, destination: str | None = None) -> DataFrame:
     """Store one row per order with its milestones and durations, replacing earlier rows, and read it."""
     warehouse = Warehouse.at(spark, destination)
-    timings = fulfilment.order_timings(FeedStar.from_folder(spark, feed_dir))
-    warehouse.overwrite(fulfilment.ORDER_TIMINGS, timings)
+    fulfilment.store_order_timings(warehouse, FeedStar.from_folder(spark, feed_dir))
     return warehouse.table(fulfilment.ORDER_TIMINGS)
 
 

@@ -18,7 +18,7 @@ _QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME = re.compile(r"^\s*--\s*name:\s*([A-Za-z0-9_]+)", re.MULTILINE)
 
-RESULT_FORMATS = {"parquet": {}, "csv": CSV_DIALECT}
+RESULT_FORMATS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": True}}
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ def split_statements(script: str) -> list[Statement]:
 def run_script(warehouse: Warehouse, script: str, output_dir: str, result_format: str = "parquet") -> DataFrame:
     """Run the statements in order and write each result to ``<output_dir>/<number>_<name>``.
 
-    Results are written by the executors, so they may be of any size. A statement without a result,
-    such as one that defines a view for later ones, writes nothing.
+    Results are written by the executors, so they may be of any size; an existing one is never replaced.
+    A statement without a result, such as one that defines a view for later ones, writes nothing.
 
     Returns:
         Per statement: ``statement_no``, ``name``, ``columns``, ``row_count`` and ``result_folder``.
@@ -64,7 +64,8 @@ def run_script(warehouse: Warehouse, script: str, output_dir: str, result_format
         if result.columns:
             folder = f"{statement.number:02d}_{statement.name}"
             path = files.join(output_dir, folder)
-            rows = files.write_rows(result, path, "overwrite", result_format, **options)
+            result.write.save(path, result_format, **options)
+            rows = spark.read.load(path, result_format, result.schema, **options).count()
         return single_row(
             spark,
             statement_no=statement.number,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import month_start
 from starhouse.model.star import Star
 from starhouse.model.tables import Attribute, Table
+from starhouse.sources.warehouse import Warehouse
 
 # 2**14 registers: at most 16 kB per sketch, for a standard error below 1%.
 REGISTER_BITS = 14
@@ -30,8 +31,14 @@ def member_sketches(star: Star) -> DataFrame:
     )
 
 
-def member_estimates(sketches: DataFrame) -> DataFrame:
-    """Estimates per store and month, per store, per month and overall; null stands for "all"."""
+def store_member_sketches(warehouse: Warehouse, star: Star | None = None) -> None:
+    """Replace the warehouse's table ``member_sketches``, from its own star unless another is given."""
+    warehouse.overwrite(MEMBER_SKETCHES, member_sketches(star or warehouse))
+
+
+def member_estimates(warehouse: Warehouse) -> DataFrame:
+    """From the stored sketches, estimates by store, by month, by both and overall; null stands for all."""
+    sketches = warehouse.table(MEMBER_SKETCHES)
     return sketches.cube("store_id", "order_month").agg(
         F.sum("total_orders").alias("total_orders"),
         F.hll_sketch_estimate(F.hll_union_agg("members")).alias("members_estimate"),

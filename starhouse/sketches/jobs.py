@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.plans.builds import FeedStar
-from starhouse.sketches import sales, store_overlap
-from starhouse.sketches.distinct_members import MEMBER_SKETCHES, member_estimates, member_sketches
+from starhouse.sketches import distinct_members, sales, store_overlap
 from starhouse.sources.warehouse import Warehouse
 
 
 def approx_ordering_members(spark: SparkSession, feed_dir: str, destination: str | None = None) -> DataFrame:
     """Store a sketch of the ordering members per store and month, and estimate all totals from those."""
     warehouse = Warehouse.at(spark, destination)
-    warehouse.overwrite(MEMBER_SKETCHES, member_sketches(FeedStar.from_folder(spark, feed_dir)))
-    return member_estimates(warehouse.table(MEMBER_SKETCHES))
+    distinct_members.store_member_sketches(warehouse, FeedStar.from_folder(spark, feed_dir))
+    return distinct_members.member_estimates(warehouse)
 
 
 def approx_order_value_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:

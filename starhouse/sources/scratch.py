@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, survives the loss of executors, and gives the optimiser
     the true size of the rows.
     """
-    return materialize_counted(rows)[0]
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, also giving the number of rows without a second job."""
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark, "rows"), "table")
-    count = files.write_rows(rows, path, "errorifexists")
-    return spark.read.schema(rows.schema).parquet(path), count
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the length of a block; their lineage remains in case an executor is lost."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.concurrency import for_each
 from starhouse.model.calendar import Calendar
 from starhouse.model.star import Star
 from starhouse.model.tables import DIM_DATES, TABLES, Table
@@ -76,53 +77,57 @@ class Warehouse(Star):
         for table in TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def load(self, table: Table, rows: DataFrame) -> int:
+    def row_counts(self, tables: Sequence[Table] = TABLES) -> dict[str, int]:
+        """Count and log the stored rows of each table. Only the files' footers are read."""
+        counts = for_each(self.spark, tables, lambda table: self.read(table).count())
+        for table, count in counts.items():
+            log.info("%s: %d rows", table.name, count)
+        return {table.name: count for table, count in counts.items()}
+
+    def load(self, table: Table, rows: DataFrame) -> None:
         """Replace the table with a fresh load, to which no delivery has been applied yet."""
         files.write_text(self.spark, self.path("_loads", table.name), uuid.uuid4().hex)
+        self.overwrite(table, rows)
         if table == DIM_DATES:
             vars(self).pop("calendar", None)
-        return self.overwrite(table, rows)
 
     def load_id(self, table: Table) -> str:
         """A name for the table's latest fresh load."""
         return files.read_text(self.spark, self.path("_loads", table.name))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> int:
-        """Replace all rows of the table; returns how many were written."""
-        return self._write(table, rows, "overwrite", partitionOverwriteMode="static")
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace all rows of the table."""
+        self._write(table, rows, "overwrite", partitionOverwriteMode="static")
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to the table; returns how many were written."""
-        return self._write(table, rows, "append")
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to the table."""
+        self._write(table, rows, "append")
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[Row]) -> int:
+    def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[Row]) -> None:
         """Make ``rows`` the whole content of the given partitions and leave all others untouched."""
         if not self.partitioned:
             raise ValueError(f"{table.name} is not stored in partitions")
-        written = self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over a partition that gets no rows, so that one is emptied by name.
         stored = _as_stored(rows, table)
         filled = stored.select(*table.partition_by).distinct().collect()
         for partition in set(partitions) - set(filled):
             folder = self.path(table.name, *(f"{name}={partition[name]}" for name in table.partition_by))
             stored.drop(*table.partition_by).where("false").write.parquet(folder, mode="overwrite")
-        return written
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows that were set aside, replacing earlier ones of that name, and return them as stored."""
         path = self.path("quarantine", name)
-        log.info("%s: %d findings quarantined", name, files.write_rows(rows, path, "overwrite"))
+        rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, **options) -> int:
+    def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
         rows = _as_stored(rows, table)
+        writer = rows.write
         if self.partitioned and table.partition_by:
             # Unlike a repartition, a rebalance splits a large partition over several tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-            options["partitionBy"] = list(table.partition_by)
-        written = files.write_rows(rows, self.path(table.name), mode, **options)
-        log.info("%s: %d rows written", table.name, written)
-        return written
+            writer = rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
+        writer.options(**options).parquet(self.path(table.name), mode=mode)
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:

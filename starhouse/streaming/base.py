@@ -18,7 +18,7 @@ from starhouse.concurrency import for_each
 from starhouse.model.feeds import POSITION, Feed
 from starhouse.sources import files
 from starhouse.sources.feeds import Feeds
-from starhouse.sources.scratch import scratch_folder
+from starhouse.sources.scratch import cached, scratch_folder
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming.upserts import UpsertTable
 
@@ -91,17 +91,6 @@ class StreamJob(ABC):
             self.store(rows, batch_id)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the length of a block; their lineage remains in case an executor is lost."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's first row, emitted once, in the batch in which the key is first seen.
 

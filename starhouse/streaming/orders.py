@@ -12,8 +12,9 @@ from starhouse.operators.ranking import rank_by_count
 from starhouse.plans import builds
 from starhouse.quality.findings import all_findings
 from starhouse.reports.items import item_sales
+from starhouse.sources.scratch import cached
 from starhouse.sources.warehouse import Warehouse, load_time, stamp
-from starhouse.streaming.base import StreamJob, cached, first_arrivals
+from starhouse.streaming.base import StreamJob, first_arrivals
 
 
 class OrderIngest(StreamJob):
