@@ -36,8 +36,13 @@ SHORTHANDS = {
 
 
 def crosscheck_sql(package: str, name: str) -> str:
-    """The complete statement ``<package>/sql/<name>.sql``, with the star's tables put before it."""
-    return _expand(f"{_read('plans', 'star_tables')}SELECT * FROM (\n{_read(package, name)})")
+    """The statement ``<package>/sql/<name>.sql``, ready to run."""
+    return with_star_tables(_read(package, name))
+
+
+def with_star_tables(query: str) -> str:
+    """A query on the star's tables, completed so that it runs on the raw feeds."""
+    return _expand(f"{_read('plans', 'star_tables')}SELECT * FROM (\n{query})")
 
 
 def _read(package: str, name: str) -> str:

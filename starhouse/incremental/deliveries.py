@@ -41,7 +41,7 @@ def upsert_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     journal = _begin(warehouse, FACT_ORDERS, delivery)
     incoming = last_per_key(builds.accepted_orders(delivery.rows), ["order_id"]).drop(POSITION)
     changes = journal.plan_upserts(incoming.withColumn("order_month", month_start("order_date")))
-    months = changes.selectExpr("explode(array(order_month, before.order_month)) AS order_month").dropna()
+    months = changes.selectExpr("explode(array(order_month, before.order_month)) AS order_month")
     journal.replace_keys(changes, partitions=months)
     return changes
 

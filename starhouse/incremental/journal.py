@@ -18,7 +18,7 @@ from starhouse.model.tables import Table
 from starhouse.operators.keys import absent_rows, changed_rows
 from starhouse.sources import files
 from starhouse.sources.scratch import materialize
-from starhouse.sources.warehouse import Warehouse, load_time, stamp
+from starhouse.sources.warehouse import Warehouse, load_time, partition_values, stamp
 
 # Marker files: in a delivery's folder, and beside those folders for the name of the latest one.
 _STARTED, _APPLIED, _LATEST = "_STARTED", "_APPLIED", "_LATEST"
@@ -95,8 +95,8 @@ class Journal:
         warehouse, table = self._warehouse, self._table
         if partitions is None:
             warehouse.overwrite(table, self._record("rows", lambda: update(warehouse.read(table))))
-        elif affected := partitions.distinct().collect():
-            within = F.col(*table.partition_by).isin([value for (value,) in affected])
+        elif affected := partition_values(partitions, *table.partition_by):
+            within = F.col(*table.partition_by).cast("string").isin(affected)
             rows = self._record("rows", lambda: update(warehouse.read(table).where(within)))
             warehouse.overwrite_partitions(table, rows, affected)
         self._mark(_APPLIED)

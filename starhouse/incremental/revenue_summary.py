@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.incremental.journal import Delivery, Journal
-from starhouse.model.tables import MONEY_TOTAL, Attribute, Table
+from starhouse.incremental.journal import Delivery, Journal, inherit_deliveries
+from starhouse.model.tables import FACT_ORDERS, MONEY_TOTAL, Attribute, Table
 from starhouse.reports.revenue import average_order_value
 from starhouse.sources.warehouse import Warehouse
 
@@ -30,6 +30,7 @@ _MEASURES = ["total_orders", "priced_orders", "revenue"]
 def build(warehouse: Warehouse) -> None:
     """Summarise the stored orders from scratch."""
     warehouse.load(REVENUE_SUMMARY, _add_up(_contributions(warehouse.orders, sign=1)))
+    inherit_deliveries(warehouse, REVENUE_SUMMARY, source=FACT_ORDERS)
 
 
 def update(warehouse: Warehouse, delivery: Delivery, changes: DataFrame) -> None:

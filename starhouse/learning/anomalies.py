@@ -43,16 +43,21 @@ class Signal:
     min_spread: float
 
 
-# asinh acts like a logarithm on large values, but also takes zero and negative ones.
-_DISCOUNT = "asinh(try_divide(subtotal - total, abs(subtotal)))"
+def _signed_log(expression: str) -> str:
+    """Like a logarithm on large values, but also defined for zero and negative ones."""
+    return f"signum({expression}) * log1p(abs({expression}))"
+
+
+_DISCOUNT = _signed_log("try_divide(subtotal - total, abs(subtotal))")
+
 SIGNALS = (
-    Signal("total", "asinh(total)", 0.1),
+    Signal("total", _signed_log("total"), 0.1),
     Signal("campaign_discount", f"IF(campaign_id <> '{DEFAULT_KEY}', {_DISCOUNT}, NULL)", 0.02),
     Signal("other_discount", f"IF(campaign_id = '{DEFAULT_KEY}', {_DISCOUNT}, NULL)", 0.02),
-    Signal("basket_size", "asinh(coalesce(lines, 0))", 0.2),
-    Signal("subtotal_gap", "asinh(subtotal) - asinh(line_sum)", 0.1),
-    Signal("processing_time", "asinh(processing_seconds / 60)", 0.1),
-    Signal("delivery_time", "asinh(delivery_seconds / 60)", 0.1),
+    Signal("basket_size", "log1p(coalesce(lines, 0))", 0.2),
+    Signal("subtotal_gap", f"{_signed_log('subtotal')} - {_signed_log('line_sum')}", 0.1),
+    Signal("processing_time", _signed_log("processing_seconds / 60"), 0.1),
+    Signal("delivery_time", _signed_log("delivery_seconds / 60"), 0.1),
 )
 
 

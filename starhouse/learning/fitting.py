@@ -29,14 +29,14 @@ def one_hot(expression: str, values: range) -> list[str]:
 
 
 def fit_kmeans(points: DataFrame, key: str, starts: int = 1, **parameters) -> KMeansModel | None:
-    """The best of several seeded k-means fits; None if there are no points.
+    """The best of several seeded k-means fits; None unless there are two different points.
 
     MLlib draws its first centres task by task. The points are therefore laid out by their unique
     ``key`` and their number alone, whatever the size of the cluster or of the input files.
     """
     points = materialize(points)
-    count = points.count()
-    if not count:
+    count, varied = points.selectExpr("count(*)", "min(xxhash64(features)) < max(xxhash64(features))").first()
+    if not varied:
         return None
     with cached(points.repartition(ceil(count / _POINTS_PER_TASK), key).sortWithinPartitions(key)) as laid_out:
         fits = for_each(points.sparkSession, range(starts), lambda seed: KMeans(seed=seed, **parameters).fit(laid_out))

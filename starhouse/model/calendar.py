@@ -20,7 +20,7 @@ class Calendar:
 
     def covers(self, column: str) -> Column:
         """Whether a date is in the calendar: a range test, which reaches the scan where a join would not."""
-        return F.col(column).between(self.start, self.end)
+        return F.expr(f"{column} >= DATE '{self.start}' AND {column} <= DATE '{self.end}'")
 
 
 DEFAULT_CALENDAR = Calendar(date(2020, 1, 1), date(2025, 12, 31))

@@ -38,10 +38,10 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Lay archived lines out as files again, in pieces, so that many tasks share a large file.
 
     Returns:
-        ``stored_name`` for each ``file_name``. A name that is unsafe in a path is stored as its digest.
+        ``stored_name`` for each ``file_name``. Any but a plain ``*.csv`` name is stored as its digest.
     """
     name = F.col("file_name")
-    stored_name = F.when(name.rlike(r"\A\w[\w.-]{0,62}\z"), name).otherwise(F.sha2(name, 256))
+    stored_name = F.when(name.rlike(r"\A[\w.-]{1,100}\.csv\z"), name).otherwise(F.sha2(name, 256))
     ordered = lines.withColumn(_PIECES_OF, stored_name).orderBy(_PIECES_OF, POSITION)
     ordered.select(_PIECES_OF, "line_text").write.partitionBy(_PIECES_OF).text(folder)
     return lines.select("file_name").distinct().withColumn("stored_name", stored_name)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import for_each
@@ -30,6 +30,12 @@ def stamp(rows: DataFrame, table: Table, loaded_at: Column) -> DataFrame:
     return rows.withColumns({name: loaded_at for name in table.audit})
 
 
+def partition_values(rows: DataFrame, column: str) -> set[str]:
+    """The values of a partition column that occur in the rows, as they are written in folder names."""
+    values = rows.select(column).dropna().distinct()
+    return {value for (value,) in values.select(F.col(column).cast("string")).collect()}
+
+
 class Warehouse(Star):
     """The tables under one root folder. Only one job may write to a table at a time.
 
@@ -103,17 +109,20 @@ class Warehouse(Star):
         """Add rows to the table."""
         self._write(table, rows, "append")
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[Row]) -> None:
-        """Make ``rows`` the whole content of the given partitions and leave all others untouched."""
+    def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: set[str]) -> None:
+        """Make ``rows`` the whole content of the given partitions and leave all others untouched.
+
+        The table must have one partition column; ``partitions`` are as ``partition_values`` gives them.
+        """
         if not self.partitioned:
             raise ValueError(f"{table.name} is not stored in partitions")
+        (column,) = table.partition_by
         self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over a partition that gets no rows, so that one is emptied by name.
         stored = _as_stored(rows, table)
-        filled = stored.select(*table.partition_by).distinct().collect()
-        for partition in set(partitions) - set(filled):
-            folder = self.path(table.name, *(f"{name}={partition[name]}" for name in table.partition_by))
-            stored.drop(*table.partition_by).where("false").write.parquet(folder, mode="overwrite")
+        for value in partitions - partition_values(stored, column):
+            folder = self.path(table.name, f"{column}={value}")
+            stored.drop(column).where("false").write.parquet(folder, mode="overwrite")
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows that were set aside, replacing earlier ones of that name, and return them as stored."""

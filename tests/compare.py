@@ -6,6 +6,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+import starhouse
+from starhouse.crosscheck import with_star_tables
+
+# The package of every job that has a SQL statement.
+PACKAGES = {
+    path.stem: path.parents[1].name
+    for path in sorted(Path(starhouse.__file__).parent.glob("*/sql/*.sql"))
+    if path.stem != "star_tables"
+}
+
 
 def duckdb_over(feed_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which every Parquet file of the folder is a view."""
@@ -15,6 +25,12 @@ def duckdb_over(feed_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(feed_dir: str, sql: str) -> list[tuple]:
+    """The rows of a query on the star's tables, as DuckDB builds them from the feeds."""
+    with duckdb_over(feed_dir) as connection:
+        return connection.sql(with_star_tables(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, feed_dir: str) -> None:
     with duckdb_over(feed_dir) as connection:
         expected = connection.sql(sql)
