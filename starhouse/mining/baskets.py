@@ -3,12 +3,12 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.measures import ratio
 from starhouse.model.star import Star
+from starhouse.operators.frames import single_row, union_all
 from starhouse.operators.overlaps import overlapping_sets
 from starhouse.sources.scratch import materialize
 
@@ -29,29 +29,44 @@ def item_pairs(star: Star, min_baskets: int = 5) -> DataFrame:
 def frequent_item_sets(star: Star, min_baskets: int = 5, min_support: Fraction = Fraction(5, 1000)) -> DataFrame:
     """All sets of items that lie in at least ``min_baskets`` baskets and in that share of all baskets.
 
-    Rare items are dropped before the baskets are assembled. What is left of any basket, even a tab
-    with countless one-off names, is no longer than the mean basket divided by ``min_support``.
+    Sets grow one item at a time, in name order, and only frequent sets are grown. Each size takes one
+    scan of the baskets that shuffles nothing but counts, so no task ever holds all baskets of an
+    item, as it would for an FP-tree. Rare items are dropped first: what is left of any basket, even a
+    tab with countless one-off names, is no longer than the mean basket divided by ``min_support``.
     """
     contents, all_baskets = _basket_contents(star)
     threshold = max(min_baskets, ceil(all_baskets * min_support))
-    frequent = materialize(contents.groupBy("item_name").count().where(f"count >= {threshold}"))
+    empty_set = single_row(contents.sparkSession, set_id=0, item_names=F.array().cast("array<string>"))
+    sizes = [_frequent(contents.withColumn("parent_id", F.lit(0)), empty_set, threshold)]
     baskets = materialize(
-        contents.join(frequent, "item_name", "left_semi")
+        contents.join(sizes[0], "item_name", "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("item_name").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list("item_name")).alias("rest"))
+        .where("array_size(rest) > 1")
+        .selectExpr("0 AS set_id", "rest")
     )
-    # The miner takes a share and rounds its count up; half a basket less keeps that exact.
-    miner = FPGrowth(
-        minSupport=(threshold - 0.5) / max(baskets.count(), threshold),
-        numPartitions=int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("item_names"),
-        F.array_size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        ratio("freq", F.lit(all_baskets)).alias("support"),
+    occurrences = baskets
+    while not sizes[-1].isEmpty():
+        found = _extensions(occurrences).join(sizes[-1], ["parent_id", "item_name"])
+        occurrences = found.selectExpr("set_id", "slice(rest, place + 2, array_size(rest)) AS rest")
+        sizes.append(_frequent(_extensions(occurrences), sizes[-1], threshold))
+    support = ratio("order_count", F.lit(all_baskets)).alias("support")
+    return union_all(sizes).select("item_names", F.array_size("item_names").alias("set_size"), "order_count", support)
+
+
+def _extensions(occurrences: DataFrame) -> DataFrame:
+    """An occurrence is a set in a basket, with the ``rest`` of the items after it; each of those extends it."""
+    return occurrences.selectExpr("set_id AS parent_id", "posexplode(rest) AS (place, item_name)", "rest")
+
+
+def _frequent(extensions: DataFrame, parents: DataFrame, threshold: int) -> DataFrame:
+    """The extensions that occur often enough. Their ids are arbitrary, but fixed once they are written."""
+    counts = extensions.groupBy("parent_id", "item_name").agg(F.count("*").alias("order_count"))
+    named = counts.where(f"order_count >= {threshold}").join(
+        parents.selectExpr("set_id AS parent_id", "item_names"), "parent_id"
     )
+    grown = {"item_names": F.array_append("item_names", F.col("item_name")), "set_id": F.monotonically_increasing_id()}
+    return materialize(named.withColumns(grown))
 
 
 def _basket_contents(star: Star) -> tuple[DataFrame, int]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.model.feeds import POSITION
@@ -10,12 +10,12 @@ from starhouse.model.feeds import POSITION
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = POSITION) -> DataFrame:
     """For each key, the row that is lowest in ``order``, which must be unique within the key."""
-    return _one_per_key(rows, key, "min_by", order)
+    return _one_per_key(rows, key, F.asc(order))
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str = POSITION) -> DataFrame:
     """For each key, the row that is highest in ``order``, which must be unique within the key."""
-    return _one_per_key(rows, key, "max_by", order)
+    return _one_per_key(rows, key, F.desc(order))
 
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -43,13 +43,15 @@ def _matching(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return stored.join(incoming.select(key), key, "left_semi")
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str) -> DataFrame:
-    """An aggregate rather than a window: a hot key shrinks to one row per task before the shuffle.
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    """Spark plans this as a group limit that every task applies *before* the shuffle.
 
-    Picking column by column lets Spark prune the ones that nobody reads. The key is picked like any
-    other column, so that a later join on it shuffles this side afresh: adaptive execution splits a
-    hot key of the other side only if both sides come straight from a shuffle.
+    A hot key therefore brings one row per task to the window, just as with an aggregate, in half the
+    time and with unread columns pruned.
+
+    The key is read back through the window so that a later join on it shuffles this side afresh:
+    adaptive execution splits a hot key of the other side only if both come straight from a shuffle.
     """
-    groups = [F.expr(f"`{name}` AS `_key_{name}`") for name in key]
-    picks = [F.expr(f"{pick}(`{name}`, `{order}`) AS `{name}`") for name in rows.columns]
-    return rows.groupBy(groups).agg(*picks).select(rows.columns)
+    leading = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    keys = {name: F.first(name).over(leading) for name in key}
+    return rows.withColumns({**keys, "_place": F.row_number().over(leading)}).where("_place = 1").drop("_place")

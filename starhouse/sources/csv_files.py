@@ -30,8 +30,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     name = F.regexp_replace(FILE_PATH, rf"\A.*?/(?:{_PIECES_OF}=([^/]+)/[^/]+|([^/]+))\z", "$1$2")
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    lines = land(scan, [F.col("value").alias("line_text")])
-    return lines.select(POSITION, unescaped.alias("file_name"), "line_text")
+    return land(scan, [F.col("value").alias("line_text")], [unescaped.alias("file_name")])
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Land text files as Parquet, giving every row its position in the delivery."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,27 +11,25 @@ from starhouse.sources.scratch import materialize
 FILE_PATH = "file_path"
 
 
-def land(scan: DataFrame, columns: list[Column]) -> DataFrame:
-    """Select ``columns`` from a file scan, adding ``file_path`` and ``feed_pos``.
+def land(scan: DataFrame, columns: Sequence[Column], file_columns: Sequence[Column] = ()) -> DataFrame:
+    """Select ``columns`` from a file scan and add ``feed_pos``.
 
     Positions count from 1 through the files in name order, where numbers in names compare by value.
     The text is scanned once, in parallel splits; every later pass reads the landed copy, so it sees
     the same positions even if the cluster has changed size in between.
+
+    Args:
+        file_columns: Further columns in terms of ``file_path``, which are computed once per split.
     """
-    landed = materialize(
-        scan.select(
-            *columns,
-            F.col("_metadata.file_path").alias(FILE_PATH),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
+    location = [F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_block_start").alias("_split")]
+    landed = materialize(scan.select(*columns, *location, F.monotonically_increasing_id().alias("_row")))
     # One row per input split: no more than Spark has already listed in order to plan the scan.
     splits = landed.groupBy(FILE_PATH, "_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
     rows_so_far = F.sum("rows").over(Window.orderBy(_natural_order(FILE_PATH), FILE_PATH, "_split"))
-    shifts = materialize(splits.select(FILE_PATH, "_split", (rows_so_far - F.col("last")).alias("_shift")))
+    shift = (rows_so_far - F.col("last")).alias("_shift")
+    shifts = materialize(splits.select(FILE_PATH, "_split", shift, *file_columns))
     positioned = landed.join(shifts, [FILE_PATH, "_split"]).withColumn(POSITION, F.expr("_row + _shift"))
-    return positioned.drop("_split", "_row", "_shift")
+    return positioned.drop(FILE_PATH, "_split", "_row", "_shift")
 
 
 def _natural_order(name: str) -> Column:

@@ -18,7 +18,7 @@ from starhouse.concurrency import for_each
 from starhouse.model.feeds import POSITION, Feed
 from starhouse.sources import files
 from starhouse.sources.feeds import Feeds
-from starhouse.sources.scratch import cached, scratch_folder
+from starhouse.sources.scratch import scratch_folder
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming.upserts import UpsertTable
 
@@ -27,6 +27,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,6 +40,7 @@ class StreamJob(ABC):
 
     name: str
     feeds: tuple[Feed, ...]
+    stateful = True
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -75,7 +77,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.warehouse.path("streams", self.name, "_checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._store_cached)
+            .foreachBatch(self._receive)
         )
         with _default_settings(self.spark, _STATE_DEFAULTS):
             return writer.start()
@@ -83,12 +85,14 @@ class StreamJob(ABC):
     def _table(self, name: str, key: str, values: str) -> UpsertTable:
         return UpsertTable(self.spark, self.warehouse.path("streams", self.name, name), key, values)
 
-    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful query turns adaptive execution off in its own session. A union takes the session
-        # of its left side, so this gives the batch's joins their skew handling back.
-        adaptive = self.spark.range(0).select().unionByName(batch, allowMissingColumns=True)
-        with cached(adaptive) as rows:
-            self.store(rows, batch_id)
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        if self.stateful:
+            # Every use of the batch would run its state update again, and without adaptive execution,
+            # which a stateful query turns off. A written copy has neither drawback.
+            path = self.warehouse.path("streams", self.name, "_batch")
+            batch.write.parquet(path, mode="overwrite")
+            batch = self.spark.read.schema(batch.schema).parquet(path)
+        self.store(batch, batch_id)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

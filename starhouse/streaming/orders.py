@@ -27,6 +27,7 @@ class OrderIngest(StreamJob):
 
     name = "order_ingest"
     feeds = (ORDER_FEED,)
+    stateful = False
 
     def changes(self, orders: DataFrame) -> DataFrame:
         return orders
@@ -79,6 +80,7 @@ class MonthlyItemSales(StreamJob):
 
     name = "monthly_item_sales"
     feeds = (ORDER_ITEM_FEED,)
+    stateful = False
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -31,6 +31,10 @@ def test_a_report_reads_only_its_columns_and_parses_each_date_once(star):
     assert plan.count("$3-$2-$1") == 1
 
 
+def test_repeats_of_a_key_are_dropped_before_the_shuffle(star):
+    assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*WindowGroupLimit .* 1, Partial", final_plan(star.orders))
+
+
 def test_surrogate_keys_cost_nothing_unless_they_are_read(star):
     assert "Exchange" not in final_plan(star.preferences.drop("preference_id"))
 

@@ -101,6 +101,15 @@ def test_a_running_job_picks_up_new_files(spark, warehouse, tmp_path):
     assert job.result().select("status", "status_rows").collect() == [("Delivered", 2)]
 
 
+@pytest.mark.parametrize("job_type", [orders.OrderIngest, orders.DailyStoreRevenue], ids=lambda job: job.name)
+def test_batches_are_stored_with_adaptive_execution(spark, warehouse, monkeypatch, tmp_path, job_type):
+    sessions = []
+    monkeypatch.setattr(job_type, "store", lambda job, batch, batch_id: sessions.append(batch.sparkSession))
+    deliver(spark.createDataFrame([(1, *order("A"))], ORDER_FEED.schema), str(tmp_path / "inbox"), ORDER_FEED)
+    job_type(warehouse).start(str(tmp_path / "inbox")).awaitTermination()
+    assert [session.conf.get("spark.sql.adaptive.enabled") for session in sessions] == ["true"]
+
+
 def test_a_snapshot_stands_in_for_all_earlier_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 2)
     table = upserts.UpsertTable(spark, str(tmp_path / "table"), key="k string", values="n bigint")
