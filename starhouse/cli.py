@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse import catalog
 from starhouse.incremental import deliveries, revenue_summary, tier_history
-from starhouse.incremental.journal import Delivery, UnfinishedDelivery
+from starhouse.incremental.compaction import compact_orders
+from starhouse.incremental.journal import UnfinishedChange
 from starhouse.model.calendar import DEFAULT_CALENDAR, Calendar
 from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_FEED, ORDER_ITEM_FEED, Feed
 from starhouse.model.tables import FACT_ORDERS, TABLES
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starhouse").setLevel(logging.INFO)
     try:
         args.command(create_session(), args)
-    except (RefreshRefused, UnfinishedDelivery) as refusal:
+    except (RefreshRefused, UnfinishedChange) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -87,7 +88,7 @@ def apply(spark: SparkSession, args: Namespace) -> None:
     """Apply a later delivery, also to the revenue summary or tier history if the warehouse has them."""
     feed, job = _DELIVERY_KINDS[args.name]
     warehouse = Warehouse(spark, args.warehouse)
-    delivery = Delivery(args.delivery, _read_feeds(spark, args, [feed])(feed))
+    delivery = deliveries.Delivery(args.delivery, _read_feeds(spark, args, [feed])(feed))
     changes = job(warehouse, delivery)
     if feed == ORDER_FEED and warehouse.holds(revenue_summary.REVENUE_SUMMARY):
         revenue_summary.update(warehouse, delivery, changes)
@@ -96,6 +97,11 @@ def apply(spark: SparkSession, args: Namespace) -> None:
     log.info("%s: %d rows added or changed", delivery.name, changes.count())
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the order fact."""
+    compact_orders(Warehouse(spark, args.warehouse), args.run).show(PREVIEW_ROWS)
+
+
 def derive(spark: SparkSession, args: Namespace) -> None:
     """Build or rebuild a table that is derived from the star."""
     catalog.DERIVED_TABLES[args.name](Warehouse(spark, args.warehouse))
@@ -187,6 +193,9 @@ def _parser() -> ArgumentParser:
     options = command(apply, _feed_options, _warehouse_option, names=_DELIVERY_KINDS)
     options.add_argument("--delivery", required=True, help="a name by which a repeat is recognised")
 
+    options = command(compact, _warehouse_option)
+    options.add_argument("--run", required=True, help="a new name, or that of a run to complete")
+
     options = command(predict, _warehouse_option, _output_options, names=catalog.PREDICTIONS)
     options.add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first day to predict")
 

@@ -7,6 +7,7 @@ and the shorthands below, such as ``@date(order_date)``.
 
 import re
 from importlib.resources import files
+from string import ascii_lowercase, ascii_uppercase
 
 from starhouse.functions.parsing import MISSING_TOKENS
 
@@ -17,6 +18,7 @@ _CLOCK = r"([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 # A dollar sign stands for the column.
 SHORTHANDS = {
     "text": f"CASE WHEN $ NOT IN {MISSING_TOKENS} THEN $ END",
+    "folded": f"translate(trim($, ' '), '{ascii_uppercase}', '{ascii_lowercase}')",
     "date": f"""CAST(CASE
         WHEN contains($, '0000') THEN NULL
         WHEN regexp_full_match($, '{_DAY_FIRST}') THEN try_strptime(trim($), '%d/%m/%Y')

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from starhouse.model.tables import MONEY_TOTAL
 
+# Enough for any single amount in cents, of either sign.
+CENTS_BITS = 35
+
 
 def money_sum(amount: str | Column) -> Column:
     """The exact sum, skipping nulls; null if there is no amount."""

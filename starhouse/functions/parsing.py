@@ -1,5 +1,7 @@
 """Turn feed text into typed values. Text that does not parse gives null and never fails a job."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def parse_text(column: str) -> Column:
     return F.when(is_present(column), F.col(column))
 
 
+def fold(column: str) -> Column:
+    """The text without outer blanks and with A to Z in lower case, for loose comparisons in any locale."""
+    return F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)
+
+
 def parse_date(column: str) -> Column:
     """The date written as day/month/year or as year-month-day."""
     day_first = _rewrite(column, _DAY_FIRST, "$3-$2-$1")

@@ -4,30 +4,45 @@ Every job quarantines the delivery's faulty rows under ``quarantine/deliveries/<
 the rows that it added or changed. As in a plain load, foreign keys are not tested.
 """
 
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import month_start
+from starhouse.incremental.journal import Journal
 from starhouse.model.feeds import MEMBER_FEED, POSITION
 from starhouse.model.tables import DIM_ITEMS, DIM_MEMBERS, FACT_ORDER_ITEMS, FACT_ORDERS, Table
-from starhouse.incremental.journal import Delivery, Journal
 from starhouse.operators.cleaning import accepted_rows
-from starhouse.operators.keys import absent_rows, last_per_key
+from starhouse.operators.keys import absent_rows, changed_rows, last_per_key
 from starhouse.operators.running import number_rows
 from starhouse.plans import builds
 from starhouse.quality.findings import all_findings
 from starhouse.sources.scratch import materialize
-from starhouse.sources.warehouse import Warehouse
+from starhouse.sources.warehouse import Warehouse, load_time, stamp
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Raw feed rows that arrive after a load. A delivery that is applied again is recognised by its name."""
+
+    name: str
+    rows: DataFrame
+    loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+
+    def stamp(self, rows: DataFrame, table: Table) -> DataFrame:
+        return stamp(rows, table, load_time(self.loaded_at))
 
 
 def insert_new_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Add the delivered orders whose ids are not stored. A stored order always wins."""
-    journal = _begin(warehouse, FACT_ORDERS, delivery)
 
     def new_orders() -> DataFrame:
         incoming = materialize(builds.fact_orders(delivery.rows))
-        return journal.stamped(absent_rows(incoming, warehouse.orders, "order_id"))
+        return delivery.stamp(absent_rows(incoming, warehouse.orders, "order_id"), FACT_ORDERS)
 
+    journal = _begin(warehouse, FACT_ORDERS, delivery)
     inserted = journal.plan(new_orders)
     journal.append(inserted)
     return inserted
@@ -38,9 +53,10 @@ def upsert_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
     An order whose date moves to another month changes both.
     """
+    incoming = last_per_key(builds.accepted_orders(delivery.rows), ["order_id"])
+    incoming = incoming.withColumn("order_month", month_start("order_date"))
     journal = _begin(warehouse, FACT_ORDERS, delivery)
-    incoming = last_per_key(builds.accepted_orders(delivery.rows), ["order_id"]).drop(POSITION)
-    changes = journal.plan_upserts(incoming.withColumn("order_month", month_start("order_date")))
+    changes = journal.plan(lambda: _upserts(warehouse, FACT_ORDERS, incoming, delivery))
     months = changes.selectExpr("explode(array(order_month, before.order_month)) AS order_month")
     journal.replace_keys(changes, partitions=months)
     return changes
@@ -48,36 +64,49 @@ def upsert_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 def upsert_members(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Insert or replace each member by the last valid row. Only a real change renews ``updated_at``."""
+    incoming = last_per_key(accepted_rows(delivery.rows, MEMBER_FEED), ["member_id"])
     journal = _begin(warehouse, DIM_MEMBERS, delivery)
-    incoming = last_per_key(accepted_rows(delivery.rows, MEMBER_FEED), ["member_id"]).drop(POSITION)
-    changes = journal.plan_upserts(incoming)
+    changes = journal.plan(lambda: _upserts(warehouse, DIM_MEMBERS, incoming, delivery))
     journal.replace_keys(changes)
     return changes
 
 
 def append_order_lines(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Append the delivered lines, after any new items. Ids continue as if the feed had been longer."""
-    item_journal = Journal(warehouse, DIM_ITEMS, delivery)
-    line_journal = _begin(warehouse, FACT_ORDER_ITEMS, delivery)
 
     def new_items() -> DataFrame:
         names = materialize(builds.item_names(delivery.rows).join(warehouse.items, "item_name", "left_anti"))
-        return item_journal.stamped(_continue_ids(number_rows(names, "item_id", POSITION), warehouse, DIM_ITEMS))
+        items = number_rows(names, "item_id", POSITION)
+        return delivery.stamp(_continue_ids(items, warehouse, DIM_ITEMS), DIM_ITEMS)
 
     def new_lines() -> DataFrame:
         lines = builds.fact_order_items(delivery.rows, warehouse.items)
-        return line_journal.stamped(_continue_ids(lines, warehouse, FACT_ORDER_ITEMS))
+        return delivery.stamp(_continue_ids(lines, warehouse, FACT_ORDER_ITEMS), FACT_ORDER_ITEMS)
 
+    line_journal = _begin(warehouse, FACT_ORDER_ITEMS, delivery)
+    item_journal = Journal(warehouse, DIM_ITEMS, delivery.name)
     item_journal.append(item_journal.plan(new_items))
     appended = line_journal.plan(new_lines)
     line_journal.append(appended)
     return appended
 
 
+def with_change_type(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Add ``change_type``: whether an upsert's changes left the row inserted, updated or unchanged."""
+    kinds = changes.selectExpr(key, "IF(before IS NULL, 'inserted', 'updated') AS change_type")
+    return rows.join(kinds, key, "left").fillna("unchanged", ["change_type"])
+
+
 def _begin(warehouse: Warehouse, table: Table, delivery: Delivery) -> Journal:
-    findings = all_findings(delivery.rows, table.feed)
-    warehouse.quarantine(f"deliveries/{delivery.name}/{table.feed.name}", findings)
-    return Journal(warehouse, table, delivery)
+    journal = Journal(warehouse, table, delivery.name)
+    warehouse.quarantine(f"deliveries/{delivery.name}/{table.feed.name}", all_findings(delivery.rows, table.feed))
+    return journal
+
+
+def _upserts(warehouse: Warehouse, table: Table, incoming: DataFrame, delivery: Delivery) -> DataFrame:
+    """The new and different rows, with what they replace as ``before``, whose ``created_at`` they keep."""
+    changed = changed_rows(materialize(incoming.drop(POSITION)), warehouse.read(table), table.key)
+    return delivery.stamp(changed, table).withColumn("created_at", F.coalesce("before.created_at", "created_at"))
 
 
 def _continue_ids(numbered: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.incremental import deliveries, revenue_summary, tier_history
-from starhouse.incremental.journal import Delivery, with_change_type
+from starhouse.incremental.deliveries import Delivery, with_change_type
 from starhouse.model.feeds import MEMBER_DELTA_FEED, ORDER_DELTA_FEED, ORDER_ITEM_DELTA_FEED, Feed
 from starhouse.model.tables import DIM_MEMBERS, FACT_ORDER_ITEMS, FACT_ORDERS, Table
 from starhouse.plans.loads import load_tables

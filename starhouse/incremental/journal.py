@@ -1,96 +1,80 @@
-"""Apply a delivery to a Parquet table exactly once.
+"""Apply a change to a Parquet table exactly once.
 
 Parquet folders have no transactions. A job therefore first writes down what it is going to change,
 and only then touches the table, using nothing but what it wrote down. After a stop it finds those
-records and repeats the last step; once that has ended, applying the delivery again does nothing.
+records and repeats the last step; once that has ended, applying the change again does nothing.
 The records also remain as the history of what each delivery changed.
 """
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.model.tables import Table
-from starhouse.operators.keys import absent_rows, changed_rows
+from starhouse.operators.keys import absent_rows
 from starhouse.sources import files
-from starhouse.sources.scratch import materialize
-from starhouse.sources.warehouse import Warehouse, load_time, partition_values, stamp
+from starhouse.sources.warehouse import Warehouse, partition_values
 
-# Marker files: in a delivery's folder, and beside those folders for the name of the latest one.
+# Marker files: in the folder of a change, and beside those folders for the name of the latest one.
 _STARTED, _APPLIED, _LATEST = "_STARTED", "_APPLIED", "_LATEST"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Raw feed rows that arrive after a load. A delivery is recognised by its name."""
-
-    name: str
-    rows: DataFrame
-    loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC))
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.name):
-            raise ValueError(f"A delivery's name must be usable as a folder name, not {self.name!r}")
-
-
-class UnfinishedDelivery(Exception):
-    """An earlier delivery stopped halfway and must be applied again before any other."""
+class UnfinishedChange(Exception):
+    """An earlier change stopped halfway and must be applied again before any other."""
 
 
 class Journal:
-    """The records of one delivery to one table. A fresh load of the table starts a new history."""
+    """The records of one named change to one table. A fresh load of the table starts a new history.
+
+    Call ``plan`` first, then one of ``append``, ``replace_keys`` and ``rewrite``.
+    """
 
-    def __init__(self, warehouse: Warehouse, table: Table, delivery: Delivery):
+    def __init__(self, warehouse: Warehouse, table: Table, name: str):
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+            raise ValueError(f"{name!r} is not usable as a folder name")
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._table = table
-        self._delivery = delivery
+        self._name = name
         self._history = _history_folder(warehouse, table)
+        self._folder = files.join(self._history, name)
 
     def plan(self, find_changes: Callable[[], DataFrame]) -> DataFrame:
-        """The delivery's changes: found and recorded the first time, and read back ever after."""
-        if not self._has(self._delivery.name, _APPLIED):
-            self._take_turn()
+        """The changes: found and recorded the first time, and read back ever after."""
+        if not self._has(_APPLIED):
+            require_settled(self._warehouse, self._table, unless=self._name)
+            files.write_text(self._spark, files.join(self._history, _LATEST), self._name)
         return self._record("changes", find_changes)
 
-    def plan_upserts(self, incoming: DataFrame) -> DataFrame:
-        """Plan the incoming rows that are new or different, with the rows that they replace as ``before``.
-
-        A row that replaces another keeps its ``created_at``.
-        """
-
-        def find_changes() -> DataFrame:
-            changed = changed_rows(materialize(incoming), self._warehouse.read(self._table), self._table.key)
-            return self.stamped(changed).withColumn("created_at", F.coalesce("before.created_at", "created_at"))
-
-        return self.plan(find_changes)
-
-    def stamped(self, rows: DataFrame) -> DataFrame:
-        """The rows with the delivery's load time in their audit columns."""
-        return stamp(rows, self._table, load_time(self._delivery.loaded_at))
-
     def append(self, planned: DataFrame) -> None:
         """Add planned rows, all with new keys, to the table."""
-        if self._has(self._delivery.name, _APPLIED):
+        if self._has(_APPLIED):
             return
-        if self._has(self._delivery.name, _STARTED):
+        if self._has(_STARTED):
             planned = absent_rows(planned, self._warehouse.read(self._table), self._table.key)
         self._mark(_STARTED)
         self._warehouse.append(self._table, planned)
         self._mark(_APPLIED)
 
+    def replace_keys(self, planned: DataFrame, partitions: DataFrame | None = None) -> None:
+        """Put the planned rows in the place of all stored rows that have their keys."""
+
+        def update(stored: DataFrame) -> DataFrame:
+            kept = stored.join(planned.select(self._table.key), self._table.key, "left_anti")
+            return kept.unionByName(planned.select(stored.columns))
+
+        self.rewrite(update, partitions)
+
     def rewrite(self, update: Callable[[DataFrame], DataFrame], partitions: DataFrame | None = None) -> None:
         """Replace the stored rows by what ``update`` makes of them.
 
         Args:
-            partitions: Values of the table's one partition column. If given, only these partitions
-                are read and rewritten.
+            partitions: Rows with the table's one partition column. If given, only the partitions that
+                occur in them are read and rewritten.
         """
-        if self._has(self._delivery.name, _APPLIED):
+        if self._has(_APPLIED):
             return
         warehouse, table = self._warehouse, self._table
         if partitions is None:
@@ -101,51 +85,39 @@ class Journal:
             warehouse.overwrite_partitions(table, rows, affected)
         self._mark(_APPLIED)
 
-    def replace_keys(self, planned: DataFrame, partitions: DataFrame | None = None) -> None:
-        """Put the planned rows in the place of all stored rows that have their keys."""
-
-        def update(stored: DataFrame) -> DataFrame:
-            kept = stored.join(planned.select(self._table.key), self._table.key, "left_anti")
-            return kept.unionByName(planned.select(stored.columns))
-
-        self.rewrite(update, partitions)
-
-    def _take_turn(self) -> None:
-        pointer = files.join(self._history, _LATEST)
-        latest = files.read_text(self._spark, pointer) if files.exists(self._spark, pointer) else None
-        if latest and latest != self._delivery.name:
-            if self._has(latest, "changes/_SUCCESS") and not self._has(latest, _APPLIED):
-                raise UnfinishedDelivery(f"Apply {latest} to {self._table.name} again first; it did not end")
-        files.write_text(self._spark, pointer, self._delivery.name)
-
     def _record(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        path = files.join(self._history, self._delivery.name, step)
+        path = files.join(self._folder, step)
         if files.is_committed(self._spark, path):
             return self._spark.read.parquet(path)
         rows = compute()
         rows.write.parquet(path, mode="overwrite")
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def _has(self, delivery_name: str, marker: str) -> bool:
-        return files.exists(self._spark, files.join(self._history, delivery_name, marker))
+    def _has(self, marker: str) -> bool:
+        return files.exists(self._spark, files.join(self._folder, marker))
 
     def _mark(self, marker: str) -> None:
-        files.write_text(self._spark, files.join(self._history, self._delivery.name, marker))
+        files.write_text(self._spark, files.join(self._folder, marker))
 
 
-def inherit_deliveries(warehouse: Warehouse, table: Table, source: Table) -> None:
-    """Note that a table just built from ``source`` contains every delivery that was applied to that."""
+def require_settled(warehouse: Warehouse, table: Table, unless: str | None = None) -> None:
+    """Raise if a change, other than ``unless``, was planned but not applied: it would undo later writes."""
+    spark, history = warehouse.spark, _history_folder(warehouse, table)
+    pointer = files.join(history, _LATEST)
+    latest = files.read_text(spark, pointer) if files.exists(spark, pointer) else None
+    if not latest or latest == unless or files.exists(spark, files.join(history, latest, _APPLIED)):
+        return
+    if files.is_committed(spark, files.join(history, latest, "changes")):
+        raise UnfinishedChange(f"Apply {latest} to {table.name} again first; it did not end")
+
+
+def inherit_changes(warehouse: Warehouse, table: Table, source: Table) -> None:
+    """Note that a table just built from ``source`` contains every change that was applied to that."""
     spark, history = warehouse.spark, _history_folder(warehouse, source)
     for name in files.list_names(spark, history):
         if name != _LATEST and files.exists(spark, files.join(history, name, _APPLIED)):
             files.write_text(spark, files.join(_history_folder(warehouse, table), name, _APPLIED))
 
 
-def with_change_type(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Add ``change_type``: whether planned upserts left the row inserted, updated or unchanged."""
-    kinds = changes.selectExpr(key, "IF(before IS NULL, 'inserted', 'updated') AS change_type")
-    return rows.join(kinds, key, "left").fillna("unchanged", ["change_type"])
-
-
 def _history_folder(warehouse: Warehouse, table: Table) -> str:
     return warehouse.path("_journal", table.name, warehouse.load_id(table))

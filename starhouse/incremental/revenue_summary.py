@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.incremental.journal import Delivery, Journal, inherit_deliveries
+from starhouse.incremental.deliveries import Delivery
+from starhouse.incremental.journal import Journal, inherit_changes, require_settled
 from starhouse.model.tables import FACT_ORDERS, MONEY_TOTAL, Attribute, Table
 from starhouse.reports.revenue import average_order_value
 from starhouse.sources.warehouse import Warehouse
@@ -29,8 +30,9 @@ _MEASURES = ["total_orders", "priced_orders", "revenue"]
 
 def build(warehouse: Warehouse) -> None:
     """Summarise the stored orders from scratch."""
+    require_settled(warehouse, FACT_ORDERS)
     warehouse.load(REVENUE_SUMMARY, _add_up(_contributions(warehouse.orders, sign=1)))
-    inherit_deliveries(warehouse, REVENUE_SUMMARY, source=FACT_ORDERS)
+    inherit_changes(warehouse, REVENUE_SUMMARY, source=FACT_ORDERS)
 
 
 def update(warehouse: Warehouse, delivery: Delivery, changes: DataFrame) -> None:
@@ -42,7 +44,7 @@ def update(warehouse: Warehouse, delivery: Delivery, changes: DataFrame) -> None
     moves = _contributions(changes, sign=1)
     if "before" in changes.columns:
         moves = moves.unionByName(_contributions(changes.where("before IS NOT NULL").select("before.*"), sign=-1))
-    journal = Journal(warehouse, REVENUE_SUMMARY, delivery)
+    journal = Journal(warehouse, REVENUE_SUMMARY, delivery.name)
     deltas = journal.plan(lambda: _add_up(moves))
     journal.rewrite(
         lambda stored: _add_up(stored.unionByName(deltas)).where("total_orders > 0"),

@@ -7,7 +7,8 @@ tier form one period.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.incremental.journal import Delivery, Journal
+from starhouse.incremental.deliveries import Delivery
+from starhouse.incremental.journal import Journal
 from starhouse.model.feeds import MEMBER_FEED, POSITION
 from starhouse.model.tables import Attribute, Table
 from starhouse.operators.cleaning import accepted_rows
@@ -67,7 +68,7 @@ def merge(warehouse: Warehouse, delivery: Delivery) -> None:
         terms = touched.withColumn("join_date", F.explode("term_starts"))
         return periods(merged_terms(terms, delivery.rows))
 
-    journal = Journal(warehouse, MEMBER_TIER_HISTORY, delivery)
+    journal = Journal(warehouse, MEMBER_TIER_HISTORY, delivery.name)
     journal.replace_keys(journal.plan(revised_periods))
 
 

@@ -7,22 +7,27 @@ times the chain's factor for the day, both fitted only on days on which an audie
 This is the imputation form of difference in differences (Borusyak, Jaravel and Spiess, 2024).
 
 It assumes that, without campaigns, audiences rise and fall in proportion, and that a campaign does
-not move revenue from other days or stores. Campaigns that share an audience on a day share that
-day's excess equally.
+not move revenue from other days or stores. Guests follow a trend of their own and are therefore no
+control group. Campaigns that share an audience on a day share that day's excess equally.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.measures import or_zero, ratio
+from starhouse.functions.measures import CENTS_BITS, cents, or_zero, ratio
 from starhouse.learning.fitting import DECIMALS
 from starhouse.model.star import Star
 from starhouse.operators.frames import union_all
 from starhouse.operators.periods import totals_through
+from starhouse.operators.ranking import exact_percentiles
 from starhouse.reports.campaigns import real_campaigns
 from starhouse.sources.scratch import materialize
 
-FITTING_PASSES = 3
+FITTING_PASSES = 2
+
+# A total counts as at most this many times the 99th percentile: one mistyped amount can exceed a
+# store's revenue for a month, and would be taken for the effect of whatever campaign was running.
+WILD_TOTAL_FACTOR = 3
 
 # An audience needs this many days without a campaign before its level is trusted.
 MIN_QUIET_DAYS = 28
@@ -61,13 +66,12 @@ def campaign_effects(star: Star) -> DataFrame:
 
 
 def _audience_days(star: Star, slots: DataFrame) -> DataFrame:
-    """Every audience on every day of the months in which its store traded: revenue and running campaigns.
-
-    Guests and members without a tier form an audience that no campaign targets.
-    """
-    orders = star.calendar_orders.join(star.members, "member_id", "left")
+    """Every audience on every day of the months in which its store traded: revenue and running campaigns."""
+    tiers = star.members.selectExpr("member_id", "membership_type AS tier").dropna()
+    orders = star.calendar_orders.where("total IS NOT NULL").join(tiers, "member_id")
+    orders = materialize(orders.selectExpr(*_AUDIENCE, "order_date AS day", "total"))
     sales = materialize(
-        orders.selectExpr("store_id", "coalesce(membership_type, '') AS tier", "order_date AS day", "double(total)")
+        orders.withColumn("total", _plausible_total(orders))
         .groupBy(*_AUDIENCE, "day")
         .agg(F.sum("total").alias("revenue"), F.expr("sum(total * total) AS squares"))
     )
@@ -89,6 +93,13 @@ def _audience_days(star: Star, slots: DataFrame) -> DataFrame:
     )
 
 
+def _plausible_total(orders: DataFrame) -> Column:
+    sizes = orders.select(F.abs(cents("total")).alias("cents"))
+    found = exact_percentiles(sizes, [], "cents", [99], CENTS_BITS).first()
+    bound = F.lit(WILD_TOTAL_FACTOR * found.p99 / 100 if found else 0.0)
+    return F.greatest(-bound, F.least(bound, F.col("total").cast("double")))
+
+
 def _daily_effects(days: DataFrame) -> DataFrame:
     """Fit levels and day factors in turn on the quiet days, and compare campaign days with their product."""
     quiet = days.where("running = 0")

@@ -8,11 +8,10 @@ together, so each is linked to a single representative, and a crowded date costs
 than a quiet one.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions.parsing import fold
 from starhouse.model.star import Star
 from starhouse.operators.components import connected_components
 from starhouse.sources.scratch import materialize
@@ -25,7 +24,7 @@ _SHARED_DATE = ["date_kind", "day"]
 
 def member_clusters(star: Star) -> DataFrame:
     """Every member with ``cluster_id``, the smallest id that links lead to, and ``cluster_size``."""
-    name = F.translate(F.trim("member_name"), ascii_uppercase, ascii_lowercase).alias("name")
+    name = fold("member_name").alias("name")
     members = materialize(star.members.select("member_id", name, "join_date", "expiration_date"))
     dated = members.where("name <> ''").unpivot(["member_id", "name"], None, *_SHARED_DATE)
     spellings = materialize(dated.groupBy(*_SHARED_DATE, "name").agg(F.min("member_id").alias("bearer")))

@@ -1,6 +1,6 @@
 WITH RECURSIVE dated AS (
     SELECT member_id, unnest(['join', 'expiration']) AS kind, unnest([join_date, expiration_date]) AS day,
-           translate(trim(member_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+           @folded(member_name) AS name
     FROM dim_members WHERE trim(member_name, ' ') <> ''
 ),
 -- levenshtein counts bytes, so it only narrows the pairs; the cut compares code points.

@@ -56,11 +56,12 @@ def exact_percentiles(
     histogram = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_rows")))
     sizes = histogram.groupBy(*by).agg(F.sum("_rows").alias("row_count"))
     cumulative = running_total(histogram, "_rows_so_far", "_rows", value, by, value_bits)
+    sized = join_null_safe(cumulative, sizes, by) if by else cumulative.withColumn("row_count", sizes.scalar())
     picks = [
         F.expr(f"min(`{value}`) FILTER (WHERE _rows_so_far * 100 >= row_count * {percent}) AS p{percent}")
         for percent in percents
     ]
-    return join_null_safe(cumulative, sizes, by).groupBy(*by, "row_count").agg(*picks)
+    return sized.groupBy(*by, "row_count").agg(*picks)
 
 
 def _rank(by: Sequence[str], order: Column) -> Column:

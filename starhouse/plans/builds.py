@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.concurrency import for_each
 from starhouse.functions.parsing import is_present
 from starhouse.model import feeds, tables
 from starhouse.model.calendar import DEFAULT_CALENDAR, Calendar
@@ -19,6 +20,7 @@ from starhouse.operators.frames import single_row
 from starhouse.operators.keys import first_per_key
 from starhouse.operators.running import number_rows
 from starhouse.sources.feeds import Feeds, parquet_feeds
+from starhouse.sources.scratch import materialize
 
 # The rows that orders without a store or campaign refer to, so that inner joins keep those orders.
 DEFAULT_STORE_NAME = "No Store"
@@ -149,6 +151,11 @@ class FeedStar(Star):
         """From now on, read the table from a stored copy instead of building it again."""
         self._plans[table] = rows
 
+    def reusing(self, *shared: tables.Table) -> "FeedStar":
+        """Build these tables once, into scratch space, for a job that reads them many times."""
+        self._plans |= for_each(self.spark, shared, lambda table: materialize(self.table(table)))
+        return self
+
     @property
     def order_lines(self) -> DataFrame:
         return accepted_rows(self.raw(feeds.ORDER_ITEM_FEED), feeds.ORDER_ITEM_FEED).drop(POSITION)

@@ -191,49 +191,54 @@ orphan_values AS (
     WHERE orphan_value IS NOT NULL
     GROUP BY ALL
 ),
+unfit_rows AS (
+    SELECT feed, feed_pos AS position FROM unfit_values
+),
+fit_stores AS (
+    SELECT store_id FROM order_feed ANTI JOIN unfit_rows ON feed = 'order_feed' AND feed_pos = position
+    WHERE @text(store_id) IS NOT NULL
+    UNION SELECT 'NONE'
+),
+fit_members AS (
+    SELECT DISTINCT member_id FROM member_rows ANTI JOIN unfit_rows ON feed = 'member_feed' AND feed_pos = position
+    WHERE NOT delivered
+),
+fit_items AS (
+    SELECT DISTINCT item_name
+    FROM order_item_feed ANTI JOIN unfit_rows ON feed = 'order_item_feed' AND feed_pos = position
+    WHERE @text(item_name) IS NOT NULL
+),
+fit_campaigns AS (
+    SELECT campaign_id, store_id IS NULL OR store_id IN (FROM fit_stores) AS sound
+    FROM campaign_rows ANTI JOIN unfit_rows ON feed = 'marketing_feed' AND feed_pos = position
+    QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY feed_pos NULLS LAST) = 1
+),
+fit_orders AS (
+    SELECT feed_pos, order_id, total,
+           CASE
+               WHEN member_id IS NOT NULL AND member_id NOT IN (FROM fit_members) THEN 'member_id'
+               WHEN campaign_id NOT IN (SELECT campaign_id FROM fit_campaigns WHERE sound) THEN 'campaign_id'
+               WHEN order_date NOT IN (SELECT date_id FROM dim_dates) THEN 'order_date'
+           END AS broken_key
+    FROM order_rows ANTI JOIN unfit_rows ON feed = 'order_feed' AND feed_pos = position
+    WHERE NOT delivered
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_pos) = 1
+),
 refreshed_tables AS (
-    WITH unfit AS (SELECT feed, feed_pos AS position FROM unfit_values),
-    stores AS (
-        SELECT store_id FROM order_feed ANTI JOIN unfit ON feed = 'order_feed' AND feed_pos = position
-        WHERE @text(store_id) IS NOT NULL
-        UNION SELECT 'NONE'
-    ),
-    members AS (
-        SELECT DISTINCT member_id FROM member_rows ANTI JOIN unfit ON feed = 'member_feed' AND feed_pos = position
-        WHERE NOT delivered
-    ),
-    items AS (
-        SELECT DISTINCT item_name
-        FROM order_item_feed ANTI JOIN unfit ON feed = 'order_item_feed' AND feed_pos = position
-        WHERE @text(item_name) IS NOT NULL
-    ),
-    campaigns AS (
-        SELECT campaign_id, store_id IS NULL OR store_id IN (FROM stores) AS sound
-        FROM campaign_rows ANTI JOIN unfit ON feed = 'marketing_feed' AND feed_pos = position
-        QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY feed_pos NULLS LAST) = 1
-    ),
-    orders AS (
-        SELECT order_id, total,
-               (member_id IS NULL OR member_id IN (FROM members))
-               AND campaign_id IN (SELECT campaign_id FROM campaigns WHERE sound)
-               AND order_date IN (SELECT date_id FROM dim_dates) AS sound
-        FROM order_rows ANTI JOIN unfit ON feed = 'order_feed' AND feed_pos = position
-        WHERE NOT delivered
-        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY feed_pos) = 1
-    ),
+    WITH sound_orders AS (SELECT order_id FROM fit_orders WHERE broken_key IS NULL),
     built (table_name, sound, amount) AS (
-        SELECT 'fact_orders', sound, total FROM orders
+        SELECT 'fact_orders', broken_key IS NULL, total FROM fit_orders
         UNION ALL SELECT 'dim_dates', true, NULL FROM dim_dates
-        UNION ALL SELECT 'dim_stores', true, NULL FROM stores
-        UNION ALL SELECT 'dim_members', true, NULL FROM members
-        UNION ALL SELECT 'dim_items', true, NULL FROM items
-        UNION ALL SELECT 'dim_campaigns', sound, NULL FROM campaigns
-        UNION ALL SELECT 'dim_member_preferences', member_id IN (FROM members), NULL
-            FROM preference_rows ANTI JOIN unfit ON feed = 'preference_feed' AND feed_pos = position
-        UNION ALL SELECT 'fact_order_items', order_id IN (SELECT order_id FROM orders WHERE sound), price
-            FROM order_lines ANTI JOIN unfit ON feed = 'order_item_feed' AND feed_pos = position
-        UNION ALL SELECT 'fact_order_status', order_id IN (SELECT order_id FROM orders WHERE sound), NULL
-            FROM status_rows ANTI JOIN unfit ON feed = 'order_status_feed' AND feed_pos = position
+        UNION ALL SELECT 'dim_stores', true, NULL FROM fit_stores
+        UNION ALL SELECT 'dim_members', true, NULL FROM fit_members
+        UNION ALL SELECT 'dim_items', true, NULL FROM fit_items
+        UNION ALL SELECT 'dim_campaigns', sound, NULL FROM fit_campaigns
+        UNION ALL SELECT 'dim_member_preferences', member_id IN (FROM fit_members), NULL
+            FROM preference_rows ANTI JOIN unfit_rows ON feed = 'preference_feed' AND feed_pos = position
+        UNION ALL SELECT 'fact_order_items', order_id IN (FROM sound_orders), price
+            FROM order_lines ANTI JOIN unfit_rows ON feed = 'order_item_feed' AND feed_pos = position
+        UNION ALL SELECT 'fact_order_status', order_id IN (FROM sound_orders), NULL
+            FROM status_rows ANTI JOIN unfit_rows ON feed = 'order_status_feed' AND feed_pos = position
         UNION ALL SELECT unnest([
             'dim_members', 'dim_items', 'dim_member_preferences', 'fact_orders', 'fact_order_items', 'fact_order_status'
         ]), NULL, NULL

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.concurrency import for_each
 from starhouse.model.feeds import FEEDS, POSITION, Feed
+from starhouse.model.tables import FACT_ORDERS
 from starhouse.operators.frames import union_all
 from starhouse.plans.builds import FeedStar
-from starhouse.quality import audits, constraints, profiling
+from starhouse.quality import audits, constraints, profiling, repairs
 from starhouse.quality.findings import rejected_rows
 from starhouse.sources.feeds import parquet_feeds, read_feed
 from starhouse.sources.warehouse import Warehouse
@@ -55,7 +56,17 @@ def check_value_domains(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The values that would break one of the nine foreign keys."""
-    return constraints.orphan_values(FeedStar.from_folder(spark, feed_dir))
+    return constraints.orphan_values(FeedStar.from_folder(spark, feed_dir).reusing(FACT_ORDERS))
+
+
+def orphan_key_repairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The orphaned ids that are only misspelt, with the parent that was probably meant."""
+    return repairs.orphan_key_repairs(FeedStar.from_folder(spark, feed_dir).reusing(FACT_ORDERS))
+
+
+def spelling_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The second spellings of stores, items, tiers, statuses and preferences, which split report groups."""
+    return repairs.spelling_variants(parquet_feeds(spark, feed_dir))
 
 
 def order_subtotal_mismatches(spark: SparkSession, feed_dir: str) -> DataFrame:

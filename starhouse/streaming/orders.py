@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import run_all
+from starhouse.incremental.journal import require_settled
 from starhouse.model.feeds import ORDER_FEED, ORDER_ITEM_FEED, POSITION
 from starhouse.model.tables import FACT_ORDERS, MONEY_TOTAL
 from starhouse.operators.cleaning import accepted_rows
@@ -22,7 +23,7 @@ class OrderIngest(StreamJob):
 
     The fact itself says which ids are loaded. So orders from a batch load are respected, a repeat is
     recognised however late it comes, and a batch that was partly written adds only what is lacking.
-    Faulty rows go to ``quarantine/order_ingest``.
+    The price is one scan of the stored id column per batch. Faulty rows go to ``quarantine/order_ingest``.
     """
 
     name = "order_ingest"
@@ -41,6 +42,7 @@ class OrderIngest(StreamJob):
         def quarantine() -> None:
             self.warehouse.quarantine(f"{self.name}/batch_id={batch_id}", all_findings(batch, ORDER_FEED))
 
+        require_settled(self.warehouse, FACT_ORDERS)
         run_all(self.spark, insert, quarantine)
 
     def result(self) -> DataFrame:

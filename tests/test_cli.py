@@ -64,6 +64,7 @@ def test_streaming_into_a_new_warehouse(spark, warehouse, tmp_path):
     run("init", warehouse.root)
     deliver(spark.createDataFrame([(1, *order("O1"))], ORDER_FEED.schema), str(tmp_path / "inbox"), ORDER_FEED)
     run("stream", "order_ingest", warehouse.root, "--inbox", tmp_path / "inbox")
+    run("compact", warehouse.root, "--run", "weekly")
     with pytest.raises(SystemExit, match="already holds"):
         main(["init", warehouse.root])
     assert warehouse.orders.count() == 1

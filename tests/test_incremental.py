@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from starhouse.incremental import deliveries, revenue_summary, tier_history
-from starhouse.incremental.journal import Delivery, UnfinishedDelivery
+from starhouse.incremental.compaction import compact_orders
+from starhouse.incremental.deliveries import Delivery
+from starhouse.incremental.journal import UnfinishedChange
 from starhouse.model.feeds import MEMBER_FEED, ORDER_FEED, ORDER_ITEM_FEED
 from starhouse.model.tables import DIM_MEMBERS, FACT_ORDER_ITEMS, FACT_ORDERS
 from starhouse.plans.loads import load_tables
@@ -88,7 +90,7 @@ def test_a_stopped_correction_blocks_others_until_it_is_resumed(warehouse, load,
     with stop_at(Warehouse, "_write"), pytest.raises(Stop):
         deliveries.upsert_orders(warehouse, first)
     lose_files(warehouse, "fact_orders", "order_month=2024-03-01")
-    with pytest.raises(UnfinishedDelivery):
+    with pytest.raises(UnfinishedChange):
         deliveries.upsert_orders(warehouse, second)
     for again in (first, second, first):
         deliveries.upsert_orders(warehouse, again)
@@ -168,6 +170,15 @@ def test_a_later_delivery_can_split_a_combined_period(warehouse, load, delivery)
     ]
 
 
-def test_a_delivery_name_cannot_leave_its_folder(delivery):
+def test_a_delivery_name_cannot_leave_its_folder(warehouse, delivery):
     with pytest.raises(ValueError, match="folder name"):
-        delivery(ORDER_FEED, [], "../fact_orders")
+        deliveries.upsert_orders(warehouse, delivery(ORDER_FEED, [], "../fact_orders"))
+
+
+def test_compaction_merges_files_and_keeps_rows(warehouse, load, delivery):
+    load(FACT_ORDERS, ORDERS)
+    deliveries.insert_new_orders(warehouse, delivery(ORDER_FEED, [order("mar3", "03/03/2024")]))
+    before = warehouse.read(FACT_ORDERS).collect()
+    assert compact_orders(warehouse, "weekly", min_small_files=2).collect() == [(date(2024, 3, 1), 2)]
+    assert len(warehouse.orders.inputFiles()) == 3
+    assert_same_rows(warehouse.read(FACT_ORDERS).collect(), before)
