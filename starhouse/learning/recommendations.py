@@ -72,7 +72,7 @@ def _group_rankings(tried: DataFrame) -> DataFrame:
     cells = materialize(tried.groupBy("taste", "item_name").agg(F.count("*").alias("buyers"), recent.alias("recent")))
     items = cells.groupBy("item_name").agg(F.sum("buyers").alias("all_buyers"), F.sum("recent").alias("popularity"))
     shares = cells.groupBy("taste").agg(F.sum("buyers").alias("purchases"))
-    shares = shares.withColumn("share", F.col("purchases") / cells.agg(F.sum("buyers")).scalar())
+    shares = materialize(shares.withColumn("share", F.col("purchases") / cells.agg(F.sum("buyers")).scalar()))
     liking = f"(coalesce(buyers, 0) + {PRIOR_BUYERS}) / (all_buyers * share + {PRIOR_BUYERS})"
     scores = materialize(
         items.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1))))

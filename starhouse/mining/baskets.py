@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.measures import ratio
 from starhouse.model.star import Star
-from starhouse.operators.frames import single_row, union_all
+from starhouse.operators.frames import union_all
 from starhouse.operators.overlaps import overlapping_sets
 from starhouse.sources.scratch import materialize
 
@@ -36,20 +36,22 @@ def frequent_item_sets(star: Star, min_baskets: int = 5, min_support: Fraction =
     """
     contents, all_baskets = _basket_contents(star)
     threshold = max(min_baskets, ceil(all_baskets * min_support))
-    empty_set = single_row(contents.sparkSession, set_id=0, item_names=F.array().cast("array<string>"))
-    sizes = [_frequent(contents.withColumn("parent_id", F.lit(0)), empty_set, threshold)]
+    items = _frequent(contents, ["item_name"], threshold)
+    sizes = [_with_ids(items.selectExpr("*", "0L AS parent_id", "array(item_name) AS item_names"))]
     baskets = materialize(
         contents.join(sizes[0], "item_name", "left_semi")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("item_name")).alias("rest"))
         .where("array_size(rest) > 1")
-        .selectExpr("0 AS set_id", "rest")
+        .selectExpr("0L AS set_id", "rest")
     )
     occurrences = baskets
     while not sizes[-1].isEmpty():
         found = _extensions(occurrences).join(sizes[-1], ["parent_id", "item_name"])
         occurrences = found.selectExpr("set_id", "slice(rest, place + 2, array_size(rest)) AS rest")
-        sizes.append(_frequent(_extensions(occurrences), sizes[-1], threshold))
+        parents = sizes[-1].selectExpr("set_id AS parent_id", "item_names")
+        grown = _frequent(_extensions(occurrences), ["parent_id", "item_name"], threshold).join(parents, "parent_id")
+        sizes.append(_with_ids(grown.withColumn("item_names", F.expr("array_append(item_names, item_name)"))))
     support = ratio("order_count", F.lit(all_baskets)).alias("support")
     return union_all(sizes).select("item_names", F.array_size("item_names").alias("set_size"), "order_count", support)
 
@@ -59,14 +61,13 @@ def _extensions(occurrences: DataFrame) -> DataFrame:
     return occurrences.selectExpr("set_id AS parent_id", "posexplode(rest) AS (place, item_name)", "rest")
 
 
-def _frequent(extensions: DataFrame, parents: DataFrame, threshold: int) -> DataFrame:
-    """The extensions that occur often enough. Their ids are arbitrary, but fixed once they are written."""
-    counts = extensions.groupBy("parent_id", "item_name").agg(F.count("*").alias("order_count"))
-    named = counts.where(f"order_count >= {threshold}").join(
-        parents.selectExpr("set_id AS parent_id", "item_names"), "parent_id"
-    )
-    grown = {"item_names": F.array_append("item_names", F.col("item_name")), "set_id": F.monotonically_increasing_id()}
-    return materialize(named.withColumns(grown))
+def _frequent(rows: DataFrame, key: list[str], threshold: int) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("order_count")).where(f"order_count >= {threshold}")
+
+
+def _with_ids(sets: DataFrame) -> DataFrame:
+    """The ids are arbitrary, but fixed once they are written."""
+    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _basket_contents(star: Star) -> tuple[DataFrame, int]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.mining import baskets, duplicates, trade_areas
+from starhouse.model.tables import FACT_ORDERS
 from starhouse.plans.builds import FeedStar
 
 
@@ -23,4 +24,4 @@ def member_duplicate_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def store_trade_areas(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stores grouped into trade areas by the members they share, with each area's revenue."""
-    return trade_areas.trade_areas(FeedStar.from_folder(spark, feed_dir))
+    return trade_areas.trade_areas(FeedStar.from_folder(spark, feed_dir).reusing(FACT_ORDERS))

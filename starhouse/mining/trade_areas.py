@@ -7,6 +7,7 @@ from starhouse.functions.measures import money_or_zero, or_zero
 from starhouse.model.star import Star
 from starhouse.model.tables import DEFAULT_KEY
 from starhouse.operators.components import connected_components
+from starhouse.operators.frames import with_group_values
 from starhouse.operators.overlaps import overlapping_sets
 from starhouse.reports.revenue import order_totals
 from starhouse.sources.scratch import materialize
@@ -29,9 +30,10 @@ def trade_areas(star: Star, one_in: int = 5) -> DataFrame:
     links = overlaps.where(f"shared * {one_in} >= size_a + size_b - shared").select("set_a", "set_b")
     stores = star.stores.where(F.col("store_id") != DEFAULT_KEY).select("store_id")
     areas = connected_components(stores, links).toDF("store_id", "area_id", "area_stores")
-    revenue = areas.join(order_totals(star.orders, "store_id"), "store_id").groupBy("area_id")
-    return (
-        areas.join(revenue.agg(F.sum("gross_revenue").alias("revenue")), "area_id", "left")
+    figures = materialize(
+        areas.join(order_totals(star.orders, "store_id"), "store_id", "left")
         .join(customers.groupBy("store_id").count(), "store_id", "left")
-        .select(*areas.columns, or_zero("count").alias("customers"), money_or_zero("revenue").alias("area_revenue"))
+        .select(*areas.columns, or_zero("count").alias("customers"), "gross_revenue")
     )
+    area_revenue = money_or_zero(F.sum("gross_revenue")).alias("area_revenue")
+    return with_group_values(figures, ["area_id"], area_revenue).drop("gross_revenue")

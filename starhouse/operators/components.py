@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.frames import with_group_values
 from starhouse.sources.scratch import materialize
 
 
@@ -33,9 +34,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for merges in reversed(steps):
         followed = merges.join(labels.toDF("target", "label"), "target", "left")
         labels = followed.selectExpr("node", "coalesce(label, target) AS target")
-    labels = materialize(labels)
-    components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return labels.join(components, "target").select(F.col("node").alias(name), "component", "component_size")
+    described = [F.min("node").alias("component"), F.count("*").alias("component_size")]
+    components = with_group_values(materialize(labels), ["target"], *described)
+    return components.drop("target").withColumnRenamed("node", name)
 
 
 def _simplify(links: DataFrame) -> DataFrame:
@@ -43,9 +44,6 @@ def _simplify(links: DataFrame) -> DataFrame:
 
 
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
-    choices = links.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"least(struct(xxhash64({seed}, a) AS draw, a AS target), struct(xxhash64({seed}, b) AS draw, b AS target))"
-        " AS choice",
-    )
+    draws = [f"struct(xxhash64({seed}, {end}) AS draw, {end} AS target)" for end in ("a", "b")]
+    choices = links.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(draws)}) AS choice")
     return choices.groupBy("node").agg(F.min("choice")["target"].alias("target"))

@@ -41,3 +41,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_right_{name}" for name in on}
     condition = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def with_group_values(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, without gathering a group in one task as a window would.
+
+    A null-safe join shuffles both sides afresh, which lets adaptive execution split a large group.
+    ``rows`` is read twice, so pass a materialised frame if it is costly.
+    """
+    values = rows.groupBy(*by).agg(*aggregates)
+    if by:
+        return join_null_safe(rows, values, by, "left")
+    return rows.withColumns({name: values.select(name).scalar() for name in values.columns})

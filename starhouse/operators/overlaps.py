@@ -11,7 +11,7 @@ that are spread over the cluster. No pair is missed and every count is exact.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import union_all
+from starhouse.operators.frames import union_all, with_group_values
 from starhouse.sources.scratch import materialize
 
 CROWD = 64
@@ -55,6 +55,7 @@ def _pairs_within_elements(ordinary: DataFrame) -> DataFrame:
 
 def _add_crowded(pairs: DataFrame, on_crowded: DataFrame, sets: DataFrame, crowd: int) -> DataFrame:
     reliant = on_crowded.groupBy("set").count().join(sets, "set").where("count >= needed").select("set")
+    reliant = materialize(reliant)
     compared = _pairs_in_tiles(on_crowded.join(reliant, "set", "left_semi"), crowd)
 
     # Any other pair has a set with few crowded elements, and only these are looked up in the other set.
@@ -74,9 +75,8 @@ def _add_crowded(pairs: DataFrame, on_crowded: DataFrame, sets: DataFrame, crowd
 
 def _pairs_in_tiles(memberships: DataFrame, crowd: int) -> DataFrame:
     """Hash each element's sets into bands of about ``crowd``; every two bands meet under a key of their own."""
-    widths = memberships.groupBy("element").agg(F.ceil(F.count("*") / crowd).alias("bands"))
     bands = (
-        memberships.join(widths, "element")
+        with_group_values(memberships, ["element"], F.ceil(F.count("*") / crowd).alias("bands"))
         .groupBy("element", "bands", F.expr("pmod(xxhash64(set), bands) AS band"))
         .agg(F.collect_list("set").alias("sets"))
         .selectExpr("element", "band", "explode(sequence(0, bands - 1))", "sets")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import join_null_safe, union_all
+from starhouse.operators.frames import join_null_safe, union_all, with_group_values
 from starhouse.operators.running import running_total
 from starhouse.sources.scratch import materialize
 
@@ -54,14 +54,13 @@ def exact_percentiles(
     are integers that span at most ``value_bits`` bits; neither they nor ``by`` may be null.
     """
     histogram = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_rows")))
-    sizes = histogram.groupBy(*by).agg(F.sum("_rows").alias("row_count"))
-    cumulative = running_total(histogram, "_rows_so_far", "_rows", value, by, value_bits)
-    sized = join_null_safe(cumulative, sizes, by) if by else cumulative.withColumn("row_count", sizes.scalar())
+    sized = with_group_values(histogram, by, F.sum("_rows").alias("row_count"))
+    cumulative = running_total(sized, "_rows_so_far", "_rows", value, by, value_bits)
     picks = [
         F.expr(f"min(`{value}`) FILTER (WHERE _rows_so_far * 100 >= row_count * {percent}) AS p{percent}")
         for percent in percents
     ]
-    return sized.groupBy(*by, "row_count").agg(*picks)
+    return cumulative.groupBy(*by, "row_count").agg(*picks)
 
 
 def _rank(by: Sequence[str], order: Column) -> Column:

@@ -59,6 +59,9 @@ def _accumulate(
         blocks, "_through", total, total, block, by, position_bits - block_bits, TOTAL_BLOCK_BITS
     )
     offsets = blocks.selectExpr(*by, block, "_through - _total AS _offset")
+    if by:
+        # Left to itself, the window would accept rows that an earlier join has gathered by group alone.
+        rows = rows.repartition(*by, block)
     # Every block has an offset; the join is outer so that Spark drops it when nobody reads the result.
     return (
         rows.withColumn(name, running.over(so_far.partitionBy(*by, block)))

@@ -27,7 +27,9 @@ def neighbours(events: DataFrame, by: Sequence[str], order: Sequence[str], block
     event = F.struct([name for name in events.columns if name not in by])
     stretch = Window.partitionBy(*by, "_block").orderBy(*order)
     whole_stretch = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    linked = events.withColumn("_block", block).select(
+    # Left to itself, the window would accept rows that an earlier join has gathered by group alone.
+    spread = events.withColumn("_block", block).repartition(*by, "_block")
+    linked = spread.select(
         *by,
         "_block",
         F.lag(event).over(stretch).alias("earlier"),

@@ -105,7 +105,9 @@ completed_orders AS (
 ),
 corrected_orders AS (
     SELECT * EXCLUDE (delivered, feed_pos), date_trunc('month', order_date)::DATE AS order_month FROM order_rows
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY if(delivered, feed_pos, NULL) DESC NULLS LAST, feed_pos) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id ORDER BY if(delivered, feed_pos, NULL) DESC NULLS LAST, feed_pos
+    )
 ),
 tier_periods AS (
     WITH terms AS (

@@ -8,7 +8,7 @@ from starhouse.functions.parsing import fold, is_present
 from starhouse.model import feeds
 from starhouse.model.star import Star
 from starhouse.model.tables import TABLES, Attribute, Table
-from starhouse.operators.frames import union_all
+from starhouse.operators.frames import union_all, with_group_values
 from starhouse.quality.constraints import orphans_of
 from starhouse.sources.feeds import Feeds
 from starhouse.sources.scratch import materialize
@@ -26,15 +26,19 @@ GROUPING_COLUMNS = (
 def spelling_variants(raw: Feeds) -> DataFrame:
     """The values that differ from a more frequent one only in case or outer blanks, with that one."""
     values = union_all(
-        raw(feed).where(is_present(name)).selectExpr(f"'{feed.name}' AS feed", f"'{name}' AS column_name", f"{name} AS variant")
+        raw(feed)
+        .where(is_present(name))
+        .selectExpr(f"'{feed.name}' AS feed", f"'{name}' AS column_name", f"{name} AS variant")
         for feed, name in GROUPING_COLUMNS
     )
     counts = materialize(values.groupBy(values.columns).agg(F.count("*").alias("variant_rows")))
-    spellings, family = counts.withColumn("folded", fold("variant")), ["feed", "column_name", "folded"]
-    usual = spellings.groupBy(family).agg(
-        most_frequent("variant", "variant_rows").alias("usual_spelling"), F.max("variant_rows").alias("usual_rows")
+    spellings = with_group_values(
+        counts.withColumn("folded", fold("variant")),
+        ["feed", "column_name", "folded"],
+        most_frequent("variant", "variant_rows").alias("usual_spelling"),
+        F.max("variant_rows").alias("usual_rows"),
     )
-    return spellings.join(usual, family).where("variant <> usual_spelling").drop("folded")
+    return spellings.where("variant <> usual_spelling").drop("folded")
 
 
 def orphan_key_repairs(star: Star) -> DataFrame:

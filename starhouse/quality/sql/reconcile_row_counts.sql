@@ -2,7 +2,8 @@ WITH counts (feed, table_name, rows_read, rows_accepted, rows_loaded) AS (
     SELECT 'member_feed', 'dim_members', (SELECT count(*) FROM member_feed), count(*), count(DISTINCT member_id)
         FROM member_rows WHERE NOT delivered
     UNION ALL
-    SELECT 'marketing_feed', 'dim_campaigns', (SELECT count(*) FROM marketing_feed), count(*), count(DISTINCT campaign_id)
+    SELECT 'marketing_feed', 'dim_campaigns', (SELECT count(*) FROM marketing_feed),
+           count(*), count(DISTINCT campaign_id)
         FROM campaign_rows WHERE feed_pos IS NOT NULL
     UNION ALL
     SELECT 'order_feed', 'fact_orders', (SELECT count(*) FROM order_feed), count(*), count(DISTINCT order_id)

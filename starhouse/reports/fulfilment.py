@@ -19,6 +19,7 @@ from starhouse.functions.stages import (
 )
 from starhouse.model.star import Star
 from starhouse.model.tables import Attribute, Table
+from starhouse.operators.frames import with_group_values
 from starhouse.operators.ranking import exact_percentiles
 from starhouse.operators.running import SECONDS_BITS, running_total
 from starhouse.operators.runs import neighbours
@@ -121,9 +122,8 @@ def status_transitions(star: Star) -> DataFrame:
             (F.max(seconds) / 60).alias("max_minutes"),
         )
     )
-    departures = kinds.groupBy("from_status").agg(F.sum("transitions").alias("departures"))
     share = ratio("transitions", "departures").alias("share")
-    return kinds.join(departures, "from_status").select(
+    return with_group_values(kinds, ["from_status"], F.sum("transitions").alias("departures")).select(
         "from_status", "to_status", "transitions", share, "avg_minutes", "max_minutes"
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import month_columns, month_start, months_apart
 from starhouse.functions.measures import most_frequent, ratio
 from starhouse.model.star import Star
+from starhouse.operators.frames import join_null_safe
 from starhouse.operators.ranking import top_and_bottom
 from starhouse.operators.runs import number_runs
 from starhouse.sources.scratch import materialize
@@ -40,7 +41,7 @@ def store_popularity(star: Star, k: int = 2) -> DataFrame:
     """The ``k`` most and ``k`` least sold items of each store, with their share of the store's lines."""
     sales = materialize(item_sales(star.order_lines.join(star.orders, "order_id"), "store_id"))
     store_lines = sales.groupBy("store_id").agg(F.sum("order_count").alias("store_lines"))
-    extremes = _most_and_least_sold(sales, "store_id", k).join(store_lines, "store_id")
+    extremes = join_null_safe(_most_and_least_sold(sales, "store_id", k), store_lines, ["store_id"])
     return extremes.select("store_id", *_POPULARITY, ratio("order_count", "store_lines").alias("line_share"))
 
 

@@ -64,13 +64,17 @@ ORDER BY year, month, popularity_category, rank, item_name;
 WITH milestones AS (
     SELECT * FROM (SELECT order_id, status, status_timestamp FROM fact_order_status)
     PIVOT (min(status_timestamp) FOR status IN ('Submitted' AS placed, 'In Progress' AS begun, 'Delivered' AS done))
+),
+means AS (
+    SELECT store_id,
+           avg(bigint(begun - placed)) / 60 AS avg_processing_time_minutes,
+           avg(bigint(done - begun)) / 60 AS avg_delivery_time_minutes,
+           avg(bigint(done - placed)) / 60 AS avg_total_time_minutes,
+           count(*) AS total_orders
+    FROM milestones JOIN fact_orders USING (order_id)
+    WHERE placed IS NOT NULL AND begun IS NOT NULL AND done IS NOT NULL
+    GROUP BY store_id
 )
-SELECT store_id, store_name,
-       avg(bigint(begun - placed)) / 60 AS avg_processing_time_minutes,
-       avg(bigint(done - begun)) / 60 AS avg_delivery_time_minutes,
-       avg(bigint(done - placed)) / 60 AS avg_total_time_minutes,
-       count(*) AS total_orders
-FROM milestones JOIN fact_orders USING (order_id) JOIN dim_stores USING (store_id)
-WHERE placed IS NOT NULL AND begun IS NOT NULL AND done IS NOT NULL
-GROUP BY ALL
+SELECT *
+FROM (SELECT store_id, store_name FROM dim_stores) JOIN means USING (store_id)
 ORDER BY avg_total_time_minutes, store_id;

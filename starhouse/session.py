@@ -14,6 +14,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # Recording the Python call site of every column expression triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

@@ -6,7 +6,10 @@ from pathlib import Path
 from tests.feeds import write_feeds
 
 MISSING = [None, "", "N/A", "None", "nan"]
-STRANGE_TEXT = [" ", "NONE", 'say "hi", c\\o\\', "two\nlines", "cr\r\nlf", "﻿mark", "é", "é", "😀", "￮"]
+STRANGE_TEXT = [
+    " ", "NONE", 'say "hi", c\\o\\', '"', "two\nlines", "cr\r\nlf", "#nul\0", "\ufeffmark", "é", "e\u0301",
+    "😀", "\uffee",
+]
 ODD_DATES = [
     "29/02/2024", " 6/1/2023", "2023-1- 6", "01/01/2020", "31/12/2019", "31/12/2025", "1/1/2026", "01/01/0001",
     "10/10/1582", "31/12/9999", "29/02/2023", "01/01/0000", "1/13/2023", "01/02/23", "01/02/2023\n", "١/١/٢٠٢٣",
@@ -19,10 +22,13 @@ ODD_MONEY = [
     "0", "-5.005", "5.005", " 5 ", "+.5", "5.", "5e0", "0.05E2", "99999999.99", "99999999.995", "1e30", "5,00", "$5",
     "Infinity", "5\t", " ", "0x5",
 ]
+CSV_HEADERS = [
+    "Id,Name,MembershipType,JoinDate,ExpirationDate", '\ufeff"Name",Id,Id\r', "id,Name", "", "\r",
+    "\ufeff\r", 'Id,"Name',
+]
 CSV_LINES = [
-    "Id,Name,MembershipType,JoinDate,ExpirationDate", '﻿"Name",Id,Id\r', "id,Name", "", "\r", "﻿\r", ",", " ",
-    'M1,"Lee, ""Ann""",N/A', 'M2,c\\o\\,"",1/1/2023,', 'M3,"open', 'M4,in"side', '"M5"x,y', "1,2,3,4,5,6", "a\rb,c\r\r",
-    "M6," + "x" * 20_000, '"' + '""' * 10_000 + '"', "﻿﻿M7",
+    ",", " ", 'M1,"Lee, ""Ann""",N/A', 'M2,c\\o\\,"",1/1/2023,', 'M4,in"side', '"M5"x,y', "1,2,3,4,5,6", "a\rb,c\r\r",
+    "M6," + "x" * 20_000, '"' + '""' * 10_000 + '"', "\ufeff\ufeffId",
 ]
 FILE_NAMES = ["a.csv", "_hidden.csv", ".csv", "", "sub/dir é+%41.csv", "n" * 400, "007", "a.csv._COPYING_"]
 
@@ -34,7 +40,8 @@ def write(folder: Path, seed: int) -> str:
         return chance.choice(chance.choices([usual, odd, MISSING], weights=[84, 11, 5])[0])
 
     def key(prefix: str, count: int):
-        return pick([f"{prefix}{n}" for n in range(count)], [f"{prefix}1 ", prefix.lower() + "1", "007", "NONE", "😀" * 51])
+        odd = [f"{prefix}1 ", prefix.lower() + "1", "007", "NONE", "😀" * 51]
+        return pick([f"{prefix}{n}" for n in range(count)], odd)
 
     def text(usual: list, limit: int):
         return pick(usual, [*STRANGE_TEXT, "😀" * limit, "x" * (limit + 1)])
@@ -71,8 +78,8 @@ def write(folder: Path, seed: int) -> str:
         order_item_feed=lines(600, ["Wrap", "Slaw", "Soda", "soda", "Pie"]),
         order_item_delta_feed=lines(40, ["Wrap", "Tart", "Bowl"]),
         order_status_feed=[(key("O", 125), text(statuses, 50), pick(times, ODD_TIMES)) for _ in range(700)],
-        member_csv_lines=[(name, chance.choice(CSV_LINES[:6] + CSV_LINES[10:11])) for name in FILE_NAMES]
-        + [(chance.choice(FILE_NAMES), chance.choice(CSV_LINES)) for _ in range(200)],
+        member_csv_lines=[(name, chance.choice(CSV_HEADERS)) for name in FILE_NAMES]
+        + [(chance.choice(FILE_NAMES), chance.choice(CSV_HEADERS + CSV_LINES)) for _ in range(200)],
     )
 
 

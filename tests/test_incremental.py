@@ -21,7 +21,12 @@ from tests.feeds import member, order, write_feeds
 
 LOADED_AT, DELIVERED_AT = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
-ORDERS = [order("jan", "01/01/2024"), order("feb", "01/02/2024"), order("mar", "01/03/2024"), order("mar2", "02/03/2024")]
+ORDERS = [
+    order("jan", "01/01/2024"),
+    order("feb", "01/02/2024"),
+    order("mar", "01/03/2024"),
+    order("mar2", "02/03/2024"),
+]
 CORRECTIONS = [
     order("jan", "2024-01-01", "10"),
     order("feb", "09/03/2024", "1.00"),
@@ -126,7 +131,7 @@ def test_only_changed_members_get_a_new_update_time(warehouse, load, delivery):
 def test_equal_lines_are_appended_once(warehouse, load, delivery, appends_before_stop):
     load(FACT_ORDER_ITEMS, [("O1", "Wrap", "1"), ("O1", "Slaw", "1")])
     stored_files = {path: state for path, state in file_states(warehouse.root).items() if path.suffix == ".parquet"}
-    more = delivery(ORDER_ITEM_FEED, [(None, "Tart", "1"), ("O2", "Pie", "1"), ("O1", "Wrap", "1"), ("O1", "Wrap", "1")])
+    more = delivery(ORDER_ITEM_FEED, [(None, "Tart", "1"), ("O2", "Pie", "1")] + 2 * [("O1", "Wrap", "1")])
     with stop_at(Warehouse, "append", appends_before_stop), pytest.raises(Stop):
         deliveries.append_order_lines(warehouse, more)
     for _ in range(2):
@@ -142,7 +147,10 @@ def test_the_summary_counts_each_change_once(warehouse, load, delivery):
     revenue_summary.build(warehouse)
     corrections = delivery(ORDER_FEED, [order("jan", "01/01/2024", None), order("feb", "09/03/2024", "4.00")])
     changes = deliveries.upsert_orders(warehouse, corrections)
-    expected = [(date(2024, 1, 1), "S1", "NONE", 1, None, None), (date(2024, 3, 1), "S1", "NONE", 3, Decimal("24.00"), 8.0)]
+    expected = [
+        (date(2024, 1, 1), "S1", "NONE", 1, None, None),
+        (date(2024, 3, 1), "S1", "NONE", 3, Decimal("24.00"), 8.0),
+    ]
 
     with stop_at(Warehouse, "_write"), pytest.raises(Stop):
         revenue_summary.update(warehouse, corrections, changes)

@@ -41,12 +41,14 @@ def purchases(feed_dir: str) -> tuple[dict[str, set], dict[str, set]]:
 
 
 def test_fulfilment_predictions_beat_the_median(trained, medium_feeds):
-    sql = """SELECT median(total_minutes) FILTER (order_date < '2024-10-01'), count(*) FILTER (order_date >= '2024-10-01')
+    sql = """SELECT median(total_minutes) FILTER (order_date < '2024-10-01'),
+                    count(*) FILTER (order_date >= '2024-10-01')
              FROM timed_orders JOIN fact_orders USING (order_id) WHERE total_minutes > 0"""
     ((median, later_orders),) = query(medium_feeds, sql)
     scored = trained(jobs.fulfilment_time_model).toPandas()
     assert len(scored) == later_orders
-    assert (scored.actual_minutes - scored.predicted_minutes).abs().mean() < 0.7 * (scored.actual_minutes - median).abs().mean()
+    error = (scored.actual_minutes - scored.predicted_minutes).abs().mean()
+    assert error < 0.7 * (scored.actual_minutes - median).abs().mean()
 
 
 def test_churn_probabilities_rank_leavers_above_stayers(trained, medium_feeds):
@@ -97,13 +99,16 @@ def test_every_member_gets_five_untried_items_if_there_are_as_many(spark, reques
 
 def test_the_forecast_beats_repeating_the_last_week(trained, medium_feeds):
     sql = """SELECT store_id, date_id, count(*) FILTER (order_date = date_id),
-                    count(*) FILTER (order_date BETWEEN '2024-11-24' AND '2024-11-30' AND (date_id - order_date) % 7 = 0)
+                    count(*) FILTER (
+                        order_date BETWEEN '2024-11-24' AND '2024-11-30' AND (date_id - order_date) % 7 = 0
+                    )
              FROM fact_orders, dim_dates WHERE date_id BETWEEN '2024-12-01' AND '2024-12-28'
              GROUP BY store_id, date_id HAVING bool_or(order_date BETWEEN '2020-01-01' AND '2024-11-30')"""
     forecast = trained(jobs.store_demand_forecast)
     assert_same_rows(forecast.drop("forecast_orders").collect(), query(medium_feeds, sql))
     days = forecast.toPandas()
-    assert ((days.forecast_orders - days.actual_orders) ** 2).sum() < 0.7 * ((days.baseline_orders - days.actual_orders) ** 2).sum()
+    error = ((days.forecast_orders - days.actual_orders) ** 2).sum()
+    assert error < 0.7 * ((days.baseline_orders - days.actual_orders) ** 2).sum()
 
 
 @pytest.mark.parametrize(
@@ -115,7 +120,8 @@ def test_the_forecast_beats_repeating_the_last_week(trained, medium_feeds):
     ],
 )
 def test_orders_from_the_cutoff_on_change_no_prediction(spark, trained, medium_feeds, tmp_path, model, cutoff, outcome):
-    later = {order_id for (order_id,) in query(medium_feeds, f"SELECT order_id FROM fact_orders WHERE order_date >= '{cutoff}'")}
+    sql = f"SELECT order_id FROM fact_orders WHERE order_date >= '{cutoff}'"
+    later = {order_id for (order_id,) in query(medium_feeds, sql)}
     rows = {name: read_rows(medium_feeds, name) for name in COLUMNS}
     rows["order_feed"] = [row for row in rows["order_feed"] if row[0] not in later]
     blind = model(spark, write_feeds(tmp_path, **rows))
@@ -140,7 +146,8 @@ def test_models_cope_with_little_or_nothing_to_learn(spark, awkward_feeds, blank
         order_item_feed=[("O1", "Pie", "1")],
         order_status_feed=[(order_id, *step) for order_id in ("O1", "O2") for step in steps],
     )
-    blank, *others = for_each(spark, [blank_feeds, two_orders, awkward_feeds], lambda feeds: model(spark, feeds).collect()).values()
+    folders = [blank_feeds, two_orders, awkward_feeds]
+    blank, *others = for_each(spark, folders, lambda feed_dir: model(spark, feed_dir).collect()).values()
     assert blank == []
     assert all(math.isfinite(value) for rows in others for row in rows for value in row if isinstance(value, float))
 
@@ -153,7 +160,8 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
         subtotal = sum(prices) * stated
         rows["order_feed"].append(order(order_id, total=f"{subtotal * paid}", subtotal=f"{subtotal}", store=store))
         rows["order_item_feed"] += [(order_id, "Pie", str(amount)) for amount in prices]
-        for status, minute in ("Submitted", 0), ("In Progress", 5), ("Delivered", 5 + (minutes or chance.randint(15, 25))):
+        delivered = 5 + (minutes or chance.randint(15, 25))
+        for status, minute in ("Submitted", 0), ("In Progress", 5), ("Delivered", delivered):
             rows["order_status_feed"].append((order_id, status, f"05/05/2023 {minute // 60}:{minute % 60}:00"))
 
     for n in range(200):
@@ -180,7 +188,8 @@ def test_a_planted_effect_is_told_from_season_and_self_selection(spark, tmp_path
                 totals += [30] * 5
                 caused += 150
             for total in totals:
-                orders.append(order(f"O{len(orders)}", str(day), str(total), tier, f"S{store}", campaign if total > 25 else None))
+                used = campaign if total > 25 else None
+                orders.append(order(f"O{len(orders)}", str(day), str(total), tier, f"S{store}", used))
     campaigns = [
         ("works", "Ember", "S1", "01/05/2024", "31/05/2024"),
         ("idle", "Ember", "S2", "01/05/2024", "31/05/2024"),

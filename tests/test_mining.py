@@ -9,7 +9,8 @@ from tests.feeds import member, order, write_feeds
 
 def frequent_sets_by_search(feed_dir: str) -> list[tuple]:
     holders = defaultdict(set)
-    for item, order_id in query(feed_dir, "SELECT item_name, order_id FROM order_lines JOIN fact_orders USING (order_id)"):
+    sql = "SELECT item_name, order_id FROM order_lines JOIN fact_orders USING (order_id)"
+    for item, order_id in query(feed_dir, sql):
         holders[item].add(order_id)
     baskets = set().union(*holders.values())
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, combinations, pairwise
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ def frame(spark):
 
 
 def test_a_key_keeps_one_whole_row_with_its_nulls(frame):
-    rows = frame([(5, "a", "late", 1), (-2, "a", None, 2), (3, "a", "mid", None)], "feed_pos long, k string, x string, y int")
+    sent = [(5, "a", "late", 1), (-2, "a", None, 2), (3, "a", "mid", None)]
+    rows = frame(sent, "feed_pos long, k string, x string, y int")
     assert keys.first_per_key(rows, ["k"]).collect() == [(-2, "a", None, 2)]
     assert keys.last_per_key(rows, ["k"]).collect() == [(5, "a", "late", 1)]
 
@@ -72,9 +74,15 @@ def test_both_ends_keep_ties_and_rank_null_highest(frame, chance, k):
 
 
 def test_percentiles_are_observed_values(frame, chance):
-    groups = {size: sorted(chance.randint(-5, 5) * 10 ** chance.randrange(15) for _ in range(size)) for size in (1, 2, 10, 101)}
+    groups = {
+        size: sorted(chance.randint(-5, 5) * 10 ** chance.randrange(15) for _ in range(size))
+        for size in (1, 2, 10, 101)
+    }
     rows = frame(((size, value) for size, values in groups.items() for value in values), "g int, v long")
-    expected = [(n, n, *(values[-(-n * percent // 100) - 1] for percent in (1, 50, 90, 100))) for n, values in groups.items()]
+    expected = [
+        (size, size, *(values[ceil(size * percent / 100) - 1] for percent in (1, 50, 90, 100)))
+        for size, values in groups.items()
+    ]
     assert_same_rows(ranking.exact_percentiles(rows, ["g"], "v", (1, 50, 90, 100)).collect(), expected)
 
 
@@ -82,7 +90,8 @@ def test_days_meet_exactly_the_periods_that_contain_them(frame, chance):
     days = [date.min, date.max, *(date(2023, 1, 1) + timedelta(n) for n in range(70))]
     spans = [(date.min, date.max), *((chance.choice(days), chance.choice(days)) for _ in range(80))]
     points = frame(((1, day) for day in days), "g int, day date")
-    result = periods.join_days_to_periods(points, frame(((1, *span) for span in spans), "g int, a date, b date"), ["g"], "day", "a", "b")
+    terms = frame(((1, *span) for span in spans), "g int, a date, b date")
+    result = periods.join_days_to_periods(points, terms, ["g"], "day", "a", "b")
     assert_same_rows(result.collect(), [(1, day, a, b) for day in days for a, b in spans if a <= day <= b])
 
 
@@ -90,7 +99,8 @@ def test_probes_read_totals_on_and_between_days(frame):
     daily = frame([("a", 2, 10), ("a", 2, 1), ("a", 5, 100), ("b", 1, 7)], "g string, day int, n int")
     probes = frame([("a", 1), ("a", 2), ("a", 2), ("a", 4), ("a", 9), ("c", 9)], "g string, day int")
     result = periods.totals_through(probes, daily, ["g"], "day", ["n"])
-    assert_same_rows(result.collect(), [("a", 1, 0), ("a", 2, 11), ("a", 2, 11), ("a", 4, 11), ("a", 9, 111), ("c", 9, 0)])
+    expected = [("a", 1, 0), ("a", 2, 11), ("a", 2, 11), ("a", 4, 11), ("a", 9, 111), ("c", 9, 0)]
+    assert_same_rows(result.collect(), expected)
 
 
 def test_a_version_applies_from_its_own_day_even_if_null(frame):

@@ -73,7 +73,7 @@ def test_dates_agree_with_strptime(parse, day_first, year_first):
 @given(
     assembled(
         ["26/03/2023", " 1/9/2023", "30/02/2023", "2023-03-26"],
-        [" ", " ", "  ", "\t", " ", "T", ""],
+        [" ", " ", "  ", "\t", "\u00a0", "T", ""],
         CLOCK_FIELDS,
         [":"],
         CLOCK_FIELDS,

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse.model.tables import FACT_ORDERS
+from starhouse.operators.running import number_rows
+from starhouse.operators.runs import neighbours
 from starhouse.plans.builds import FeedStar
 from starhouse.plans.loads import load_tables
 from starhouse.reports import items, members, revenue
@@ -32,13 +35,21 @@ def test_a_report_reads_only_its_columns_and_parses_each_date_once(star):
 
 
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(star):
-    assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*WindowGroupLimit .* 1, Partial", final_plan(star.orders))
+    plan = final_plan(star.orders)
+    assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*WindowGroupLimit .* 1, Partial", plan)
 
 
 def test_surrogate_keys_cost_nothing_unless_they_are_read(star):
     assert "Exchange" not in final_plan(star.preferences.drop("preference_id"))
 
 
+def test_a_long_sequence_is_spread_out_even_if_it_arrives_gathered(spark):
+    gathered = spark.range(10).selectExpr("id % 2 AS g", "id AS time").repartition("g")
+    pairs = neighbours(gathered, ["g"], ["time"], F.expr("time DIV 3"))
+    for result in pairs, number_rows(gathered, "n", "time", ["g"]):
+        assert re.search(r"hashpartitioning\(g#\w+, _block[^)]*\), REPARTITION", final_plan(result))
+
+
 def test_one_month_of_orders_is_read_from_its_folder_alone(star, warehouse):
     load_tables(warehouse, star.raw, [FACT_ORDERS])
     plan = final_plan(warehouse.read(FACT_ORDERS).where("order_month = DATE '2023-05-01'"))
@@ -60,6 +71,7 @@ def test_hot_orders_and_members_are_split_in_joins(spark, settings, tmp_path):
         {
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.files.maxPartitionBytes": "16k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

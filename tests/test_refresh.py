@@ -27,7 +27,10 @@ def loaded(spark, small_chain_csv, tmp_path_factory):
 
 
 def lines_of(report) -> list[str]:
-    return ["|".join(f"{value:g}" if isinstance(value, float) else str(value) for value in row) for row in report.collect()]
+    return [
+        "|".join(f"{value:g}" if isinstance(value, float) else str(value) for value in row)
+        for row in report.collect()
+    ]
 
 
 def test_tables_have_their_rows_and_one_load_time(loaded):

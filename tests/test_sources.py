@@ -14,6 +14,7 @@ from starhouse.sources.csv_feeds import csv_feeds, read_csv_feed, write_csv_feed
 from starhouse.sources.database import Database, create_statements, embedded_database
 from starhouse.sources.feeds import parquet_feeds
 from starhouse.sources.scratch import scratch_folder
+from starhouse.sources.warehouse import load_time, stamp
 from tests.compare import assert_same_rows
 from tests.feeds import read_rows
 
@@ -24,7 +25,7 @@ def in_feed_order(rows) -> list[tuple]:
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_columns_are_found_by_name(spark, tmp_path, multiline):
-    text = '﻿Preference,Note,MemberID\r\n"Lime, ""fresh""",x,007\r\n\r\n c\\o\\ ,,M2\r\n'
+    text = '\ufeffPreference,Note,MemberID\r\n"Lime, ""fresh""",x,007\r\n\r\n c\\o\\ ,,M2\r\n'
     (tmp_path / "preferences.csv").write_bytes(text.encode())
     rows = read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED, multiline)
     assert in_feed_order(rows) == [("007", 'Lime, "fresh"'), ("M2", " c\\o\\ ")]
@@ -34,7 +35,8 @@ def test_positions_follow_files_and_lines_however_they_are_split(spark, settings
     settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
     folder = tmp_path / "preferences"
     folder.mkdir()
-    for name, numbers in {"day-9.csv": range(1, 400), "day-10.csv.gz": range(400, 420), "day-11.csv": range(420, 900)}.items():
+    parts = {"day-9.csv": range(1, 400), "day-10.csv.gz": range(400, 420), "day-11.csv": range(420, 900)}
+    for name, numbers in parts.items():
         text = "MemberID,Preference\n" + "".join(f"{number},x\n" for number in numbers)
         (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
     rows = read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED).collect()
@@ -99,7 +101,7 @@ def test_every_value_survives_the_database(spark, warehouse, awkward_feeds):
 
 
 def test_a_task_that_commits_twice_doubles_nothing(spark, monkeypatch):
-    items = spark.sql("SELECT id AS item_id, 'Pie' AS item_name, localtimestamp() AS created_at, created_at AS updated_at FROM range(3)")
+    items = stamp(spark.range(3).selectExpr("id AS item_id", "'Pie' AS item_name"), tables.DIM_ITEMS, load_time())
     append, calls = Database._append, []
 
     def append_with_one_repeat(database, table, rows):

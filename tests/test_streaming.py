@@ -59,7 +59,8 @@ def test_a_batch_stored_but_not_committed_counts_once(spark, warehouse, awkward_
         run_on("feed_pos BETWEEN -1000 AND 1000")
     run_on("feed_pos > 1000")
 
-    assert_matches_sql(job_type(warehouse).result(), crosscheck_sql("streaming", f"stream_{job_type.name}"), awkward_feeds)
+    sql = crosscheck_sql("streaming", f"stream_{job_type.name}")
+    assert_matches_sql(job_type(warehouse).result(), sql, awkward_feeds)
     if job_type is orders.OrderIngest:
         quarantined = spark.read.parquet(warehouse.path("quarantine", job_type.name))
         assert quarantined.count() == all_findings(raw(ORDER_FEED), ORDER_FEED).count() > 0
@@ -80,7 +81,8 @@ def test_alerts_are_raised_corrected_and_withdrawn(warehouse, send):
 
 def test_statuses_may_come_before_their_order_and_correct_it_later(warehouse, send):
     job = statuses.StoreFulfilmentTimes(warehouse)
-    stages = [("A", status, f"01/05/2024 10:{minute}:00") for status, minute in (("Submitted", 10), ("In Progress", 20), ("Delivered", 50))]
+    minutes = {"Submitted": 10, "In Progress": 20, "Delivered": 50}
+    stages = [("A", status, f"01/05/2024 10:{minute}:00") for status, minute in minutes.items()]
     assert send(job, order_status_feed=stages).isEmpty()
     assert send(job, order_feed=[order("A", store=None)]).collect() == [("NONE", "No Store", 10, 30, 40, 1)]
     late = send(job, order_feed=[order("A", store="S2")], order_status_feed=[("A", "Submitted", "01/05/2024 10:00:00")])
@@ -89,7 +91,8 @@ def test_statuses_may_come_before_their_order_and_correct_it_later(warehouse, se
 
 def test_a_running_job_picks_up_new_files(spark, warehouse, tmp_path):
     job, inbox = statuses.CurrentOrderStatus(warehouse), str(tmp_path / "inbox")
-    events = spark.createDataFrame([(1, "A", "Delivered", "02/05/2024"), (2, "A", "Submitted", "01/05/2024")], ORDER_STATUS_FEED.schema)
+    rows = [(1, "A", "Delivered", "02/05/2024"), (2, "A", "Submitted", "01/05/2024")]
+    events = spark.createDataFrame(rows, ORDER_STATUS_FEED.schema)
     deliver(events.where("feed_pos = 1"), inbox, ORDER_STATUS_FEED)
     query = job.start(inbox, every="100 milliseconds", max_files=10)
     try:
