@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,12 @@ from starhouse.concurrency import for_each
 from starhouse.model.feeds import POSITION, Feed
 from starhouse.sources import files
 from starhouse.sources.feeds import Feeds
-from starhouse.sources.scratch import scratch_folder
+from starhouse.sources.scratch import is_single_process, scratch_folder
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming.upserts import UpsertTable
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -79,7 +75,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._receive)
         )
-        with _default_settings(self.spark, _STATE_DEFAULTS):
+        with _state_defaults(self.spark):
             return writer.start()
 
     def _table(self, name: str, key: str, values: str) -> UpsertTable:
@@ -138,13 +134,22 @@ def _consecutive_slices(rows: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for the moment in which a starting query copies them."""
+    defaults = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+    }
+    if is_single_process(spark):
+        # Every partition is a store that commits in every batch; Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
