@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starhouse.incremental import revenue_summary, tier_history
+from starhouse.incremental import deliveries, revenue_summary, tier_history
 from starhouse.learning import (
     anomalies,
     campaign_effects,
@@ -16,9 +16,10 @@ from starhouse.learning import (
     segments,
 )
 from starhouse.mining import baskets, duplicates, trade_areas
-from starhouse.plans import exports
+from starhouse.model import feeds
+from starhouse.plans import exports, refresh
 from starhouse.plans.builds import FeedStar
-from starhouse.quality import audits, constraints, profiling
+from starhouse.quality import audits, constraints, profiling, repairs
 from starhouse.reports import campaigns, fulfilment, items, members, revenue
 from starhouse.sketches import distinct_members, sales, store_overlap
 from starhouse.sources.warehouse import Warehouse
@@ -33,6 +34,9 @@ CHECKS: dict[str, Callable[[FeedStar], DataFrame]] = {
     "check_unique_keys": lambda star: constraints.repeated_feed_keys(star.raw),
     "check_value_domains": lambda star: constraints.domain_violations(star.raw),
     "check_foreign_keys": constraints.orphan_values,
+    "orphan_key_repairs": repairs.orphan_key_repairs,
+    "spelling_variants": lambda star: repairs.spelling_variants(star.raw),
+    "reconcile_revenue": refresh.revenue_reconciliation,
 }
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -64,6 +68,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "store_fulfilment_percentiles": fulfilment.percentiles_by_store,
     "store_peak_open_orders": fulfilment.peak_open_orders,
     "status_transitions": fulfilment.status_transitions,
+    "check_foreign_keys": constraints.orphan_values,
     "status_flow_audit": audits.broken_status_flows,
     "order_subtotal_mismatches": audits.subtotal_mismatches,
     "item_pair_affinity": baskets.item_pairs,
@@ -98,6 +103,16 @@ DERIVED_TABLES: dict[str, Callable[[Warehouse], None]] = {
     "revenue_summary": revenue_summary.build,
 }
 
+DELIVERIES: dict[str, tuple[feeds.Feed, Callable[[Warehouse, deliveries.Delivery], DataFrame]]] = {
+    "new_orders": (feeds.ORDER_FEED, deliveries.insert_new_orders),
+    "order_corrections": (feeds.ORDER_FEED, deliveries.upsert_orders),
+    "order_lines": (feeds.ORDER_ITEM_FEED, deliveries.append_order_lines),
+    "statuses": (feeds.ORDER_STATUS_FEED, deliveries.append_statuses),
+    "members": (feeds.MEMBER_FEED, deliveries.upsert_members),
+    "preferences": (feeds.PREFERENCE_FEED, deliveries.append_preferences),
+    "campaigns": (feeds.MARKETING_FEED, deliveries.insert_new_campaigns),
+}
+
 STREAMS: dict[str, type[StreamJob]] = {
     job.name: job
     for job in (

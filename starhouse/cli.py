@@ -13,8 +13,8 @@ from starhouse.incremental import deliveries, revenue_summary, tier_history
 from starhouse.incremental.compaction import compact_orders
 from starhouse.incremental.journal import UnfinishedChange
 from starhouse.model.calendar import DEFAULT_CALENDAR, Calendar
-from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_FEED, ORDER_ITEM_FEED, Feed
-from starhouse.model.tables import FACT_ORDERS, TABLES
+from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_FEED, Feed
+from starhouse.model.tables import DIM_MEMBERS, FACT_ORDERS, TABLES, Table
 from starhouse.plans import exports
 from starhouse.plans.builds import FeedStar
 from starhouse.plans.loads import load_tables, quarantine_findings
@@ -31,13 +31,6 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 50
 
-_DELIVERY_KINDS = {
-    "new_orders": (ORDER_FEED, deliveries.insert_new_orders),
-    "order_corrections": (ORDER_FEED, deliveries.upsert_orders),
-    "order_lines": (ORDER_ITEM_FEED, deliveries.append_order_lines),
-    "members": (MEMBER_FEED, deliveries.upsert_members),
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a refresh or a delivery was refused."""
@@ -64,12 +57,9 @@ def init(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all nine tables from the six feeds, checking their constraints first."""
     warehouse, raw = Warehouse(spark, args.warehouse), _read_feeds(spark, args, FEEDS)
-    if args.strict:
-        strict_refresh(warehouse, raw, Calendar(*args.calendar))
-        warehouse.row_counts()
-    else:
-        full_refresh(warehouse, raw, Calendar(*args.calendar)).show(truncate=False)
-    _rebuild_summary(warehouse)
+    rebuild = strict_refresh if args.strict else full_refresh
+    rebuild(warehouse, raw, Calendar(*args.calendar)).show(truncate=False)
+    _update_followers(warehouse, TABLES)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -80,13 +70,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     quarantine_findings(warehouse, raw, feeds)
     load_tables(warehouse, raw, [table], Calendar(*args.calendar))
     warehouse.row_counts([table])
-    if table == FACT_ORDERS:
-        _rebuild_summary(warehouse)
+    _update_followers(warehouse, [table])
 
 
 def apply(spark: SparkSession, args: Namespace) -> None:
     """Apply a later delivery, also to the revenue summary or tier history if the warehouse has them."""
-    feed, job = _DELIVERY_KINDS[args.name]
+    feed, job = catalog.DELIVERIES[args.name]
     warehouse = Warehouse(spark, args.warehouse)
     delivery = deliveries.Delivery(args.delivery, _read_feeds(spark, args, [feed])(feed))
     changes = job(warehouse, delivery)
@@ -110,17 +99,17 @@ def derive(spark: SparkSession, args: Namespace) -> None:
 def check(spark: SparkSession, args: Namespace) -> None:
     """Examine the six feeds without loading them."""
     star = FeedStar(spark, _read_feeds(spark, args, FEEDS), Calendar(*args.calendar))
-    _deliver(catalog.CHECKS[args.name](star), args)
+    _output(catalog.CHECKS[args.name](star), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or an analysis on a stored warehouse."""
-    _deliver(catalog.REPORTS[args.name](Warehouse(spark, args.warehouse)), args)
+    _output(catalog.REPORTS[args.name](Warehouse(spark, args.warehouse)), args)
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the time before a cut-off and predict the time from then on."""
-    _deliver(catalog.PREDICTIONS[args.name](Warehouse(spark, args.warehouse), args.cutoff), args)
+    _output(catalog.PREDICTIONS[args.name](Warehouse(spark, args.warehouse), args.cutoff), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -140,14 +129,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def signups(spark: SparkSession, args: Namespace) -> None:
     """Parse a folder of sign-up files, each by its own header, flagging malformed lines."""
-    _deliver(csv_files.parse_records(csv_files.read_lines(spark, args.folder), MEMBER_FEED), args)
+    _output(csv_files.parse_records(csv_files.read_lines(spark, args.folder), MEMBER_FEED), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on an inbox of Parquet feed files."""
     job = catalog.STREAMS[args.name](Warehouse(spark, args.warehouse))
     job.start(args.inbox, args.every, args.max_files).awaitTermination()
-    _deliver(job.result(), args)
+    _output(job.result(), args)
 
 
 def _read_feeds(spark: SparkSession, args: Namespace, feeds: Sequence[Feed]) -> Feeds:
@@ -156,12 +145,15 @@ def _read_feeds(spark: SparkSession, args: Namespace, feeds: Sequence[Feed]) ->
     return csv_feeds(spark, args.feeds, feeds, args.multiline)
 
 
-def _rebuild_summary(warehouse: Warehouse) -> None:
-    if warehouse.holds(revenue_summary.REVENUE_SUMMARY):
+def _update_followers(warehouse: Warehouse, reloaded: Sequence[Table]) -> None:
+    """Tables that are kept current from changes must not miss a reload, or every later update is off."""
+    if FACT_ORDERS in reloaded and warehouse.holds(revenue_summary.REVENUE_SUMMARY):
         revenue_summary.build(warehouse)
+    if DIM_MEMBERS in reloaded and warehouse.holds(tier_history.MEMBER_TIER_HISTORY):
+        tier_history.follow_reload(warehouse)
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
+def _output(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.output_format, **scripts.RESULT_FORMATS[args.output_format])
     else:
@@ -190,7 +182,7 @@ def _parser() -> ArgumentParser:
     options = command(refresh, _feed_options, _warehouse_option, _calendar_option)
     options.add_argument("--strict", action="store_true", help="fail on any violation, changing nothing")
 
-    options = command(apply, _feed_options, _warehouse_option, names=_DELIVERY_KINDS)
+    options = command(apply, _feed_options, _warehouse_option, names=catalog.DELIVERIES)
     options.add_argument("--delivery", required=True, help="a name by which a repeat is recognised")
 
     options = command(compact, _warehouse_option)

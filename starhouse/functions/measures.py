@@ -34,6 +34,11 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_as_double(numerator), _as_double(denominator))
 
 
+def average_order_value() -> Column:
+    """Revenue per order. Unlike a mean of the totals, it counts orders whose total is unknown."""
+    return ratio("gross_revenue", "total_orders").alias("average_order_value")
+
+
 def most_frequent(value: str, count: str | Column) -> Column:
     """The aggregate that picks the value with the highest count, ties going to the smallest value.
 

@@ -1,4 +1,4 @@
-"""Apply a delivery of orders, members or order lines to the stored star.
+"""Apply a later delivery of any feed to the stored star.
 
 Every job quarantines the delivery's faulty rows under ``quarantine/deliveries/<name>`` and returns
 the rows that it added or changed. As in a plain load, foreign keys are not tested.
@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import month_start
 from starhouse.incremental.journal import Journal
 from starhouse.model.feeds import MEMBER_FEED, POSITION
-from starhouse.model.tables import DIM_ITEMS, DIM_MEMBERS, FACT_ORDER_ITEMS, FACT_ORDERS, Table
+from starhouse.model.tables import (
+    DIM_CAMPAIGNS,
+    DIM_ITEMS,
+    DIM_MEMBER_PREFERENCES,
+    DIM_MEMBERS,
+    DIM_STORES,
+    FACT_ORDER_ITEMS,
+    FACT_ORDER_STATUS,
+    FACT_ORDERS,
+    Table,
+)
 from starhouse.operators.cleaning import accepted_rows
 from starhouse.operators.keys import absent_rows, changed_rows, last_per_key
 from starhouse.operators.running import number_rows
 from starhouse.plans import builds
 from starhouse.quality.findings import all_findings
-from starhouse.sources.scratch import materialize
+from starhouse.sources.scratch import cached, materialize
 from starhouse.sources.warehouse import Warehouse, load_time, stamp
 
 
@@ -37,15 +47,26 @@ class Delivery:
 
 def insert_new_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Add the delivered orders whose ids are not stored. A stored order always wins."""
+    journal = _begin(warehouse, FACT_ORDERS, delivery)
+    add_new_stores(warehouse, delivery.rows, delivery.loaded_at)
+    return journal.insert(lambda: _absent(warehouse, FACT_ORDERS, builds.fact_orders(delivery.rows), delivery))
 
-    def new_orders() -> DataFrame:
-        incoming = materialize(builds.fact_orders(delivery.rows))
-        return delivery.stamp(absent_rows(incoming, warehouse.orders, "order_id"), FACT_ORDERS)
 
-    journal = _begin(warehouse, FACT_ORDERS, delivery)
-    inserted = journal.plan(new_orders)
-    journal.append(inserted)
-    return inserted
+def insert_new_campaigns(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Add the delivered campaigns whose ids are not stored."""
+    journal = _begin(warehouse, DIM_CAMPAIGNS, delivery)
+    return journal.insert(lambda: _absent(warehouse, DIM_CAMPAIGNS, builds.dim_campaigns(delivery.rows), delivery))
+
+
+def add_new_stores(warehouse: Warehouse, order_rows: DataFrame, loaded_at: datetime | None = None) -> None:
+    """Extend ``dim_stores``, if the warehouse has it, so that no report loses the orders of a new store.
+
+    Repeating this adds nothing, so it needs no journal.
+    """
+    if warehouse.holds(DIM_STORES):
+        with cached(builds.dim_stores(order_rows).join(warehouse.stores, "store_id", "left_anti")) as stores:
+            if not stores.isEmpty():
+                warehouse.append(DIM_STORES, stamp(stores, DIM_STORES, load_time(loaded_at)))
 
 
 def upsert_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -58,6 +79,7 @@ def upsert_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     journal = _begin(warehouse, FACT_ORDERS, delivery)
     changes = journal.plan(lambda: _upserts(warehouse, FACT_ORDERS, incoming, delivery))
     months = changes.selectExpr("explode(array(order_month, before.order_month)) AS order_month")
+    add_new_stores(warehouse, delivery.rows, delivery.loaded_at)
     journal.replace_keys(changes, partitions=months)
     return changes
 
@@ -76,19 +98,24 @@ def append_order_lines(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
     def new_items() -> DataFrame:
         names = materialize(builds.item_names(delivery.rows).join(warehouse.items, "item_name", "left_anti"))
-        items = number_rows(names, "item_id", POSITION)
-        return delivery.stamp(_continue_ids(items, warehouse, DIM_ITEMS), DIM_ITEMS)
+        return _continued(warehouse, DIM_ITEMS, number_rows(names, "item_id", POSITION), delivery)
 
-    def new_lines() -> DataFrame:
-        lines = builds.fact_order_items(delivery.rows, warehouse.items)
-        return delivery.stamp(_continue_ids(lines, warehouse, FACT_ORDER_ITEMS), FACT_ORDER_ITEMS)
+    journal = _begin(warehouse, FACT_ORDER_ITEMS, delivery)
+    Journal(warehouse, DIM_ITEMS, delivery.name).insert(new_items)
+    lines = builds.fact_order_items(delivery.rows, warehouse.items)
+    return journal.insert(lambda: _continued(warehouse, FACT_ORDER_ITEMS, lines, delivery))
 
-    line_journal = _begin(warehouse, FACT_ORDER_ITEMS, delivery)
-    item_journal = Journal(warehouse, DIM_ITEMS, delivery.name)
-    item_journal.append(item_journal.plan(new_items))
-    appended = line_journal.plan(new_lines)
-    line_journal.append(appended)
-    return appended
+
+def append_statuses(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Append the delivered status changes, continuing their ids."""
+    journal, changes = _begin(warehouse, FACT_ORDER_STATUS, delivery), builds.fact_order_status(delivery.rows)
+    return journal.insert(lambda: _continued(warehouse, FACT_ORDER_STATUS, changes, delivery))
+
+
+def append_preferences(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Append the delivered preferences, continuing their ids."""
+    journal, wishes = _begin(warehouse, DIM_MEMBER_PREFERENCES, delivery), builds.dim_member_preferences(delivery.rows)
+    return journal.insert(lambda: _continued(warehouse, DIM_MEMBER_PREFERENCES, wishes, delivery))
 
 
 def with_change_type(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -109,6 +136,11 @@ def _upserts(warehouse: Warehouse, table: Table, incoming: DataFrame, delivery:
     return delivery.stamp(changed, table).withColumn("created_at", F.coalesce("before.created_at", "created_at"))
 
 
-def _continue_ids(numbered: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+def _absent(warehouse: Warehouse, table: Table, incoming: DataFrame, delivery: Delivery) -> DataFrame:
+    return delivery.stamp(absent_rows(materialize(incoming), warehouse.table(table), table.key), table)
+
+
+def _continued(warehouse: Warehouse, table: Table, numbered: DataFrame, delivery: Delivery) -> DataFrame:
+    """Rows that are numbered from 1, with their ids moved behind the highest stored one."""
     highest = warehouse.table(table).agg(F.max(table.key)).first()[0] or 0
-    return numbered.withColumn(table.key, F.col(table.key) + highest)
+    return delivery.stamp(numbered.withColumn(table.key, F.col(table.key) + highest), table)

@@ -28,7 +28,7 @@ class UnfinishedChange(Exception):
 class Journal:
     """The records of one named change to one table. A fresh load of the table starts a new history.
 
-    Call ``plan`` first, then one of ``append``, ``replace_keys`` and ``rewrite``.
+    Call either ``insert``, or ``plan`` and then ``replace_keys`` or ``rewrite``.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, name: str):
@@ -48,15 +48,16 @@ class Journal:
             files.write_text(self._spark, files.join(self._history, _LATEST), self._name)
         return self._record("changes", find_changes)
 
-    def append(self, planned: DataFrame) -> None:
-        """Add planned rows, all with new keys, to the table."""
-        if self._has(_APPLIED):
-            return
-        if self._has(_STARTED):
-            planned = absent_rows(planned, self._warehouse.read(self._table), self._table.key)
-        self._mark(_STARTED)
-        self._warehouse.append(self._table, planned)
-        self._mark(_APPLIED)
+    def insert(self, find_rows: Callable[[], DataFrame]) -> DataFrame:
+        """Plan rows that all have new keys, add them to the table, and return them."""
+        planned = lacking = self.plan(find_rows)
+        if not self._has(_APPLIED):
+            if self._has(_STARTED):
+                lacking = absent_rows(planned, self._warehouse.read(self._table), self._table.key)
+            self._mark(_STARTED)
+            self._warehouse.append(self._table, lacking)
+            self._mark(_APPLIED)
+        return planned
 
     def replace_keys(self, planned: DataFrame, partitions: DataFrame | None = None) -> None:
         """Put the planned rows in the place of all stored rows that have their keys."""

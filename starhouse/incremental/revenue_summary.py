@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.measures import average_order_value
 from starhouse.incremental.deliveries import Delivery
 from starhouse.incremental.journal import Journal, inherit_changes, require_settled
 from starhouse.model.tables import FACT_ORDERS, MONEY_TOTAL, Attribute, Table
-from starhouse.reports.revenue import average_order_value
 from starhouse.sources.warehouse import Warehouse
 
 # priced_orders counts the orders that have a total. It tells a revenue of 0 from an unknown one

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.incremental.deliveries import Delivery
 from starhouse.incremental.journal import Journal
 from starhouse.model.feeds import MEMBER_FEED, POSITION
-from starhouse.model.tables import Attribute, Table
+from starhouse.model.tables import DIM_MEMBERS, Attribute, Table
 from starhouse.operators.cleaning import accepted_rows
 from starhouse.operators.keys import last_per_key
 from starhouse.operators.runs import number_runs
@@ -34,13 +34,17 @@ MEMBER_TIER_HISTORY = Table(
 _TERM = ["member_id", "join_date", "membership_type"]
 
 
-def merged_terms(terms: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One term per member and join date. Raw delivered rows beat known terms, and the last of them wins."""
-    known = terms.selectExpr(*_TERM, "struct(false AS delivered, 0L AS position) AS precedence")
-    incoming = accepted_rows(delivered, MEMBER_FEED).selectExpr(
-        *_TERM, f"struct(true AS delivered, {POSITION} AS position) AS precedence"
+def delivered_terms(member_rows: DataFrame) -> DataFrame:
+    """The terms in raw member rows, with their positions."""
+    return accepted_rows(member_rows, MEMBER_FEED).select(POSITION, *_TERM)
+
+
+def merged_terms(known: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One term per member and join date. Incoming terms beat known ones, and the last of them wins."""
+    terms = known.selectExpr(*_TERM, "struct(false AS incoming, 0L AS position) AS precedence").unionByName(
+        incoming.selectExpr(*_TERM, f"struct(true AS incoming, {POSITION} AS position) AS precedence")
     )
-    return last_per_key(known.unionByName(incoming), ["member_id", "join_date"], "precedence").select(_TERM)
+    return last_per_key(terms, ["member_id", "join_date"], "precedence").select(_TERM)
 
 
 def periods(terms: DataFrame) -> DataFrame:
@@ -62,16 +66,23 @@ def build(warehouse: Warehouse) -> None:
 
 def merge(warehouse: Warehouse, delivery: Delivery) -> None:
     """Work a member delivery into the stored history, recomputing only the members that it names."""
+    _merge(warehouse, delivery.name, delivered_terms(delivery.rows))
 
-    def revised_periods() -> DataFrame:
-        touched = warehouse.table(MEMBER_TIER_HISTORY).join(delivery.rows, "member_id", "left_semi")
-        terms = touched.withColumn("join_date", F.explode("term_starts"))
-        return periods(merged_terms(terms, delivery.rows))
 
-    journal = Journal(warehouse, MEMBER_TIER_HISTORY, delivery.name)
-    journal.replace_keys(journal.plan(revised_periods))
+def follow_reload(warehouse: Warehouse) -> None:
+    """Work a freshly loaded member dimension into the history, which keeps the terms that it has lost."""
+    _merge(warehouse, warehouse.load_id(DIM_MEMBERS), warehouse.members.withColumn(POSITION, F.lit(0)))
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The stored periods; the current one of each member has no ``valid_to``."""
     return warehouse.table(MEMBER_TIER_HISTORY).drop("term_starts")
+
+
+def _merge(warehouse: Warehouse, change_name: str, incoming: DataFrame) -> None:
+    def revised_periods() -> DataFrame:
+        touched = warehouse.table(MEMBER_TIER_HISTORY).join(incoming.select("member_id").distinct(), "member_id")
+        return periods(merged_terms(touched.withColumn("join_date", F.explode("term_starts")), incoming))
+
+    journal = Journal(warehouse, MEMBER_TIER_HISTORY, change_name)
+    journal.replace_keys(journal.plan(revised_periods))

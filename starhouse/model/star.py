@@ -17,6 +17,10 @@ class Star(ABC):
     def table(self, table: tables.Table) -> DataFrame:
         """The rows of one table, without audit columns."""
 
+    def guarantees(self, table: tables.Table, foreign_key: tables.Attribute) -> bool:
+        """Whether the foreign key holds by construction, so that checking it would be wasted work."""
+        return False
+
     @property
     def dates(self) -> DataFrame:
         return self.table(tables.DIM_DATES)

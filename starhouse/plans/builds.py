@@ -3,12 +3,12 @@
 The builds clean, type and deduplicate. They test neither lengths nor foreign keys; a refresh does.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.concurrency import for_each
 from starhouse.functions.parsing import is_present
 from starhouse.model import feeds, tables
 from starhouse.model.calendar import DEFAULT_CALENDAR, Calendar
@@ -129,32 +129,46 @@ _FROM_FEED_ALONE = {
 
 
 class FeedStar(Star):
-    """The star as lazy plans over the raw feeds. Nothing is stored, and only what is read is computed."""
-
-    def __init__(self, spark: SparkSession, raw: Feeds, calendar: Calendar = DEFAULT_CALENDAR):
+    """The star as lazy plans over the raw feeds, so that only what is read is computed.
+
+    Args:
+        stored: Copies of tables that have been computed already, to be read instead of built again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: Feeds,
+        calendar: Calendar = DEFAULT_CALENDAR,
+        stored: Mapping[tables.Table, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.raw = raw
         self.calendar = calendar
-        self._plans: dict[tables.Table, DataFrame] = {}
+        self._stored = dict(stored or {})
+        self._plans = dict(self._stored)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, feed_dir: str) -> "FeedStar":
         """The star over the Parquet feeds in a folder, with the default calendar."""
         return cls(spark, parquet_feeds(spark, feed_dir))
 
+    def with_stored(self, copies: Mapping[tables.Table, DataFrame]) -> "FeedStar":
+        """The same star, reading these tables from the given copies."""
+        return FeedStar(self.spark, self.raw, self.calendar, {**self._stored, **copies})
+
+    def reusing(self, table: tables.Table) -> "FeedStar":
+        """The same star with one table built into scratch space, for a job that reads it many times."""
+        return self.with_stored({table: materialize(self.table(table))})
+
     def table(self, table: tables.Table) -> DataFrame:
         if table not in self._plans:
             self._plans[table] = self._build(table)
         return self._plans[table]
 
-    def use_stored(self, table: tables.Table, rows: DataFrame) -> None:
-        """From now on, read the table from a stored copy instead of building it again."""
-        self._plans[table] = rows
-
-    def reusing(self, *shared: tables.Table) -> "FeedStar":
-        """Build these tables once, into scratch space, for a job that reads them many times."""
-        self._plans |= for_each(self.spark, shared, lambda table: materialize(self.table(table)))
-        return self
+    def guarantees(self, table: tables.Table, foreign_key: tables.Attribute) -> bool:
+        # Stores and items are collected from the very rows that refer to them.
+        return foreign_key.parent.feed == table.feed
 
     @property
     def order_lines(self) -> DataFrame:

@@ -30,10 +30,11 @@ def load_tables(
     moment = load_time(loaded_at)
 
     def load(table: Table) -> None:
+        source = star
         if table == FACT_ORDER_ITEMS:
             load(DIM_ITEMS)
-            star.use_stored(DIM_ITEMS, warehouse.items)
-        warehouse.load(table, stamp(star.table(table), table, moment))
+            source = star.with_stored({DIM_ITEMS: warehouse.items})
+        warehouse.load(table, stamp(source.table(table), table, moment))
 
     independent = [table for table in tables if table != DIM_ITEMS or FACT_ORDER_ITEMS not in tables]
     for_each(warehouse.spark, independent, load)

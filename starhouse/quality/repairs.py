@@ -9,7 +9,7 @@ from starhouse.model import feeds
 from starhouse.model.star import Star
 from starhouse.model.tables import TABLES, Attribute, Table
 from starhouse.operators.frames import union_all, with_group_values
-from starhouse.quality.constraints import orphans_of
+from starhouse.quality.constraints import keys_at_risk, orphans_of
 from starhouse.sources.feeds import Feeds
 from starhouse.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def orphan_key_repairs(star: Star) -> DataFrame:
         matches = parents.agg(F.min(key).alias("suggested_key"), F.count("*").alias("candidates"))
         return orphans_of(star, table, foreign_key).select("*", _loose("orphan_value")).join(matches, "loose")
 
-    by_text = [(table, key) for table in TABLES for key in table.foreign_keys if key.spark_type == "string"]
+    by_text = [(table, key) for table in TABLES for key in keys_at_risk(star, table) if key.spark_type == "string"]
     return union_all(repairs(*pair) for pair in by_text).drop("loose")
 
 

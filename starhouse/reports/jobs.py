@@ -92,8 +92,8 @@ def monthly_store_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
 def revenue_by_tier_at_order_date(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly revenue by the tier held on the day of the order, after the next member delivery."""
     star = FeedStar.from_folder(spark, feed_dir)
-    history = tier_history.periods(tier_history.merged_terms(star.members, star.raw(MEMBER_DELTA_FEED)))
-    return revenue.by_tier_at_order_date(star, history)
+    terms = tier_history.merged_terms(star.members, tier_history.delivered_terms(star.raw(MEMBER_DELTA_FEED)))
+    return revenue.by_tier_at_order_date(star, tier_history.periods(terms))
 
 
 def revenue_by_preference(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import month_start
-from starhouse.functions.measures import money_or_zero, money_sum, or_zero, ratio
+from starhouse.functions.measures import average_order_value, money_or_zero, money_sum, or_zero, ratio
 from starhouse.model.star import Star
 from starhouse.operators.periods import as_of
 
@@ -23,10 +23,6 @@ def summed_totals() -> list[Column]:
     return [money_sum("gross_revenue").alias("gross_revenue"), F.sum("total_orders").alias("total_orders")]
 
 
-def average_order_value() -> Column:
-    return ratio("gross_revenue", "total_orders").alias("average_order_value")
-
-
 def by_store_and_campaign(star: Star) -> DataFrame:
     """Revenue, orders and average order value of each campaign in each store where it was used."""
     campaigns = star.campaigns.selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import run_all
+from starhouse.incremental.deliveries import add_new_stores
 from starhouse.incremental.journal import require_settled
 from starhouse.model.feeds import ORDER_FEED, ORDER_ITEM_FEED, POSITION
 from starhouse.model.tables import FACT_ORDERS, MONEY_TOTAL
@@ -35,6 +36,7 @@ class OrderIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def insert() -> None:
+            add_new_stores(self.warehouse, batch)
             with cached(builds.fact_orders(batch)) as orders:
                 new_orders = absent_rows(orders, self.warehouse.orders, "order_id")
                 self.warehouse.append(FACT_ORDERS, stamp(new_orders, FACT_ORDERS, load_time()))

@@ -60,6 +60,12 @@ def test_a_refused_refresh_fails_with_its_counts(spark, warehouse, tmp_path, cap
     assert not Path(warehouse.root).exists()
 
 
+@pytest.mark.parametrize("name", catalog.CHECKS)
+def test_checks_write_their_findings(spark, awkward_feeds, tmp_path, name):
+    run("check", name, awkward_feeds, "--feed-format", "parquet", "--output", tmp_path / "found")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "found")), crosscheck_sql(PACKAGES[name], name), awkward_feeds)
+
+
 def test_streaming_into_a_new_warehouse(spark, warehouse, tmp_path):
     run("init", warehouse.root)
     deliver(spark.createDataFrame([(1, *order("O1"))], ORDER_FEED.schema), str(tmp_path / "inbox"), ORDER_FEED)
@@ -67,7 +73,7 @@ def test_streaming_into_a_new_warehouse(spark, warehouse, tmp_path):
     run("compact", warehouse.root, "--run", "weekly")
     with pytest.raises(SystemExit, match="already holds"):
         main(["init", warehouse.root])
-    assert warehouse.orders.count() == 1
+    assert warehouse.orders.join(warehouse.stores, "store_id").count() == 1
 
 
 def test_reports_on_a_stored_warehouse_match_their_sql(spark, warehouse, awkward_feeds):

@@ -6,16 +6,26 @@ from pathlib import Path
 
 import pytest
 
+from starhouse import catalog
+from starhouse.crosscheck import crosscheck_sql
 from starhouse.incremental import deliveries, revenue_summary, tier_history
 from starhouse.incremental.compaction import compact_orders
 from starhouse.incremental.deliveries import Delivery
 from starhouse.incremental.journal import UnfinishedChange
 from starhouse.model.feeds import MEMBER_FEED, ORDER_FEED, ORDER_ITEM_FEED
-from starhouse.model.tables import DIM_MEMBERS, FACT_ORDER_ITEMS, FACT_ORDERS
+from starhouse.model.tables import (
+    DIM_CAMPAIGNS,
+    DIM_DATES,
+    DIM_MEMBERS,
+    DIM_STORES,
+    FACT_ORDER_ITEMS,
+    FACT_ORDERS,
+    TABLES,
+)
 from starhouse.plans.loads import load_tables
 from starhouse.sources.feeds import parquet_feeds
 from starhouse.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, query
 from tests.failures import Stop, file_states, stop_at
 from tests.feeds import member, order, write_feeds
 
@@ -178,6 +188,32 @@ def test_a_later_delivery_can_split_a_combined_period(warehouse, load, delivery)
     ]
 
 
+def test_the_history_keeps_what_a_reload_loses(warehouse, load):
+    load(DIM_MEMBERS, [member("M1", joined="01/01/2021")])
+    tier_history.build(warehouse)
+    load(DIM_MEMBERS, [member("M1", tier="Flame", joined="01/01/2022"), member("M2")])
+    tier_history.follow_reload(warehouse)
+    tiers = tier_history.read(warehouse).select("member_id", "version", "membership_type")
+    assert sorted(tiers.collect()) == [("M1", 1, "Ember"), ("M1", 2, "Flame"), ("M2", 1, "Ember")]
+
+
+def test_a_load_and_its_deliveries_equal_one_load_of_everything(spark, warehouse, awkward_feeds):
+    raw = parquet_feeds(spark, awkward_feeds)
+    load_tables(warehouse, lambda feed: raw(feed).where("feed_pos < -8e18"), TABLES)
+    stores_before = warehouse.stores.count()
+    for kind in ("campaigns", "new_orders", "order_lines", "statuses", "preferences"):
+        feed, apply = catalog.DELIVERIES[kind]
+        apply(warehouse, Delivery("rest", raw(feed).where("feed_pos >= -8e18")))
+    assert warehouse.stores.count() > stores_before
+    for table in set(TABLES) - {DIM_DATES, DIM_MEMBERS, DIM_STORES, DIM_CAMPAIGNS}:
+        assert_matches_sql(warehouse.table(table), crosscheck_sql("plans", f"load_{table.name}"), awkward_feeds)
+    # A default row that is stored stays as it is when a delivery brings its key.
+    for table in (DIM_STORES, DIM_CAMPAIGNS):
+        real = f"{table.key} <> 'NONE'"
+        expected = query(awkward_feeds, f"SELECT * FROM {table.name} WHERE {real}")
+        assert_same_rows(warehouse.table(table).where(real).collect(), expected)
+
+
 def test_a_delivery_name_cannot_leave_its_folder(warehouse, delivery):
     with pytest.raises(ValueError, match="folder name"):
         deliveries.upsert_orders(warehouse, delivery(ORDER_FEED, [], "../fact_orders"))

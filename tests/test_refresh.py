@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse.model import tables
 from starhouse.model.calendar import Calendar
@@ -143,6 +144,13 @@ def test_a_full_refresh_sets_rows_aside_and_recovers_from_a_stop(spark, warehous
     )
 
 
+def test_repeated_keys_are_never_published(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(builds, "number_rows", lambda rows, name, position: rows.withColumn(name, F.lit(1)))
+    with pytest.raises(ValueError, match="fact_order_status.status_id"):
+        full_refresh(warehouse, parquet_feeds(spark, small_chain.write_parquet(tmp_path / "feeds")))
+    assert file_states(warehouse.root) == {}
+
+
 def test_a_single_load_replaces_rows_and_reports_what_it_did(spark, tmp_path, caplog):
     feed_dir, destination = small_chain.write_parquet(tmp_path / "feeds"), str(tmp_path / "warehouse")
     caplog.set_level("INFO", "starhouse")
