@@ -29,8 +29,23 @@ def member_clusters(star: Star) -> DataFrame:
     dated = members.where("name <> ''").unpivot(["member_id", "name"], None, *_SHARED_DATE)
     spellings = materialize(dated.groupBy(*_SHARED_DATE, "name").agg(F.min("member_id").alias("bearer")))
     namesakes = dated.join(spellings, [*_SHARED_DATE, "name"]).select("member_id", "bearer")
-    clusters = connected_components(members.select("member_id"), namesakes.union(_near_spellings(spellings)))
-    return clusters.toDF("member_id", "cluster_id", "cluster_size")
+    links = namesakes.union(_near_spellings(_sharing_a_half(spellings)))
+    return connected_components(members.select("member_id"), links).toDF("member_id", "cluster_id", "cluster_size")
+
+
+def _sharing_a_half(spellings: DataFrame) -> DataFrame:
+    """One edit leaves the first or the last half of a name intact, so most names need not be cut at all.
+
+    Halves are measured on the shorter name of a pair, which is this one or one character shorter.
+    """
+    halves = [
+        f"xxhash64(date_kind, day, '{side}', {side}(name, {length} DIV 2))"
+        for side in ("left", "right")
+        for length in ("length(name)", "(length(name) - 1)")
+    ]
+    indexed = spellings.withColumn("half", F.explode(F.array_distinct(F.array(*map(F.expr, halves)))))
+    shared = materialize(indexed.groupBy("half").count().where("count > 1"))
+    return indexed.join(shared, "half", "left_semi").drop("half").distinct()
 
 
 def _near_spellings(spellings: DataFrame) -> DataFrame:

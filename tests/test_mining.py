@@ -1,4 +1,5 @@
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 
@@ -37,6 +38,23 @@ def test_a_huge_basket_counts_without_being_paired_up(spark, tmp_path):
     assert jobs.item_pair_affinity(spark, feed_dir).collect() == [("Pie", "Tea", 5, 5, 5, 1.0, 1.0, 1.0)]
 
 
+def test_every_single_edit_of_a_name_links(spark, tmp_path):
+    names = ["abcdefg"[:length] for length in range(1, 8)] + ["long " * 13 + "name"]
+    edits = [
+        (name, name[:place] + "Ω" + name[place + replaced :])
+        for name in names
+        for replaced in (0, 1)
+        for place in range(len(name) + 1 - replaced)
+    ]
+    days = [str(date(2020, 1, 1) + timedelta(n)) for n in range(len(edits))]
+    people = [
+        member(f"{day}/{name}", name, joined=day, expires=day) for day, pair in zip(days, edits) for name in pair
+    ]
+    people.append(member("endless", "x" * 2_000_000))
+    clusters = jobs.member_duplicate_clusters(spark, write_feeds(tmp_path, member_feed=people))
+    assert dict(clusters.groupBy("cluster_size").count().collect()) == {2: 2 * len(edits), 1: 1}
+
+
 def test_duplicates_chain_through_either_date_and_any_single_edit(spark, tmp_path):
     people = [
         member("M5", "Mara Voss", joined="01/01/2021", expires="01/01/2022"),
