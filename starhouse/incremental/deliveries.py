@@ -30,7 +30,7 @@ from starhouse.operators.running import number_rows
 from starhouse.plans import builds
 from starhouse.quality.findings import all_findings
 from starhouse.sources.scratch import cached, materialize
-from starhouse.sources.warehouse import Warehouse, load_time, stamp
+from starhouse.sources.warehouse import Warehouse, load_time, partition_values, stamp
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,12 @@ def _begin(warehouse: Warehouse, table: Table, delivery: Delivery) -> Journal:
 
 def _upserts(warehouse: Warehouse, table: Table, incoming: DataFrame, delivery: Delivery) -> DataFrame:
     """The new and different rows, with what they replace as ``before``, whose ``created_at`` they keep."""
-    changed = changed_rows(materialize(incoming.drop(POSITION)), warehouse.read(table), table.key)
+    incoming, stored = materialize(incoming.drop(POSITION)), warehouse.read(table)
+    if table.partition_by:
+        # Only the key column is read throughout; whole rows only from the partitions in which it matches.
+        matches = stored.join(incoming.select(table.key), table.key, "left_semi")
+        stored = warehouse.read_partitions(table, partition_values(matches, *table.partition_by))
+    changed = changed_rows(incoming, stored, table.key)
     return delivery.stamp(changed, table).withColumn("created_at", F.coalesce("before.created_at", "created_at"))
 
 
@@ -142,5 +147,7 @@ def _absent(warehouse: Warehouse, table: Table, incoming: DataFrame, delivery: D
 
 def _continued(warehouse: Warehouse, table: Table, numbered: DataFrame, delivery: Delivery) -> DataFrame:
     """Rows that are numbered from 1, with their ids moved behind the highest stored one."""
-    highest = warehouse.table(table).agg(F.max(table.key)).first()[0] or 0
+    stored = warehouse.table(table)
+    # The highest id is at least the number of rows. Saying so lets Parquet's statistics skip nearly all data.
+    highest = stored.where(F.col(table.key) >= stored.count()).agg(F.max(table.key)).first()[0] or 0
     return delivery.stamp(numbered.withColumn(table.key, F.col(table.key) + highest), table)

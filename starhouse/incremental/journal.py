@@ -10,7 +10,6 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starhouse.model.tables import Table
 from starhouse.operators.keys import absent_rows
@@ -81,8 +80,7 @@ class Journal:
         if partitions is None:
             warehouse.overwrite(table, self._record("rows", lambda: update(warehouse.read(table))))
         elif affected := partition_values(partitions, *table.partition_by):
-            within = F.col(*table.partition_by).cast("string").isin(affected)
-            rows = self._record("rows", lambda: update(warehouse.read(table).where(within)))
+            rows = self._record("rows", lambda: update(warehouse.read_partitions(table, affected)))
             warehouse.overwrite_partitions(table, rows, affected)
         self._mark(_APPLIED)
 

@@ -14,7 +14,9 @@ from starhouse.sources.scratch import cached, materialize
 # Sums of doubles differ in their last bits from run to run. Results are rounded well above that.
 DECIMALS = 4
 
+# Every task reports its own sums of all centres in every iteration, so their number has a ceiling.
 _POINTS_PER_TASK = 100_000
+_MAX_TASKS = 5_000
 
 
 def with_features(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
@@ -38,6 +40,7 @@ def fit_kmeans(points: DataFrame, key: str, starts: int = 1, **parameters) -> KM
     count, varied = points.selectExpr("count(*)", "min(xxhash64(features)) < max(xxhash64(features))").first()
     if not varied:
         return None
-    with cached(points.repartition(ceil(count / _POINTS_PER_TASK), key).sortWithinPartitions(key)) as laid_out:
+    tasks = min(ceil(count / _POINTS_PER_TASK), _MAX_TASKS)
+    with cached(points.repartition(tasks, key).sortWithinPartitions(key)) as laid_out:
         fits = for_each(points.sparkSession, range(starts), lambda seed: KMeans(seed=seed, **parameters).fit(laid_out))
     return min(fits.values(), key=lambda model: float(f"{model.summary.trainingCost:.6e}"))

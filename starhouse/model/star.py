@@ -1,6 +1,8 @@
 """The view of the warehouse that reports and models are written against."""
 
 from abc import ABC, abstractmethod
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +11,7 @@ from starhouse.model.calendar import Calendar
 
 
 class Star(ABC):
-    """The nine tables, whether they are read from storage or built from the feeds on demand."""
-
-    calendar: Calendar
+    """The nine tables, whether they are read from files or a database, or built from the feeds on demand."""
 
     @abstractmethod
     def table(self, table: tables.Table) -> DataFrame:
@@ -21,6 +21,12 @@ class Star(ABC):
         """Whether the foreign key holds by construction, so that checking it would be wasted work."""
         return False
 
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The span of ``dim_dates``."""
+        start, end = self.dates.selectExpr("min(date_id)", "max(date_id)").first()
+        return Calendar(start or date.max, end or date.min)
+
     @property
     def dates(self) -> DataFrame:
         return self.table(tables.DIM_DATES)

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by merging nodes at random, after Bögeholz, Brand and Todor (2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -31,18 +31,23 @@ def overlapping_sets(memberships: DataFrame, needed: Column, crowd: int = CROWD)
         ``set_a``, the smaller id; ``set_b``; ``shared``; ``size_a`` and ``size_b``.
     """
     memberships = memberships.toDF("set", "element")
-    sets = materialize(memberships.groupBy("set").agg(F.count("*").alias("size")).withColumn("needed", needed))
     crowded = materialize(memberships.groupBy("element").count().where(f"count > {crowd}"))
-    pairs = _pairs_within_elements(memberships.join(crowded, "element", "left_anti"))
+    marked = memberships.join(crowded.selectExpr("element", "true AS is_crowded"), "element", "left")
+    sizes = marked.groupBy("set").agg(F.count("*").alias("size"), F.count("is_crowded").alias("crowded"))
+    sets = materialize(sizes.withColumn("needed", needed))
+
+    pairs = _pairs_within_elements(marked.where("is_crowded IS NULL"))
     if not crowded.isEmpty():
-        on_crowded = materialize(memberships.join(crowded, "element", "left_semi"))
-        pairs = _add_crowded(materialize(pairs), on_crowded, sets, crowd)
-    return (
-        pairs.join(sets.toDF("set_a", "size_a", "needed_a"), "set_a")
-        .join(sets.toDF("set_b", "size_b", "needed_b"), "set_b")
-        .where("shared >= greatest(needed_a, needed_b)")
-        .select(*_PAIR, "shared", "size_a", "size_b")
-    )
+        on_crowded = materialize(marked.where("is_crowded").drop("is_crowded"))
+        pairs = _add_crowded(pairs, on_crowded, sets, crowd)
+    qualified = _with_sets(pairs, sets).where("shared >= greatest(needed_a, needed_b)")
+    return qualified.select(*_PAIR, "shared", "size_a", "size_b")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.toDF(*(f"{name}_{side}" for name in sets.columns)), f"set_{side}")
+    return pairs
 
 
 def _pairs_within_elements(ordinary: DataFrame) -> DataFrame:
@@ -54,23 +59,20 @@ def _pairs_within_elements(ordinary: DataFrame) -> DataFrame:
 
 
 def _add_crowded(pairs: DataFrame, on_crowded: DataFrame, sets: DataFrame, crowd: int) -> DataFrame:
-    reliant = on_crowded.groupBy("set").count().join(sets, "set").where("count >= needed").select("set")
-    reliant = materialize(reliant)
+    reliant = sets.where("crowded >= needed")
     compared = _pairs_in_tiles(on_crowded.join(reliant, "set", "left_semi"), crowd)
 
-    # Any other pair has a set with few crowded elements, and only these are looked up in the other set.
-    flags = reliant.withColumn("reliant", F.lit(True))
-    probes = (
-        pairs.join(flags.toDF("set_a", "a_reliant"), "set_a", "left")
-        .join(flags.toDF("set_b", "b_reliant"), "set_b", "left")
-        .where("a_reliant IS NULL OR b_reliant IS NULL")
-        .selectExpr(*_PAIR, "IF(a_reliant, set_b, set_a) AS set", "IF(a_reliant, set_a, set_b) AS other")
+    # Most proposed pairs would fall short even if they shared all their crowded elements.
+    best_case = "shared + least(crowded_a, crowded_b)"
+    hopeful = materialize(_with_sets(pairs, sets).where(f"{best_case} >= greatest(needed_a, needed_b)"))
+    probes = hopeful.where("crowded_a < needed_a OR crowded_b < needed_b").selectExpr(
+        *_PAIR, "IF(crowded_a < crowded_b, set_a, set_b) AS set", "IF(crowded_a < crowded_b, set_b, set_a) AS other"
     )
     in_other = on_crowded.withColumnRenamed("set", "other")
     looked_up = probes.join(on_crowded, "set").join(in_other, ["other", "element"], "left_semi")
 
     singles = union_all([compared, looked_up.select(_PAIR)]).withColumn("shared", F.lit(1))
-    return pairs.unionByName(singles).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
+    return union_all([hopeful, singles]).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def _pairs_in_tiles(memberships: DataFrame, crowd: int) -> DataFrame:

@@ -3,14 +3,12 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
-from functools import cached_property
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import for_each
-from starhouse.model.calendar import Calendar
 from starhouse.model.star import Star
 from starhouse.model.tables import DIM_DATES, TABLES, Table
 from starhouse.sources import files
@@ -70,14 +68,13 @@ class Warehouse(Star):
         rows = self.spark.read.schema(table.stored_schema).parquet(self.path(table.name))
         return rows.selectExpr(*(attribute.name for attribute in table.stored_attributes))
 
+    def read_partitions(self, table: Table, partitions: set[str]) -> DataFrame:
+        """Some partitions of a table with one partition column, named as by ``partition_values``."""
+        return self.read(table).where(F.col(*table.partition_by).cast("string").isin(partitions))
+
     def table(self, table: Table) -> DataFrame:
         return self.read(table).selectExpr(*table.columns)
 
-    @cached_property
-    def calendar(self) -> Calendar:
-        start, end = self.dates.agg(F.min("date_id"), F.max("date_id")).first()
-        return Calendar(start or date.max, end or date.min)
-
     def register_views(self) -> None:
         """Make the nine tables, as they are stored now, available to ``spark.sql`` by name."""
         for table in TABLES:
@@ -110,10 +107,7 @@ class Warehouse(Star):
         self._write(table, rows, "append")
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: set[str]) -> None:
-        """Make ``rows`` the whole content of the given partitions and leave all others untouched.
-
-        The table must have one partition column; ``partitions`` are as ``partition_values`` gives them.
-        """
+        """Make ``rows`` the whole content of the given partitions and leave all others untouched."""
         if not self.partitioned:
             raise ValueError(f"{table.name} is not stored in partitions")
         (column,) = table.partition_by
@@ -127,10 +121,13 @@ class Warehouse(Star):
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows that were set aside, replacing earlier ones of that name, and return them as stored."""
         path = self.path("quarantine", name)
-        rows.write.parquet(path, mode="overwrite")
+        log.info("quarantine/%s: writing", name)
+        # Every task of a large scan finds a few rows, which would otherwise be a file each.
+        rows.hint("rebalance").write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
+        log.info("%s: writing (%s)", table.name, mode)
         rows = _as_stored(rows, table)
         writer = rows.write
         if self.partitioned and table.partition_by:

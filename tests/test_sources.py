@@ -9,6 +9,7 @@ from starhouse.model import tables
 from starhouse.model.feeds import FEEDS, MEMBER_FEED, PREFERENCE_FEED
 from starhouse.plans import exports
 from starhouse.plans.refresh import full_refresh
+from starhouse.reports import fulfilment, revenue
 from starhouse.sources import csv_files
 from starhouse.sources.csv_feeds import csv_feeds, read_csv_feed, write_csv_feeds
 from starhouse.sources.database import Database, create_statements, embedded_database
@@ -98,6 +99,8 @@ def test_every_value_survives_the_database(spark, warehouse, awkward_feeds):
         for table in tables.TABLES:
             stored = warehouse.read(table).drop(*table.partition_by)
             assert_same_rows(database.read(table).collect(), stored.collect())
+        for report in (fulfilment.mean_times_by_store, revenue.daily_by_store):
+            assert_same_rows(report(database).collect(), report(warehouse).collect())
 
 
 def test_a_task_that_commits_twice_doubles_nothing(spark, monkeypatch):
