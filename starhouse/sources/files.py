@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+from secrets import randbits
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,15 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
+def append_options() -> dict[str, str]:
+    """Writer options that give an append a staging folder of its own.
+
+    By default all jobs stage their files in the same place, and a job's commit would also publish
+    whatever a killed one had left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(randbits(31))}
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

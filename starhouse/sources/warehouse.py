@@ -96,7 +96,10 @@ class Warehouse(Star):
 
     def load_id(self, table: Table) -> str:
         """A name for the table's latest fresh load."""
-        return files.read_text(self.spark, self.path("_loads", table.name))
+        marker = self.path("_loads", table.name)
+        if not files.exists(self.spark, marker):
+            raise FileNotFoundError(f"{table.name} has not been loaded into {self.root}")
+        return files.read_text(self.spark, marker)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of the table."""
@@ -104,7 +107,7 @@ class Warehouse(Star):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._write(table, rows, "append")
+        self._write(table, rows, "append", **files.append_options())
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: set[str]) -> None:
         """Make ``rows`` the whole content of the given partitions and leave all others untouched."""

@@ -122,7 +122,7 @@ def replay(job: StreamJob, raw: Feeds, batches: int = 3) -> DataFrame:
 
 def deliver(rows: DataFrame, inbox: str, feed: Feed) -> None:
     """Put raw rows into an inbox."""
-    rows.write.parquet(files.join(inbox, feed.name), mode="append")
+    rows.write.options(**files.append_options()).parquet(files.join(inbox, feed.name), mode="append")
 
 
 def _consecutive_slices(rows: DataFrame, count: int) -> Iterator[DataFrame]:

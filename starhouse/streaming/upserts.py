@@ -1,5 +1,7 @@
 """A keyed Parquet table that a streaming job updates batch by batch."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,13 +13,15 @@ from starhouse.sources import files
 # Every so many batches the whole table is written, so that a reader never opens more folders than this.
 SNAPSHOT_EVERY = 20
 
+_FOLDER_NAME = re.compile(r"(?P<batch_id>\d+)\.(?P<kind>changes|snapshot)")
+
 
 class UpsertTable:
     """Each batch writes only the rows that it changes, to a folder of its own; the latest per key counts.
 
     A batch builds on earlier folders only and overwrites its own, so repeating it changes nothing,
-    and a folder is invisible until its write has ended. Folders older than the latest snapshot are
-    never read again and can be left to the storage's retention rules.
+    and a folder is invisible until its write has ended. Folders older than the last two snapshots
+    are never read again and can be left to the storage's retention rules.
 
     Args:
         key: The DDL of the key columns, which may hold nulls.
@@ -66,12 +70,12 @@ class UpsertTable:
         return rows.groupBy(self._key).agg(*(F.sum(name).alias(name) for name in self._values))
 
     def _folders(self, before: int | None) -> list[str]:
+        """The complete folders from the latest back to the latest snapshot."""
         folders = []
-        for name in reversed(files.list_names(self._spark, self._path)):
-            batch_id, kind = name.split(".")
-            folder = files.join(self._path, name)
-            if (before is None or int(batch_id) < before) and files.is_committed(self._spark, folder):
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, reversed(files.list_names(self._spark, self._path)))):
+            folder = files.join(self._path, name[0])
+            if (before is None or int(name["batch_id"]) < before) and files.is_committed(self._spark, folder):
                 folders.append(folder)
-                if kind == "snapshot":
+                if name["kind"] == "snapshot":
                     break
         return folders

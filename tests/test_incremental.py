@@ -88,6 +88,20 @@ def test_a_partly_written_merge_is_completed_once(spark, warehouse, load, delive
     assert rejected.select("order_id", "reason").collect() == [("bad", "malformed")]
 
 
+def test_files_left_by_a_killed_append_are_not_published_by_the_next(warehouse, load, delivery):
+    load(FACT_ORDER_ITEMS, [("O1", "Wrap", "1")])
+    # A process that dies between its tasks' commits and its job's commit leaves this behind.
+    abandoned = warehouse.path("fact_order_items", "_temporary", "0", "task_1_0001_m_000000")
+    warehouse.read(FACT_ORDER_ITEMS).write.parquet(abandoned)
+    deliveries.append_order_lines(warehouse, delivery(ORDER_ITEM_FEED, [("O2", "Wrap", "1")]))
+    assert sorted(row.order_item_id for row in warehouse.order_items.collect()) == [1, 2]
+
+
+def test_a_delivery_needs_a_loaded_table(warehouse, delivery):
+    with pytest.raises(FileNotFoundError, match="fact_orders has not been loaded"):
+        deliveries.upsert_orders(warehouse, delivery(ORDER_FEED, CORRECTIONS))
+
+
 def test_corrections_rewrite_only_the_months_that_change(warehouse, load, delivery):
     load(FACT_ORDERS, ORDERS)
     january = warehouse.path("fact_orders", "order_month=2024-01-01")
