@@ -89,7 +89,7 @@ class Journal:
         if files.is_committed(self._spark, path):
             return self._spark.read.parquet(path)
         rows = compute()
-        rows.write.parquet(path, mode="overwrite")
+        files.commit_rows(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _has(self, marker: str) -> bool:

@@ -37,7 +37,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null. The join columns are those of ``left``."""
+    """An equi-join in which null matches null. The join columns are those of ``left``.
+
+    Spark shares no partitioning between such a join and its neighbours, so adaptive execution can
+    always split a hot key in it. That makes it the safe choice beside an aggregate on the same key.
+    """
     renamed = {name: f"_right_{name}" for name in on}
     condition = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -46,7 +50,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def with_group_values(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, without gathering a group in one task as a window would.
 
-    A null-safe join shuffles both sides afresh, which lets adaptive execution split a large group.
     ``rows`` is read twice, so pass a materialised frame if it is costly.
     """
     values = rows.groupBy(*by).agg(*aggregates)

@@ -11,7 +11,7 @@ that are spread over the cluster. No pair is missed and every count is exact.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import union_all, with_group_values
+from starhouse.operators.frames import join_null_safe, union_all, with_group_values
 from starhouse.sources.scratch import materialize
 
 CROWD = 64
@@ -32,7 +32,7 @@ def overlapping_sets(memberships: DataFrame, needed: Column, crowd: int = CROWD)
     """
     memberships = memberships.toDF("set", "element")
     crowded = materialize(memberships.groupBy("element").count().where(f"count > {crowd}"))
-    marked = memberships.join(crowded.selectExpr("element", "true AS is_crowded"), "element", "left")
+    marked = join_null_safe(memberships, crowded.selectExpr("element", "true AS is_crowded"), ["element"], "left")
     sizes = marked.groupBy("set").agg(F.count("*").alias("size"), F.count("is_crowded").alias("crowded"))
     sets = materialize(sizes.withColumn("needed", needed))
 

@@ -2,7 +2,7 @@
 
 from secrets import randbits
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -15,8 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def commit_rows(rows: DataFrame, folder: str) -> None:
+    """Make the rows the folder's content, and mark it as complete even if the site has turned marks off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
+    """Whether ``commit_rows`` ran to its end on the folder."""
     return exists(spark, join(folder, "_SUCCESS"))
 
 

@@ -57,7 +57,7 @@ class UpsertTable:
             written, kind = union_all([kept, rows]).withColumn("_deleted", F.lit(False)), "snapshot"
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
         folder = files.join(self._path, f"{batch_id:012d}.{kind}")
-        written.withColumn("_batch_id", F.lit(batch_id)).selectExpr(*typed).write.parquet(folder, "overwrite")
+        files.commit_rows(written.withColumn("_batch_id", F.lit(batch_id)).selectExpr(*typed), folder)
 
     def add(self, batch_id: int, deltas: DataFrame) -> None:
         """Add the values of ``deltas``, which may repeat a key, to the stored values of their keys."""

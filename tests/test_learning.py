@@ -4,30 +4,29 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from functools import cache
 
 import numpy as np
 import pytest
 
 from starhouse.concurrency import for_each
 from starhouse.learning import jobs
+from starhouse.sources.scratch import materialize
 from tests.compare import assert_same_rows, query
 from tests.feeds import COLUMNS, member, order, read_rows, write_feeds
 
-MODELS = [
+SCORED_MODELS = [
     jobs.fulfilment_time_model,
     jobs.member_churn_model,
     jobs.item_recommendations,
     jobs.store_demand_forecast,
     jobs.member_segments,
-    jobs.order_anomaly_scores,
-    jobs.campaign_causal_effect,
 ]
+MODELS = [*SCORED_MODELS, jobs.order_anomaly_scores, jobs.campaign_causal_effect]
 
 
 @pytest.fixture(scope="module")
 def trained(spark, medium_feeds):
-    return cache(lambda model: model(spark, medium_feeds))
+    return for_each(spark, SCORED_MODELS, lambda model: materialize(model(spark, medium_feeds))).get
 
 
 def purchases(feed_dir: str) -> tuple[dict[str, set], dict[str, set]]:
