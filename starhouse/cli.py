@@ -115,8 +115,9 @@ def predict(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a file of SQL statements on a stored warehouse and write each result."""
     script = files.read_text(spark, args.file) if args.file else scripts.standard_script()
-    written = scripts.run_script(Warehouse(spark, args.warehouse), script, args.output, args.output_format)
-    written.drop("columns").show(PREVIEW_ROWS, truncate=False)
+    results = scripts.run_script(Warehouse(spark, args.warehouse), script, args.output, args.output_format)
+    for statement, rows in results.items():
+        log.info("%s: %d rows", statement.label, rows.count())
 
 
 def export(spark: SparkSession, args: Namespace) -> None:

@@ -26,6 +26,6 @@ def compact_orders(warehouse: Warehouse, run_name: str, min_small_files: int = 1
         return months.dropna().where(f"small_files >= {min_small_files}")
 
     journal = Journal(warehouse, FACT_ORDERS, run_name)
-    months = journal.plan(fragmented_months)
+    months = journal.plan("compaction", fragmented_months)
     journal.rewrite(lambda rows: rows, partitions=months)
     return months

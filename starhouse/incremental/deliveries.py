@@ -77,7 +77,7 @@ def upsert_orders(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     incoming = last_per_key(builds.accepted_orders(delivery.rows), ["order_id"])
     incoming = incoming.withColumn("order_month", month_start("order_date"))
     journal = _begin(warehouse, FACT_ORDERS, delivery)
-    changes = journal.plan(lambda: _upserts(warehouse, FACT_ORDERS, incoming, delivery))
+    changes = journal.plan("upsert", lambda: _upserts(warehouse, FACT_ORDERS, incoming, delivery))
     months = changes.selectExpr("explode(array(order_month, before.order_month)) AS order_month")
     add_new_stores(warehouse, delivery.rows, delivery.loaded_at)
     journal.replace_keys(changes, partitions=months)
@@ -88,7 +88,7 @@ def upsert_members(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Insert or replace each member by the last valid row. Only a real change renews ``updated_at``."""
     incoming = last_per_key(accepted_rows(delivery.rows, MEMBER_FEED), ["member_id"])
     journal = _begin(warehouse, DIM_MEMBERS, delivery)
-    changes = journal.plan(lambda: _upserts(warehouse, DIM_MEMBERS, incoming, delivery))
+    changes = journal.plan("upsert", lambda: _upserts(warehouse, DIM_MEMBERS, incoming, delivery))
     journal.replace_keys(changes)
     return changes
 

@@ -6,6 +6,7 @@ records and repeats the last step; once that has ended, applying the change agai
 The records also remain as the history of what each delivery changed.
 """
 
+import logging
 import re
 from collections.abc import Callable
 
@@ -16,6 +17,8 @@ from starhouse.operators.keys import absent_rows
 from starhouse.sources import files
 from starhouse.sources.warehouse import Warehouse, partition_values
 
+log = logging.getLogger(__name__)
+
 # Marker files: in the folder of a change, and beside those folders for the name of the latest one.
 _STARTED, _APPLIED, _LATEST = "_STARTED", "_APPLIED", "_LATEST"
 
@@ -40,16 +43,25 @@ class Journal:
         self._history = _history_folder(warehouse, table)
         self._folder = files.join(self._history, name)
 
-    def plan(self, find_changes: Callable[[], DataFrame]) -> DataFrame:
-        """The changes: found and recorded the first time, and read back ever after."""
-        if not self._has(_APPLIED):
+    def plan(self, kind: str, find_changes: Callable[[], DataFrame]) -> DataFrame:
+        """The changes: found and recorded the first time, and read back ever after.
+
+        Args:
+            kind: What sort of change this is, so that another sort under the same name is not taken for a repeat.
+        """
+        if files.is_committed(self._spark, files.join(self._folder, "changes")) and not self._has(f"_{kind}"):
+            raise ValueError(f"{self._name} already names another kind of change to {self._table.name}")
+        if self._has(_APPLIED):
+            log.warning("%s: %s has been applied before, so nothing changes", self._table.name, self._name)
+        else:
             require_settled(self._warehouse, self._table, unless=self._name)
             files.write_text(self._spark, files.join(self._history, _LATEST), self._name)
+        self._mark(f"_{kind}")
         return self._record("changes", find_changes)
 
     def insert(self, find_rows: Callable[[], DataFrame]) -> DataFrame:
         """Plan rows that all have new keys, add them to the table, and return them."""
-        planned = lacking = self.plan(find_rows)
+        planned = lacking = self.plan("insert", find_rows)
         if not self._has(_APPLIED):
             if self._has(_STARTED):
                 lacking = absent_rows(planned, self._warehouse.read(self._table), self._table.key)

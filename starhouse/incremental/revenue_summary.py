@@ -45,7 +45,7 @@ def update(warehouse: Warehouse, delivery: Delivery, changes: DataFrame) -> None
     if "before" in changes.columns:
         moves = moves.unionByName(_contributions(changes.where("before IS NOT NULL").select("before.*"), sign=-1))
     journal = Journal(warehouse, REVENUE_SUMMARY, delivery.name)
-    deltas = journal.plan(lambda: _add_up(moves))
+    deltas = journal.plan("update", lambda: _add_up(moves))
     journal.rewrite(
         lambda stored: _add_up(stored.unionByName(deltas)).where("total_orders > 0"),
         partitions=deltas.select("order_month"),

@@ -85,4 +85,4 @@ def _merge(warehouse: Warehouse, change_name: str, incoming: DataFrame) -> None:
         return periods(merged_terms(touched.withColumn("join_date", F.explode("term_starts")), incoming))
 
     journal = Journal(warehouse, MEMBER_TIER_HISTORY, change_name)
-    journal.replace_keys(journal.plan(revised_periods))
+    journal.replace_keys(journal.plan("merge", revised_periods))

@@ -4,10 +4,11 @@ import re
 from dataclasses import dataclass
 from importlib.resources import files as package_files
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import single_row, union_all
+from starhouse.operators.frames import union_all
 from starhouse.sources import files
 from starhouse.sources.csv_feeds import CSV_DIALECT
 from starhouse.sources.warehouse import Warehouse
@@ -23,10 +24,16 @@ RESULT_FORMATS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": True}}
 
 @dataclass(frozen=True)
 class Statement:
+    """One statement of a script, numbered from 1."""
+
     number: int
     name: str
     text: str
 
+    @property
+    def label(self) -> str:
+        return f"{self.number:02d}_{self.name}"
+
 
 def standard_script() -> str:
     """The four standard reports in Spark SQL, as a starting point for an analyst's own file."""
@@ -43,36 +50,39 @@ def split_statements(script: str) -> list[Statement]:
     ]
 
 
-def run_script(warehouse: Warehouse, script: str, output_dir: str, result_format: str = "parquet") -> DataFrame:
-    """Run the statements in order and write each result to ``<output_dir>/<number>_<name>``.
+def run_script(
+    warehouse: Warehouse, script: str, output_dir: str, result_format: str = "parquet"
+) -> dict[Statement, DataFrame]:
+    """Run the statements in order, write each result to ``<output_dir>/<number>_<name>`` and read it back.
 
     Results are written by the executors, so they may be of any size; an existing one is never replaced.
     A statement without a result, such as one that defines a view for later ones, writes nothing.
-
-    Returns:
-        Per statement: ``statement_no``, ``name``, ``columns``, ``row_count`` and ``result_folder``.
     """
     statements = split_statements(script)
     if not statements:
         raise ValueError("The script holds no statement")
-    spark, options = warehouse.spark, RESULT_FORMATS[result_format]
+    spark, options, results = warehouse.spark, RESULT_FORMATS[result_format], {}
     warehouse.register_views()
-
-    def run(statement: Statement) -> DataFrame:
-        result = spark.sql(statement.text)
-        folder, rows = None, 0
-        if result.columns:
-            folder = f"{statement.number:02d}_{statement.name}"
-            path = files.join(output_dir, folder)
-            result.write.save(path, result_format, **options)
-            rows = spark.read.load(path, result_format, result.schema, **options).count()
-        return single_row(
-            spark,
-            statement_no=statement.number,
-            name=statement.name,
-            columns=", ".join(result.columns),
-            row_count=F.lit(rows).cast("bigint"),
-            result_folder=F.lit(folder).cast("string"),
+    for statement in statements:
+        try:
+            result = spark.sql(statement.text)
+            if result.columns:
+                folder = files.join(output_dir, statement.label)
+                result.write.save(folder, result_format, **options)
+                results[statement] = spark.read.load(folder, result_format, result.schema, **options)
+        except PySparkException as error:
+            error.add_note(f"In statement {statement.label} of the script")
+            raise
+    return results
+
+
+def as_json_rows(results: dict[Statement, DataFrame]) -> DataFrame:
+    """Results of different shapes in one table: ``statement_no``, ``statement_name`` and ``result_row``."""
+    return union_all(
+        rows.select(
+            F.lit(statement.number).alias("statement_no"),
+            F.lit(statement.name).alias("statement_name"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result_row"),
         )
-
-    return union_all([run(statement) for statement in statements])
+        for statement, rows in results.items()
+    )

@@ -15,7 +15,9 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            # Recording the Python call site of every column expression triples the time to build a plan.
+            # A refresh or a streaming batch generates more classes than the 100 that Spark keeps by default.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            # Recording the Python call site of every column expression slows the building of plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

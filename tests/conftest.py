@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny queries spend their time compiling code, not running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",

@@ -97,6 +97,13 @@ def test_files_left_by_a_killed_append_are_not_published_by_the_next(warehouse,
     assert sorted(row.order_item_id for row in warehouse.order_items.collect()) == [1, 2]
 
 
+def test_a_name_cannot_be_reused_for_another_kind_of_change(warehouse, load, delivery):
+    load(FACT_ORDERS, ORDERS)
+    deliveries.upsert_orders(warehouse, delivery(ORDER_FEED, []))
+    with pytest.raises(ValueError, match="another kind"):
+        deliveries.insert_new_orders(warehouse, delivery(ORDER_FEED, CORRECTIONS))
+
+
 def test_a_delivery_needs_a_loaded_table(warehouse, delivery):
     with pytest.raises(FileNotFoundError, match="fact_orders has not been loaded"):
         deliveries.upsert_orders(warehouse, delivery(ORDER_FEED, CORRECTIONS))

@@ -1,9 +1,12 @@
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from starhouse.crosscheck import crosscheck_sql
+from starhouse.plans.refresh import initialize
 from starhouse.reports import jobs
 from starhouse.reports.scripts import run_script, split_statements
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def test_semicolons_in_quotes_and_comments_end_nothing():
@@ -25,10 +28,17 @@ def test_a_script_without_statements_is_refused(warehouse):
 
 
 def test_the_standard_script_gives_the_standard_reports(spark, awkward_feeds, tmp_path):
-    written = jobs.run_warehouse_sql(spark, awkward_feeds, output_dir=str(tmp_path)).collect()
-    results = [row for row in written if row.result_folder]
-    assert len(results) == 4
-    for row in results:
-        result = spark.read.parquet(str(tmp_path / row.result_folder))
-        assert result.count() == row.row_count > 0
-        assert_matches_sql(result, crosscheck_sql("reports", row.name), awkward_feeds)
+    delivered = jobs.run_warehouse_sql(spark, awkward_feeds, output_dir=str(tmp_path))
+    statements = delivered.select("statement_no", "statement_name").distinct().collect()
+    assert len(statements) == 4
+    for number, name in statements:
+        written = spark.read.parquet(str(tmp_path / f"{number:02}_{name}"))
+        assert_matches_sql(written, crosscheck_sql("reports", name), awkward_feeds)
+        parsed = delivered.where(f"statement_no = {number}").select(F.from_json("result_row", written.schema))
+        assert_same_rows([row for (row,) in parsed.collect()], written.collect())
+
+
+def test_a_failing_statement_is_named(warehouse, tmp_path):
+    initialize(warehouse)
+    with pytest.raises(AnalysisException, match="In statement 02_typo"):
+        run_script(warehouse, "SELECT * FROM dim_stores;\n-- name: typo\nSELECT * FROM dim_store", str(tmp_path))
