@@ -26,6 +26,7 @@ def stage_times() -> list[Column]:
 
 
 def passed_all_stages() -> Column:
+    """Whether an order has a time for every stage, in whatever order."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in STAGES.values()))
 
 

@@ -42,6 +42,7 @@ class Delivery:
     loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def stamp(self, rows: DataFrame, table: Table) -> DataFrame:
+        """The rows with the delivery's load time in the table's audit columns."""
         return stamp(rows, table, load_time(self.loaded_at))
 
 

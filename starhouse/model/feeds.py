@@ -62,6 +62,7 @@ class Feed:
         return ", ".join([f"{POSITION} bigint", *(f"{name} string" for name in self.columns)])
 
     def fields_of(self, *kinds: Kind) -> list[Field]:
+        """The fields of the given kinds, in feed order."""
         return [field for field in self.fields if field.kind in kinds]
 
 

@@ -167,7 +167,7 @@ class FeedStar(Star):
         return self._plans[table]
 
     def guarantees(self, table: tables.Table, foreign_key: tables.Attribute) -> bool:
-        # Stores and items are collected from the very rows that refer to them.
+        """Stores and items are collected from the very rows that refer to them."""
         return foreign_key.parent.feed == table.feed
 
     @property

@@ -11,6 +11,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 

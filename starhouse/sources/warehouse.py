@@ -1,4 +1,9 @@
-"""The stored warehouse: one Parquet folder per table, plus a quarantine for rows that were set aside."""
+"""The stored warehouse: one Parquet folder per table, under a common root.
+
+Beside the tables lie ``quarantine/`` with the rows that were set aside, ``streams/`` with the tables and
+checkpoints of streaming jobs, ``_loads/`` with a name for each table's latest load, and ``_journal/``
+with the deliveries applied since.
+"""
 
 import logging
 import uuid
@@ -18,9 +23,11 @@ log = logging.getLogger(__name__)
 
 
 def load_time(moment: datetime | None = None) -> Column:
-    """The constant that audit columns are stamped with: ``moment``, or else the present time in UTC."""
+    """The constant that audit columns are stamped with: ``moment`` or else the present, in UTC."""
     moment = moment or datetime.now(UTC)
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def stamp(rows: DataFrame, table: Table, loaded_at: Column) -> DataFrame:
@@ -43,6 +50,8 @@ class Warehouse(Star):
     """
 
     def __init__(self, spark: SparkSession, root: str, partitioned: bool = True):
+        if not str(root):
+            raise ValueError("A warehouse needs a root folder")
         self.spark = spark
         self.root = str(root)
         self.partitioned = partitioned
@@ -58,9 +67,11 @@ class Warehouse(Star):
         return cls.temporary(spark) if root is None else cls(spark, root)
 
     def path(self, *names: str) -> str:
+        """A path below the root."""
         return files.join(self.root, *names)
 
     def holds(self, table: Table) -> bool:
+        """Whether the table has been written."""
         return files.exists(self.spark, self.path(table.name))
 
     def read(self, table: Table) -> DataFrame:

@@ -54,6 +54,8 @@ def test_one_month_of_orders_is_read_from_its_folder_alone(star, warehouse):
     load_tables(warehouse, star.raw, [FACT_ORDERS])
     plan = final_plan(warehouse.read(FACT_ORDERS).where("order_month = DATE '2023-05-01'"))
     assert re.search(r"PartitionFilters: \[.*= 2023-05-01", plan)
+    plan = final_plan(warehouse.read_partitions(FACT_ORDERS, {"2023-05-01"}))
+    assert re.search(r"PartitionFilters: \[.*= 2023-05-01", plan)
 
 
 def test_hot_orders_and_members_are_split_in_joins(spark, settings, tmp_path):
