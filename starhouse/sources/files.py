@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+from collections.abc import Callable
 from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,21 +56,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, creating its folders."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folders."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def create_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet, to be removed again when the application ends."""
+def create_session_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that does not exist yet, to be removed again when the application ends.
+
+    Returns a function that removes this folder sooner.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from starhouse.sources import files
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Computes rows into a scratch table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -23,24 +27,36 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     A single-process session without that setting uses the machine's temporary folder.
     """
-    shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not is_single_process(spark):
-        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors can reach")
-    folder = files.join(shared or f"file://{tempfile.gettempdir()}", f"starhouse-{label}-{uuid.uuid4().hex}")
+    folder = _new_path(spark, label)
     files.create_session_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the block."""
+    folder = _new_path(spark, label)
+    remove = files.create_session_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
     Unlike a cache this cuts the lineage, survives the loss of executors, and gives the optimiser
     the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark, "rows"), "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed at the end of the block."""
+    with temporary_folder(spark, "steps") as folder:
+        yield partial(_store, folder)
 
 
 @contextmanager
@@ -52,3 +68,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
+    shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_single_process(spark):
+        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors can reach")
+    return files.join(shared or f"file://{tempfile.gettempdir()}", f"starhouse-{label}-{uuid.uuid4().hex}")
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    path = files.join(folder, f"table-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
