@@ -1,0 +1,45 @@
+"""Look values up by a key that may hold any share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 16 << 20
+FIELD_BYTES = 16
+_SALTS_PER_PARTITION = 4
+
+
+def table_bytes(table: DataFrame) -> int:
+    """Measure what a stored table of numbers and strings takes in memory."""
+    width = F.lit(FIELD_BYTES * len(table.columns)).cast("long")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            width += F.coalesce(F.octet_length(name), F.lit(0))
+    return table.agg(F.sum(width)).first()[0] or 0
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size allows that; for joins without a hot key."""
+    return F.broadcast(table) if table_bytes(table) <= BROADCAST_BYTES else table
+
+
+def lookup(
+    rows: DataFrame, values: DataFrame, on: Sequence[str], spread: Column | str, size: int, how: str = "inner"
+) -> DataFrame:
+    """Join rows to ``values``, which has one row per key, without gathering a key's rows in one task.
+
+    Small values are broadcast. Otherwise the rows are salted, and each value is copied only to the
+    salts that its key really has, so a rare key costs one copy and a hot key reaches every task.
+
+    Args:
+        spread: What differs between the rows of a key; the salt is its hash.
+        size: An upper bound on the bytes of ``values``.
+        how: ``inner`` or ``left``.
+    """
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(values), list(on), how)
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
+    copies = salted.select(*on, "_salt").distinct().join(values, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
