@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import edit_fingerprints, language_id, line_dedup, mixing, neighbours, packing, simhash
 from starhouse.llm.documents import text_or_empty
+from starhouse.llm.pages import extraction
 from starhouse.llm.token_counts import count_tokens
 from starhouse.llm.token_ids import token_pieces
 from starhouse.sources import files
@@ -75,6 +76,13 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, by a model trained on the library's own labelled layouts."""
+    weights = extraction.train(extraction.layout_pages(spark))
+    pages = extraction.extract_text(read_table(spark, folder, "pages"), weights)
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
     documents = read_table(spark, folder, "documents").select("doc_id", text_or_empty().alias("text"))
