@@ -5,7 +5,8 @@ The groups are those that testing every pair of every bucket would give, but tho
 1. Each text is tested against one central text of its bucket. That joins a group of near copies of
    any size with one test per member.
 2. Only the texts left outside their bucket's largest group are then tested, against the members of
-   other groups. While they are few, that is a fixed number of tests per member.
+   other groups. While they are few, that is a fixed number of tests per member. It takes no more than
+   each text's difference from the centre, since two texts differ by just what those differences do.
 3. Where they are many, as with unrelated texts from one template, two texts must also share one of
    their rarest shingles. Similar texts always do (the prefix filter of Chaudhuri et al., 2006).
 """
@@ -17,38 +18,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.joins import FIELD_BYTES, lookup, table_bytes
+from starhouse.llm.shingles import shingle_set
 from starhouse.llm.union_find import find_roots, follow_roots
 from starhouse.sources.scratch import Store
 
 # These two decide how the work is done and never change the groups.
-FEW_OUTSIDERS = 64
+FEW_OUTSIDERS = 256
 SLICE_MEMBERS = 256
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """An exact test of two texts, and what it implies for their character shingles.
+    """An exact test of two texts, in terms of their sets of character shingles.
 
     Attributes:
-        holds: Whether two texts are similar.
         shingle_chars: A shingle length at which similar texts share at least one shingle.
-        most_unshared: From a text's number of distinct shingles, how many of them a similar text can lack.
+        most_differing: From the two sets' sizes added up, how many shingles may be in only one of them.
+        most_unshared: From one set's size, how many of its shingles a similar text can lack.
+        confirm: A further test of the two texts themselves, if the shingles do not settle it.
     """
 
-    holds: Callable[[Column, Column], Column]
     shingle_chars: int
+    most_differing: Callable[[Column], Column]
     most_unshared: Callable[[Column], Column]
-
-
-def character_shingles(text: Column, length: int) -> Column:
-    """All runs of ``length`` code points, repeats included; a shorter text is its own only shingle."""
-    runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-    return F.when(F.length(text) > length, runs).otherwise(F.array(text))
+    confirm: Callable[[Column, Column], Column] | None = None
 
 
 def shared_buckets(banded: DataFrame, store: Store) -> DataFrame:
     """From each ``node`` and its array of ``buckets``, the rows (``bucket``, ``node``) of buckets with several."""
-    members = banded.select(F.explode("buckets").alias("bucket"), "node")
+    members = banded.select(F.explode("buckets").alias("bucket"), "node").where("bucket IS NOT NULL")
     shared = store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     return store(lookup(members, shared, ["bucket"], "node", table_bytes(shared)))
 
@@ -60,73 +58,100 @@ def verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarity
         members: The result of ``shared_buckets``.
         texts: A stored table with the ``text`` of each ``node`` of the members.
     """
-    text_bytes = table_bytes(texts)
     # A bound on the tables below that have a few numbers per node or per bucket.
     size = 2 * FIELD_BYTES * members.count()
+    centred = store(_with_centres(members, size))
+    differences = store(_differences(centred.select("node", "centre").distinct(), texts, similarity))
+    close = differences.where(F.size("difference") <= similarity.most_differing(F.col("size") + F.col("centre_size")))
+    roots = find_roots(_confirmed(close.selectExpr("node AS a", "centre AS b"), texts, similarity), store)
+    roots = follow_roots(texts.selectExpr("node", "node AS root"), roots, size)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        tested = lookup(pairs.distinct(), texts.selectExpr("node AS a", "text AS text_a"), ["a"], "b", text_bytes)
-        tested = lookup(tested, texts.selectExpr("node AS b", "text AS text_b"), ["b"], "a", text_bytes)
-        verdict = similarity.holds(F.col("text_a"), F.col("text_b")).alias("similar")
-        return store(tested.select(*pairs.columns, verdict)).where("similar")
-
-    roots = find_roots(similar(_pairs_with_centres(members, size)).select("a", "b"), store)
-    roots = store(follow_roots(texts.selectExpr("node", "node AS root"), roots, size))
-    unsettled = _unsettled_members(lookup(members, roots, ["node"], "bucket", size), size, store)
+    unsettled = _unsettled_members(store(centred.join(roots, "node")), size, store)
     most_outsiders = unsettled.agg(F.max("outsiders")).first()[0]
     if most_outsiders is None:
         return roots
-    pairs = _pairs_with_outsiders(unsettled.where(F.col("outsiders") <= FEW_OUTSIDERS))
+    sets = differences.select("node", "centre", F.struct("size", "difference").alias("payload"))
+    pairs = _pairs_with_outsiders(unsettled.where(F.col("outsiders") <= FEW_OUTSIDERS).join(sets, ["node", "centre"]))
     if most_outsiders > FEW_OUTSIDERS:
-        cells = _split_by_rare_shingles(unsettled.where(F.col("outsiders") > FEW_OUTSIDERS), texts, similarity, store)
-        pairs = pairs.union(_pairs_with_outsiders(_unsettled_members(cells, table_bytes(cells), store, tested=0)))
-    return follow_roots(roots, find_roots(similar(pairs).select("root_a", "root_b"), store), size)
+        crowded = unsettled.where(F.col("outsiders") > FEW_OUTSIDERS)
+        pairs = pairs.unionByName(_pairs_by_rare_shingles(crowded, texts, sets, similarity, store))
+
+    one, other = F.col("payload_a.difference"), F.col("payload_b.difference")
+    differing = F.size(one) + F.size(other) - 2 * F.size(F.array_intersect(one, other))
+    close = pairs.where(differing <= similarity.most_differing(F.expr("payload_a.size + payload_b.size")))
+    unions = _confirmed(close.select("a", "b", "root_a", "root_b"), texts, similarity).select("root_a", "root_b")
+    return follow_roots(roots, find_roots(unions, store), size)
 
 
-def _pairs_with_centres(members: DataFrame, size: int) -> DataFrame:
-    """A bucket's centre is the member with the most shared buckets, which is usually the original of the others."""
+def _with_centres(members: DataFrame, size: int) -> DataFrame:
+    """The members beside their bucket's centre: the one with the most shared buckets, usually the others' original."""
     ranked = members.withColumn("reach", F.count("*").over(Window.partitionBy("node")))
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("centre"))
-    pairs = lookup(members, centres, ["bucket"], "node", size).where("node <> centre")
-    return pairs.selectExpr("node AS a", "centre AS b")
+    return lookup(members, centres, ["bucket"], "node", size).where("node <> centre")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, one: str, other: str) -> DataFrame:
+    for own, partner in (one, other), (other, one):
+        pairs = lookup(pairs, texts.selectExpr(f"node AS {own}", f"text AS text_{own}"), [own], partner)
+    return pairs
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sizes of each text's and its centre's shingle sets, and the shingles that only one of them has."""
+    own, central = (shingle_set(F.col(name), similarity.shingle_chars) for name in ("text_node", "text_centre"))
+    sets = _with_texts(pairs, texts, "centre", "node").withColumns({"own": own, "central": central})
+    return sets.selectExpr(
+        "node",
+        "centre",
+        "size(own) AS size",
+        "size(central) AS centre_size",
+        "concat(array_except(own, central), array_except(central, own)) AS difference",
+    )
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    if similarity.confirm is None:
+        return pairs
+    verdict = similarity.confirm(F.col("text_a"), F.col("text_b"))
+    return _with_texts(pairs, texts, "b", "a").where(verdict).select(pairs.columns)
 
 
-def _unsettled_members(members: DataFrame, size: int, store: Store, tested: int = 2) -> DataFrame:
-    """The members of buckets that hold several groups and more than the ``tested`` texts known to have met."""
+def _unsettled_members(members: DataFrame, size: int, store: Store) -> DataFrame:
+    """The members of the buckets that still hold several groups, with the largest one's ``main_root``."""
     groups = members.groupBy("bucket", "root").count()
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("main_root"),
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    unsettled = buckets.where((F.col("outsiders") > 0) & (F.col("members") > tested))
-    return store(lookup(members, unsettled, ["bucket"], "node", size))
+    return store(lookup(members, buckets.where("outsiders > 0"), ["bucket"], "node", size))
 
 
 def _pairs_with_outsiders(members: DataFrame) -> DataFrame:
     """A large bucket is cut into slices, each of which meets the outsiders in a task of its own."""
-    slices = F.ceil(F.col("members") / SLICE_MEMBERS)
-    outsiders = members.where("root <> main_root").select(
-        "bucket", F.explode(F.sequence(F.lit(0), slices - 1)), "node", "root"
+    slices, carried = F.ceil(F.col("members") / SLICE_MEMBERS), ["node", "root", "payload"]
+    outsiders = members.where("root <> main_root").select("bucket", F.explode(F.sequence(F.lit(0), slices - 1)), *carried)
+    sliced = members.select("bucket", F.pmod(F.xxhash64("node"), slices), *carried, "main_root")
+    pairs = outsiders.toDF("bucket", "slice", "a", "root_a", "payload_a").join(
+        sliced.toDF("bucket", "slice", "b", "root_b", "payload_b", "main_root"), ["bucket", "slice"]
     )
-    sliced = members.select("bucket", F.pmod(F.xxhash64("node"), slices), "node", "root", "main_root")
-    pairs = outsiders.toDF("bucket", "slice", "a", "root_a").join(
-        sliced.toDF("bucket", "slice", "b", "root_b", "main_root"), ["bucket", "slice"]
-    )
-    return pairs.where("root_b = main_root OR root_a < root_b").select("a", "b", "root_a", "root_b")
+    return pairs.where("root_b = main_root OR root_a < root_b").drop("bucket", "slice", "main_root")
 
 
-def _split_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Replace each bucket by smaller ones, one for each of its members' rarest shingles."""
-    distinct = F.array_distinct(character_shingles(F.col("text"), similarity.shingle_chars))
-    sets = texts.join(members, "node", "left_semi").select("node", distinct.alias("shingles"))
-    shingles = store(
-        sets.select("node", F.size("shingles").alias("set_size"), "shingles")
-        .select("node", "set_size", F.explode("shingles").alias("shingle"))
-        .withColumn("shingle", F.xxhash64("shingle"))
-    )
-    counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "node", table_bytes(shingles))
+def _pairs_by_rare_shingles(
+    members: DataFrame, texts: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Like ``_pairs_with_outsiders``, in smaller buckets: one for each of the members' rarest shingles."""
+    own = texts.join(members, "node", "left_semi").withColumn("set", shingle_set(F.col("text"), similarity.shingle_chars))
+    shingles = store(own.withColumn("size", F.size("set")).selectExpr("node", "size", "explode_outer(set) AS shingle"))
+    counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "node")
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
-    rarest = counted.withColumn("place", place).where(F.col("place") <= similarity.most_unshared(F.col("set_size")) + 1)
+    rarest = counted.withColumn("place", place).where(F.col("place") <= similarity.most_unshared(F.col("size")) + 1)
     cells = members.join(rarest.where("count > 1"), "node")
-    return store(cells.select(F.xxhash64("bucket", "shingle").alias("bucket"), "node", "root"))
+    cells = store(cells.selectExpr("xxhash64(bucket, shingle) AS bucket", "node", "root", "centre AS payload"))
+
+    pairs = _pairs_with_outsiders(_unsettled_members(cells, table_bytes(cells), store))
+    pairs = store(pairs.groupBy("a", "b", "root_a", "root_b").agg(F.min("payload_a").alias("centre")))
+    for own, partner in ("a", "b"), ("b", "a"):
+        pairs = lookup(pairs, sets.toDF(own, "centre", f"payload_{own}"), [own, "centre"], partner)
+    return pairs.drop("centre")

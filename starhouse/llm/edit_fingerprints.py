@@ -101,7 +101,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
         wanted = store(distinct.join(members, "node", "left_semi").select("digest", "node"))
         found = texts.join(broadcast_if_small(wanted), "digest")
         found = found.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy("doc_id")))
-        similarity = Similarity(few_edits_apart, _SHINGLE_CHARS, lambda _: F.lit(MAX_EDITS * _SHINGLE_CHARS))
+        spoilt = F.lit(MAX_EDITS * _SHINGLE_CHARS)
+        similarity = Similarity(_SHINGLE_CHARS, lambda sizes: 2 * spoilt, lambda size: spoilt, few_edits_apart)
         groups = verified_groups(members, store(found.where("copy = 1").select("node", "text")), similarity, store)
 
         rooted = distinct.join(groups, "node", "left").selectExpr("digest", "first", "coalesce(root, node) AS root")

@@ -1,8 +1,9 @@
 """Look values up by a key that may hold any share of the rows."""
 
 from collections.abc import Sequence
+from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 << 20
@@ -25,7 +26,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, values: DataFrame, on: Sequence[str], spread: Column | str, size: int, how: str = "inner"
+    rows: DataFrame, values: DataFrame, on: Sequence[str], spread: str, size: float = inf, how: str = "inner"
 ) -> DataFrame:
     """Join rows to ``values``, which has one row per key, without gathering a key's rows in one task.
 
@@ -34,7 +35,7 @@ def lookup(
 
     Args:
         spread: What differs between the rows of a key; the salt is its hash.
-        size: An upper bound on the bytes of ``values``.
+        size: An upper bound on the bytes of ``values``, if one is known.
         how: ``inner`` or ``left``.
     """
     if size <= BROADCAST_BYTES:

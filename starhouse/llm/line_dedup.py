@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.buckets import Similarity, character_shingles, shared_buckets, verified_groups
+from starhouse.llm.buckets import Similarity, shared_buckets, verified_groups
 from starhouse.llm.documents import WHITE_SPACE, document_key, join_decisions, text_or_empty
 from starhouse.llm.joins import broadcast_if_small
+from starhouse.llm.shingles import fixed_width, shingle_at, shingle_starts
 from starhouse.llm.steps import stored_steps
 from starhouse.sources.scratch import materialize
 
-_CHAR_BYTES = 4
-_LOW_32_BITS = (1 << 32) - 1
+# The shingles are dealt by hash into parts, and each part supplies this many bands. As in one-permutation
+# hashing (Li, Owen and Zhang, 2012), a shingle then competes for a few minima and not for all of them.
+_BANDS_PER_PART = 2
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,13 @@ class LineMatching:
 
     def similarity(self) -> Similarity:
         """The exact test that every candidate pair has to pass."""
-
-        def holds(left: Column, right: Column) -> Column:
-            sets = [character_shingles(line, self.shingle_chars) for line in (left, right)]
-            return F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets)) >= self.threshold
-
-        return Similarity(holds, self.shingle_chars, lambda size: size - F.floor(size * self.threshold))
+        share = (1 - self.threshold) / (1 + self.threshold)
+        return Similarity(
+            self.shingle_chars,
+            # The margin keeps rounding from rejecting a pair that lies exactly on the threshold.
+            most_differing=lambda sizes: sizes * share + 1e-6,
+            most_unshared=lambda size: size - F.floor(size * self.threshold),
+        )
 
 
 def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -95,27 +98,33 @@ def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Give each line a number, ``node``, and its ``buckets``, one for each band of its MinHash signature.
 
     Shingles exist only inside one generated loop: the lines are already partitioned by their digest, so
-    the aggregate needs no shuffle. In UTF-32 a shingle is cut without scanning the line from its start.
+    the aggregates need no shuffle.
     """
-    width = _CHAR_BYTES * matching.shingle_chars
-    encoded = lines.select("high", "low", "document.*", "line_number", F.encode("line", "UTF-32").alias("chars"))
-    keys = encoded.columns[:-1]
-    starts = F.sequence(F.lit(1), F.greatest(F.length("chars") - width + 1, F.lit(1)), F.lit(_CHAR_BYTES))
-    shingle = F.xxhash64(F.substring("chars", F.col("start"), width)).bitwiseAND(_LOW_32_BITS)
-    shingles = encoded.withColumn("start", F.explode(starts)).select(*keys, shingle.alias("shingle"))
-
-    # Multiplying by an odd number permutes the 32-bit hashes, and below 2**31 it cannot overflow.
-    draws = random.Random(0)
-
-    def minimum() -> Column:
-        return F.min((F.col("shingle") * (draws.getrandbits(31) | 1)).bitwiseAND(_LOW_32_BITS))
-
-    bands = [F.xxhash64(F.lit(band), *(minimum() for _ in range(matching.band_rows))) for band in range(matching.bands)]
-    signed = shingles.groupBy(keys).agg(F.array(bands).alias("buckets"))
+    encoded = lines.select("high", "low", "document.*", "line_number", fixed_width(F.col("line")).alias("chars"))
+    keys, chars, parts = encoded.columns[:-1], F.col("chars"), -(-matching.bands // _BANDS_PER_PART)
+    shingles = encoded.withColumn("start", F.explode_outer(shingle_starts(chars, matching.shingle_chars)))
+    shingles = shingles.select(*keys, shingle_at(chars, F.col("start"), matching.shingle_chars).alias("shingle"))
+    part = F.col("shingle").bitwiseAND(0xFFFF).cast("int") % parts
+
+    def band(number: int) -> Column:
+        minima = (F.min(F.col("shingle").bitwiseXOR(mask)) for mask in _masks(matching)[number::_BANDS_PER_PART])
+        return F.xxhash64(F.lit(number), *minima).alias(f"band_{number}")
+
+    numbers = range(_BANDS_PER_PART)
+    by_part = shingles.groupBy(*keys, part.alias("part")).agg(*map(band, numbers))
+    bands = [F.expr(f"max(IF(part = {part}, band_{number}, NULL))") for part in range(parts) for number in numbers]
+    signed = by_part.groupBy(keys).agg(*(value.alias(f"bucket_{place}") for place, value in enumerate(bands)))
+    signed = signed.withColumn("buckets", F.array(signed.columns[len(keys) :]))
     document = F.struct(*lines.schema["document"].dataType.names).alias("document")
     return signed.select(F.monotonically_increasing_id().alias("node"), "high", "low", document, "line_number", "buckets")
 
 
+def _masks(matching: LineMatching) -> list[int]:
+    """Each mask permutes the hashes. Their leading bits are evenly spread, so that they pick different shingles."""
+    count, draws = _BANDS_PER_PART * matching.band_rows, random.Random(0)
+    return [((place << 64) + draws.getrandbits(64)) // count - (1 << 63) for place in range(count)]
+
+
 def _texts_of(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """Read the few lines that need verifying from the corpus again, which is cheaper than storing all of them."""
     found = _lines(documents).join(broadcast_if_small(candidates.select("high", "low", "node")), ["high", "low"])
