@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.joins import FIELD_BYTES, lookup, table_bytes
 from starhouse.llm.shingles import shingle_set
 from starhouse.llm.union_find import find_roots, follow_roots
+from starhouse.operators.lookup import FIELD_BYTES, lookup, table_bytes
 from starhouse.sources.scratch import Store
 
 # These two decide how the work is done and never change the groups.

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.buckets import Similarity, shared_buckets, verified_groups
 from starhouse.llm.documents import text_or_empty
-from starhouse.llm.joins import broadcast_if_small, lookup, table_bytes
 from starhouse.llm.steps import stored_steps
 from starhouse.llm.workers import code_points, scramble, ship_library, slabs
+from starhouse.operators.lookup import broadcast_if_small, lookup, table_bytes
 from starhouse.sources.scratch import materialize
 
 # A fingerprint has one byte for each sample of each walk.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.buckets import Similarity, shared_buckets, verified_groups
 from starhouse.llm.documents import WHITE_SPACE, document_key, join_decisions, text_or_empty
-from starhouse.llm.joins import broadcast_if_small
 from starhouse.llm.shingles import fixed_width, shingle_at, shingle_starts
 from starhouse.llm.steps import stored_steps
+from starhouse.operators.lookup import broadcast_if_small
 from starhouse.sources.scratch import materialize
 
 # The shingles are dealt by hash into parts, and each part supplies this many bands. As in one-permutation

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.documents import WHITE_SPACE, document_key, text_or_empty
-from starhouse.llm.joins import lookup, table_bytes
 from starhouse.llm.steps import stored_steps
 from starhouse.llm.workers import ship_library
+from starhouse.operators.lookup import lookup, table_bytes
 from starhouse.operators.running import number_rows
 from starhouse.sources.scratch import Store, materialize
 

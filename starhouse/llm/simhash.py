@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.documents import document_key, join_decisions, text_or_empty
-from starhouse.llm.joins import FIELD_BYTES, lookup, table_bytes
 from starhouse.llm.steps import stored_steps
 from starhouse.llm.union_find import find_roots
 from starhouse.llm.workers import ship_library
+from starhouse.operators.lookup import FIELD_BYTES, lookup, table_bytes
 from starhouse.sources.scratch import Store, materialize
 
 HASH_SEED = 42

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.joins import FIELD_BYTES, lookup
+from starhouse.operators.lookup import FIELD_BYTES, lookup
 from starhouse.sources.scratch import Store
 
 
