@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +16,17 @@ from starhouse.sources import files
 from starhouse.sources.scratch import scratch_folder
 
 _ARCHIVE = "starhouse-library.zip"
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application, unless it came as an archive."""
     package = Path(starhouse.__file__).parent
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    path = files.join(scratch_folder(spark, "library"), _ARCHIVE)
-    files.write_bytes(spark, path, _archive(package))
-    spark.sparkContext.addPyFile(path)
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = files.join(scratch_folder(spark, "library"), _ARCHIVE)
+            files.write_bytes(spark, path, _archive(package))
+            spark.sparkContext.addPyFile(path)
 
 
 def slabs(texts: pa.Array, limit: int) -> Iterator[slice]:
@@ -71,7 +72,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-@cache
 def _archive(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
