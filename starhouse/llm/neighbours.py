@@ -26,9 +26,10 @@ NEAREST_PIVOTS = 128
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 512
 
-# A shard first scores this many candidates per wanted neighbour. It then doubles their number for as long
-# as the later half of them still holds one of the best, so no fixed cap decides what is found.
+# A shard first scores this many candidates per wanted neighbour. It then doubles their number until it has
+# looked several times as far as the last of the best ones lay, so no fixed cap decides what is found.
 FIRST_CANDIDATES = 8
+_MARGIN = 3
 
 _VECTORS_PER_PRODUCT = 1024
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -141,7 +142,7 @@ def _rerank(candidates: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: i
         # Unlike a matrix product, this gives equal vectors the very same score wherever they stand.
         scores = np.append(scores, (vectors[candidates[len(scores) : wanted]] * query).sum(axis=1))
         best = np.lexsort((candidates[:wanted], -scores))[:k]
-        if wanted >= len(candidates) or best.max() < wanted // 2:
+        if wanted >= len(candidates) or best.max() < wanted // _MARGIN:
             return candidates[best], scores[best]
         wanted *= 2
 
