@@ -70,13 +70,16 @@ class Outline:
         self.link_chars = [node.link_chars for node in nodes]
         self.leaves = [int(node.tag == TEXT) for node in nodes]
         self.has_headline = [node.tag in ("h1", "main") for node in nodes]
+        self.has_article = [False] * len(nodes)
         self.ends = list(range(1, len(nodes) + 1))
         for index in range(len(nodes) - 1, 0, -1):
             parent = nodes[index].parent
             self.chars[parent] += self.chars[index]
             self.link_chars[parent] += self.link_chars[index]
             self.leaves[parent] += self.leaves[index]
-            self.has_headline[parent] |= self.has_headline[index]
+            if self.has_headline[index]:
+                self.has_headline[parent] = True
+                self.has_article[parent] |= self.has_article[index] or _cue_of(nodes[index].tag, nodes[index].names) == "content"
             self.ends[parent] = max(self.ends[parent], self.ends[index])
         self.shown = [index for index, leaves in enumerate(self.leaves) if leaves]
         self._find_landmarks(page.title)
@@ -152,8 +155,9 @@ class Outline:
         # Names such as "with-sidebar", and forms, are also found around a whole page.
         if cue == "clutter" and node.tag in ("article", "div", "form", "main", "section", "table"):
             share = self.chars[index] / self.chars[0]
-            if self.has_headline[index] and (share > 0.5 or node.tag in ("article", "main")) or share == 1:
-                return "wrapper" if self.leaves[index] > 1 else cue
+            is_large = share == 1 or self.has_headline[index] and (share > 0.5 or node.tag in ("article", "main"))
+            if self.has_article[index] or is_large and self.leaves[index] > 1:
+                return "wrapper"
         return cue
 
     def _relation(self, index: int, landmark: int | None) -> str:
@@ -195,5 +199,6 @@ def _slots(node: _Description) -> tuple[int, ...]:
         (node.links, node.length),
         (node.length, is_text, *place),
         (node.has_phrase, node.parent_kind),
+        (node.has_phrase, node.to_home),
     )
     return tuple(zlib.crc32(repr(numbered).encode()) % FEATURE_SLOTS for numbered in enumerate(features))

@@ -45,12 +45,13 @@ class _Site:
         title = self.words(1, 10)
         columns = [self.article(title) + self.some(0.4, self.comments, self.advert, self.sidebar, self.form)]
         columns.insert(self.chance(0.7), self.some(0.5, self.sidebar))
-        if self.style != "semantic" and self.chance(0.2):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+        top = self.some(0.6, self.header, self.menu, self.notice, self.advert)
+        bottom = self.some(0.2, self.comments, self.advert, self.notice) + self.some(0.85, self.footer)
+        if self.style != "semantic" and self.chance(0.25):
+            rows = [[top], columns, [self.legal() if self.chance(0.5) else bottom]]
+            body = f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>"
         else:
-            middle = self.perhaps_in("main", "".join(columns))
-        body = self.some(0.6, self.header, self.menu, self.notice, self.advert) + middle
-        body += self.some(0.2, self.comments, self.advert, self.notice) + self.some(0.85, self.footer)
+            body = top + self.perhaps_in("main", "".join(columns)) + bottom
         for wrapper, likelihood in (("div", 0.3), ("div", 0.1), ("form", 0.03)):
             body = f"<{wrapper}>{body}</{wrapper}>" if self.chance(likelihood) else body
         return f"<title>{title if self.chance(0.7) else ''} | {self.words(1, 2)}</title>{body}"
@@ -71,10 +72,14 @@ class _Site:
         if self.chance(0.15):
             section = self.part("section", "<h2>{}</h2>{}")
             body = "".join(section.format(self.kept(self.words(1, 7)), blocks()) for _ in range(self.random.randint(2, 3)))
+        elif self.chance(0.1):
+            half = self.part("body", "{}")
+            body = half.format(blocks()) + self.some(0.7, self.advert) + half.format(blocks())
         else:
             body = blocks()
         body = self.part("body", body) if self.chance(0.3) else body
-        return self.part("article", heading + body + self.some(0.08, self.menu, self.comments, self.inset_clutter))
+        whole = heading + body + self.some(0.08, self.menu, self.comments, self.inset_clutter)
+        return self.part("article", whole) if self.chance(0.93) else whole
 
     def prose(self, longest: int) -> str:
         words = self.kept(self.words(1, longest)).split()
@@ -136,8 +141,10 @@ class _Site:
         return self.part("comments", self.some(0.5, lambda: f"<h3>{self.words(1, 2)}</h3>") + posts)
 
     def footer(self) -> str:
-        legal = self.random.choice(("© {}", "<p>© {}</p>", "<p>{}</p>", "{}")).format(self.words(2, 30))
-        return self.part("footer", legal + self.some(0.4, lambda: self.links(2), self.paragraphs))
+        return self.part("footer", self.legal() + self.some(0.4, lambda: self.links(2), self.paragraphs))
+
+    def legal(self) -> str:
+        return self.random.choice(("© {}", "<p>© {}</p>", "<p>{}</p>", "{}")).format(self.words(2, 30))
 
     def links(self, longest: int) -> str:
         links = [f'<a href="/">{self.words(1, longest)}</a>' for _ in range(self.random.randint(2, 6))]
