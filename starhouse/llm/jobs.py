@@ -9,7 +9,7 @@ from starhouse.llm import edit_fingerprints, language_id, line_dedup, mixing, ne
 from starhouse.llm.documents import text_or_empty
 from starhouse.llm.pages import extraction
 from starhouse.llm.token_counts import count_tokens
-from starhouse.llm.token_ids import token_pieces
+from starhouse.llm.token_ids import PieceCutter
 from starhouse.sources import files
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -35,11 +35,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
-def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token ids in pieces that fit a sequence, each with a checksum of its ids."""
+def standard_cutter(spark: SparkSession, tokenizer_dir: str | None = None) -> PieceCutter:
+    """What turns documents into token ids, in pieces that fit a training sequence."""
     tokenizer = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
-    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return PieceCutter(spark, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
@@ -48,9 +47,9 @@ def standard_mix(documents: DataFrame) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = standard_cutter(spark, tokenizer_dir).pieces(read_table(spark, folder, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def edit_distance_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ underfull bins of ever more tasks in further rounds of best fit, as in a tree.
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
+from starhouse.llm.token_ids import PieceCutter
 from starhouse.llm.workers import ship_library
 from starhouse.sources.scratch import materialize
 
@@ -24,6 +25,9 @@ from starhouse.sources.scratch import materialize
 GROUP_ITEMS = 1 << 17
 _GROUP_BYTES = 64 << 20
 
+# The share of a sequence that may stay empty for it to count as nearly full.
+SLACK = 0.002
+
 # Each round has at most one task for so many of the round before.
 FAN_IN = 8
 
@@ -32,7 +36,7 @@ _ROUND_SHIFT = 58
 _TASK_SHIFT = 32
 
 
-def pack(pieces: DataFrame, capacity: int, slack: float = 0.002) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each row its ``sequence_id`` and its ``offset`` there, which replace columns of those names.
 
     Sequences hold at most ``capacity`` tokens and have no gaps; their ids are arbitrary. All other
@@ -41,13 +45,22 @@ def pack(pieces: DataFrame, capacity: int, slack: float = 0.002) -> DataFrame:
 
     Args:
         pieces: Rows with an integer ``length``.
-        slack: The share of a sequence that may stay empty for it to count as nearly full.
     """
     ship_library(pieces.sparkSession)
     size = F.coalesce(F.col("length").cast("long"), F.lit(0))
     items = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("item"), size.alias("size"))
-    placed = _pack_round(items, capacity, ceil(capacity * (1 - slack)), level=0, tasks=None)
-    return placed.select("item.*", F.col("bin").alias("sequence_id"), "offset")
+    return _pack_items(_pack_locally(items, capacity, level=0), capacity)
+
+
+def pack_documents(documents: DataFrame, cutter: PieceCutter) -> DataFrame:
+    """``pack`` for the cutter's pieces, which are placed by the task that cuts them and so leave Python only once."""
+
+    def items_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"item": cut.to_struct_array(), "size": cut["length"]}) for cut in cutter.cut(batches))
+
+    texts, schema = cutter.prepare(documents)
+    placed = _pack_locally(texts, cutter.max_length, 0, items_of, StructType.fromDDL(schema))
+    return _pack_items(placed, cutter.max_length)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -82,18 +95,23 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack_round(items: DataFrame, capacity: int, full: int, level: int, tasks: int | None) -> DataFrame:
-    """The final ``bin`` and ``offset`` of each ``item``.
+def _pack_items(placed: DataFrame, capacity: int) -> DataFrame:
+    merged = _merge_underfull(placed, capacity, level=0, tasks=None)
+    return merged.select("item.*", F.col("bin").alias("sequence_id"), "offset")
+
+
+def _merge_underfull(placed: DataFrame, capacity: int, level: int, tasks: int | None) -> DataFrame:
+    """The final ``bin`` and ``offset`` of each ``item`` that so many tasks have placed in one round.
 
     Bins depend on which rows a task happens to get, so a round is stored before anything refers to it.
     """
-    placed = materialize(_pack_locally(items, capacity, level))
+    placed = materialize(placed)
     if tasks == 1:
         return placed.select("item", "bin", "offset")
 
     # A bin without room for even the emptiest other one is as final as a full one.
     counts = dict(placed.where("opens_bin").groupBy("fill").count().collect())
-    largest_open = min(full - 1, capacity - min(counts, default=0))
+    largest_open = min(ceil(capacity * (1 - SLACK)) - 1, capacity - min(counts, default=0))
     open_bins = sum(count for fill, count in counts.items() if fill <= largest_open)
     if open_bins < 2:
         return placed.select("item", "bin", "offset")
@@ -104,28 +122,35 @@ def _pack_round(items: DataFrame, capacity: int, full: int, level: int, tasks: i
     residual = residual.repartition(needed, "item").sortWithinPartitions(F.xxhash64("item"))
     # Where the bins no longer shrink by the fan-in, one last round runs on as many tasks as they need.
     is_last = tasks is not None and needed > ceil(tasks / FAN_IN)
-    moves = _pack_round(residual, capacity, full, level + 1, 1 if is_last else needed).toDF("bin", "new_bin", "shift")
+    merged = _pack_locally(residual, capacity, level + 1)
+    moves = _merge_underfull(merged, capacity, level + 1, 1 if is_last else needed).toDF("bin", "new_bin", "shift")
     moved = placed.where(is_open).join(moves, "bin").selectExpr("item", "new_bin AS bin", "offset + shift AS offset")
     return placed.where(~is_open).select("item", "bin", "offset").union(moved)
 
 
-def _pack_locally(items: DataFrame, capacity: int, level: int) -> DataFrame:
-    """Add each item's ``bin``, its ``offset``, the bin's ``fill``, and ``opens_bin`` for one item per bin."""
+def _pack_locally(
+    rows: DataFrame, capacity: int, level: int, items_of: Callable = iter, item_type: DataType | None = None
+) -> DataFrame:
+    """Each ``item`` with its ``bin``, its ``offset``, the bin's ``fill``, and ``opens_bin`` for one item per bin.
+
+    Args:
+        items_of: What turns batches of the rows into batches of ``item`` and ``size``, if they are not such already.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_bin = (level << _ROUND_SHIFT) + (TaskContext.get().partitionId() << _TASK_SHIFT)
-        for group in _groups(batches):
+        for group in _groups(items_of(batches)):
             sizes = group["size"].to_numpy()
             bins, offsets = best_fit(sizes, capacity)
             fills = np.bincount(bins, sizes).astype(np.int64)
             opens_bin = np.zeros(len(bins), bool)
             opens_bin[np.unique(bins, return_index=True)[1]] = True
             added = {"bin": bins + next_bin, "offset": offsets, "fill": fills[bins], "opens_bin": opens_bin}
-            yield from pa.table({"item": group["item"], **added}).to_batches()
+            yield from pa.table({**added, "item": group["item"]}).to_batches()
             next_bin += len(fills)
 
-    numbers = [StructField(name, LongType()) for name in ("bin", "offset", "fill")]
-    return items.mapInArrow(place, StructType([items.schema["item"], *numbers]).add("opens_bin", "boolean"))
+    placement = StructType.fromDDL("bin long, offset long, fill long, opens_bin boolean")
+    return rows.mapInArrow(place, placement.add("item", item_type or rows.schema["item"].dataType))
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

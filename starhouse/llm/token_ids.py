@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from starhouse.llm.documents import text_or_empty
@@ -15,51 +15,62 @@ from starhouse.llm.workers import ship_library, slabs
 # Token ids are stored as binary: little-endian unsigned 32-bit numbers, one after the other.
 ID_TYPE = np.dtype("<u4")
 
-_SLAB_BYTES = 8 << 20
+_SLAB_BYTES = 6 << 20
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 4096
 
 
-def token_pieces(
-    documents: DataFrame, tokenizer_file: str, max_length: int, end_id: int, by_word: bool = False
-) -> DataFrame:
-    """Tokenize every document, close it with ``end_id`` and cut it after every ``max_length`` ids.
+class PieceCutter:
+    """Tokenizes every document, closes it with ``end_id`` and cuts it after every ``max_length`` ids.
 
-    A null or empty text gives the end id alone. Every row is a document of its own, whether or not its
-    id is null or repeated. Other input columns are not read.
+    A piece has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
+    (see ``ID_TYPE``). A null or empty text gives the end id alone. Every row is a document of its own, whether
+    or not its id is null or repeated. Other input columns are not read.
 
     Args:
         tokenizer_file: A JSON file of the ``tokenizers`` library on the submitting machine.
         by_word: Tokenize each distinct word once, which is many times faster. This is right only for
             a tokenizer that splits at white space and drops it.
-
-    Returns:
-        Per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-        and ``ids`` (see ``ID_TYPE``).
     """
-    spark = documents.sparkSession
-    ship_library(spark)
-    encoder = spark.sparkContext.broadcast((_WordEncoder if by_word else _Encoder)(tokenizer_file))
-    end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, spark: SparkSession, tokenizer_file: str, max_length: int, end_id: int, by_word: bool = False):
+        ship_library(spark)
+        self.max_length = max_length
+        self._end = np.array([end_id], ID_TYPE).tobytes()
+        self._encoder = spark.sparkContext.broadcast((_WordEncoder if by_word else _Encoder)(tokenizer_file))
+
+    def pieces(self, documents: DataFrame) -> DataFrame:
+        """The pieces of all documents."""
+        texts, schema = self.prepare(documents)
+        return texts.mapInArrow(self.cut, schema)
+
+    def prepare(self, documents: DataFrame) -> tuple[DataFrame, str]:
+        """The rows that ``cut`` takes, and the schema of those that it gives."""
+        texts = documents.select("doc_id", text_or_empty().alias("text"))
+        return texts, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
+
+    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task's pieces."""
+        width = ID_TYPE.itemsize
         for batch in batches:
             for slab in slabs(batch["text"], _SLAB_BYTES):
-                rows, numbers, pieces = [], [], []
-                for row, ids in enumerate(encoder.value.encode(batch["text"][slab]), slab.start):
-                    ids += end
-                    for number, first in enumerate(range(0, len(ids), max_length * width)):
+                rows, starts, pieces = [], [], []
+                for row, ids in enumerate(self._encoder.value.encode(batch["text"][slab]), slab.start):
+                    ids += self._end
+                    for start in range(0, len(ids) // width, self.max_length):
                         rows.append(row)
-                        numbers.append(number)
-                        pieces.append(ids[first : first + max_length * width])
-                columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
-                yield pa.record_batch(columns, names=["doc_id", "piece", "ids"])
-
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    pieces = texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, ids binary")
-    return pieces.selectExpr(
-        "doc_id", "piece", f"bigint(piece) * {max_length} AS start", f"length(ids) DIV {width} AS length", "ids"
-    )
+                        starts.append(start)
+                        pieces.append(ids[start * width : (start + self.max_length) * width])
+                pa.default_memory_pool().release_unused()
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(rows),
+                        "piece": pa.array([start // self.max_length for start in starts], pa.int32()),
+                        "start": starts,
+                        "length": [len(piece) // width for piece in pieces],
+                        "ids": pieces,
+                    }
+                )
 
 
 class _Encoder:

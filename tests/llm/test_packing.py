@@ -41,8 +41,8 @@ def test_the_corpus_is_packed_whole_into_nearly_the_fewest_sequences(spark, smal
 
 
 @pytest.mark.parametrize(("name", "by_word"), [(jobs.PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_odd_documents_come_back_out_of_their_sequences(odd_documents, tokenizer_dir, name, by_word):
-    packed = packing.pack(token_ids.token_pieces(odd_documents, str(tokenizer_dir / name), 500, 0, by_word), 500)
+def test_odd_documents_come_back_out_of_their_sequences(spark, odd_documents, tokenizer_dir, name, by_word):
+    packed = packing.pack_documents(odd_documents, token_ids.PieceCutter(spark, tokenizer_dir / name, 500, 0, by_word))
     sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(packed).collect()}
     read = [(*row[:4], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in packed.collect()]
     assert_same_rows(read, expected_pieces(ODD_DOCUMENTS, tokenizer_dir / name, 500))
