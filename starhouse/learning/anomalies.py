@@ -20,8 +20,8 @@ from starhouse.sources.scratch import materialize
 
 FLAG_SCORE = 5.0
 
-# A store with fewer values of a signal is judged by the chain's norm.
-MIN_VALUES = 50
+# A store's norm is drawn towards the chain's as if by this many more values of the signal.
+PRIOR_VALUES = 10
 
 # Signals are held in thousandths, within a range that fits this many bits.
 _SCALE = 1000
@@ -85,7 +85,7 @@ def order_anomaly_scores(star: Star, flag_score: float = FLAG_SCORE) -> DataFram
 
 
 def _signals(star: Star) -> DataFrame:
-    baskets = star.order_lines.groupBy("order_id").agg(
+    baskets = star.sold_units.groupBy("order_id").agg(
         F.count("*").alias("lines"), F.expr("IF(count(price) = count(*), sum(price), NULL) AS line_sum")
     )
     values = [f"CAST(rint(({signal.expression}) * {_SCALE}) AS int) AS {signal.name}" for signal in SIGNALS]
@@ -94,18 +94,19 @@ def _signals(star: Star) -> DataFrame:
 
 
 def _norms(signals: DataFrame) -> DataFrame:
-    """Per store, and for the chain, a map from signal to its three percentiles."""
+    """Per store, and for the chain, a map from signal to its number of values and three percentiles."""
     values = signals.unpivot("store_id", [signal.name for signal in SIGNALS], "signal", "value").dropna()
     in_store_and_chain = values.withColumn("store_id", F.explode(F.array("store_id", F.lit(_CHAIN))))
     percentiles = exact_percentiles(in_store_and_chain, ["store_id", "signal"], "value", (5, 50, 95), _SIGNAL_BITS)
-    trusted = percentiles.where((F.col("row_count") >= MIN_VALUES) | (F.col("store_id") == _CHAIN))
-    entries = F.collect_list(F.struct("signal", F.struct("p5", "p50", "p95")))
-    return trusted.groupBy("store_id").agg(F.map_from_entries(entries).alias("norms"))
+    entries = F.collect_list(F.struct("signal", F.struct("row_count", "p5", "p50", "p95")))
+    return percentiles.groupBy("store_id").agg(F.map_from_entries(entries).alias("norms"))
 
 
 def _deviation(signal: Signal) -> Column:
-    norm = F.expr(f"coalesce(norms['{signal.name}'], chain_norms['{signal.name}'])")
-    distance = F.col(signal.name) - norm.p50
-    spread = F.when(distance > 0, norm.p95 - norm.p50).otherwise(norm.p50 - norm.p5) / _Z_95
+    own, chain = (F.col(norms)[signal.name] for norms in ("norms", "chain_norms"))
+    trust = own.row_count / (own.row_count + PRIOR_VALUES)
+    low, median, high = (trust * own[name] + (1 - trust) * chain[name] for name in ("p5", "p50", "p95"))
+    distance = F.col(signal.name) - median
+    spread = F.when(distance > 0, high - median).otherwise(median - low) / _Z_95
     deviation = distance / F.greatest(spread, F.lit(signal.min_spread * _SCALE))
     return F.round(deviation, DECIMALS).alias(f"{signal.name}_deviation")

@@ -9,39 +9,36 @@ This is the imputation form of difference in differences (Borusyak, Jaravel and
 It assumes that, without campaigns, audiences rise and fall in proportion, and that a campaign does
 not move revenue from other days or stores. Guests follow a trend of their own and are therefore no
 control group. Campaigns that share an audience on a day share that day's excess equally.
+
+Every total counts as it was paid. A wild one therefore moves an estimate, and widens its standard error as much.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.measures import CENTS_BITS, cents, or_zero, ratio
+from starhouse.functions.measures import or_zero, ratio
 from starhouse.learning.fitting import DECIMALS
 from starhouse.model.star import Star
-from starhouse.operators.frames import union_all
+from starhouse.operators.frames import union_all, with_group_values
 from starhouse.operators.periods import totals_through
-from starhouse.operators.ranking import exact_percentiles
 from starhouse.reports.campaigns import real_campaigns
 from starhouse.sources.scratch import materialize
 
 FITTING_PASSES = 2
 
-# A total counts as at most this many times the 99th percentile: one mistyped amount can exceed a
-# store's revenue for a month, and would be taken for the effect of whatever campaign was running.
-WILD_TOTAL_FACTOR = 3
-
-# An audience needs this many days without a campaign before its level is trusted.
-MIN_QUIET_DAYS = 28
+# An audience's level is drawn towards what its store and its tier suggest, as if by this many more quiet days.
+PRIOR_DAYS = 3
 
 _AUDIENCE = ["store_id", "tier"]
-_SUMS = ["days", "measured_days", "observed", "expected", "extra", "noise", "level_error"]
+_SUMS = ["days", "observed", "expected", "extra", "noise", "level_error"]
 
 
 def campaign_effects(star: Star) -> DataFrame:
     """One row per real campaign, with the ``extra_revenue`` that it caused and its ``standard_error``.
 
     ``observed_revenue`` and ``expected_revenue`` are those of the audience during the campaign, with
-    and without any campaign, and ``lift`` is the extra as a share of the expected. ``coverage`` is the
-    share of the audience's trading days for which an expectation exists; without any, all are null.
+    and without any campaign, and ``lift`` is the extra as a share of the expected. ``audience_days`` counts
+    its tiers' trading days; a campaign without any reached nobody, so its amounts are 0 and its lift is null.
     """
     campaigns = materialize(real_campaigns(star))
     slots = campaigns.where("store_id IS NOT NULL AND first_day <= last_day").withColumn("tier", F.explode("tiers"))
@@ -59,19 +56,19 @@ def campaign_effects(star: Star) -> DataFrame:
         F.sum("extra").alias("extra_revenue"),
         F.expr("sqrt(abs(sum(noise + level_error * level_error))) AS standard_error"),
         ratio(F.sum("extra"), F.round(F.sum("expected"), DECIMALS)).alias("lift"),
-        ratio(F.sum("measured_days"), F.sum("days")).alias("coverage"),
+        F.sum("days").alias("audience_days"),
     )
-    measured = totals.where("coverage > 0").withColumns({name: F.round(name, DECIMALS) for name in totals.columns[1:]})
-    return campaigns.select("campaign_id", "store_id").join(measured, "campaign_id", "left")
+    totals = totals.withColumns({name: F.round(name, DECIMALS) for name in totals.columns[1:]})
+    amounts = [name for name in totals.columns[1:] if name != "lift"]
+    return campaigns.select("campaign_id", "store_id").join(totals, "campaign_id", "left").fillna(0, amounts)
 
 
 def _audience_days(star: Star, slots: DataFrame) -> DataFrame:
     """Every audience on every day of the months in which its store traded: revenue and running campaigns."""
     tiers = star.members.selectExpr("member_id", "membership_type AS tier").dropna()
     orders = star.calendar_orders.where("total IS NOT NULL").join(tiers, "member_id")
-    orders = materialize(orders.selectExpr(*_AUDIENCE, "order_date AS day", "total"))
     sales = materialize(
-        orders.withColumn("total", _plausible_total(orders))
+        orders.selectExpr(*_AUDIENCE, "order_date AS day", "double(total) AS total")
         .groupBy(*_AUDIENCE, "day")
         .agg(F.sum("total").alias("revenue"), F.expr("sum(total * total) AS squares"))
     )
@@ -93,41 +90,52 @@ def _audience_days(star: Star, slots: DataFrame) -> DataFrame:
     )
 
 
-def _plausible_total(orders: DataFrame) -> Column:
-    sizes = orders.select(F.abs(cents("total")).alias("cents"))
-    found = exact_percentiles(sizes, [], "cents", [99], CENTS_BITS).first()
-    bound = F.lit(WILD_TOTAL_FACTOR * found.p99 / 100 if found else 0.0)
-    return F.greatest(-bound, F.least(bound, F.col("total").cast("double")))
-
-
 def _daily_effects(days: DataFrame) -> DataFrame:
-    """Fit levels and day factors in turn on the quiet days, and compare campaign days with their product."""
-    quiet = days.where("running = 0")
-    levels = _levels(quiet.withColumn("factor", F.lit(1.0)))
+    """Fit levels and day factors in turn on the quiet days, and compare campaign days with their product.
+
+    A day on which no audience of the chain was quiet has the neutral factor.
+    """
+    levels = _levels(days.withColumn("factor", F.lit(1.0)))
     for _ in range(FITTING_PASSES):
         factor = ratio(F.sum("revenue"), F.sum("level")).alias("factor")
-        factors = materialize(quiet.join(levels, _AUDIENCE).groupBy("day").agg(factor).dropna())
-        levels = _levels(quiet.join(factors, "day"))
-    treated = days.where("running > 0").join(levels, _AUDIENCE, "left").join(factors, "day", "left")
+        factors = materialize(days.where("running = 0").join(levels, _AUDIENCE).groupBy("day").agg(factor))
+        factored = days.join(factors, "day", "left").fillna(1.0, ["factor"])
+        levels = _levels(factored)
+    treated = factored.where("running > 0").join(levels, _AUDIENCE)
     return treated.withColumn("expected", F.expr("level * factor")).selectExpr(
         *_AUDIENCE,
         "day",
         "1 AS days",
-        "IF(expected IS NULL, 0, 1) AS measured_days",
-        "IF(expected IS NULL, NULL, revenue) AS observed",
+        "revenue AS observed",
         "expected",
         "(revenue - expected) / running AS extra",
-        "IF(expected IS NULL, NULL, (squares + dispersion * factor) / 2) / running / running AS noise",
+        "(squares + dispersion * factor) / 2 / running / running AS noise",
         "level_deviation * factor / running AS level_error",
     )
 
 
-def _levels(quiet: DataFrame) -> DataFrame:
-    """Orders arrive independently, so the variance of a sum of totals is the sum of their squares."""
-    levels = quiet.groupBy(_AUDIENCE).agg(
-        F.count("*").alias("quiet_days"),
-        ratio(F.sum("revenue"), F.sum("factor")).alias("level"),
-        ratio(F.sum("squares"), F.sum("factor")).alias("dispersion"),
-        ratio(F.sqrt(F.sum("squares")), F.sum("factor")).alias("level_deviation"),
+def _levels(days: DataFrame) -> DataFrame:
+    """Each audience's revenue on a quiet day of factor 1, the variance of such a day, and the level's error.
+
+    Orders arrive independently, so the variance of a sum of totals is the sum of their squares. The prior
+    is the store's level, scaled to the tier; if either has no quiet day at all, it is the audience's
+    mean over all days. It may be off by its own size, so the error widens as quiet days become fewer.
+    """
+    quiet = [F.expr(f"sum(IF(running = 0, {name}, 0)) AS {name}") for name in ("revenue", "squares", "factor")]
+    audiences = materialize(days.groupBy(_AUDIENCE).agg(*quiet, F.avg("revenue").alias("overall")))
+    # Store, tier and store again, each allowing for the last, since they have unequal numbers of quiet days.
+    store = Window.partitionBy("store_id")
+
+    def store_level(tier_scale: str) -> Column:
+        return ratio(F.sum("revenue").over(store), F.expr(f"sum({tier_scale} * factor)").over(store))
+
+    tier_scale = ratio(F.sum("revenue"), F.expr("sum(store_level * factor)")).alias("tier_scale")
+    audiences = with_group_values(audiences.withColumn("store_level", store_level("1")), ["tier"], tier_scale)
+    prior = PRIOR_DAYS * F.coalesce(F.col("tier_scale") * store_level("tier_scale"), "overall")
+    weight = F.col("factor") + PRIOR_DAYS
+    return audiences.select(
+        *_AUDIENCE,
+        ratio(F.col("revenue") + prior, weight).alias("level"),
+        ratio("squares", weight).alias("dispersion"),
+        ratio(F.sqrt(F.col("squares") + prior * prior), weight).alias("level_deviation"),
     )
-    return levels.where(f"quiet_days >= {MIN_QUIET_DAYS}")

@@ -15,8 +15,6 @@ from starhouse.learning.fitting import DECIMALS, with_features
 from starhouse.model.star import Star
 from starhouse.sources.scratch import materialize
 
-EARLIER_CUTOFFS = 3
-
 _LOOK_BACK_DAYS = (30, 90, 180, 365)
 
 _FEATURES = [
@@ -32,12 +30,15 @@ _FEATURES = [
 ]
 
 
-def churn_probabilities(star: Star, cutoff: date, horizon_days: int = 90) -> DataFrame:
+def churn_probabilities(star: Star, cutoff: date, horizon_days: int = 90, earlier_cutoffs: int = 3) -> DataFrame:
     """For each known member with an order before ``cutoff``, the chance of none in the days from then on.
 
     ``churned`` tells what really happened, for evaluation; no order from ``cutoff`` on informs the model.
+
+    Args:
+        earlier_cutoffs: The bound on the training sample: so many labelled rows per member, a horizon apart.
     """
-    snapshots = materialize(_snapshots(star, cutoff, horizon_days))
+    snapshots = materialize(_snapshots(star, cutoff, horizon_days, earlier_cutoffs))
     examples = with_features(snapshots, _FEATURES).withColumn("label", F.col("churned").cast("double"))
     training, scored = examples.where(F.col("cutoff") < cutoff), examples.where(F.col("cutoff") == cutoff)
 
@@ -51,10 +52,10 @@ def churn_probabilities(star: Star, cutoff: date, horizon_days: int = 90) -> Dat
     return scored.select("member_id", "orders_before", "churned", shown)
 
 
-def _snapshots(star: Star, cutoff: date, horizon_days: int) -> DataFrame:
+def _snapshots(star: Star, cutoff: date, horizon_days: int, earlier_cutoffs: int) -> DataFrame:
     """Every member's history as seen from the real cut-off and from each earlier one, a horizon apart."""
     days = star.calendar_orders.where("member_id IS NOT NULL").selectExpr(
-        "member_id", "order_date", f"explode(sequence(0, {EARLIER_CUTOFFS})) AS steps_back"
+        "member_id", "order_date", f"explode(sequence(0, {earlier_cutoffs})) AS steps_back"
     )
     seen_from = days.withColumn("cutoff", F.date_sub(F.lit(cutoff), F.col("steps_back") * horizon_days))
     histories = (

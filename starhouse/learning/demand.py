@@ -8,6 +8,7 @@ orders show one. How fast shares should forget is learned by forecasting the las
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from math import exp, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ YEAR_DAYS = 364
 # Weekly patterns and seasonal moves are drawn towards the neutral one as if by this many orders.
 PRIOR_ORDERS = 500
 
+# A move by this factor within a month is as likely an opening or a gap in the feed as a season.
+DOUBTFUL_MOVE = 1.7
+
 
 def demand_forecast(star: Star, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """``forecast_orders`` per store and day from ``cutoff`` on, learned from the orders before it.
@@ -83,10 +87,10 @@ def _chain_level(chain: dict[int, int]) -> float:
     known_days = 1 - min(chain, default=0)
     level = four_weeks_to(0) / min(LEVEL_DAYS, known_days)
     before, after = four_weeks_to(-YEAR_DAYS), four_weeks_to(LEVEL_DAYS - YEAR_DAYS)
-    seasonal_move = (after + PRIOR_ORDERS) / (before + PRIOR_ORDERS)
-    # Halving or doubling within a month is an opening or a gap in the feed, not a season.
-    is_seasonal = known_days >= YEAR_DAYS + LEVEL_DAYS and 0.5 < seasonal_move < 2
-    return level * seasonal_move if is_seasonal else level
+    # If only part of the earlier weeks is known, it is compared with as large a part of the later ones.
+    known_part = min(max(known_days - YEAR_DAYS, 0), LEVEL_DAYS) / LEVEL_DAYS
+    move = log((after * known_part + PRIOR_ORDERS) / (before + PRIOR_ORDERS))
+    return level * exp(move / (1 + (move / log(DOUBTFUL_MOVE)) ** 4))
 
 
 def _store_shares(history: DataFrame, half_lives: Sequence[int]) -> DataFrame:

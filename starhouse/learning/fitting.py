@@ -1,7 +1,7 @@
 """Helpers for fitting MLlib models so that the same rows always give the same answers."""
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -14,9 +14,9 @@ from starhouse.sources.scratch import cached, materialize
 # Sums of doubles differ in their last bits from run to run. Results are rounded well above that.
 DECIMALS = 4
 
-# Every task reports its own sums of all centres in every iteration, so their number has a ceiling.
-_POINTS_PER_TASK = 100_000
-_MAX_TASKS = 5_000
+# Every task reports its sums of all centres in every iteration, which costs about as much as handling this
+# many points. For n points, the square root of n divided by it is the number of tasks that balances the two.
+_POINTS_PER_REPORT = 1000
 
 
 def with_features(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
@@ -40,7 +40,7 @@ def fit_kmeans(points: DataFrame, key: str, starts: int = 1, **parameters) -> KM
     count, varied = points.selectExpr("count(*)", "min(xxhash64(features)) < max(xxhash64(features))").first()
     if not varied:
         return None
-    tasks = min(ceil(count / _POINTS_PER_TASK), _MAX_TASKS)
+    tasks = ceil(sqrt(count / _POINTS_PER_REPORT))
     with cached(points.repartition(tasks, key).sortWithinPartitions(key)) as laid_out:
         fits = for_each(points.sparkSession, range(starts), lambda seed: KMeans(seed=seed, **parameters).fit(laid_out))
     return min(fits.values(), key=lambda model: float(f"{model.summary.trainingCost:.6e}"))

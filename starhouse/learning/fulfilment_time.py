@@ -34,7 +34,7 @@ def predicted_minutes(star: Star, cutoff: date) -> DataFrame:
     Only orders that were delivered after their submission take part. Predictions stay within the
     range seen in training, and are null if there was nothing to train on.
     """
-    sizes = star.order_lines.groupBy("order_id").count()
+    sizes = star.sold_units.groupBy("order_id").count()
     delivered = timed_orders(star).where("total_seconds > 0").join(sizes, "order_id", "left")
     orders = materialize(
         delivered.selectExpr(

@@ -8,23 +8,23 @@ first ``tried + count`` places, so members are never paired with the whole catal
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.learning.fitting import fit_kmeans
 from starhouse.model.star import Star
+from starhouse.operators.lookup import lookup
 from starhouse.operators.running import number_rows
-from starhouse.sources.scratch import materialize
+from starhouse.sources.scratch import materialize, temporary_tables
 
 TASTE_GROUPS = 12
+CLUSTERING_PASSES = 4
 POPULARITY_HALF_LIFE_DAYS = 30
 
 # A group's liking for an item is drawn towards neutral as if by this many more buyers.
 PRIOR_BUYERS = 5
 
-# Item names are hashed into this many slots, which bounds a member's taste vector.
-_TASTE_SLOTS = 4096
+# A centre is held in whole numbers of this scale, whose sums do not depend on the order of the rows.
+_CENTRE_SCALE = 1 << 30
 
 # Scores are told apart in this many steps per factor of e.
 _SCORE_STEPS = 256
@@ -45,7 +45,7 @@ def recommendations(star: Star, cutoff: date, count: int = 5) -> DataFrame:
         .agg(F.min(F.when(age > 0, age)).alias("age"))
     )
     tried = purchases.where("age IS NOT NULL")
-    members = materialize(_taste_groups(tried))
+    members = _taste_groups(tried)
     rankings = materialize(_group_rankings(tried.join(members, "member_id")))
 
     candidates = _leading_places(members, count).join(rankings, ["taste", "place"])
@@ -58,12 +58,26 @@ def recommendations(star: Star, cutoff: date, count: int = 5) -> DataFrame:
 
 
 def _taste_groups(tried: DataFrame) -> DataFrame:
-    slots = F.collect_set(F.pmod(F.xxhash64("item_name"), F.lit(_TASTE_SLOTS)))
-    members = materialize(tried.groupBy("member_id").agg(F.count("*").alias("tried"), slots.alias("slots")))
-    points = HashingTF(inputCol="slots", outputCol="features", numFeatures=_TASTE_SLOTS).transform(members)
-    model = fit_kmeans(points.drop("slots"), "member_id", k=TASTE_GROUPS, distanceMeasure="cosine")
-    grouped = model.transform(points) if model else points.withColumn("prediction", F.lit(0))
-    return grouped.selectExpr("member_id", "tried", "prediction AS taste")
+    """Spherical k-means on the members' exact sets of items, from a start that follows each one's latest purchase.
+
+    The centres are a table with a row per item, since there are too many one-off names for dense vectors.
+    """
+    tastes = range(TASTE_GROUPS)
+    start = F.expr(f"int(pmod(min(struct(age, xxhash64(item_name) AS draw)).draw, {TASTE_GROUPS})) AS taste")
+    members = tried.groupBy("member_id").agg(start)
+    with temporary_tables(tried.sparkSession) as store:
+        for _ in range(CLUSTERING_PASSES):
+            grouped = lookup(tried, store(members), ["member_id"], "item_name").groupBy("item_name")
+            centres = store(grouped.agg(*(F.expr(f"count_if(taste = {taste}) AS buyers_{taste}") for taste in tastes)))
+            norms = centres.selectExpr(*(f"sqrt(sum(power(buyers_{taste}, 2)))" for taste in tastes)).first()
+            closeness = F.array(
+                *(F.sum(F.floor(F.col(f"buyers_{taste}") * (_CENTRE_SCALE / (norms[taste] or 1)))) for taste in tastes)
+            )
+            scored = lookup(tried, centres, ["item_name"], "member_id").groupBy("member_id")
+            members = scored.agg(F.count("*").alias("tried"), closeness.alias("closeness")).selectExpr(
+                "member_id", "tried", "int(array_position(closeness, array_max(closeness)) - 1) AS taste"
+            )
+        return materialize(members)
 
 
 def _group_rankings(tried: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Segments of members with similar buying behaviour, as audiences for campaigns."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +7,13 @@ from starhouse.learning.fitting import fit_kmeans, with_features
 from starhouse.model.star import Star
 from starhouse.reports.members import rfm_measures
 
-# Grid cells per standard deviation.
-GRID = 20
-
 _COORDINATES = ("ln(1 + recency_days)", "ln(1 + frequency)", "ln(1 + greatest(monetary, 0))")
 
 
 def member_segments(star: Star, segments: int = 5) -> DataFrame:
     """Recency, frequency and spending of every ordering member, with a ``segment`` numbered from 0.
 
-    The segments are k-means clusters of the standardised logarithms. The fit iterates over the
-    occupied cells of a fine grid, weighted by their members, so its cost levels off as members
-    multiply; each member then takes the nearest centre.
+    The segments are k-means clusters of the standardised logarithms.
     """
     members = rfm_measures(star)
     moments = members.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in _COORDINATES)).first()
@@ -27,10 +21,8 @@ def member_segments(star: Star, segments: int = 5) -> DataFrame:
         f"({value} - {mean:.9e}) / {deviation:.9e}" if deviation and deviation > 1e-9 else "0"
         for value, (mean, deviation) in zip(_COORDINATES, moments, strict=True)
     ]
-    cell = F.array(*(F.expr(f"rint({coordinate} * {GRID}) / {GRID}") for coordinate in point))
-    cells = members.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector("cell"))
-    model = fit_kmeans(cells, "cell", starts=3, k=segments, weightCol="count", maxIter=60, tol=1e-3)
+    points = with_features(members, point)
+    model = fit_kmeans(points.select("member_id", "features"), "member_id", starts=3, k=segments, maxIter=60, tol=1e-3)
     if model is None:
         return members.withColumn("segment", F.lit(0))
-    assigned = model.transform(with_features(members, point))
-    return assigned.select(*members.columns, F.col("prediction").alias("segment"))
+    return model.transform(points).select(*members.columns, F.col("prediction").alias("segment"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.model import tables
 from starhouse.model.calendar import Calendar
+from starhouse.operators.lookup import with_attributes
 
 
 class Star(ABC):
@@ -67,7 +68,16 @@ class Star(ABC):
     @property
     def order_lines(self) -> DataFrame:
         """``order_id``, ``item_name`` and ``price`` of every unit sold."""
-        return self.order_items.join(self.items, "item_id").select("order_id", "item_name", "price")
+        return with_attributes(self.order_items, self.items, "item_id").select("order_id", "item_name", "price")
+
+    @property
+    def sold_units(self) -> DataFrame:
+        """``order_lines`` with ``item`` for the name: whatever tells items apart without a join."""
+        return self.order_items.selectExpr("order_id", "item_id AS item", "price")
+
+    def name_items(self, rows: DataFrame) -> DataFrame:
+        """Replace ``item`` by ``item_name`` in rows that have been aggregated from ``sold_units``."""
+        return rows.join(self.items.withColumnRenamed("item_id", "item"), "item").drop("item")
 
     @property
     def status_events(self) -> DataFrame:

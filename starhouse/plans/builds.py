@@ -1,6 +1,7 @@
 """How each of the nine tables follows from the raw feeds.
 
 The builds clean, type and deduplicate. They test neither lengths nor foreign keys; a refresh does.
+A row that stems from one feed row keeps its ``feed_pos``, by which it can be repaired if it is set aside.
 """
 
 from collections.abc import Mapping
@@ -18,6 +19,7 @@ from starhouse.model.tables import DEFAULT_KEY
 from starhouse.operators.cleaning import accepted_rows
 from starhouse.operators.frames import single_row
 from starhouse.operators.keys import first_per_key
+from starhouse.operators.lookup import with_attributes
 from starhouse.operators.running import number_rows
 from starhouse.sources.feeds import Feeds, parquet_feeds
 from starhouse.sources.scratch import materialize
@@ -40,16 +42,20 @@ def dim_dates(spark: SparkSession, calendar: Calendar) -> DataFrame:
     days = spark.range(calendar.days, numPartitions=1).selectExpr(
         f"date_add(DATE '{calendar.start}', CAST(id AS int)) AS date_id"
     )
-    return days.selectExpr(
-        "date_id",
-        "weekday(date_id) AS day_of_week",
-        "date_format(date_id, 'EEEE') AS day_name",
-        "month(date_id) AS month",
-        "date_format(date_id, 'MMMM') AS month_name",
-        "quarter(date_id) AS quarter",
-        "year(date_id) AS year",
-        "weekday(date_id) >= 5 AS is_weekend",
-    )
+    return days.withColumns(day_attributes("date_id"))
+
+
+def day_attributes(day: str) -> dict[str, Column]:
+    """What the calendar says about a date. Computing that is cheaper than a join with ``dim_dates``."""
+    return {
+        "day_of_week": F.weekday(day),
+        "day_name": F.date_format(day, "EEEE"),
+        "month": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "quarter": F.quarter(day),
+        "year": F.year(day),
+        "is_weekend": F.weekday(day) >= 5,
+    }
 
 
 def store_name(named_in_feed: Column) -> Column:
@@ -66,14 +72,14 @@ def dim_stores(order_feed: DataFrame) -> DataFrame:
 
 def dim_members(member_feed: DataFrame) -> DataFrame:
     """Each member's first row with two valid dates."""
-    return first_per_key(accepted_rows(member_feed, feeds.MEMBER_FEED), ["member_id"]).drop(POSITION)
+    return first_per_key(accepted_rows(member_feed, feeds.MEMBER_FEED), ["member_id"])
 
 
 def dim_campaigns(marketing_feed: DataFrame) -> DataFrame:
     """Each campaign's first row with two valid dates, and the default campaign unless its id is taken."""
     default = single_row(marketing_feed.sparkSession, **DEFAULT_CAMPAIGN, **{POSITION: _AFTER_EVERY_ROW})
     campaigns = accepted_rows(marketing_feed, feeds.MARKETING_FEED).unionByName(default)
-    return first_per_key(campaigns, ["campaign_id"]).drop(POSITION)
+    return first_per_key(campaigns, ["campaign_id"])
 
 
 def item_names(order_item_feed: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def dim_member_preferences(preference_feed: DataFrame) -> DataFrame:
     """Every row that has a member and a preference, repeats included, numbered in feed order."""
     preferences = accepted_rows(preference_feed, feeds.PREFERENCE_FEED)
     return number_rows(preferences, "preference_id", POSITION).selectExpr(
-        "preference_id", "member_id", "preference AS preference_description"
+        "preference_id", "member_id", "preference AS preference_description", POSITION
     )
 
 
@@ -102,19 +108,20 @@ def accepted_orders(order_feed: DataFrame) -> DataFrame:
 
 def fact_orders(order_feed: DataFrame) -> DataFrame:
     """Each order's first row with a valid date."""
-    return first_per_key(accepted_orders(order_feed), ["order_id"]).drop(POSITION)
+    return first_per_key(accepted_orders(order_feed), ["order_id"])
 
 
 def fact_order_items(order_item_feed: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per unit sold, numbered in feed order. ``items`` must hold every name of the feed."""
-    lines = number_rows(accepted_rows(order_item_feed, feeds.ORDER_ITEM_FEED), "order_item_id", POSITION)
-    return lines.join(items, "item_name", "left").select(tables.FACT_ORDER_ITEMS.columns)
+    """One row per unit sold, numbered in feed order. ``items`` is a stored table with every name of the feed."""
+    accepted = accepted_rows(order_item_feed, feeds.ORDER_ITEM_FEED)
+    lines = with_attributes(number_rows(accepted, "order_item_id", POSITION), items, "item_name", keys_from=accepted)
+    return lines.select(*tables.FACT_ORDER_ITEMS.columns, POSITION)
 
 
 def fact_order_status(order_status_feed: DataFrame) -> DataFrame:
     """Every complete status change, repeats and unfamiliar statuses included, numbered in feed order."""
     changes = accepted_rows(order_status_feed, feeds.ORDER_STATUS_FEED)
-    return number_rows(changes, "status_id", POSITION).select(tables.FACT_ORDER_STATUS.columns)
+    return number_rows(changes, "status_id", POSITION).select(*tables.FACT_ORDER_STATUS.columns, POSITION)
 
 
 _FROM_FEED_ALONE = {
@@ -162,6 +169,10 @@ class FeedStar(Star):
         return self.with_stored({table: materialize(self.table(table))})
 
     def table(self, table: tables.Table) -> DataFrame:
+        return self.built(table).select(table.columns)
+
+    def built(self, table: tables.Table) -> DataFrame:
+        """The table's rows with their ``feed_pos``, where they have one."""
         if table not in self._plans:
             self._plans[table] = self._build(table)
         return self._plans[table]
@@ -174,6 +185,13 @@ class FeedStar(Star):
     def order_lines(self) -> DataFrame:
         return accepted_rows(self.raw(feeds.ORDER_ITEM_FEED), feeds.ORDER_ITEM_FEED).drop(POSITION)
 
+    @property
+    def sold_units(self) -> DataFrame:
+        return self.order_lines.withColumnRenamed("item_name", "item")
+
+    def name_items(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("item", "item_name")
+
     @property
     def status_events(self) -> DataFrame:
         changes = accepted_rows(self.raw(feeds.ORDER_STATUS_FEED), feeds.ORDER_STATUS_FEED)
@@ -183,5 +201,6 @@ class FeedStar(Star):
         if table == tables.DIM_DATES:
             return dim_dates(self.spark, self.calendar)
         if table == tables.FACT_ORDER_ITEMS:
-            return fact_order_items(self.raw(table.feed), self.items)
+            items = self.items if tables.DIM_ITEMS in self._stored else materialize(self.items)
+            return fact_order_items(self.raw(table.feed), items)
         return _FROM_FEED_ALONE[table](self.raw(table.feed))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from starhouse.concurrency import for_each
-from starhouse.learning import jobs
+from starhouse.learning import demand, jobs
 from starhouse.sources.scratch import materialize
 from tests.compare import assert_same_rows, query
 from tests.feeds import COLUMNS, member, order, read_rows, write_feeds
@@ -193,11 +193,39 @@ def test_a_planted_effect_is_told_from_season_and_self_selection(spark, tmp_path
         ("works", "Ember", "S1", "01/05/2024", "31/05/2024"),
         ("idle", "Ember", "S2", "01/05/2024", "31/05/2024"),
         ("always on", "Flame", "S3", "01/01/2020", "31/12/2099"),
+        ("ten quiet days", "Flame", "S4", "11/01/2024", "31/12/2099"),
+        ("wild", "Flame", "S1", "01/06/2024", "01/06/2024"),
+        ("nobody", "Spark", "S1", "01/05/2024", "31/05/2024"),
     ]
+    orders.append(order("huge", "2024-06-01", "90000", "Flame", "S1"))
     members = [member(tier, tier=tier) for tier in ("Ember", "Flame")]
     feed_dir = write_feeds(tmp_path, order_feed=orders, marketing_feed=campaigns, member_feed=members)
     effects = {row.campaign_id: row for row in jobs.campaign_causal_effect(spark, feed_dir).collect()}
     assert effects["works"].extra_revenue == pytest.approx(caused, rel=0.2)
     assert effects["works"].extra_revenue > 4 * effects["works"].standard_error
     assert abs(effects["idle"].extra_revenue) < 2 * effects["idle"].standard_error
-    assert effects["always on"].extra_revenue is None
+    for thin in effects["always on"], effects["ten quiet days"]:
+        assert abs(thin.lift) < 0.1 and abs(thin.extra_revenue) < 2 * thin.standard_error
+    assert effects["always on"].standard_error > 2 * effects["ten quiet days"].standard_error
+    wild_day = [int(row[-1]) for row in orders if row[1:3] == ("Flame", "S1") and row[4] == "2024-06-01"]
+    assert effects["wild"].observed_revenue == sum(wild_day)
+    assert effects["wild"].extra_revenue < 2 * effects["wild"].standard_error
+    assert (effects["nobody"].extra_revenue, effects["nobody"].audience_days) == (0, 0)
+
+
+def test_one_more_order_barely_moves_a_store_s_scores(spark, tmp_path):
+    orders = [order(f"big{n}", total=str(200 + n % 50), store="big") for n in range(500)]
+    for size in (49, 50):
+        orders += [order(f"{size}/{n}", total=str(10 + n % 7), store=f"S{size}") for n in range(size)]
+    scores = jobs.order_anomaly_scores(spark, write_feeds(tmp_path, order_feed=orders))
+    deviations = dict(scores.select("order_id", "total_deviation").collect())
+    assert deviations["49/0"] == pytest.approx(deviations["50/0"], rel=0.05)
+
+
+def test_the_seasonal_move_has_no_step():
+    def level(move: float, days: int = 400) -> float:
+        return demand._chain_level({-back: 1000 * (move if 336 <= back < 364 else 1) for back in range(days)})
+
+    assert level(1.2) == pytest.approx(1200, rel=0.01)
+    assert np.abs(np.diff([level(move) for move in np.arange(0.3, 3, 0.02)])).max() < 25
+    assert np.abs(np.diff([level(1.2, days) for days in range(380, 400)])).max() < 1
