@@ -8,7 +8,7 @@ from starhouse.model.star import Star
 from starhouse.model.tables import DEFAULT_KEY
 from starhouse.operators.components import connected_components
 from starhouse.operators.frames import with_group_values
-from starhouse.operators.overlaps import overlapping_sets
+from starhouse.operators.overlaps import connecting_links
 from starhouse.reports.revenue import order_totals
 from starhouse.sources.scratch import materialize
 
@@ -26,10 +26,9 @@ def trade_areas(star: Star, one_in: int = 5) -> DataFrame:
     both. An area is all stores that links connect.
     """
     customers = store_customers(star)
-    overlaps = overlapping_sets(customers, needed=F.expr(f"(size + {one_in - 1}) DIV {one_in}"))
-    links = overlaps.where(f"shared * {one_in} >= size_a + size_b - shared").select("set_a", "set_b")
     stores = star.stores.where(F.col("store_id") != DEFAULT_KEY).select("store_id")
-    areas = connected_components(stores, links).toDF("store_id", "area_id", "area_stores")
+    areas = connected_components(stores, connecting_links(customers, one_in))
+    areas = areas.toDF("store_id", "area_id", "area_stores")
     figures = materialize(
         areas.join(order_totals(star.orders, "store_id"), "store_id", "left")
         .join(customers.groupBy("store_id").count(), "store_id", "left")

@@ -30,18 +30,56 @@ def overlapping_sets(memberships: DataFrame, needed: Column, crowd: int = CROWD)
     Returns:
         ``set_a``, the smaller id; ``set_b``; ``shared``; ``size_a`` and ``size_b``.
     """
+    sets, pairs, on_crowded = _propose(memberships, needed, crowd)
+    if on_crowded is not None:
+        compared = _pairs_in_tiles(on_crowded.join(sets.where("crowded >= needed"), "set", "left_semi"), crowd)
+        looked_up = _shared_crowded(pairs.where("crowded_a < needed_a OR crowded_b < needed_b"), on_crowded)
+        pairs = _add_up([pairs, compared, looked_up], sets)
+    return pairs.where("shared >= greatest(needed_a, needed_b)").select(*_PAIR, "shared", "size_a", "size_b")
+
+
+def connecting_links(memberships: DataFrame, one_in: int, crowd: int = CROWD) -> DataFrame:
+    """Enough pairs ``set_a``, ``set_b`` to connect the sets that share one in ``one_in`` of their combined elements.
+
+    Whether two sets qualify on crowded elements alone depends only on those elements and on their sizes.
+    So of the sets that agree in both, a single one is compared. If it qualifies with any set, even its
+    like, then so do the others, and one link from each of them to it stands for all those pairs.
+    """
+    qualifies = f"shared * {one_in + 1} >= size_a + size_b"
+    sets, pairs, on_crowded = _propose(memberships, F.ceil(F.col("size") / one_in), crowd)
+    if on_crowded is None:
+        return pairs.where(qualifies).select(_PAIR)
+
+    digest = [F.expr(f"bit_xor(xxhash64({half}, element)) AS digest_{half}") for half in (0, 1)]
+    reliant = materialize(on_crowded.groupBy("set").agg(*digest).join(sets.where("crowded >= needed"), "set"))
+    alike = materialize(with_group_values(reliant, ["size", "digest_0", "digest_1"], F.min("set").alias("model")))
+    models = alike.where("set = model")
+    between = _add_up([_pairs_in_tiles(on_crowded.join(models, "set", "left_semi"), crowd)], sets)
+    within = models.selectExpr("set AS set_a", "set AS set_b", "crowded AS shared", "size AS size_a", "size AS size_b")
+    model_links = materialize(union_all([between, within]).where(qualifies).select(_PAIR))
+    followers = alike.join(model_links.selectExpr("explode(array(set_a, set_b)) AS model"), "model", "left_semi")
+    proposed = _add_up([pairs, _shared_crowded(pairs, on_crowded)], sets).where(qualifies)
+    return proposed.select(_PAIR).union(model_links).union(followers.where("set <> model").select("set", "model"))
+
+
+def _propose(memberships: DataFrame, needed: Column, crowd: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The sets' sizes, the pairs that share ordinary elements, and the memberships of crowded ones, if any."""
     memberships = memberships.toDF("set", "element")
     crowded = materialize(memberships.groupBy("element").count().where(f"count > {crowd}"))
     marked = join_null_safe(memberships, crowded.selectExpr("element", "true AS is_crowded"), ["element"], "left")
     sizes = marked.groupBy("set").agg(F.count("*").alias("size"), F.count("is_crowded").alias("crowded"))
     sets = materialize(sizes.withColumn("needed", needed))
 
-    pairs = _pairs_within_elements(marked.where("is_crowded IS NULL"))
-    if not crowded.isEmpty():
-        on_crowded = materialize(marked.where("is_crowded").drop("is_crowded"))
-        pairs = _add_crowded(pairs, on_crowded, sets, crowd)
-    qualified = _with_sets(pairs, sets).where("shared >= greatest(needed_a, needed_b)")
-    return qualified.select(*_PAIR, "shared", "size_a", "size_b")
+    pairs = _with_sets(_pairs_within_elements(marked.where("is_crowded IS NULL")), sets)
+    if crowded.isEmpty():
+        return sets, pairs, None
+    # Most proposed pairs would fall short even if they shared all their crowded elements.
+    hopeful = pairs.where("shared + least(crowded_a, crowded_b) >= greatest(needed_a, needed_b)")
+    return sets, materialize(hopeful), materialize(marked.where("is_crowded").drop("is_crowded"))
+
+
+def _add_up(counts: list[DataFrame], sets: DataFrame) -> DataFrame:
+    return _with_sets(union_all(counts).groupBy(_PAIR).agg(F.sum("shared").alias("shared")), sets)
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -58,21 +96,14 @@ def _pairs_within_elements(ordinary: DataFrame) -> DataFrame:
     return pairs.groupBy(_PAIR).agg(F.count("*").alias("shared"))
 
 
-def _add_crowded(pairs: DataFrame, on_crowded: DataFrame, sets: DataFrame, crowd: int) -> DataFrame:
-    reliant = sets.where("crowded >= needed")
-    compared = _pairs_in_tiles(on_crowded.join(reliant, "set", "left_semi"), crowd)
-
-    # Most proposed pairs would fall short even if they shared all their crowded elements.
-    best_case = "shared + least(crowded_a, crowded_b)"
-    hopeful = materialize(_with_sets(pairs, sets).where(f"{best_case} >= greatest(needed_a, needed_b)"))
-    probes = hopeful.where("crowded_a < needed_a OR crowded_b < needed_b").selectExpr(
+def _shared_crowded(pairs: DataFrame, on_crowded: DataFrame) -> DataFrame:
+    """A row for each crowded element that a pair shares, found from the side that has fewer."""
+    probes = pairs.selectExpr(
         *_PAIR, "IF(crowded_a < crowded_b, set_a, set_b) AS set", "IF(crowded_a < crowded_b, set_b, set_a) AS other"
     )
     in_other = on_crowded.withColumnRenamed("set", "other")
-    looked_up = probes.join(on_crowded, "set").join(in_other, ["other", "element"], "left_semi")
-
-    singles = union_all([compared, looked_up.select(_PAIR)]).withColumn("shared", F.lit(1))
-    return union_all([hopeful, singles]).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
+    found = probes.join(on_crowded, "set").join(in_other, ["other", "element"], "left_semi")
+    return found.selectExpr(*_PAIR, "1 AS shared")
 
 
 def _pairs_in_tiles(memberships: DataFrame, crowd: int) -> DataFrame:
@@ -87,4 +118,4 @@ def _pairs_in_tiles(memberships: DataFrame, crowd: int) -> DataFrame:
         bands.toDF("element", "column", "row", "sets_b"), ["element", "row", "column"]
     )
     pairs = tiles.selectExpr("explode(sets_a) AS set_a", "sets_b").selectExpr("set_a", "explode(sets_b) AS set_b")
-    return pairs.where("set_a < set_b")
+    return pairs.where("set_a < set_b").withColumn("shared", F.lit(1))

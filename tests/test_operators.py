@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators import keys, periods, ranking, running, runs
 from starhouse.operators.components import connected_components
-from starhouse.operators.overlaps import overlapping_sets
+from starhouse.operators.overlaps import connecting_links, overlapping_sets
 from starhouse.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
@@ -146,3 +146,26 @@ def test_overlaps_are_exact_whichever_elements_count_as_crowded(frame, chance, c
     ]
     assert len(expected) > 20
     assert_same_rows(overlapping_sets(memberships, F.expr("(size + 2) DIV 3"), crowd).collect(), expected)
+
+
+def test_connecting_links_connect_what_all_qualifying_pairs_do(frame, chance):
+    sets = {
+        name: {*chance.sample(range(4), chance.randint(0, 2)), *chance.sample(range(4, 300), chance.randint(1, 5))}
+        for name in range(80)
+    }
+    memberships = frame(((name, element) for name, elements in sets.items() for element in elements), "s int, e int")
+    qualifying = [(a, b) for a, b in combinations(sets, 2) if 3 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])]
+
+    def groups(links) -> set[frozenset]:
+        found = {name: frozenset([name]) for name in sets}
+        for a, b in links:
+            found |= dict.fromkeys(found[a] | found[b], found[a] | found[b])
+        return set(found.values())
+
+    assert 5 < len(groups(qualifying)) < 70
+    assert groups(connecting_links(memberships, 3, crowd=5).collect()) == groups(qualifying)
+
+
+def test_a_card_shared_by_thousands_of_small_stores_makes_one_link_each(spark):
+    customers = spark.range(4000).selectExpr("id", "explode(array(-1, id)) AS member")
+    assert connecting_links(customers, 5).count() == 4000
