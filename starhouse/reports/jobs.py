@@ -66,7 +66,7 @@ def run_warehouse_sql(
     """Load the nine tables, run a SQL file (by default the standard reports) and give every result row as JSON."""
     script = files.read_text(spark, script_path) if script_path else scripts.standard_script()
     warehouse = temporary_warehouse(spark, feed_dir, *TABLES)
-    return scripts.as_json_rows(scripts.run_script(warehouse, script, output_dir or warehouse.path("results")))
+    return scripts.as_json_rows(spark, scripts.run_script(warehouse, script, output_dir or warehouse.path("results")))
 
 
 def revenue_cube(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -3,14 +3,18 @@
 import re
 from dataclasses import dataclass
 from importlib.resources import files as package_files
+from itertools import chain, count
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starhouse.operators.frames import union_all
+from starhouse.operators.frames import no_rows, union_all
+from starhouse.operators.running import number_rows
 from starhouse.sources import files
 from starhouse.sources.csv_feeds import CSV_DIALECT
+from starhouse.sources.scratch import Store, temporary_tables
 from starhouse.sources.warehouse import Warehouse
 
 # The stretches of a script in which a semicolon ends nothing.
@@ -20,6 +24,7 @@ _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME = re.compile(r"^\s*--\s*name:\s*([A-Za-z0-9_]+)", re.MULTILINE)
 
 RESULT_FORMATS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": True}}
+ROW_NUMBER = "row_no"
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,7 @@ def run_script(
     """Run the statements in order, write each result to ``<output_dir>/<number>_<name>`` and read it back.
 
     Results are written by the executors, so they may be of any size; an existing one is never replaced.
+    Each has a first column ``row_no`` that keeps its order, and a repeated column name gets a number.
     A statement without a result, such as one that defines a view for later ones, writes nothing.
     """
     statements = split_statements(script)
@@ -68,7 +74,9 @@ def run_script(
             result = spark.sql(statement.text)
             if result.columns:
                 folder = files.join(output_dir, statement.label)
-                result.write.save(folder, result_format, **options)
+                with temporary_tables(spark) as store:
+                    result = _numbered(result, store)
+                    result.write.save(folder, result_format, **options)
                 results[statement] = spark.read.load(folder, result_format, result.schema, **options)
         except PySparkException as error:
             error.add_note(f"In statement {statement.label} of the script")
@@ -76,13 +84,24 @@ def run_script(
     return results
 
 
-def as_json_rows(results: dict[Statement, DataFrame]) -> DataFrame:
-    """Results of different shapes in one table: ``statement_no``, ``statement_name`` and ``result_row``."""
-    return union_all(
-        rows.select(
-            F.lit(statement.number).alias("statement_no"),
-            F.lit(statement.name).alias("statement_name"),
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result_row"),
-        )
+def as_json_rows(spark: SparkSession, results: dict[Statement, DataFrame]) -> DataFrame:
+    """Results of any shapes in one table: ``statement_no``, ``statement_name``, ``row_no`` and ``result_row``."""
+    schema = StructType.fromDDL(f"statement_no int, statement_name string, {ROW_NUMBER} bigint, result_row string")
+    as_json = F.to_json(F.struct("*").dropFields(ROW_NUMBER), {"ignoreNullFields": "false"})
+    tables = [
+        rows.select(F.lit(statement.number), F.lit(statement.name), ROW_NUMBER, as_json).toDF(*schema.names)
         for statement, rows in results.items()
-    )
+    ]
+    return union_all([no_rows(spark, schema), *tables])
+
+
+def _numbered(result: DataFrame, store: Store) -> DataFrame:
+    """The result's rows, numbered from 1 in their own order, under names that differ even regardless of case."""
+    names = [ROW_NUMBER]
+    for name in result.columns:
+        taken = {earlier.lower() for earlier in names}
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        names.append(next(choice for choice in choices if choice.lower() not in taken))
+    plain = [f"column_{number}" for number in range(len(result.columns))]
+    placed = store(result.toDF(*plain).withColumn("place", F.monotonically_increasing_id()))
+    return number_rows(placed, ROW_NUMBER, "place").orderBy(ROW_NUMBER).select(ROW_NUMBER, *plain).toDF(*names)

@@ -50,13 +50,18 @@ WITH sales AS (
     FROM fact_order_items JOIN fact_orders USING (order_id) JOIN report_days USING (order_date)
     GROUP BY ALL
 ),
+-- Only a month's distinct counts are ranked, however many items tie on one of them.
+counts AS (
+    SELECT year, month, order_count, count(*) AS items FROM sales GROUP BY ALL
+),
 places AS (
-    SELECT *, rank() OVER (PARTITION BY year, month, popularity_category ORDER BY sign * order_count) AS rank
-    FROM sales
+    SELECT year, month, order_count, popularity_category,
+           int(sum(items) OVER (PARTITION BY year, month, sign ORDER BY sign * order_count) - items + 1) AS rank
+    FROM counts
     LATERAL VIEW stack(2, 'Most Popular', -1, 'Least Popular', 1) AS popularity_category, sign
 )
 SELECT year, month, month_name, popularity_category, rank, item_name, order_count, total_revenue
-FROM places JOIN dim_items USING (item_id)
+FROM sales JOIN places USING (year, month, order_count) JOIN dim_items USING (item_id)
 WHERE rank <= 2
 ORDER BY year, month, popularity_category, rank, item_name;
 

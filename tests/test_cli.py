@@ -43,7 +43,7 @@ def test_refresh_deliver_and_report(spark, warehouse, small_chain_csv, tmp_path,
     script = tmp_path / "mine.sql"
     script.write_text("-- name: orders\nSELECT count(*) AS n FROM fact_orders;")
     run("sql", warehouse.root, "--file", script, "--output", tmp_path / "results", "--output-format", "csv")
-    assert [path.read_text() for path in Path(tmp_path, "results", "01_orders").glob("*.csv")] == ["n\n6\n"]
+    assert [path.read_text() for path in Path(tmp_path, "results", "01_orders").glob("*.csv")] == ["row_no,n\n1,6\n"]
 
     run("predict", "store_demand_forecast", warehouse.root, "--cutoff", "2023-06-01", "--output", tmp_path / "forecast")
     assert spark.read.parquet(str(tmp_path / "forecast")).count() == 3 * 28

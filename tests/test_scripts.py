@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from starhouse.crosscheck import crosscheck_sql
 from starhouse.plans.refresh import initialize
 from starhouse.reports import jobs
-from starhouse.reports.scripts import run_script, split_statements
+from starhouse.reports.scripts import as_json_rows, run_script, split_statements
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -32,7 +32,7 @@ def test_the_standard_script_gives_the_standard_reports(spark, awkward_feeds, tm
     statements = delivered.select("statement_no", "statement_name").distinct().collect()
     assert len(statements) == 4
     for number, name in statements:
-        written = spark.read.parquet(str(tmp_path / f"{number:02}_{name}"))
+        written = spark.read.parquet(str(tmp_path / f"{number:02}_{name}")).drop("row_no")
         assert_matches_sql(written, crosscheck_sql("reports", name), awkward_feeds)
         parsed = delivered.where(f"statement_no = {number}").select(F.from_json("result_row", written.schema))
         assert_same_rows([row for (row,) in parsed.collect()], written.collect())
@@ -42,3 +42,20 @@ def test_a_failing_statement_is_named(warehouse, tmp_path):
     initialize(warehouse)
     with pytest.raises(AnalysisException, match="In statement 02_typo"):
         run_script(warehouse, "SELECT * FROM dim_stores;\n-- name: typo\nSELECT * FROM dim_store", str(tmp_path))
+
+
+def test_results_keep_repeated_columns_and_their_order(spark, settings, warehouse, tmp_path):
+    initialize(warehouse)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    script = """
+        SELECT 1 AS Row_No, * FROM dim_campaigns c JOIN dim_stores s ON c.store_id = s.store_id;
+        SELECT date_id FROM dim_dates ORDER BY date_id DESC"""
+    joined, ordered = run_script(warehouse, script, str(tmp_path / "results")).values()
+    assert joined.columns[:2] == ["row_no", "Row_No_2"]
+    assert joined.columns[-4:] == ["store_id_2", "store_name", "created_at_2", "updated_at_2"]
+    numbers, days = zip(*sorted(ordered.collect()))
+    assert len(ordered.inputFiles()) > 1
+    assert numbers == tuple(range(1, 2193)) and list(days) == sorted(days, reverse=True)
+
+    nothing = run_script(warehouse, "CREATE OR REPLACE TEMP VIEW lone AS SELECT 1", str(tmp_path / "none"))
+    assert as_json_rows(spark, nothing).collect() == []
