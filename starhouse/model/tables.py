@@ -24,6 +24,7 @@ class Attribute:
         sql_type: Its type in a relational database.
         optional: Whether a load may leave it null.
         parent: The table whose key it refers to.
+        indexed: Whether a relational database should index it although it is no key.
         formula: The SQL expression that computes it, if it is derived when the table is written.
     """
 
@@ -31,6 +32,7 @@ class Attribute:
     sql_type: str
     optional: bool = False
     parent: Table | None = None
+    indexed: bool = False
     formula: str | None = None
 
     @property
@@ -50,6 +52,7 @@ class Table:
         audit: Its columns that hold load times.
         derived: Columns that are stored only to lay the table out.
         partition_by: The columns that divide it into folders.
+        sort_by: The columns that its files are sorted by, so that looking a few rows up reads a few pages.
     """
 
     name: str
@@ -59,11 +62,17 @@ class Table:
     audit: tuple[str, ...] = ()
     derived: tuple[Attribute, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
         return self.attributes[0].name
 
+    @property
+    def is_numbered(self) -> bool:
+        """Whether its key is generated by counting rows."""
+        return self.attributes[0].sql_type == "bigint"
+
     @property
     def columns(self) -> list[str]:
         return [attribute.name for attribute in self.attributes]
@@ -166,6 +175,7 @@ FACT_ORDERS = Table(
     audit=FACT_AUDIT,
     derived=(Attribute("order_month", "date", formula="trunc(order_date, 'month')"),),
     partition_by=("order_month",),
+    sort_by=("order_id",),
 )
 
 FACT_ORDER_ITEMS = Table(
@@ -185,8 +195,8 @@ FACT_ORDER_STATUS = Table(
     (
         Attribute("status_id", "bigint"),
         Attribute("order_id", "varchar(50)", parent=FACT_ORDERS),
-        Attribute("status", "varchar(50)"),
-        Attribute("status_timestamp", "timestamp"),
+        Attribute("status", "varchar(50)", indexed=True),
+        Attribute("status_timestamp", "timestamp", indexed=True),
     ),
     feed=feeds.ORDER_STATUS_FEED,
     audit=FACT_AUDIT,
