@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from starhouse.model.tables import Table
 from starhouse.operators.keys import absent_rows
 from starhouse.sources import files
-from starhouse.sources.warehouse import Warehouse, partition_values
+from starhouse.sources.warehouse import Dealing, UnfinishedChange, Warehouse, partition_values
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +23,10 @@ log = logging.getLogger(__name__)
 _STARTED, _APPLIED, _LATEST = "_STARTED", "_APPLIED", "_LATEST"
 
 
-class UnfinishedChange(Exception):
-    """An earlier change stopped halfway and must be applied again before any other."""
-
-
 class Journal:
     """The records of one named change to one table. A fresh load of the table starts a new history.
 
-    Call either ``insert``, or ``plan`` and then ``replace_keys`` or ``rewrite``.
+    Call either ``insert``, or ``plan`` and then ``add``, ``replace_keys`` or ``rewrite``.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, name: str):
@@ -43,6 +39,11 @@ class Journal:
         self._history = _history_folder(warehouse, table)
         self._folder = files.join(self._history, name)
 
+    @property
+    def is_applied(self) -> bool:
+        """Whether the change has been carried out to its end."""
+        return self._has(_APPLIED)
+
     def plan(self, kind: str, find_changes: Callable[[], DataFrame]) -> DataFrame:
         """The changes: found and recorded the first time, and read back ever after.
 
@@ -51,24 +52,28 @@ class Journal:
         """
         if files.is_committed(self._spark, files.join(self._folder, "changes")) and not self._has(f"_{kind}"):
             raise ValueError(f"{self._name} already names another kind of change to {self._table.name}")
-        if self._has(_APPLIED):
+        if self.is_applied:
             log.warning("%s: %s has been applied before, so nothing changes", self._table.name, self._name)
         else:
             require_settled(self._warehouse, self._table, unless=self._name)
             files.write_text(self._spark, files.join(self._history, _LATEST), self._name)
         self._mark(f"_{kind}")
-        return self._record("changes", find_changes)
+        return self.record("changes", find_changes)
 
     def insert(self, find_rows: Callable[[], DataFrame]) -> DataFrame:
         """Plan rows that all have new keys, add them to the table, and return them."""
-        planned = lacking = self.plan("insert", find_rows)
-        if not self._has(_APPLIED):
+        planned = self.plan("insert", find_rows)
+        self.add(planned)
+        return planned
+
+    def add(self, planned: DataFrame) -> None:
+        """Add planned rows, which all have new keys; after a stop, only those that are still lacking."""
+        if not self.is_applied:
             if self._has(_STARTED):
-                lacking = absent_rows(planned, self._warehouse.read(self._table), self._table.key)
+                planned = absent_rows(planned, self._warehouse.read(self._table), self._table.key)
             self._mark(_STARTED)
-            self._warehouse.append(self._table, lacking)
+            self._warehouse.append(self._table, planned)
             self._mark(_APPLIED)
-        return planned
 
     def replace_keys(self, planned: DataFrame, partitions: DataFrame | None = None) -> None:
         """Put the planned rows in the place of all stored rows that have their keys."""
@@ -79,24 +84,31 @@ class Journal:
 
         self.rewrite(update, partitions)
 
-    def rewrite(self, update: Callable[[DataFrame], DataFrame], partitions: DataFrame | None = None) -> None:
+    def rewrite(
+        self,
+        update: Callable[[DataFrame], DataFrame],
+        partitions: DataFrame | None = None,
+        deal: Dealing | None = None,
+    ) -> None:
         """Replace the stored rows by what ``update`` makes of them.
 
         Args:
             partitions: Rows with the table's one partition column. If given, only the partitions that
                 occur in them are read and rewritten.
+            deal: How the rows of those partitions are spread over files.
         """
-        if self._has(_APPLIED):
+        if self.is_applied:
             return
         warehouse, table = self._warehouse, self._table
         if partitions is None:
-            warehouse.overwrite(table, self._record("rows", lambda: update(warehouse.read(table))))
+            warehouse.overwrite(table, self.record("rows", lambda: update(warehouse.read(table))))
         elif affected := partition_values(partitions, *table.partition_by):
-            rows = self._record("rows", lambda: update(warehouse.read_partitions(table, affected)))
-            warehouse.overwrite_partitions(table, rows, affected)
+            rows = self.record("rows", lambda: update(warehouse.read_partitions(table, affected)))
+            warehouse.overwrite_partitions(table, rows, affected, deal)
         self._mark(_APPLIED)
 
-    def _record(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    def record(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that are computed and written down the first time, and read back ever after."""
         path = files.join(self._folder, step)
         if files.is_committed(self._spark, path):
             return self._spark.read.parquet(path)

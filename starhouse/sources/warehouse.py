@@ -7,7 +7,7 @@ with the deliveries applied since.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,13 @@ from starhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Deals rows over the tasks that write them, and so over files.
+Dealing = Callable[[DataFrame], DataFrame]
+
+
+class UnfinishedChange(Exception):
+    """An earlier load or change stopped halfway and must be run again before any other."""
+
 
 def load_time(moment: datetime | None = None) -> Column:
     """The constant that audit columns are stamped with: ``moment`` or else the present, in UTC."""
@@ -99,9 +106,15 @@ class Warehouse(Star):
         return {table.name: count for table, count in counts.items()}
 
     def load(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table with a fresh load, to which no delivery has been applied yet."""
-        files.write_text(self.spark, self.path("_loads", table.name), uuid.uuid4().hex)
+        """Replace the table with a fresh load, to which no delivery has been applied yet.
+
+        The load gets its name only once it has ended. If it fails, nobody knows which rows and deliveries
+        the table holds, and it accepts no change until it has been loaded again.
+        """
+        marker = self.path("_loads", table.name)
+        files.write_text(self.spark, marker)
         self.overwrite(table, rows)
+        files.write_text(self.spark, marker, uuid.uuid4().hex)
         if table == DIM_DATES:
             vars(self).pop("calendar", None)
 
@@ -110,7 +123,9 @@ class Warehouse(Star):
         marker = self.path("_loads", table.name)
         if not files.exists(self.spark, marker):
             raise FileNotFoundError(f"{table.name} has not been loaded into {self.root}")
-        return files.read_text(self.spark, marker)
+        if not (name := files.read_text(self.spark, marker)):
+            raise UnfinishedChange(f"Load {table.name} again first; its last load did not end")
+        return name
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of the table."""
@@ -120,12 +135,14 @@ class Warehouse(Star):
         """Add rows to the table."""
         self._write(table, rows, "append", **files.append_options())
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: set[str]) -> None:
+    def overwrite_partitions(
+        self, table: Table, rows: DataFrame, partitions: set[str], deal: Dealing | None = None
+    ) -> None:
         """Make ``rows`` the whole content of the given partitions and leave all others untouched."""
         if not self.partitioned:
             raise ValueError(f"{table.name} is not stored in partitions")
         (column,) = table.partition_by
-        self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(table, rows, "overwrite", deal, partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over a partition that gets no rows, so that one is emptied by name.
         stored = _as_stored(rows, table)
         for value in partitions - partition_values(stored, column):
@@ -140,14 +157,16 @@ class Warehouse(Star):
         rows.hint("rebalance").write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, deal: Dealing | None = None, **options: str) -> None:
         log.info("%s: writing (%s)", table.name, mode)
         rows = _as_stored(rows, table)
-        writer = rows.write
-        if self.partitioned and table.partition_by:
+        folders = list(table.partition_by) if self.partitioned else []
+        if folders:
             # Unlike a repartition, a rebalance splits a large partition over several tasks.
-            writer = rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
-        writer.options(**options).parquet(self.path(table.name), mode=mode)
+            rows = deal(rows) if deal else rows.hint("rebalance", *folders)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
+        rows.write.options(**options).parquet(self.path(table.name), mode=mode, partitionBy=folders or None)
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -11,7 +12,6 @@ from starhouse.crosscheck import crosscheck_sql
 from starhouse.incremental import deliveries, revenue_summary, tier_history
 from starhouse.incremental.compaction import compact_orders
 from starhouse.incremental.deliveries import Delivery
-from starhouse.incremental.journal import UnfinishedChange
 from starhouse.model.feeds import MEMBER_FEED, ORDER_FEED, ORDER_ITEM_FEED
 from starhouse.model.tables import (
     DIM_CAMPAIGNS,
@@ -24,7 +24,7 @@ from starhouse.model.tables import (
 )
 from starhouse.plans.loads import load_tables
 from starhouse.sources.feeds import parquet_feeds
-from starhouse.sources.warehouse import Warehouse
+from starhouse.sources.warehouse import UnfinishedChange, Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, query
 from tests.failures import Stop, file_states, stop_at
 from tests.feeds import member, order, write_feeds
@@ -140,6 +140,17 @@ def test_a_fresh_load_forgets_earlier_deliveries(warehouse, load, delivery):
         assert totals(warehouse) == CORRECTED_TOTALS
 
 
+def test_a_failed_load_lets_no_delivery_in_twice(warehouse, load, delivery):
+    load(FACT_ORDER_ITEMS, [("O1", "Wrap", "1")])
+    january = delivery(ORDER_ITEM_FEED, [("O2", "Wrap", "1")])
+    deliveries.append_order_lines(warehouse, january)
+    with patch.object(Warehouse, "overwrite", side_effect=Stop), pytest.raises(Stop):
+        warehouse.load(FACT_ORDER_ITEMS, warehouse.read(FACT_ORDER_ITEMS))
+    with pytest.raises(UnfinishedChange, match="Load fact_order_items again"):
+        deliveries.append_order_lines(warehouse, january)
+    assert warehouse.order_items.count() == 2
+
+
 def test_only_changed_members_get_a_new_update_time(warehouse, load, delivery):
     load(DIM_MEMBERS, [member("kept"), member("resent"), member("changed")])
     changes = delivery(MEMBER_FEED, [member("resent", joined="2023-1-1"), member("changed", tier=None), member("new")])
