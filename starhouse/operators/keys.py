@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.model.feeds import POSITION
+from starhouse.operators.frames import all_of, any_of
+
+KEY_RANGES = 16
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = POSITION) -> DataFrame:
@@ -38,6 +41,36 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where(f"`{key}` IS NULL OR count > 1")
 
 
+def repeated_numbers(rows: DataFrame, key: str) -> DataFrame:
+    """The blocks of 64 consecutive numbers in which a would-be key repeats, or is null.
+
+    Generated keys lie close together, so every task reduces its rows to a few bit sets before the shuffle.
+    """
+    blocks = rows.groupBy(F.shiftright(key, 6).alias("block"))
+    distinct = F.expr(f"bit_count(bit_or(shiftleft(1L, int(`{key}` & 63)))) AS distinct_keys")
+    return blocks.agg(F.count("*").alias("count"), distinct).where("block IS NULL OR count > distinct_keys")
+
+
+def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow stored rows to a few ranges that cover all rows of ``keys``, without losing any that match one.
+
+    The ranges reach the scan. In files that are sorted by those columns, it then reads only the pages that
+    can hold a match, so a small batch does not cost as much as the whole table.
+    """
+    slices = keys.distinct().repartitionByRange(KEY_RANGES, *keys.columns).withColumn("_slice", F.spark_partition_id())
+    ends = [F.expr(f"string({end}(`{name}`))") for name in keys.columns for end in ("min", "max")]
+
+    def covers(bounds: Sequence[str | None]) -> Column:
+        tests = (
+            F.col(name).isNull() | F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+            for (name, kind), low, high in zip(keys.dtypes, bounds[::2], bounds[1::2], strict=True)
+        )
+        return all_of(tests)
+
+    ranges = [covers(row[1:]) for row in slices.groupBy("_slice").agg(*ends).collect()]
+    return stored.where(any_of([F.lit(False), *ranges]))
+
+
 def _matching(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Narrow the large side first: if the incoming keys are few, Spark then scans it without a shuffle."""
     return stored.join(incoming.select(key), key, "left_semi")

@@ -11,7 +11,7 @@ from starhouse.model.tables import MONEY_TOTAL
 
 def subtotal_mismatches(star: Star) -> DataFrame:
     """The orders whose subtotal cannot be confirmed by adding up the prices of their lines."""
-    lines = star.order_lines.groupBy("order_id").agg(
+    lines = star.sold_units.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count("price").alias("priced_lines"),
         money_sum("price").alias("line_sum"),

@@ -25,23 +25,24 @@ def dated_lines(star: Star) -> DataFrame:
 
 
 def item_sales(lines: DataFrame, *keys: str | Column) -> DataFrame:
-    """``order_count`` and ``total_revenue`` per key and item."""
-    sales = lines.groupBy(*keys, "item_name")
-    return sales.agg(F.count("*").alias("order_count"), F.sum("price").alias("total_revenue"))
+    """``order_count`` and ``total_revenue`` per combination of the keys."""
+    return lines.groupBy(*keys).agg(F.count("*").alias("order_count"), F.sum("price").alias("total_revenue"))
 
 
 def monthly_popularity(star: Star, k: int = 2) -> DataFrame:
     """The ``k`` most and ``k`` least sold items of each month, with all ties, among those that sold."""
-    sales = materialize(item_sales(dated_lines(star), "order_month"))
-    report = _most_and_least_sold(sales, "order_month", k).select(*month_columns("order_month"), *_POPULARITY)
+    lines = star.sold_units.join(star.calendar_orders, "order_id")
+    sales = materialize(item_sales(lines, month_start("order_date").alias("order_month"), "item"))
+    extremes = star.name_items(_most_and_least_sold(sales, "order_month", k))
+    report = extremes.select(*month_columns("order_month"), *_POPULARITY)
     return report.orderBy("year", "month", "popularity_category", "rank", "item_name")
 
 
 def store_popularity(star: Star, k: int = 2) -> DataFrame:
     """The ``k`` most and ``k`` least sold items of each store, with their share of the store's lines."""
-    sales = materialize(item_sales(star.order_lines.join(star.orders, "order_id"), "store_id"))
+    sales = materialize(item_sales(star.sold_units.join(star.orders, "order_id"), "store_id", "item"))
     store_lines = sales.groupBy("store_id").agg(F.sum("order_count").alias("store_lines"))
-    extremes = join_null_safe(_most_and_least_sold(sales, "store_id", k), store_lines, ["store_id"])
+    extremes = join_null_safe(star.name_items(_most_and_least_sold(sales, "store_id", k)), store_lines, ["store_id"])
     return extremes.select("store_id", *_POPULARITY, ratio("order_count", "store_lines").alias("line_share"))
 
 

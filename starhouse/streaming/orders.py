@@ -9,7 +9,7 @@ from starhouse.incremental.journal import require_settled
 from starhouse.model.feeds import ORDER_FEED, ORDER_ITEM_FEED, POSITION
 from starhouse.model.tables import FACT_ORDERS, MONEY_TOTAL
 from starhouse.operators.cleaning import accepted_rows
-from starhouse.operators.keys import absent_rows
+from starhouse.operators.keys import absent_rows, near_keys
 from starhouse.operators.ranking import rank_by_count
 from starhouse.plans import builds
 from starhouse.quality.findings import all_findings
@@ -24,7 +24,8 @@ class OrderIngest(StreamJob):
 
     The fact itself says which ids are loaded. So orders from a batch load are respected, a repeat is
     recognised however late it comes, and a batch that was partly written adds only what is lacking.
-    The price is one scan of the stored id column per batch. Faulty rows go to ``quarantine/order_ingest``.
+    The fact's files are sorted by id, and a batch reads only the pages that its own ids could be on.
+    Faulty rows go to ``quarantine/order_ingest``.
     """
 
     name = "order_ingest"
@@ -38,7 +39,8 @@ class OrderIngest(StreamJob):
         def insert() -> None:
             add_new_stores(self.warehouse, batch)
             with cached(builds.fact_orders(batch)) as orders:
-                new_orders = absent_rows(orders, self.warehouse.orders, "order_id")
+                stored = near_keys(self.warehouse.orders, orders.select("order_id"))
+                new_orders = absent_rows(orders, stored, "order_id")
                 self.warehouse.append(FACT_ORDERS, stamp(new_orders, FACT_ORDERS, load_time()))
 
         def quarantine() -> None:
@@ -79,7 +81,8 @@ class DailyStoreRevenue(StreamJob):
 class MonthlyItemSales(StreamJob):
     """Keeps each month's item counts, revenue and ranks. Orders and calendar are the stored ones.
 
-    Equal lines all count, so the stream needs no state. A batch ranks only the months that it touches.
+    Equal lines all count, so the stream needs no state. A batch reads only the pages of the order fact that
+    its ids could be on, and ranks only the months that it touches.
     """
 
     name = "monthly_item_sales"
@@ -98,9 +101,9 @@ class MonthlyItemSales(StreamJob):
         return accepted_rows(lines, ORDER_ITEM_FEED).drop(POSITION)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.join(self.warehouse.calendar_orders, "order_id")
+        lines = batch.join(near_keys(self.warehouse.calendar_orders, batch.select("order_id")), "order_id")
         month = [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
-        with cached(item_sales(lines, *month)) as sales:
+        with cached(item_sales(lines, *month, "item_name")) as sales:
             stored = self._summary.read(before=batch_id, matching=sales.select("year", "month").distinct())
             totals = self._summary.add_up(stored.unionByName(sales, allowMissingColumns=True))
             ranked = rank_by_count(totals.drop("popularity_rank"), "popularity_rank", ["year", "month"], "order_count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.operators.frames import join_null_safe, no_rows, union_all
-from starhouse.operators.keys import last_per_key
+from starhouse.operators.keys import last_per_key, near_keys
 from starhouse.sources import files
 
 # Every so many batches the whole table is written, so that a reader never opens more folders than this.
@@ -41,7 +41,7 @@ class UpsertTable:
         reader = self._spark.read.schema(self._schema)
         rows = reader.parquet(*folders) if folders else no_rows(self._spark, self._schema)
         if matching is not None:
-            rows = join_null_safe(rows, matching, matching.columns, "left_semi")
+            rows = join_null_safe(near_keys(rows, matching), matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = last_per_key(rows, self._key, "_batch_id")
         return rows.where("NOT _deleted").drop("_deleted", "_batch_id")
@@ -57,7 +57,10 @@ class UpsertTable:
             written, kind = union_all([kept, rows]).withColumn("_deleted", F.lit(False)), "snapshot"
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
         folder = files.join(self._path, f"{batch_id:012d}.{kind}")
-        files.commit_rows(written.withColumn("_batch_id", F.lit(batch_id)).selectExpr(*typed), folder)
+        written = written.withColumn("_batch_id", F.lit(batch_id)).selectExpr(*typed)
+        # Files are sorted, and a snapshot's also cover separate ranges, so that reading a few keys skips the rest.
+        written = written.repartitionByRange(*self._key) if kind == "snapshot" else written
+        files.commit_rows(written.sortWithinPartitions(self._key), folder)
 
     def add(self, batch_id: int, deltas: DataFrame) -> None:
         """Add the values of ``deltas``, which may repeat a key, to the stored values of their keys."""

@@ -8,14 +8,17 @@ from pyspark.errors import StreamingQueryException
 from starhouse.crosscheck import crosscheck_sql
 from starhouse.model.feeds import ORDER_FEED, ORDER_STATUS_FEED
 from starhouse.model.tables import DIM_DATES, DIM_MEMBERS, FACT_ORDERS
+from starhouse.operators.frames import union_all
 from starhouse.plans.loads import load_tables
 from starhouse.quality.findings import all_findings
+from starhouse.reports.items import item_sales
 from starhouse.sources.feeds import empty_feeds, parquet_feeds
 from starhouse.streaming import orders, statuses, upserts
 from starhouse.streaming.base import deliver
 from tests.compare import assert_matches_sql
 from tests.failures import stop_at
 from tests.feeds import order
+from tests.plans import scanned_rows
 
 FIXED_TABLES = {
     orders.OrderIngest: [],
@@ -113,6 +116,31 @@ def test_batches_are_stored_with_adaptive_execution(spark, warehouse, monkeypatc
     assert [session.conf.get("spark.sql.adaptive.enabled") for session in sessions] == ["true"]
 
 
+def test_a_small_batch_reads_little_of_the_stored_orders(spark, warehouse, monkeypatch):
+    history = spark.range(400_000).selectExpr(
+        "id AS feed_pos", "format_string('O%06d', id) AS order_id", "'05/05/2023' AS order_date"
+    )
+    raw = union_all([history, empty_feeds(spark)(ORDER_FEED)])
+    load_tables(warehouse, lambda feed: raw, [FACT_ORDERS, DIM_DATES])
+
+    plans = []
+    monkeypatch.setattr(warehouse, "append", lambda table, rows: plans.append(rows))
+    monkeypatch.setattr(orders, "item_sales", lambda lines, *keys: plans.append(lines) or item_sales(lines, *keys))
+    arrivals = [(n, *order(order_id)) for n, order_id in enumerate(["O000007", "O399999", "O400000"])]
+    orders.OrderIngest(warehouse).store(spark.createDataFrame(arrivals, ORDER_FEED.schema), 0)
+    lines = spark.sql("SELECT 'O399999' AS order_id, 'Pie' AS item_name, 1.0 AS price")
+    orders.MonthlyItemSales(warehouse).store(lines, 0)
+    assert [[row.order_id for row in plan.collect()] for plan in plans] == [["O400000"], ["O399999"]]
+    assert all(0 < scanned_rows(plan) <= 50_000 for plan in plans)
+
+
+def test_a_few_keys_are_read_without_the_rest_of_the_table(spark, tmp_path):
+    table = upserts.UpsertTable(spark, str(tmp_path / "table"), key="k bigint", values="n bigint")
+    table.upsert(0, spark.range(400_000, numPartitions=2).selectExpr("pmod(id * 7919, 400000) AS k", "1 AS n"))
+    found = table.read(matching=spark.range(5, 8).toDF("k"))
+    assert len(found.collect()) == 3 and scanned_rows(found) <= 50_000
+
+
 def test_a_snapshot_stands_in_for_all_earlier_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 2)
     table = upserts.UpsertTable(spark, str(tmp_path / "table"), key="k string", values="n bigint")
