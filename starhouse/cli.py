@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse import catalog
 from starhouse.incremental import deliveries, revenue_summary, tier_history
 from starhouse.incremental.compaction import compact_orders
-from starhouse.incremental.journal import UnfinishedChange
 from starhouse.model.calendar import DEFAULT_CALENDAR, Calendar
 from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_FEED, Feed
 from starhouse.model.tables import DIM_MEMBERS, FACT_ORDERS, TABLES, Table
@@ -25,7 +24,7 @@ from starhouse.sources import csv_files, files
 from starhouse.sources.csv_feeds import csv_feeds
 from starhouse.sources.database import Database
 from starhouse.sources.feeds import Feeds, parquet_feeds
-from starhouse.sources.warehouse import Warehouse
+from starhouse.sources.warehouse import UnfinishedChange, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +142,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def _read_feeds(spark: SparkSession, args: Namespace, feeds: Sequence[Feed]) -> Feeds:
     if args.feed_format == "parquet":
         return parquet_feeds(spark, args.feeds)
-    return csv_feeds(spark, args.feeds, feeds, args.multiline)
+    return csv_feeds(spark, args.feeds, feeds)
 
 
 def _update_followers(warehouse: Warehouse, reloaded: Sequence[Table]) -> None:
@@ -218,7 +217,6 @@ def _warehouse_option(options: ArgumentParser) -> None:
 def _feed_options(options: ArgumentParser) -> None:
     options.add_argument("feeds", help="the folder that holds the feeds")
     options.add_argument("--feed-format", choices=("csv", "parquet"), default="csv")
-    options.add_argument("--multiline", action="store_true", help="CSV fields may contain line breaks")
 
 
 def _calendar_option(options: ArgumentParser) -> None:

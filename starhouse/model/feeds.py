@@ -10,6 +10,10 @@ from enum import Enum, auto
 
 POSITION = "feed_pos"
 
+# Feeds that were read from CSV have these two further columns, which are null unless a record is malformed.
+RECORD_FAULT = "record_fault"
+RECORD_TEXT = "record_text"
+
 
 class Kind(Enum):
     """What the text of a field stands for."""
@@ -143,3 +147,10 @@ KEYED_FEEDS = tuple(feed for feed in FEEDS if feed.key)
 MEMBER_DELTA_FEED = replace(MEMBER_FEED, name="member_delta_feed")
 ORDER_DELTA_FEED = replace(ORDER_FEED, name="order_delta_feed")
 ORDER_ITEM_DELTA_FEED = replace(ORDER_ITEM_FEED, name="order_item_delta_feed")
+ORDER_STATUS_DELTA_FEED = replace(ORDER_STATUS_FEED, name="order_status_delta_feed")
+DELTA_FEEDS = {
+    MEMBER_FEED: MEMBER_DELTA_FEED,
+    ORDER_FEED: ORDER_DELTA_FEED,
+    ORDER_ITEM_FEED: ORDER_ITEM_DELTA_FEED,
+    ORDER_STATUS_FEED: ORDER_STATUS_DELTA_FEED,
+}

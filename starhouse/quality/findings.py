@@ -1,8 +1,9 @@
 """What is wrong with single feed rows.
 
 A *rejected* row lacks a required value (``missing``) or has one that does not parse (``malformed``);
-every load drops it. An *unfit* value does not fit its warehouse column (``too_long``, ``not_numeric``
-or ``overflow``); a plain load lets it through, and a refresh sets its row aside.
+every load drops it, as it does a CSV record with ``surplus_fields`` or ``broken_quotes``. An *unfit* value
+does not fit its warehouse column (``too_long``, ``not_numeric`` or ``overflow``); a plain load lets it
+through, and a refresh sets its row aside.
 
 A finding is the whole raw row plus ``column_name``, ``reason`` and ``raw_value``. Each check is one
 scan without a shuffle.
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.parsing import is_number, is_present
-from starhouse.model.feeds import Feed, Field, Kind
+from starhouse.model.feeds import RECORD_FAULT, RECORD_TEXT, Feed, Field, Kind
 from starhouse.operators.cleaning import typed_value
 from starhouse.operators.frames import any_of
 
@@ -32,7 +33,7 @@ def has_unfit_value(feed: Feed) -> Column:
 
 def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """One finding per rejected row, for the first required column that fails."""
-    return _findings(raw.where(is_rejected(feed)), [_rejection(feed)])
+    return _findings(raw.where(is_rejected(feed)), [_rejection(raw, feed)])
 
 
 def unfit_values(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -43,7 +44,7 @@ def unfit_values(raw: DataFrame, feed: Feed) -> DataFrame:
 def all_findings(raw: DataFrame, feed: Feed) -> DataFrame:
     """``rejected_rows`` and ``unfit_values`` together."""
     faulty = raw.where(is_rejected(feed) | any_of(_is_unfit(field) for field in _limited_fields(feed)))
-    return _findings(faulty, [_rejection(feed), *_misfits(feed)])
+    return _findings(faulty, [_rejection(raw, feed), *_misfits(feed)])
 
 
 def _findings(faulty: DataFrame, candidates: list[Column]) -> DataFrame:
@@ -59,12 +60,15 @@ def _fails(field: Field) -> Column:
     return ~is_present(field.name) if field.kind is Kind.TEXT else typed_value(field).isNull()
 
 
-def _rejection(feed: Feed) -> Column:
+def _rejection(raw: DataFrame, feed: Feed) -> Column:
     failures = [
         _finding(field, _fails(field), F.when(is_present(field.name), "malformed").otherwise("missing"))
         for field in feed.fields
         if field.required
     ]
+    if RECORD_FAULT in raw.columns:
+        finding = f"struct('record' AS column_name, {RECORD_FAULT} AS reason, {RECORD_TEXT} AS raw_value)"
+        failures.insert(0, F.expr(f"IF({RECORD_FAULT} IS NULL, NULL, {finding})"))
     return F.coalesce(*failures)
 
 

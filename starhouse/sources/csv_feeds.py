@@ -1,15 +1,25 @@
-"""Feeds as they are delivered: headered CSV, one file ``<stem>.csv`` or one folder ``<stem>`` each."""
+"""Feeds as they are delivered: headered CSV, one file ``<stem>.csv`` or one folder ``<stem>`` each.
 
+Spark's own reader either cuts records at quoted line breaks or cannot split a file, and it makes the best
+of broken quotes. So files are read as lines, in parallel splits. The few lines with an odd number of quotes
+are then paired into records, and whatever does not follow the grammar is kept with its text, not guessed at.
+"""
+
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import for_each
-from starhouse.model.feeds import FEEDS, POSITION, Feed
+from starhouse.functions.csv_text import closes_field, opens_field, split_record
+from starhouse.model.feeds import FEEDS, POSITION, RECORD_FAULT, RECORD_TEXT, Feed
+from starhouse.operators.lookup import broadcast_if_small
+from starhouse.operators.running import ROW_BLOCK_BITS, number_rows
 from starhouse.sources import files
 from starhouse.sources.feeds import Feeds
-from starhouse.sources.landing import land
+from starhouse.sources.landing import FILE_PATH, FILE_START, land
+from starhouse.sources.scratch import Store, materialize
 
 # Quotes inside a field are doubled, backslashes are ordinary, and blanks belong to the value.
 CSV_DIALECT = {
@@ -19,33 +29,49 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+RECORDS_PER_FILE = 2_000_000
 
-def read_csv_feed(spark: SparkSession, folder: str, feed: Feed, multiline: bool = False) -> DataFrame:
-    """The raw rows of one feed, as text, with columns found by header name and further ones ignored.
+# Two quotes further apart than this are taken for two mistakes, and not for the ends of one field.
+MAX_RECORD_LINES = 10_000
 
-    All files of a feed must have the same header; one that differs fails the read rather than
-    shifting values into other columns.
 
-    Args:
-        multiline: Whether quoted fields may contain line breaks. Spark cannot split such files, so
-            a large feed should then come as many of them.
+def read_csv_feed(spark: SparkSession, folder: str, feed: Feed, store: Store = materialize) -> DataFrame:
+    """The raw rows of one feed, as text, with columns found by header name and further ones ignored.
+
+    The first line of every file must be the same header. A quoted line break stays in its field. A record
+    with ``surplus_fields`` or ``broken_quotes`` has that as its ``record_fault``, its text as ``record_text``
+    and no values, so every load sets it aside.
     """
     single_file = files.join(folder, f"{feed.csv_stem}.csv")
     path = single_file if files.exists(spark, single_file) else files.join(folder, feed.csv_stem)
-    scan = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **CSV_DIALECT)
-    found = {name.strip('\ufeff"'): name for name in scan.columns}
-    absent = [field.header for field in feed.fields if field.header not in found]
-    if absent:
+    scan = spark.read.text(path, lineSep="\n")
+    first_line = scan.first()
+    header = next(csv.reader([first_line.value]), []) if first_line else []
+    if absent := [field.header for field in feed.fields if field.header not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    columns = [F.col(f"`{found[field.header]}`").alias(field.name) for field in feed.fields]
-    return land(scan, columns).select(POSITION, *feed.columns)
 
+    parsed = _parse(scan.withColumn("text", F.col("value")), len(header))
+    cells = [f"_{place}" for place in range(len(header))]
+    columns = [*cells, "width", "kept_text", F.col("text").endswith("\r").alias("has_return")]
+    lines = land(parsed, columns, [F.col(FILE_PATH).alias("file")], store)
+
+    is_header = F.col(POSITION) == F.col(FILE_START)
+    conforms = F.array(cells).eqNullSafe(F.lit(header)) & F.col("width").eqNullSafe(len(header))
+    is_odd = F.col("width").isNull() & (F.regexp_count("kept_text", F.lit('"')) % 2 == 1)
+    misfit, odd_lines = lines.agg(F.min(F.when(is_header & ~conforms, F.col(POSITION))), F.count_if(is_odd)).first()
+    if misfit:
+        file = lines.where(F.col(POSITION) == misfit).first().file
+        raise ValueError(f"In {file}, the header does not conform to that of the feed's other files")
 
-def csv_feeds(
-    spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, multiline: bool = False
-) -> Feeds:
+    plain_line = F.concat(F.concat_ws(",", *cells), F.when(F.col("has_return"), "\r").otherwise(""))
+    lines = lines.where(~is_header).withColumn("text", F.coalesce("kept_text", plain_line))
+    records = _join_broken_lines(lines, lines.where(is_odd), len(header), store) if odd_lines else lines
+    return _bind(records.where("kept_text IS NOT NULL OR width > 1 OR _0 <> ''"), feed, header)
+
+
+def csv_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, store: Store = materialize) -> Feeds:
     """Land the feeds of a CSV delivery side by side."""
-    return for_each(spark, feeds, lambda feed: read_csv_feed(spark, folder, feed, multiline)).__getitem__
+    return for_each(spark, feeds, lambda feed: read_csv_feed(spark, folder, feed, store)).__getitem__
 
 
 def write_csv_feeds(spark: SparkSession, raw: Feeds, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -54,6 +80,55 @@ def write_csv_feeds(spark: SparkSession, raw: Feeds, folder: str, feeds: Sequenc
     def write(feed: Feed) -> None:
         rows = raw(feed).orderBy(POSITION)
         headed = rows.selectExpr(*(f"{field.name} AS {field.header}" for field in feed.fields))
-        headed.write.csv(files.join(folder, feed.csv_stem), quoteAll=True, lineSep="\n", **CSV_DIALECT)
+        writer = headed.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+        writer.csv(files.join(folder, feed.csv_stem), lineSep="\n", **CSV_DIALECT)
 
     for_each(spark, feeds, write)
+
+
+def _parse(records: DataFrame, width: int) -> DataFrame:
+    """Split ``text`` into the columns ``_0``, ``_1`` and so on; ``width`` counts its fields, or is null if it has none.
+
+    Only a text that cannot be put together again from those columns is also kept whole, as ``kept_text``.
+    """
+    fields = split_record(F.expr(_without_return("text")))
+    return records.withColumn("fields", fields).withColumns(
+        {
+            **{f"_{place}": F.get("fields", place) for place in range(width)},
+            "width": F.array_size("fields"),
+            "kept_text": F.expr(f"IF(contains(text, '\"') OR size(fields) > {width}, text, NULL)"),
+        }
+    )
+
+
+def _join_broken_lines(lines: DataFrame, odd_lines: DataFrame, width: int, store: Store) -> DataFrame:
+    """A record runs from a line that leaves a field open to the next odd line of its file, if that closes it."""
+    ends = odd_lines.withColumns({"opens": opens_field(F.col("text")), "closes": closes_field(F.col("text"))})
+    ends = store(number_rows(store(ends.select(FILE_START, POSITION, "opens", "closes")), "n", POSITION, [FILE_START]))
+    # A line that could do either, such as a lone quote, is told by counting from the last one that could not.
+    opening_parity = F.last(F.expr("IF(opens AND closes, NULL, (n + int(NOT opens)) % 2)"), ignorenulls=True)
+    nearby = Window.partitionBy(FILE_START, F.shiftright("n", ROW_BLOCK_BITS)).orderBy("n")
+    ends = ends.withColumn("opens", F.col("opens") & (F.col("n") % 2 == F.coalesce(opening_parity.over(nearby), F.lit(1))))
+    firsts = ends.where("opens").selectExpr(FILE_START, "n", f"{POSITION} AS first")
+    lasts = ends.where("closes AND NOT opens").selectExpr(FILE_START, "n - 1 AS n", f"{POSITION} AS last")
+    spans = firsts.join(lasts, [FILE_START, "n"]).where(f"last - first < {MAX_RECORD_LINES}")
+    spanned = broadcast_if_small(store(spans.selectExpr("first", f"explode(sequence(first, last)) AS {POSITION}")))
+
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "text")))["text"], "\n")
+    joined = lines.join(spanned, POSITION).groupBy("first").agg(text).toDF(POSITION, "text")
+    joined = store(_parse(joined, width).drop("fields", "text"))
+    return lines.join(spanned, POSITION, "left_anti").select(joined.columns).union(joined)
+
+
+def _bind(records: DataFrame, feed: Feed, header: list[str]) -> DataFrame:
+    fault = f"CASE WHEN width IS NULL THEN 'broken_quotes' WHEN width > {len(header)} THEN 'surplus_fields' END"
+    values = [
+        f"IF(width <= {len(header)}, nullif(_{header.index(field.header)}, ''), NULL) AS {field.name}"
+        for field in feed.fields
+    ]
+    text = f"IF(width <= {len(header)}, NULL, {_without_return('kept_text')})"
+    return records.selectExpr(POSITION, *values, f"{fault} AS {RECORD_FAULT}", f"{text} AS {RECORD_TEXT}")
+
+
+def _without_return(text: str) -> str:
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"

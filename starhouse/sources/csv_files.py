@@ -5,20 +5,16 @@ differ in their columns, and a broken line must be reported rather than guessed
 as lines and split by pattern. No field may span lines, which keeps large files splittable.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.csv_text import split_record
 from starhouse.functions.parsing import parse_text
 from starhouse.model.feeds import POSITION, Feed
 from starhouse.operators.keys import first_per_key
 from starhouse.operators.running import number_rows
 from starhouse.sources.landing import FILE_PATH, land
 
-# A field has no quotes, or is wholly enclosed in them with inner ones doubled. The quantifiers are
-# possessive, so that a long line costs neither backtracking nor stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 _PIECES_OF = "file_name"
 
 
@@ -42,7 +38,9 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     name = F.col("file_name")
     stored_name = F.when(name.rlike(r"\A[\w.-]{1,100}\.csv\z"), name).otherwise(F.sha2(name, 256))
     ordered = lines.withColumn(_PIECES_OF, stored_name).orderBy(_PIECES_OF, POSITION)
-    ordered.select(_PIECES_OF, "line_text").write.partitionBy(_PIECES_OF).text(folder)
+    # Spark's reader drops a byte-order mark at the start of a piece. After an empty line, the mark stays.
+    line = F.regexp_replace("line_text", "\\A\ufeff", "\n$0").alias("line_text")
+    ordered.select(_PIECES_OF, line).write.partitionBy(_PIECES_OF).text(folder)
     return lines.select("file_name").distinct().withColumn("stored_name", stored_name)
 
 
@@ -57,7 +55,7 @@ def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
     text = F.regexp_replace("line_text", "\\A\ufeff|\\r\\z", "")
     filled = lines.withColumn("text", text).where("text <> ''")
     first_lines = first_per_key(filled.select("file_name", POSITION, "text"), ["file_name"])
-    layouts = first_lines.withColumn("names", _split("text")).select(
+    layouts = first_lines.withColumn("names", split_record(F.col("text"))).select(
         "file_name",
         F.array_size("names").alias("width"),
         *(F.array_position("names", field.header).cast("int").alias(field.name) for field in feed.fields),
@@ -66,7 +64,7 @@ def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
         number_rows(filled, "line_no", POSITION, by=["file_name"])
         .where("line_no > 1")
         .join(layouts, "file_name")
-        .withColumn("fields", _split("text"))
+        .withColumn("fields", split_record(F.col("text")))
         .withColumn("malformed", F.expr("coalesce(array_size(fields) > width, true)"))
         .withColumns({name: F.expr(f"IF(malformed, NULL, get(fields, {name} - 1))") for name in feed.columns})
     )
@@ -77,14 +75,3 @@ def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
         *(parse_text(name).alias(name) for name in feed.columns),
         "line_text",
     )
-
-
-def _split(line: str) -> Column:
-    """The unquoted fields of a line; null if it is badly quoted."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(F.col(line).rlike(_WELL_FORMED), F.transform(fields, _unquote))
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.model.feeds import POSITION
-from starhouse.sources.scratch import materialize
+from starhouse.sources.scratch import Store, materialize
 
 FILE_PATH = "file_path"
+FILE_START = "file_start"
 
 
-def land(scan: DataFrame, columns: Sequence[Column], file_columns: Sequence[Column] = ()) -> DataFrame:
-    """Select ``columns`` from a file scan and add ``feed_pos``.
+def land(
+    scan: DataFrame, columns: Sequence[Column | str], file_columns: Sequence[Column] = (), store: Store = materialize
+) -> DataFrame:
+    """Select ``columns`` from a file scan, and add ``feed_pos`` and as ``file_start`` that of the file's first row.
 
     Positions count from 1 through the files in name order, where numbers in names compare by value.
     The text is scanned once, in parallel splits; every later pass reads the landed copy, so it sees
@@ -22,12 +25,14 @@ def land(scan: DataFrame, columns: Sequence[Column], file_columns: Sequence[Colu
         file_columns: Further columns in terms of ``file_path``, which are computed once per split.
     """
     location = [F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_block_start").alias("_split")]
-    landed = materialize(scan.select(*columns, *location, F.monotonically_increasing_id().alias("_row")))
+    landed = store(scan.select(*columns, *location, F.monotonically_increasing_id().alias("_row")))
     # One row per input split: no more than Spark has already listed in order to plan the scan.
     splits = landed.groupBy(FILE_PATH, "_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy(_natural_order(FILE_PATH), FILE_PATH, "_split"))
-    shift = (rows_so_far - F.col("last")).alias("_shift")
-    shifts = materialize(splits.select(FILE_PATH, "_split", shift, *file_columns))
+    files_in_order = [_natural_order(FILE_PATH), FILE_PATH]
+    splits = splits.withColumn("rows_so_far", F.sum("rows").over(Window.orderBy(*files_in_order, "_split")))
+    file_start = F.min(F.expr("rows_so_far - rows + 1")).over(Window.partitionBy(FILE_PATH)).alias(FILE_START)
+    shift = F.expr("rows_so_far - last AS _shift")
+    shifts = store(splits.select(FILE_PATH, "_split", shift, file_start, *file_columns))
     positioned = landed.join(shifts, [FILE_PATH, "_split"]).withColumn(POSITION, F.expr("_row + _shift"))
     return positioned.drop(FILE_PATH, "_split", "_row", "_shift")
 

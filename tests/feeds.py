@@ -8,10 +8,8 @@ import pyarrow.parquet as pq
 
 from starhouse.model import feeds
 
-COLUMNS = {
-    feed.name: feed.columns
-    for feed in (*feeds.FEEDS, feeds.MEMBER_DELTA_FEED, feeds.ORDER_DELTA_FEED, feeds.ORDER_ITEM_DELTA_FEED)
-} | {"member_csv_lines": ["file_name", "line_text"]}
+COLUMNS = {feed.name: feed.columns for feed in (*feeds.FEEDS, *feeds.DELTA_FEEDS.values())}
+COLUMNS["member_csv_lines"] = ["file_name", "line_text"]
 
 
 def write_feeds(

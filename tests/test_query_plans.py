@@ -5,13 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.model.tables import FACT_ORDERS
+from starhouse.model.feeds import ORDER_ITEM_FEED
+from starhouse.model.tables import FACT_ORDERS, TABLES
+from starhouse.operators import lookup
 from starhouse.operators.running import number_rows
 from starhouse.operators.runs import neighbours
-from starhouse.plans.builds import FeedStar
-from starhouse.plans.loads import load_tables
+from starhouse.plans import exports
+from starhouse.plans.builds import FeedStar, fact_order_items
+from starhouse.plans.loads import load_tables, temporary_warehouse
+from starhouse.quality.constraints import mark_orphans
 from starhouse.reports import items, members, revenue
+from starhouse.sources.scratch import materialize
+from tests.compare import assert_same_rows
 from tests.feeds import member, order, write_feeds
+from tests.plans import shuffled_rows
 
 
 def final_plan(rows) -> str:
@@ -25,6 +32,53 @@ def star(spark, settings, small_feeds):
     return FeedStar.from_folder(spark, small_feeds)
 
 
+@pytest.fixture(scope="module")
+def stored(spark, small_feeds):
+    return temporary_warehouse(spark, small_feeds, *TABLES)
+
+
+@pytest.fixture
+def as_if_huge(settings, monkeypatch):
+    """A function after which no dimension is small enough to broadcast, and only ten keys count as frequent."""
+
+    def switch() -> None:
+        settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+        monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(lookup, "FREQUENT_KEYS", 10)
+
+    return switch
+
+
+def test_guests_and_the_default_campaign_are_never_shuffled_by_that_key(stored, as_if_huge):
+    def plans() -> list:
+        return [mark_orphans(stored.orders, FACT_ORDERS, stored, materialize), exports.wide_order_lines(stored)]
+
+    expected = [plan.collect() for plan in plans()]
+    as_if_huge()
+    for plan, rows in zip(plans(), expected):
+        assert_same_rows(plan.collect(), rows)
+        assert shuffled_rows(plan, "order_date") == 0
+        assert 0 < shuffled_rows(plan, "campaign_id") < stored.orders.where("campaign_id <> 'NONE'").count()
+        assert 0 < shuffled_rows(plan, "member_id") < stored.orders.dropna(subset="member_id").count()
+
+
+def test_lines_of_frequent_items_get_their_id_without_a_shuffle(star, stored, as_if_huge):
+    counts = sorted(row["count"] for row in stored.order_items.groupBy("item_id").count().collect())
+    as_if_huge()
+    lines = fact_order_items(star.raw(ORDER_ITEM_FEED), stored.items).drop("feed_pos")
+    assert_same_rows(lines.collect(), stored.order_items.collect())
+    assert shuffled_rows(lines, "item_name") == sum(counts[:-10])
+
+
+def test_popularity_shuffles_stored_lines_only_by_their_order(stored, as_if_huge, monkeypatch):
+    as_if_huge()
+    steps = []
+    monkeypatch.setattr(items, "materialize", lambda rows: steps.append(rows) or rows)
+    items.monthly_popularity(stored)
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+).*\n.*?(HashAggregate|$)", final_plan(steps[0]), re.MULTILINE)
+    assert [key for key, is_aggregated in exchanges if not is_aggregated] == ["order_id", "order_id"]
+
+
 def test_a_report_reads_only_its_columns_and_parses_each_date_once(star):
     plan = final_plan(revenue.daily_by_store(star))
     assert re.findall(r"ReadSchema: (\S+)", plan) == [

@@ -1,6 +1,7 @@
 """The small chain from CSV files to the standard reports, and what each kind of violation does to it."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,27 @@ def test_a_full_refresh_sets_rows_aside_and_recovers_from_a_stop(spark, warehous
     )
 
 
+def test_malformed_records_are_refused_or_set_aside(spark, warehouse, tmp_path):
+    # Made-up lines, deliberately corrupted.
+    raw = csv_feeds(spark, small_chain.write_csv(tmp_path / "feeds", order_items='O1,Pie,12,50\nO2,"Tea,1'))
+    with pytest.raises(RefreshRefused) as refusal:
+        strict_refresh(warehouse, raw)
+    assert refusal.value.violations == Violations(malformed_records=2)
+    full_refresh(warehouse, raw)
+    assert warehouse.row_counts() == small_chain.ROW_COUNTS
+    findings = spark.read.parquet(warehouse.path("quarantine", "order_item_feed")).where("column_name = 'record'")
+    expected = {"surplus_fields": "O1,Pie,12,50", "broken_quotes": 'O2,"Tea,1'}
+    assert dict(findings.select("reason", "raw_value").collect()) == expected
+
+
+def test_a_refresh_leaves_nothing_in_scratch_space(spark, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    report = jobs.warehouse_full_refresh(spark, small_chain.write_parquet(tmp_path / "feeds"), str(tmp_path / "star"))
+    assert set(scratch.iterdir()) == before
+    assert {row.table_name: row.rows_stored for row in report.collect()} == small_chain.ROW_COUNTS
+
+
 def test_repeated_keys_are_never_published(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(builds, "number_rows", lambda rows, name, position: rows.withColumn(name, F.lit(1)))
     with pytest.raises(ValueError, match="fact_order_status.status_id"):

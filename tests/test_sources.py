@@ -1,4 +1,8 @@
 import gzip
+import shutil
+import subprocess
+import sys
+import zipfile
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,8 +10,8 @@ from types import SimpleNamespace
 import pytest
 
 from starhouse.model import tables
-from starhouse.model.feeds import FEEDS, MEMBER_FEED, PREFERENCE_FEED
-from starhouse.plans import exports
+from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_ITEM_FEED, PREFERENCE_FEED, RECORD_FAULT, RECORD_TEXT
+from starhouse.plans import exports, jobs
 from starhouse.plans.refresh import full_refresh
 from starhouse.reports import fulfilment, revenue
 from starhouse.sources import csv_files
@@ -17,18 +21,17 @@ from starhouse.sources.feeds import parquet_feeds
 from starhouse.sources.scratch import scratch_folder
 from starhouse.sources.warehouse import load_time, stamp
 from tests.compare import assert_same_rows
-from tests.feeds import read_rows
+from tests.feeds import read_rows, write_feeds
 
 
 def in_feed_order(rows) -> list[tuple]:
-    return [tuple(row[1:]) for row in rows.orderBy("feed_pos").collect()]
+    return [tuple(row[1:]) for row in rows.drop(RECORD_FAULT, RECORD_TEXT).orderBy("feed_pos").collect()]
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_csv_columns_are_found_by_name(spark, tmp_path, multiline):
+def test_csv_columns_are_found_by_name(spark, tmp_path):
     text = '\ufeffPreference,Note,MemberID\r\n"Lime, ""fresh""",x,007\r\n\r\n c\\o\\ ,,M2\r\n'
     (tmp_path / "preferences.csv").write_bytes(text.encode())
-    rows = read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED, multiline)
+    rows = read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED)
     assert in_feed_order(rows) == [("007", 'Lime, "fresh"'), ("M2", " c\\o\\ ")]
 
 
@@ -41,7 +44,30 @@ def test_positions_follow_files_and_lines_however_they_are_split(spark, settings
         text = "MemberID,Preference\n" + "".join(f"{number},x\n" for number in numbers)
         (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
     rows = read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED).collect()
-    assert sorted((row.feed_pos, int(row.member_id)) for row in rows) == [(n, n) for n in range(1, 900)]
+    headers_before = {number: headers for headers, numbers in enumerate(parts.values(), 1) for number in numbers}
+    assert sorted((row.feed_pos, int(row.member_id)) for row in rows) == [(n + k, n) for n, k in headers_before.items()]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_no_record_is_cut_short_or_split_in_two(spark, settings, tmp_path, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 1})
+    # Made-up records, several of them deliberately corrupted.
+    records = {
+        "O1,Pie,12,50": "surplus_fields",
+        'O2,"Two\nLines",3': ("O2", "Two\nLines", "3"),
+        'O3,12" Pizza,9': "broken_quotes",
+        'O4,"a\n\nb,c,d,e\nO9,Tea,1\n""f""\n","4\n"': ("O4", 'a\n\nb,c,d,e\nO9,Tea,1\n"f"\n', "4\n"),
+        'O5,"Too\nMany",1,250.00': "surplus_fields",
+        'O6,"never closed,1': "broken_quotes",
+        "O7,Tea": ("O7", "Tea", None),
+        'O8,"Tea"s,1': "broken_quotes",
+    }
+    (tmp_path / "order_items.csv").write_text("\n".join(["OrderID,ItemName,Price", *30 * [*records]]), newline=line_end)
+    expected = 30 * [
+        (None, None, None, read, text) if isinstance(read, str) else (*read, None, None) for text, read in records.items()
+    ]
+    rows = read_csv_feed(spark, str(tmp_path), ORDER_ITEM_FEED).orderBy("feed_pos").collect()
+    assert [row[1:] for row in rows] == [tuple(text and text.replace("\n", line_end) for text in row) for row in expected]
 
 
 def test_a_feed_without_one_of_its_columns_is_refused(spark, tmp_path):
@@ -60,12 +86,19 @@ def test_files_of_one_feed_with_different_headers_are_refused(spark, tmp_path):
 
 def test_feeds_survive_the_trip_through_csv(spark, awkward_feeds, tmp_path):
     write_csv_feeds(spark, parquet_feeds(spark, awkward_feeds), str(tmp_path))
-    delivered = csv_feeds(spark, str(tmp_path), multiline=True)
+    delivered = csv_feeds(spark, str(tmp_path))
     for feed in FEEDS:
         expected = [tuple(value or None for value in row) for row in read_rows(awkward_feeds, feed.name)]
         assert in_feed_order(delivered(feed)) == expected
 
 
+def test_line_ends_and_quotes_at_the_edge_of_a_value_survive_the_trip(spark, tmp_path):
+    rows = [(text, text) for text in ("a\r", "\r", "\n", "a\n", "\na", '"\n"', "\r\n", '",\n,"')]
+    raw = parquet_feeds(spark, write_feeds(tmp_path / "feeds", preference_feed=rows))
+    write_csv_feeds(spark, raw, str(tmp_path), [PREFERENCE_FEED])
+    assert in_feed_order(read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED)) == rows
+
+
 def test_sign_up_files_are_bound_by_their_own_headers(spark, tmp_path):
     (tmp_path / "a b+c.csv").write_bytes(b'\xef\xbb\xbfName,Id\r\n\r\n"Lee, Ann",M1\r\n"open,M2\r\nN/A\r\n')
     (tmp_path / "d.csv").write_bytes(b"Id,JoinDate\nM3,1/1/2023\nM4,1/1/2023,spare")
@@ -82,6 +115,12 @@ def test_sign_up_files_are_bound_by_their_own_headers(spark, tmp_path):
     )
 
 
+def test_only_one_byte_order_mark_is_dropped_from_a_header(spark, tmp_path):
+    lines = [("a.csv", "\ufeff\ufeffId,Name"), ("a.csv", "M1,Ann"), ("b.csv", "\ufeffId,Name"), ("b.csv", "M2,Bo")]
+    records = jobs.scan_member_csv(spark, write_feeds(tmp_path, member_csv_lines=lines))
+    assert dict(records.select("member_name", "member_id").collect()) == {"Ann": None, "Bo": "M2"}
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
@@ -121,6 +160,41 @@ def test_a_task_that_commits_twice_doubles_nothing(spark, monkeypatch):
 def test_a_database_with_exact_text_gets_all_constraints(spark):
     statements = [statement for table in tables.TABLES for statement in create_statements(table)]
     counts = [" ".join(statements).count(word) for word in ("PRIMARY KEY", "FOREIGN KEY", "UNIQUE", "CREATE INDEX")]
-    assert counts == [9, 9, 1, 9]
+    assert counts == [9, 9, 1, 11]
     with embedded_database(spark) as database:
-        database._execute(statements)
+        database._execute([*statements, """INSERT INTO dim_stores ("store_id") VALUES ('S1')"""])
+        assert None not in database.read(tables.DIM_STORES).select(*tables.DIM_STORES.audit).first()
+
+
+# A made-up driver that only reports being reached.
+STUB_DRIVER = """
+public class Stub extends org.apache.derby.jdbc.EmbeddedDriver {
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:stub:"); }
+    public java.sql.Connection connect(String url, java.util.Properties settings) throws java.sql.SQLException {
+        throw new java.sql.SQLException("reached by " + settings.getProperty("user"));
+    }
+}"""
+STUB_JOB = """
+import sys
+from starhouse.session import create_session
+from starhouse.sources.database import Database
+spark = create_session("local[1]", {"spark.jars": sys.argv[1]})
+for properties in {"user": "search"}, {"user": "name", "driver": "Stub"}:
+    try:
+        Database(spark, "jdbc:stub:none", properties).create_tables()
+    except Exception as error:
+        print(error)
+"""
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_jdbc_jar_that_comes_with_the_job_is_used(spark, tmp_path):
+    (tmp_path / "Stub.java").write_text(STUB_DRIVER)
+    class_path = spark._jvm.java.lang.System.getProperty("java.class.path")
+    subprocess.run(["javac", "-proc:none", "-cp", class_path, tmp_path / "Stub.java"], check=True, timeout=120)
+    with zipfile.ZipFile(tmp_path / "stub.jar", "w") as jar:
+        jar.write(tmp_path / "Stub.class", "Stub.class")
+        jar.writestr("META-INF/services/java.sql.Driver", "Stub")
+    job = [sys.executable, "-c", STUB_JOB, tmp_path / "stub.jar"]
+    said = subprocess.check_output(job, cwd=Path(__file__).parents[1], text=True, timeout=300)
+    assert "reached by search" in said and "reached by name" in said
