@@ -24,7 +24,7 @@ GROUPING_COLUMNS = (
 
 
 def spelling_variants(raw: Feeds) -> DataFrame:
-    """The values that differ from a more frequent one only in case or outer blanks, with that one."""
+    """The values that differ from a more frequent one only in case, Unicode form or outer blanks, with that one."""
     values = union_all(
         raw(feed)
         .where(is_present(name))
@@ -33,7 +33,7 @@ def spelling_variants(raw: Feeds) -> DataFrame:
     )
     counts = materialize(values.groupBy(values.columns).agg(F.count("*").alias("variant_rows")))
     spellings = with_group_values(
-        counts.withColumn("folded", fold("variant")),
+        counts.withColumn("folded", F.collate(F.trim("variant"), "UNICODE_CI")),
         ["feed", "column_name", "folded"],
         most_frequent("variant", "variant_rows").alias("usual_spelling"),
         F.max("variant_rows").alias("usual_rows"),

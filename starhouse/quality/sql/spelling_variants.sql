@@ -7,5 +7,5 @@ WITH spellings AS (
 )
 SELECT *, first(variant) OVER w AS usual_spelling, first(variant_rows) OVER w AS usual_rows
 FROM spellings
-WINDOW w AS (PARTITION BY feed, column_name, @folded(variant) ORDER BY variant_rows DESC, variant)
+WINDOW w AS (PARTITION BY feed, column_name, nfc_normalize(lower(trim(variant, ' '))) ORDER BY variant_rows DESC, variant)
 QUALIFY row_number() OVER w > 1
