@@ -20,7 +20,7 @@ from starhouse.model import feeds
 from starhouse.plans import exports, refresh
 from starhouse.plans.builds import FeedStar
 from starhouse.quality import audits, constraints, profiling, repairs
-from starhouse.reports import campaigns, fulfilment, items, members, revenue
+from starhouse.reports import allocation, campaigns, fulfilment, items, members, revenue
 from starhouse.sketches import distinct_members, sales, store_overlap
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import orders, statuses
@@ -58,6 +58,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "store_item_popularity": items.store_popularity,
     "monthly_unsold_items": items.monthly_unsold,
     "item_price_history": items.price_history,
+    "allocate_order_totals": allocation.net_line_amounts,
     "campaign_performance": campaigns.performance,
     "campaign_eligibility_audit": campaigns.eligibility_audit,
     "campaign_audience_reach": campaigns.audience_reach,

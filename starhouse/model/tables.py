@@ -210,3 +210,6 @@ LAYERS = (
     (FACT_ORDER_ITEMS, FACT_ORDER_STATUS),
 )
 TABLES = tuple(table for layer in LAYERS for table in layer)
+
+# The column by which each fact's money is reconciled.
+AMOUNTS = {FACT_ORDERS: "total", FACT_ORDER_ITEMS: "price"}

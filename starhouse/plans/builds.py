@@ -34,7 +34,8 @@ DEFAULT_CAMPAIGN = {
     "campaign_end_date": date(2099, 12, 31),
 }
 
-_AFTER_EVERY_ROW = 2**63 - 1
+# The default campaign comes after every row of its feed.
+DEFAULT_ROW_POSITION = 2**63 - 1
 
 
 def dim_dates(spark: SparkSession, calendar: Calendar) -> DataFrame:
@@ -77,7 +78,7 @@ def dim_members(member_feed: DataFrame) -> DataFrame:
 
 def dim_campaigns(marketing_feed: DataFrame) -> DataFrame:
     """Each campaign's first row with two valid dates, and the default campaign unless its id is taken."""
-    default = single_row(marketing_feed.sparkSession, **DEFAULT_CAMPAIGN, **{POSITION: _AFTER_EVERY_ROW})
+    default = single_row(marketing_feed.sparkSession, **DEFAULT_CAMPAIGN, **{POSITION: DEFAULT_ROW_POSITION})
     campaigns = accepted_rows(marketing_feed, feeds.MARKETING_FEED).unionByName(default)
     return first_per_key(campaigns, ["campaign_id"])
 

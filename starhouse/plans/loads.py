@@ -6,12 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.concurrency import for_each
+from starhouse.functions.parsing import parse_text
 from starhouse.model.calendar import DEFAULT_CALENDAR, Calendar
-from starhouse.model.feeds import Feed
+from starhouse.model.feeds import POSITION, RECORD_FAULT, Feed
 from starhouse.model.tables import DIM_ITEMS, FACT_ORDER_ITEMS, Table
 from starhouse.plans.builds import FeedStar
 from starhouse.quality.findings import all_findings
-from starhouse.sources.feeds import Feeds, parquet_feeds
+from starhouse.sources.csv_feeds import read_csv_feed
+from starhouse.sources.feeds import Feeds, parquet_feeds, read_feed
+from starhouse.sources.scratch import temporary_tables
 from starhouse.sources.warehouse import Warehouse, load_time, stamp
 
 
@@ -47,6 +50,25 @@ def quarantine_findings(warehouse: Warehouse, raw: Feeds, feeds: Sequence[Feed])
     )
 
 
+def land_csv_feed(warehouse: Warehouse, folder: str, feed: Feed, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Store a CSV feed's sound records as ``feeds/<feed>.parquet``, which every load can read, and return them.
+
+    Malformed records go, with their text, to ``quarantine/malformed/<feed>`` and are returned as well.
+
+    Raises:
+        ValueError: If ``strict`` and there are any. No feed is then stored.
+    """
+    with temporary_tables(warehouse.spark) as store:
+        records = read_csv_feed(warehouse.spark, folder, feed, store)
+        malformed = warehouse.quarantine(f"malformed/{feed.name}", records.dropna(subset=RECORD_FAULT).drop(*feed.columns))
+        if strict and (count := malformed.count()):
+            raise ValueError(f"{feed.name} has {count} malformed records; see quarantine/malformed")
+        values = (parse_text(name).alias(name) for name in feed.columns)
+        sound = records.where(f"{RECORD_FAULT} IS NULL").select(POSITION, *values)
+        sound.write.parquet(warehouse.path("feeds", f"{feed.name}.parquet"), mode="overwrite")
+    return read_feed(warehouse.spark, warehouse.path("feeds"), feed), malformed
+
+
 def temporary_warehouse(spark: SparkSession, feed_dir: str, *tables: Table) -> Warehouse:
     """A scratch warehouse for reading, with the given tables loaded from a folder of Parquet feeds."""
     warehouse = Warehouse.temporary(spark, partitioned=False)

@@ -52,7 +52,7 @@ def order_timings(star: Star) -> DataFrame:
 
 def store_order_timings(warehouse: Warehouse, star: Star | None = None) -> None:
     """Replace the warehouse's table ``order_timings``, from its own star unless another is given."""
-    warehouse.overwrite(ORDER_TIMINGS, order_timings(star or warehouse))
+    warehouse.load(ORDER_TIMINGS, order_timings(star or warehouse))
 
 
 def mean_times_by_store(star: Star) -> DataFrame:

@@ -21,7 +21,7 @@ from starhouse.model.tables import (
 )
 from starhouse.plans.builds import FeedStar
 from starhouse.plans.loads import temporary_warehouse
-from starhouse.reports import campaigns, fulfilment, items, members, revenue, scripts
+from starhouse.reports import allocation, campaigns, fulfilment, items, members, revenue, scripts
 from starhouse.sources import files
 from starhouse.sources.warehouse import Warehouse
 
@@ -141,6 +141,11 @@ def item_price_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return items.price_history(FeedStar.from_folder(spark, feed_dir))
 
 
+def allocate_order_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each order's paid total spread over its lines to the cent, so that item revenue agrees with order revenue."""
+    return allocation.net_line_amounts(temporary_warehouse(spark, feed_dir, FACT_ORDER_ITEMS, FACT_ORDERS))
+
+
 def campaign_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each campaign's revenue, discount given and members won."""
     return campaigns.performance(FeedStar.from_folder(spark, feed_dir))

@@ -1,8 +1,8 @@
 """The stored warehouse: one Parquet folder per table, under a common root.
 
-Beside the tables lie ``quarantine/`` with the rows that were set aside, ``streams/`` with the tables and
-checkpoints of streaming jobs, ``_loads/`` with a name for each table's latest load, and ``_journal/``
-with the deliveries applied since.
+Beside the tables lie ``quarantine/`` with the rows that were set aside, ``feeds/`` with landed CSV feeds,
+``streams/`` with the tables and checkpoints of streaming jobs, ``_loads/`` with a name for each table's latest
+load, and ``_journal/`` with the deliveries applied since.
 """
 
 import logging
@@ -157,6 +157,10 @@ class Warehouse(Star):
         rows.hint("rebalance").write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def quarantined(self, name: str) -> DataFrame:
+        """The rows that are set aside under that name."""
+        return self.spark.read.parquet(self.path("quarantine", name))
+
     def _write(self, table: Table, rows: DataFrame, mode: str, deal: Dealing | None = None, **options: str) -> None:
         log.info("%s: writing (%s)", table.name, mode)
         rows = _as_stored(rows, table)
