@@ -9,21 +9,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse import catalog
-from starhouse.incremental import deliveries, revenue_summary, tier_history
-from starhouse.incremental.compaction import compact_orders
+from starhouse.incremental import admission, deliveries, revenue_summary, tier_history, timings
+from starhouse.incremental.compaction import TARGET_FILE_BYTES, compact_orders
+from starhouse.incremental.erasure import erase_lapsed
 from starhouse.model.calendar import DEFAULT_CALENDAR, Calendar
-from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_FEED, Feed
-from starhouse.model.tables import DIM_MEMBERS, FACT_ORDERS, TABLES, Table
+from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_FEED, ORDER_STATUS_FEED, Feed
+from starhouse.model.tables import DIM_MEMBERS, FACT_ORDER_STATUS, FACT_ORDERS, TABLES, Table
 from starhouse.plans import exports
 from starhouse.plans.builds import FeedStar
-from starhouse.plans.loads import load_tables, quarantine_findings
+from starhouse.plans.loads import land_csv_feed, load_tables, quarantine_findings
 from starhouse.plans.refresh import RefreshRefused, full_refresh, initialize, strict_refresh
 from starhouse.reports import scripts
+from starhouse.reports.fulfilment import ORDER_TIMINGS, store_order_timings
 from starhouse.session import create_session
 from starhouse.sources import csv_files, files
 from starhouse.sources.csv_feeds import csv_feeds
 from starhouse.sources.database import Database
-from starhouse.sources.feeds import Feeds, parquet_feeds
+from starhouse.sources.feeds import Feeds, empty_feeds, parquet_feeds
 from starhouse.sources.warehouse import UnfinishedChange, Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,7 +75,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def apply(spark: SparkSession, args: Namespace) -> None:
-    """Apply a later delivery, also to the revenue summary or tier history if the warehouse has them."""
+    """Apply a later delivery, also to the revenue summary, tier history and timings if the warehouse has them."""
     feed, job = catalog.DELIVERIES[args.name]
     warehouse = Warehouse(spark, args.warehouse)
     delivery = deliveries.Delivery(args.delivery, _read_feeds(spark, args, [feed])(feed))
@@ -82,12 +84,47 @@ def apply(spark: SparkSession, args: Namespace) -> None:
         revenue_summary.update(warehouse, delivery, changes)
     if feed == MEMBER_FEED and warehouse.holds(tier_history.MEMBER_TIER_HISTORY):
         tier_history.merge(warehouse, delivery)
+    if feed in (ORDER_FEED, ORDER_STATUS_FEED) and warehouse.holds(ORDER_TIMINGS):
+        timings.update(warehouse, f"{delivery.name}.{feed.name}", changes)
     log.info("%s: %d rows added or changed", delivery.name, changes.count())
 
 
+def extend(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of several feeds to a refreshed star, keeping its constraints and releasing orphans."""
+    warehouse, chosen = Warehouse(spark, args.warehouse), [feed for feed in FEEDS if feed.name in args.only]
+    raw, nothing = _read_feeds(spark, args, chosen), empty_feeds(spark)
+    outcomes = admission.apply_delivery(warehouse, args.delivery, lambda feed: (raw if feed in chosen else nothing)(feed))
+    admission.delivery_report(warehouse, outcomes).show(truncate=False)
+    _update_followers(warehouse, TABLES)
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Try the rows that the last refresh set aside again, with corrections."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _output(admission.apply_repairs(warehouse, args.run, spark.read.parquet(args.repairs)), args)
+    _update_followers(warehouse, TABLES)
+
+
+def infer(spark: SparkSession, args: Namespace) -> None:
+    """Give the unknown members of the stored orders a placeholder."""
+    log.info("%d placeholders added", deliveries.infer_members(Warehouse(spark, args.warehouse), args.run).count())
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase lapsed members from the star, keeping their orders as guest orders."""
+    erase_lapsed(Warehouse(spark, args.warehouse), args.cutoff, args.run)
+
+
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Store one CSV feed as Parquet in the warehouse's folder feeds, setting malformed records aside."""
+    (feed,) = (feed for feed in FEEDS if feed.name == args.name)
+    sound, malformed = land_csv_feed(Warehouse(spark, args.warehouse), args.feeds, feed, args.strict)
+    log.info("%s: %d records landed, %d malformed", feed.name, sound.count(), malformed.count())
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of the order fact."""
-    compact_orders(Warehouse(spark, args.warehouse), args.run).show(PREVIEW_ROWS)
+    compact_orders(Warehouse(spark, args.warehouse), args.run, args.file_bytes).show(PREVIEW_ROWS)
 
 
 def derive(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +188,8 @@ def _update_followers(warehouse: Warehouse, reloaded: Sequence[Table]) -> None:
         revenue_summary.build(warehouse)
     if DIM_MEMBERS in reloaded and warehouse.holds(tier_history.MEMBER_TIER_HISTORY):
         tier_history.follow_reload(warehouse)
+    if {FACT_ORDERS, FACT_ORDER_STATUS} & set(reloaded) and warehouse.holds(ORDER_TIMINGS):
+        store_order_timings(warehouse)
 
 
 def _output(result: DataFrame, args: Namespace) -> None:
@@ -185,8 +224,26 @@ def _parser() -> ArgumentParser:
     options = command(apply, _feed_options, _warehouse_option, names=catalog.DELIVERIES)
     options.add_argument("--delivery", required=True, help="a name by which a repeat is recognised")
 
-    options = command(compact, _warehouse_option)
-    options.add_argument("--run", required=True, help="a new name, or that of a run to complete")
+    names = [feed.name for feed in FEEDS]
+    options = command(extend, _feed_options, _warehouse_option)
+    options.add_argument("--delivery", required=True, help="a name by which a repeat is recognised")
+    options.add_argument("--only", nargs="+", choices=names, default=names, help="the feeds that were delivered")
+
+    options = command(land, names=names)
+    options.add_argument("feeds", help="the folder that holds the CSV feed")
+    _warehouse_option(options)
+    options.add_argument("--strict", action="store_true", help="fail on any malformed record, storing no feed")
+
+    options = command(repair, _warehouse_option, _run_option, _output_options)
+    options.add_argument("repairs", help="a Parquet table of corrected rows and the positions that they replace")
+
+    command(infer, _warehouse_option, _run_option)
+
+    options = command(erase, _warehouse_option, _run_option)
+    options.add_argument("--cutoff", type=date.fromisoformat, required=True, help="who lapsed before this day goes")
+
+    options = command(compact, _warehouse_option, _run_option)
+    options.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size that files should have")
 
     options = command(predict, _warehouse_option, _output_options, names=catalog.PREDICTIONS)
     options.add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first day to predict")
@@ -214,6 +271,10 @@ def _warehouse_option(options: ArgumentParser) -> None:
     options.add_argument("warehouse", help="the warehouse's root folder")
 
 
+def _run_option(options: ArgumentParser) -> None:
+    options.add_argument("--run", required=True, help="a new name, or that of a run to complete")
+
+
 def _feed_options(options: ArgumentParser) -> None:
     options.add_argument("feeds", help="the folder that holds the feeds")
     options.add_argument("--feed-format", choices=("csv", "parquet"), default="csv")

@@ -1,5 +1,8 @@
 """Merge the small files that deliveries and streaming leave in the order fact."""
 
+import logging
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,25 +10,53 @@ from starhouse.incremental.journal import Journal
 from starhouse.model.tables import FACT_ORDERS
 from starhouse.sources.warehouse import Warehouse
 
-SMALL_FILE_BYTES = 8 * 2**20
+log = logging.getLogger(__name__)
+
+TARGET_FILE_BYTES = 128 << 20
 
 
-def compact_orders(warehouse: Warehouse, run_name: str, min_small_files: int = 10) -> DataFrame:
-    """Rewrite the months that hold at least ``min_small_files`` small files; no row changes.
+def compact_orders(warehouse: Warehouse, run_name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite each month that has more files than its bytes need at ``target_bytes`` a file; no row changes.
 
-    Like a delivery, a run that stopped is completed by repeating it under the same name.
+    The months are first copied into the journal, and no old file goes before that copy has been checked
+    against them. Like a delivery, a run that stopped is completed by repeating it under the same name.
 
     Returns:
-        Each rewritten ``order_month`` with the ``small_files`` that it had.
+        Each rewritten ``order_month`` with the ``files`` and ``bytes`` that it had, and its ``allowance`` of files.
     """
-
-    def fragmented_months() -> DataFrame:
-        stored = warehouse.spark.read.format("binaryFile").load(warehouse.path(FACT_ORDERS.name))
-        month = F.regexp_extract("path", r"/order_month=([^/]+)/[^/]+\z", 1).try_cast("date").alias("order_month")
-        months = stored.where(f"length < {SMALL_FILE_BYTES}").groupBy(month).agg(F.count("*").alias("small_files"))
-        return months.dropna().where(f"small_files >= {min_small_files}")
-
-    journal = Journal(warehouse, FACT_ORDERS, run_name)
-    months = journal.plan("compaction", fragmented_months)
-    journal.rewrite(lambda rows: rows, partitions=months)
-    return months
+    journal, allowance = Journal(warehouse, FACT_ORDERS, run_name), F.ceil(F.col("bytes") / target_bytes)
+    planned = journal.plan(
+        "compaction", lambda: month_files(warehouse).withColumn("allowance", allowance).where("files > allowance")
+    )
+    months = planned.withColumn("order_month", F.col("order_month").cast("string")).collect()
+    if not months or journal.is_applied:
+        return planned
+    names, allowances = [month.order_month for month in months], [month.allowance for month in months]
+
+    def deal(orders: DataFrame) -> DataFrame:
+        month = F.array_position(F.lit(names), F.col("order_month").cast("string")).cast("int") - 1
+        file = F.lit([0, *accumulate(allowances)])[month] + F.pmod(F.hash("order_id"), F.lit(allowances)[month])
+        return orders.repartitionById(sum(allowances), file)
+
+    def stored() -> DataFrame:
+        return warehouse.read_partitions(FACT_ORDERS, set(names))
+
+    expected = journal.record("checksums", lambda: _checksums(stored()))
+    if not expected.exceptAll(_checksums(journal.record("rows", stored))).isEmpty():
+        raise RuntimeError(f"The copy that {run_name} made differs from the order fact; nothing was replaced")
+    journal.rewrite(lambda orders: orders, planned, deal)
+    for month in planned.drop("allowance").join(month_files(warehouse), "order_month").collect():
+        log.info("%s: %d files of %d bytes became %d of %d", *month)
+    return planned
+
+
+def month_files(warehouse: Warehouse) -> DataFrame:
+    """The number of ``files`` and their ``bytes`` for each ``order_month`` of the order fact."""
+    stored = warehouse.spark.read.format("binaryFile").load(warehouse.path(FACT_ORDERS.name))
+    month = F.regexp_extract("path", r"/order_month=([^/]+)/[^/]+\z", 1).try_cast("date").alias("order_month")
+    return stored.groupBy(month).agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).dropna()
+
+
+def _checksums(orders: DataFrame) -> DataFrame:
+    digest = F.xxhash64(*orders.columns).cast("decimal(38)")
+    return orders.groupBy("order_month").agg(F.count("*").alias("orders"), F.sum(digest).alias("digest"))

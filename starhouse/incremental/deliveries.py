@@ -25,6 +25,7 @@ from starhouse.model.tables import (
     Table,
 )
 from starhouse.operators.cleaning import accepted_rows
+from starhouse.operators.frames import union_all
 from starhouse.operators.keys import absent_rows, changed_rows, last_per_key
 from starhouse.operators.running import number_rows
 from starhouse.plans import builds
@@ -94,6 +95,20 @@ def upsert_members(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return changes
 
 
+def infer_members(warehouse: Warehouse, run_name: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Give each unknown member of the stored orders a placeholder, which a later ``upsert_members`` replaces.
+
+    A placeholder has nothing but its id. Its mark is the null ``join_date``, which no loaded member can have.
+    """
+
+    def placeholders() -> DataFrame:
+        buyers = warehouse.orders.select("member_id").dropna().distinct()
+        unknown = buyers.join(warehouse.members, "member_id", "left_anti")
+        return stamp(union_all([warehouse.members.limit(0), unknown]), DIM_MEMBERS, load_time(loaded_at))
+
+    return Journal(warehouse, DIM_MEMBERS, run_name).insert(placeholders)
+
+
 def append_order_lines(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Append the delivered lines, after any new items. Ids continue as if the feed had been longer."""
 

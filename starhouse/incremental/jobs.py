@@ -4,15 +4,37 @@ Each job loads the tables concerned into a temporary warehouse, applies the fold
 to them, and returns the stored rows with what the delivery did to each.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.incremental import deliveries, revenue_summary, tier_history
+from starhouse.concurrency import run_all
+from starhouse.incremental import admission, deliveries, erasure, revenue_summary, tier_history, timings
 from starhouse.incremental.deliveries import Delivery, with_change_type
-from starhouse.model.feeds import MEMBER_DELTA_FEED, ORDER_DELTA_FEED, ORDER_ITEM_DELTA_FEED, Feed
-from starhouse.model.tables import DIM_MEMBERS, FACT_ORDER_ITEMS, FACT_ORDERS, Table
-from starhouse.plans.loads import load_tables
-from starhouse.sources.feeds import parquet_feeds
+from starhouse.model.feeds import (
+    DELTA_FEEDS,
+    MEMBER_DELTA_FEED,
+    ORDER_DELTA_FEED,
+    ORDER_ITEM_DELTA_FEED,
+    ORDER_STATUS_DELTA_FEED,
+    Feed,
+)
+from starhouse.model.tables import (
+    AMOUNTS,
+    DIM_MEMBER_PREFERENCES,
+    DIM_MEMBERS,
+    FACT_ORDER_ITEMS,
+    FACT_ORDER_STATUS,
+    FACT_ORDERS,
+    Table,
+)
+from starhouse.operators.frames import union_all
+from starhouse.plans.loads import load_tables, temporary_warehouse
+from starhouse.plans.refresh import full_refresh
+from starhouse.reports.fulfilment import ORDER_TIMINGS, store_order_timings
+from starhouse.sources import files
+from starhouse.sources.feeds import empty_feeds, parquet_feeds
 from starhouse.sources.warehouse import Warehouse
 
 
@@ -62,7 +84,75 @@ def member_tier_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return tier_history.read(warehouse)
 
 
+def infer_missing_members(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The member dimension after giving unknown buyers a placeholder, and then applying the delivered members."""
+    warehouse = temporary_warehouse(spark, feed_dir, DIM_MEMBERS, FACT_ORDERS)
+    placeholders = deliveries.infer_members(warehouse, "inference").selectExpr("member_id", "true AS was_unknown")
+    deliveries.upsert_members(warehouse, _delivery(spark, feed_dir, MEMBER_DELTA_FEED))
+    counts = warehouse.orders.groupBy("member_id").count()
+    return warehouse.members.join(placeholders, "member_id", "left").join(counts, "member_id", "left").selectExpr(
+        *DIM_MEMBERS.columns,
+        "CASE WHEN join_date IS NULL THEN 'inferred' WHEN was_unknown THEN 'resolved' ELSE 'delivered' END AS origin",
+        "coalesce(count, 0) AS total_orders",
+    )
+
+
+def update_order_timings(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored order timings after following the delivered orders and statuses, without a reload."""
+    warehouse = temporary_warehouse(spark, feed_dir, FACT_ORDERS, FACT_ORDER_STATUS)
+    store_order_timings(warehouse)
+    added = run_all(
+        spark,
+        lambda: deliveries.insert_new_orders(warehouse, _delivery(spark, feed_dir, ORDER_DELTA_FEED)),
+        lambda: deliveries.append_statuses(warehouse, _delivery(spark, feed_dir, ORDER_STATUS_DELTA_FEED)),
+    )
+    changes = timings.update(warehouse, "next", *added)
+    latest = warehouse.table(FACT_ORDER_STATUS).groupBy("order_id").agg(F.max("status_id").alias("last_status_id"))
+    return with_change_type(warehouse.table(ORDER_TIMINGS), changes, "order_id").join(latest, "order_id", "left")
+
+
+def warehouse_incremental_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What the whole next delivery adds to each table of a refreshed star, and which orphans it releases."""
+    warehouse, raw, nothing = _refreshed(spark, feed_dir), parquet_feeds(spark, feed_dir), empty_feeds(spark)
+
+    def delivered(feed: Feed) -> DataFrame:
+        return raw(DELTA_FEEDS[feed]) if feed in DELTA_FEEDS else nothing(feed)
+
+    return admission.delivery_report(warehouse, admission.apply_delivery(warehouse, "next", delivered))
+
+
+def reload_repaired_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What becomes of each row that a refresh set aside, once the folder's repairs are applied."""
+    repairs = spark.read.parquet(files.join(feed_dir, "repair_feed.parquet"))
+    return admission.apply_repairs(_refreshed(spark, feed_dir), "repairs", repairs)
+
+
+def erase_lapsed_members(spark: SparkSession, feed_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+    """The members, preferences and orders of a refreshed star after erasing who had lapsed by ``cutoff``."""
+    warehouse = _refreshed(spark, feed_dir)
+    erasure.erase_lapsed(warehouse, cutoff, "erasure")
+    return union_all(
+        warehouse.table(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"string({table.key}) AS row_key",
+            "member_id",
+            f"{AMOUNTS.get(table, 'NULL')} AS total",
+        )
+        for table in (FACT_ORDERS, DIM_MEMBER_PREFERENCES, DIM_MEMBERS)
+    )
+
+
+def _refreshed(spark: SparkSession, feed_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    full_refresh(warehouse, parquet_feeds(spark, feed_dir))
+    return warehouse
+
+
+def _delivery(spark: SparkSession, feed_dir: str, feed: Feed) -> Delivery:
+    return Delivery(feed.name, parquet_feeds(spark, feed_dir)(feed))
+
+
 def _before_delivery(spark: SparkSession, feed_dir: str, table: Table, feed: Feed) -> tuple[Warehouse, Delivery]:
     warehouse, raw = Warehouse.temporary(spark), parquet_feeds(spark, feed_dir)
     load_tables(warehouse, raw, [table])
-    return warehouse, Delivery(feed.name, raw(feed))
+    return warehouse, _delivery(spark, feed_dir, feed)

@@ -80,6 +80,7 @@ def write(folder: Path, seed: int) -> str:
         order_status_feed=[(key("O", 125), text(statuses, 50), pick(times, ODD_TIMES)) for _ in range(700)],
         member_csv_lines=[(name, chance.choice(CSV_HEADERS)) for name in FILE_NAMES]
         + [(chance.choice(FILE_NAMES), chance.choice(CSV_HEADERS + CSV_LINES)) for _ in range(200)],
+        order_status_delta_feed=[(key("O", 150), text(statuses, 50), pick(times, ODD_TIMES)) for _ in range(90)],
     )
 
 

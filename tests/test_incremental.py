@@ -10,7 +10,7 @@ import pytest
 from starhouse import catalog
 from starhouse.crosscheck import crosscheck_sql
 from starhouse.incremental import deliveries, revenue_summary, tier_history
-from starhouse.incremental.compaction import compact_orders
+from starhouse.incremental.compaction import compact_orders, month_files
 from starhouse.incremental.deliveries import Delivery
 from starhouse.model.feeds import MEMBER_FEED, ORDER_FEED, ORDER_ITEM_FEED
 from starhouse.model.tables import (
@@ -24,6 +24,7 @@ from starhouse.model.tables import (
 )
 from starhouse.plans.loads import load_tables
 from starhouse.sources.feeds import parquet_feeds
+from starhouse.sources.scratch import materialize
 from starhouse.sources.warehouse import UnfinishedChange, Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, query
 from tests.failures import Stop, file_states, stop_at
@@ -255,6 +256,34 @@ def test_compaction_merges_files_and_keeps_rows(warehouse, load, delivery):
     load(FACT_ORDERS, ORDERS)
     deliveries.insert_new_orders(warehouse, delivery(ORDER_FEED, [order("mar3", "03/03/2024")]))
     before = warehouse.read(FACT_ORDERS).collect()
-    assert compact_orders(warehouse, "weekly", min_small_files=2).collect() == [(date(2024, 3, 1), 2)]
+    january = file_states(warehouse.path("fact_orders", "order_month=2024-01-01"))
+    with stop_at(Warehouse, "_write"), pytest.raises(Stop):
+        compact_orders(warehouse, "weekly")
+    lose_files(warehouse, "fact_orders", "order_month=2024-03-01")
+    assert compact_orders(warehouse, "weekly").drop("bytes").collect() == [(date(2024, 3, 1), 2, 1)]
+    assert january.items() <= file_states(warehouse.root).items()
     assert len(warehouse.orders.inputFiles()) == 3
     assert_same_rows(warehouse.read(FACT_ORDERS).collect(), before)
+
+
+def test_a_large_month_is_compacted_into_several_files_of_similar_size(warehouse, load):
+    load(FACT_ORDERS, [order(f"O{n}") for n in range(3000)])
+    warehouse.overwrite_partitions(
+        FACT_ORDERS, materialize(warehouse.read(FACT_ORDERS)), {"2023-05-01"}, lambda rows: rows.repartition(8)
+    )
+    compact_orders(warehouse, "weekly", target_bytes=month_files(warehouse).first().bytes // 3 + 1)
+    sizes = [path.stat().st_size for path in Path(warehouse.path("fact_orders")).rglob("*.parquet")]
+    assert len(sizes) == 3 and max(sizes) < 1.2 * min(sizes) and warehouse.orders.count() == 3000
+
+
+def test_a_replaced_placeholder_keeps_its_creation_time(warehouse, load, delivery):
+    load(DIM_MEMBERS, [member("known")])
+    load(FACT_ORDERS, [order(f"O{n}", member=name) for n, name in enumerate(["known", "late", "late", "never", None])])
+    deliveries.infer_members(warehouse, "first", LOADED_AT)
+    deliveries.upsert_members(warehouse, delivery(MEMBER_FEED, [member("late")]))
+    assert deliveries.infer_members(warehouse, "second").isEmpty()
+    assert sorted(warehouse.read(DIM_MEMBERS).select("member_id", "membership_type", *DIM_MEMBERS.audit).collect()) == [
+        ("known", "Ember", LOADED_AT, LOADED_AT),
+        ("late", "Ember", LOADED_AT, DELIVERED_AT),
+        ("never", None, LOADED_AT, LOADED_AT),
+    ]
