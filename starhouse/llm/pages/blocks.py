@@ -30,6 +30,7 @@ _CLOSES = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,8 +55,8 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Character references are decoded, white space is collapsed, and a line break ends a run of text."""
     reader = _Reader()
-    # The parser refuses marked sections that it does not know, which browsers read as comments.
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    # The parser fails on unknown marked sections, which browsers read as comments, and on endless references.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<! [")))
     reader.close()
     reader.end_run()
     return Page(reader.nodes, " ".join(reader.title.split()))

@@ -17,10 +17,11 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     Nothing reads a step's shuffle files once it is stored, so within the block Spark is told to drop
     them at once and not at some later garbage collection.
     """
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         with temporary_tables(spark) as store:
             yield store
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, False)

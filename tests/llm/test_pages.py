@@ -79,7 +79,7 @@ def test_message_passing_equals_summing_over_all_states():
 
 def test_odd_pages_keep_their_rows(table, weights):
     deep = "<div>" * 3000 + f"<article>{STORY}</article>"
-    htmls = [None, "", "<<>", f"<nav>{MENU}</nav>", STORY, STORY, deep, f"<article><p>{LONG_TEXT}"]
+    htmls = [None, "", "<<>&#" + "9" * 5000, f"<nav>{MENU}</nav>", STORY, STORY, deep, f"<article><p>{LONG_TEXT}"]
     pages = table(((None, page, "old") for page in htmls), {"page_id": pa.int64(), "html": pa.string(), "text": pa.string()})
     assert [row.text for row in extraction.extract_text(pages, weights).collect()][3:] == ["", *[MAIN_TEXT] * 3, LONG_TEXT]
     assert list(extraction.main_texts(["", " "], weights)) == ["", ""]
