@@ -15,7 +15,9 @@ BLOCK_TAGS = frozenset(
     "ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+UNSHOWN_TAGS = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open blocks that a start tag closes without an end tag, besides a paragraph.

@@ -79,7 +79,8 @@ class Outline:
             self.leaves[parent] += self.leaves[index]
             if self.has_headline[index]:
                 self.has_headline[parent] = True
-                self.has_article[parent] |= self.has_article[index] or _cue_of(nodes[index].tag, nodes[index].names) == "content"
+                is_article = _cue_of(nodes[index].tag, nodes[index].names) == "content"
+                self.has_article[parent] |= is_article or self.has_article[index]
             self.ends[parent] = max(self.ends[parent], self.ends[index])
         self.shown = [index for index, leaves in enumerate(self.leaves) if leaves]
         self._find_landmarks(page.title)
@@ -127,7 +128,8 @@ class Outline:
             contains = node.tag in _CONTAINERS and (self.leaves[index] > 1 or node.tag == "article")
             containers[index] = index if contains else containers[node.parent]
             outer = articles[node.parent]
-            narrows = outer is None or nodes[outer].tag != "article" and (node.tag == "article" or self.has_headline[index])
+            is_headed = node.tag == "article" or self.has_headline[index]
+            narrows = outer is None or (nodes[outer].tag != "article" and is_headed)
             articles[index] = index if cue == "content" and contains and narrows else outer
             if node.tag == TEXT and not self.cluttered[index]:
                 prose[containers[index]] += self.chars[index] - node.link_chars

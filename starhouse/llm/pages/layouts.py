@@ -25,6 +25,8 @@ _PARTS = {
     "body": ("div", ["entry-content", "article-body", "text"]),
     "section": ("section", ["section", "chapter"]),
 }
+_PARAGRAPHS = ("<p>{}</p>", "<div>{}</div>", '<p class="t">{}</p>', "{}<br>")
+_AUTHORS = ("<div>{}</div>", "<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>", "<p>{} says:</p>", "")
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter.", "Sign in to read on.", "Advertisement", "Sponsored")
 
 
@@ -61,8 +63,9 @@ class _Site:
         if level:
             heading = f"<{level}>{self.kept(title)}</{level}>"
             if self.chance(0.15):
-                heading = self.part("heading", heading + self.some(0.4, lambda: f"<p>{self.kept(self.words(3, 30))}</p>"))
-        paragraph = self.random.choices(("<p>{}</p>", "<div>{}</div>", '<p class="t">{}</p>', "{}<br>"), (12, 2, 1, 1))[0]
+                lead = self.some(0.4, lambda: f"<p>{self.kept(self.words(3, 30))}</p>")
+                heading = self.part("heading", heading + lead)
+        (paragraph,) = self.random.choices(_PARAGRAPHS, (12, 2, 1, 1))
         count, longest = self.random.choice((1, 1, 2, 3, 5, 8, 14)), self.random.choice((6, 40, 120, 300))
 
         def blocks() -> str:
@@ -71,7 +74,8 @@ class _Site:
 
         if self.chance(0.15):
             section = self.part("section", "<h2>{}</h2>{}")
-            body = "".join(section.format(self.kept(self.words(1, 7)), blocks()) for _ in range(self.random.randint(2, 3)))
+            sections = range(self.random.randint(2, 3))
+            body = "".join(section.format(self.kept(self.words(1, 7)), blocks()) for _ in sections)
         elif self.chance(0.1):
             half = self.part("body", "{}")
             body = half.format(blocks()) + self.some(0.7, self.advert) + half.format(blocks())
@@ -132,7 +136,7 @@ class _Site:
         return self.perhaps_in("form", f"<form>{self.some(0.5, self.paragraphs)}{fields}</form>")
 
     def comments(self) -> str:
-        author = self.random.choice(("<div>{}</div>", "<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>", "<p>{} says:</p>", ""))
+        author = self.random.choice(_AUTHORS)
         comment, longest = self.part("comment", "{}"), self.random.choice((20, 60, 200))
         posts = "".join(
             comment.format(author.format(self.words(1, 2)) + self.paragraphs(2, longest))

@@ -81,7 +81,8 @@ def true_states(outline: Outline, main_text: str) -> list[int]:
     for index in reversed(outline.shown[1:]):
         held[outline.nodes[index].parent] += held[index]
     # The article is the innermost element that holds all of the content.
-    article = max((index for index in outline.shown if held[index] == held[0] and not outline.nodes[index].text), default=0)
+    holders = (index for index in outline.shown if held[index] == held[0] and not outline.nodes[index].text)
+    article = max(holders, default=0)
     return [CLUTTER if not held[index] else FRAME if index < article else CONTENT for index in outline.shown]
 
 

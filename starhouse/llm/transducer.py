@@ -58,7 +58,8 @@ class Transducer:
         for probe in (*_PROBES, self._alphabet):
             tokens = self._merge(SPACE_MARK + probe.replace(" ", SPACE_MARK))
             known = (token in self._scores or token in self._alphabet for token in tokens)
-            if sum(is_known or len(token.encode()) for token, is_known in zip(tokens, known)) != len(model.encode(probe)):
+            count = sum(1 if is_known else len(token.encode()) for token, is_known in zip(tokens, known))
+            if count != len(model.encode(probe)):
                 raise ValueError(f"{model_file} is not a byte-pair model with byte fallback and no normalisation")
 
     def make_room(self) -> None:

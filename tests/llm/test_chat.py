@@ -33,7 +33,8 @@ def test_no_text_or_role_can_forge_a_turn(table):
     def hostile() -> str:
         return "".join(chance.choices([*chat.CONTROL_STRINGS, *"\\<|>/s\n$😀", "assistant"], k=chance.randint(0, 8)))
 
-    talks = [[(chance.choice(["assistant", hostile()]), hostile()) for _ in range(size)] for size in [1, 2, 3, 5] * 30 + [90]]
+    sizes = [1, 2, 3, 5] * 30 + [90]
+    talks = [[(chance.choice(["assistant", hostile()]), hostile()) for _ in range(size)] for size in sizes]
     turns = table(((n, place, *turn) for n, talk in enumerate(talks) for place, turn in enumerate(talk)), TURNS)
     expected = {}
     for n, talk in enumerate(talks):

@@ -36,14 +36,16 @@ def test_a_fingerprint_samples_the_walks_taken_tick_by_tick():
                 bit = (walk * edits._PERIOD // edits.WALKS + len(written) + keys[place]) % edits._PERIOD
                 written.append(keys[place] % 255 + 1)
                 place += edits._waits()[bit] == 1
-            assert samples[walk].tolist() == [written[t] for t in edits._sampled_ticks(walk, np.array([len(written)]))[0]]
+            (ticks,) = edits._sampled_ticks(walk, np.array([len(written)]))
+            assert samples[walk].tolist() == [written[tick] for tick in ticks]
 
 
 def test_likeness_falls_with_the_edits_anywhere_in_a_text():
     chance = random.Random(9)
     text, other = prose(chance, 1500), prose(chance, 1500)
     variants = [text, "shifted " + text, text[:6750] + other[:2250], other, ""]
-    same, shifted, new_ending, unrelated, empty = (edits.fingerprints(variants) == edits.fingerprints([text])).mean((1, 2))
+    agreement = edits.fingerprints(variants) == edits.fingerprints([text])
+    same, shifted, new_ending, unrelated, empty = agreement.mean(axis=(1, 2))
     assert same == 1 and shifted > 0.6 and new_ending == pytest.approx(0.77, abs=0.1) and unrelated < 0.2 and empty == 0
 
 

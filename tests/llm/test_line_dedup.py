@@ -18,7 +18,7 @@ def by_comparing_all_pairs(texts: list[str]) -> list[str]:
     lines = {(n, place): line for n, text in enumerate(texts) for place, line in enumerate(text.split("\n"))}
     bare = {key: line.strip() for key, line in lines.items() if line.strip()}
     sets = {key: {line[start : start + 8] for start in range(max(1, len(line) - 7))} for key, line in bare.items()}
-    links = ((a, b) for a, b in combinations(sets, 2) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
+    links = ((a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
     roots, kept = components(sets, links), defaultdict(list)
     for key, line in lines.items():
         if roots.get(key, key) == key:
@@ -51,14 +51,17 @@ def test_the_first_line_of_each_component_stays_and_no_python_runs(table, texts,
         result = dedup_lines(table(enumerate(texts)))
     assert [row.text for row in sorted(result.collect())] == by_comparing_all_pairs(texts)
     for step in [result, *(call.args[0]._df for call in writes.call_args_list)]:
-        assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step._jdf.queryExecution().sparkPlan().toString())
+        plan = step._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
 def test_lines_from_one_template_are_not_all_paired(table, monkeypatch):
     chance, pairs, pair_up = random.Random(7), [], buckets._pairs_with_outsiders
     template = prose(chance, 30)
     monkeypatch.setattr(buckets, "FEW_OUTSIDERS", 8)
-    monkeypatch.setattr(buckets, "_pairs_with_outsiders", lambda rows: pairs.append(pair_up(rows).count()) or pair_up(rows))
+    monkeypatch.setattr(
+        buckets, "_pairs_with_outsiders", lambda rows: pairs.append(pair_up(rows).count()) or pair_up(rows)
+    )
     result = dedup_lines(table((n, f"{template} {chance.randbytes(20).hex()}") for n in range(1000)))
     assert result.where("n_removed > 0").isEmpty() and sum(pairs) < 10_000
 
@@ -66,7 +69,7 @@ def test_lines_from_one_template_are_not_all_paired(table, monkeypatch):
 def test_odd_documents_keep_their_rows_and_columns(odd_documents):
     result = dedup_lines(odd_documents)
     assert result.columns == [*odd_documents.columns, "n_lines", "n_removed"]
-    expected = [(doc_id, text, 0 if text is None else text.count("\n") + 1, 0) for doc_id, text, *_ in set(ODD_DOCUMENTS)]
+    expected = [(n, text, 0 if text is None else text.count("\n") + 1, 0) for n, text, *_ in set(ODD_DOCUMENTS)]
     assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed").collect(), [*expected, (5, "", 1, 1)])
 
 

@@ -33,7 +33,8 @@ def test_every_source_comes_near_its_target_however_the_work_is_split(
     for source in {row.source for row in plan}:
         own = [row for row in plan if row.source == source]
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
-        assert all(row.taken == row.copies * row.size and abs(row.copies - row.target / row.source_size) < 1 for row in own)
+        assert all(row.taken == row.copies * row.size for row in own)
+        assert all(abs(row.copies - row.target / row.source_size) < 1 for row in own)
 
     settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False})
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
@@ -41,7 +42,8 @@ def test_every_source_comes_near_its_target_however_the_work_is_split(
 
 
 def test_a_sample_has_its_fixed_size_and_follows_the_priorities(spark):
-    documents = spark.range(40_000).selectExpr("id AS doc_id", "'two words' AS text", "if(id < 30000, 'hot', '?') source")
+    source = "IF(id < 30000, 'hot', 'unnamed') AS source"
+    documents = spark.range(40_000).selectExpr("id AS doc_id", "'two words' AS text", source)
     plan = mixing.plan_mix(documents, mixing.named_weights({"hot": 1}), 0.3, priority=F.col("doc_id") % 3 + 1)
     drawn = Counter(row.doc_id % 3 for row in plan.where("copies = 1").collect())
     assert drawn.total() == 12_000
@@ -60,4 +62,5 @@ def test_odd_documents_are_planned_and_copied(odd_documents):
     rows, mixed = plan.collect(), mixing.apply_mix(odd_documents, plan)
     assert_same_rows([row[:4] for row in rows], expected_sizes_and_targets(ODD_DOCUMENTS))
     assert mixed.columns == odd_documents.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in rows for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in rows for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned

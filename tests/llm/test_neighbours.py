@@ -13,17 +13,20 @@ EMBEDDINGS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}
 def recall(found: list, vectors: np.ndarray, queries: range, k: int) -> float:
     hits = 0
     for query in queries:
-        scores, rows = vectors.astype(float) @ vectors[query].astype(float), sorted(row for row in found if row[0] == query)
+        scores = vectors.astype(float) @ vectors[query].astype(float)
+        rows = sorted(row for row in found if row.query_id == query)
         assert [row.rank for row in rows] == list(range(1, k + 1))
-        assert [row.score for row in rows] == pytest.approx(sorted(scores[[row.vec_id for row in rows]])[::-1], rel=1e-12)
+        exact = sorted(scores[[row.vec_id for row in rows]], reverse=True)
+        assert [row.score for row in rows] == pytest.approx(exact, rel=1e-12)
         scores[query] = -np.inf
         hits += len({row.vec_id for row in rows} & set(np.argsort(-scores)[:k].tolist()))
     return hits / len(found)
 
 
 def test_the_embeddings_are_searched_with_high_recall(spark, small_feeds):
-    vectors = np.array(pq.read_table(Path(small_feeds, "embeddings.parquet")).sort_by("vec_id")["embedding"].to_pylist())
-    assert recall(jobs.nearest_neighbours(spark, small_feeds).collect(), vectors, range(0, len(vectors), 20), 20) >= 0.95
+    embeddings = pq.read_table(Path(small_feeds, "embeddings.parquet")).sort_by("vec_id")
+    vectors, found = np.array(embeddings["embedding"].to_pylist()), jobs.nearest_neighbours(spark, small_feeds)
+    assert recall(found.collect(), vectors, range(0, len(vectors), 20), 20) >= 0.95
 
 
 def test_recall_holds_across_shards_with_unequal_lengths_and_a_crowd(table, monkeypatch):

@@ -32,7 +32,7 @@ def expected_pieces(documents: list[tuple], tokenizer_file, length: int) -> list
     return pieces
 
 
-def test_the_corpus_is_packed_whole_into_nearly_the_fewest_sequences(spark, small_feeds, sample_documents, tokenizer_dir):
+def test_the_corpus_is_packed_whole_and_tightly(spark, small_feeds, sample_documents, tokenizer_dir):
     rows = jobs.packed_sequences(spark, small_feeds).collect()
     pieces = expected_pieces(sample_documents, tokenizer_dir / jobs.PACKING_TOKENIZER, 2048)
     assert_same_rows([row[:5] for row in rows], [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
@@ -50,7 +50,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, odd_documents, to
 
 def test_forgetting_words_changes_no_id(sample_documents, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(token_ids, "_REMEMBERED_WORDS", 300)
-    by_word, plain = (kind(tokenizer_dir / jobs.PACKING_TOKENIZER) for kind in (token_ids._WordEncoder, token_ids._Encoder))
+    path = tokenizer_dir / jobs.PACKING_TOKENIZER
+    by_word, plain = token_ids._WordEncoder(path), token_ids._Encoder(path)
     for start in range(0, 30, 3):
         texts = pa.array([row[1] for row in sample_documents])[start : start + 5]
         assert by_word.encode(texts) == plain.encode(texts)

@@ -18,7 +18,7 @@ from tests.llm.corpus import LONG_TEXT
 TITLE = "Rivers & how they bend"
 FIRST = "A river bends where its bank gives way, and every flood takes a little more of the outer side with it."
 SECOND = "Over the centuries the loops grow until the water cuts through their neck and leaves a lake behind."
-STORY = f"<h1>Rivers &amp; how they bend</h1><p>{FIRST}</p><h2>Lakes</h2><p>{SECOND}</p><ul><li>Sand</li><li>Silt</li></ul>"
+STORY = f"<h1>Rivers &amp; how they bend</h1><p>{FIRST}</p><h2>Lakes</h2><p>{SECOND}</p><ul><li>Sand<li>Silt</ul>"
 MAIN_TEXT = "\n".join([TITLE, FIRST, "Lakes", SECOND, "Sand", "Silt"])
 MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/a">About us</a></li></ul>'
 REMARK = "I grew up beside such a lake and always wondered how it had got there, so thank you for this piece. " * 3
@@ -48,7 +48,8 @@ def test_the_article_is_found_in_layouts_written_by_hand(weights, layout):
 
 def test_held_out_layouts_are_extracted_accurately(weights):
     htmls, texts = zip(*map(labelled_page, range(-400_000, -399_700)))
-    pairs = [(set(found.split()), set(text.split())) for found, text in zip(extraction.main_texts(htmls, weights), texts)]
+    extracted = extraction.main_texts(htmls, weights)
+    pairs = [(set(found.split()), set(text.split())) for found, text in zip(extracted, texts)]
     assert np.mean([2 * len(found & true) / (len(found) + len(true)) for found, true in pairs]) > 0.94
 
 
@@ -80,7 +81,9 @@ def test_message_passing_equals_summing_over_all_states():
 def test_odd_pages_keep_their_rows(table, weights):
     deep = "<div>" * 3000 + f"<article>{STORY}</article>"
     htmls = [None, "", "<<>&#" + "9" * 5000, f"<nav>{MENU}</nav>", STORY, STORY, deep, f"<article><p>{LONG_TEXT}"]
-    pages = table(((None, page, "old") for page in htmls), {"page_id": pa.int64(), "html": pa.string(), "text": pa.string()})
-    assert [row.text for row in extraction.extract_text(pages, weights).collect()][3:] == ["", *[MAIN_TEXT] * 3, LONG_TEXT]
+    schema = {"page_id": pa.int64(), "html": pa.string(), "text": pa.string()}
+    pages = table(((None, page, "old") for page in htmls), schema)
+    null, empty, _, *others = (row.text for row in extraction.extract_text(pages, weights).collect())
+    assert [null, empty, *others] == ["", "", "", MAIN_TEXT, MAIN_TEXT, MAIN_TEXT, LONG_TEXT]
     assert list(extraction.main_texts(["", " "], weights)) == ["", ""]
     assert extraction.extract_text(pages.where("false"), weights).collect() == []

@@ -57,4 +57,5 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in ("documents", DOCUMENTS), ("embeddings", EMBEDDINGS):
         pq.write_table(pa.schema(schema).empty_table(), tmp_path / f"{name}.parquet")
     others = [jobs.predicted_languages, jobs.token_counts, jobs.nearest_neighbours, jobs.edit_distance_duplicates]
-    assert not any(for_each(spark, [corpus_pipeline.run, *others], lambda job: job(spark, str(tmp_path)).collect()).values())
+    results = for_each(spark, [corpus_pipeline.run, *others], lambda job: job(spark, str(tmp_path)).collect())
+    assert not any(results.values())

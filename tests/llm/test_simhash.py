@@ -23,7 +23,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, small_feeds, sample_documents):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text, *_ in sample_documents}
-    roots = components(prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 4))
+    close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4)
+    roots = components(prints, close)
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert_same_rows(jobs.simhash_duplicates(spark, small_feeds).collect(), expected)
 
@@ -44,7 +45,7 @@ def test_anchors_miss_no_link_wherever_the_bits_differ(table, monkeypatch, dista
 
 def test_odd_documents_are_grouped_and_one_of_each_group_stays(odd_documents):
     rows = simhash.near_duplicates(odd_documents).collect()
-    expected = [(doc_id, plain_fingerprint(text), 1 if doc_id in (2, 3) else doc_id) for doc_id, text, *_ in ODD_DOCUMENTS]
+    expected = [(n, plain_fingerprint(text), 1 if n in (2, 3) else n) for n, text, *_ in ODD_DOCUMENTS]
     assert_same_rows([(doc_id, value % 2**64, root) for doc_id, value, root in rows], expected)
     kept = simhash.drop_near_duplicates(odd_documents).collect()
     assert_same_rows(kept, [row for row in set(odd_documents.collect()) if row.doc_id not in (2, 3)])
