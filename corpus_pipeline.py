@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that stand, exactly or nearly, earlier in the corpus, and the documents that this empties."""
-    rows = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = line_dedup.dedup_lines(docs.select("doc_id", "text", other_columns))
     rows = rows.where((F.col("n_removed") == 0) | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     rows = rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
     return rows.withColumn("n_chars", F.length("text").cast("long"))
