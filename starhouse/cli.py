@@ -93,7 +93,8 @@ def extend(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery of several feeds to a refreshed star, keeping its constraints and releasing orphans."""
     warehouse, chosen = Warehouse(spark, args.warehouse), [feed for feed in FEEDS if feed.name in args.only]
     raw, nothing = _read_feeds(spark, args, chosen), empty_feeds(spark)
-    outcomes = admission.apply_delivery(warehouse, args.delivery, lambda feed: (raw if feed in chosen else nothing)(feed))
+    delivered = {feed: raw(feed) if feed in chosen else nothing(feed) for feed in FEEDS}
+    outcomes = admission.apply_delivery(warehouse, args.delivery, delivered.__getitem__)
     admission.delivery_report(warehouse, outcomes).show(truncate=False)
     _update_followers(warehouse, TABLES)
 

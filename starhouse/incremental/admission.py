@@ -70,7 +70,7 @@ def delivery_report(warehouse: Warehouse, outcomes: Outcomes) -> DataFrame:
         key, amount = table.key if table.is_numbered else "NULL", AMOUNTS.get(table, "NULL")
         rows = warehouse.table(table).selectExpr("'stored' AS kind", f"{key} AS id", f"{amount} AS amount")
         if table in outcomes:
-            kind = f"CASE WHEN {BROKEN_KEY} IS NOT NULL THEN 'orphaned' WHEN was_waiting THEN 'released' ELSE 'added' END"
+            kind = f"nvl2({BROKEN_KEY}, 'orphaned', IF(was_waiting, 'released', 'added'))"
             rows = union_all([rows, outcomes[table].selectExpr(f"{kind} AS kind")])
         return rows.selectExpr(
             f"'{table.name}' AS table_name",
@@ -96,7 +96,8 @@ def apply_repairs(warehouse: Warehouse, name: str, repairs: DataFrame, loaded_at
     """
 
     def retried(feed: Feed) -> DataFrame:
-        return Journal(warehouse, TABLE_OF_FEED[feed], name).record("retried", lambda: _repaired(warehouse, feed, repairs))
+        journal = Journal(warehouse, TABLE_OF_FEED[feed], name)
+        return journal.record("retried", lambda: _repaired(warehouse, feed, repairs))
 
     def set_faults_aside(table: Table) -> None:
         if TABLE_OF_FEED[table.feed] == table:
@@ -125,7 +126,8 @@ def _repaired(warehouse: Warehouse, feed: Feed, repairs: DataFrame) -> DataFrame
     table = TABLE_OF_FEED[feed]
     held = warehouse.quarantined(feed.name).select(POSITION, *feed.columns).distinct()
     if table.foreign_keys:
-        held = held.unionByName(_as_text(warehouse, warehouse.quarantined(table.name).where(f"{DELIVERY} IS NULL"), feed))
+        orphans = warehouse.quarantined(table.name).where(f"{DELIVERY} IS NULL")
+        held = held.unionByName(_as_text(warehouse, orphans, feed))
     source = f"{feed.name.removesuffix('_feed')}_source_pos"
     latest = materialize(last_per_key(repairs.dropna(subset=source), [source]).select(source, *feed.columns))
     latest, held = latest.toDF(*held.columns), materialize(held)
@@ -161,7 +163,9 @@ def _plan(warehouse: Warehouse, name: str, kind: str, raw: Feeds, waits: Column)
     with temporary_tables(spark) as store:
         for layer in LAYERS:
             fed = [table for table in layer if table.feed]
-            outcomes |= for_each(spark, fed, lambda table: Journal(warehouse, table, name).plan(kind, lambda: tried(table)))
+            outcomes |= for_each(
+                spark, fed, lambda table: Journal(warehouse, table, name).plan(kind, lambda: tried(table))
+            )
             incoming = incoming.with_stored(
                 {table: union_all([warehouse.table(table), sound_rows(outcomes[table])]) for table in fed}
             )

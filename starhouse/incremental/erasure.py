@@ -28,7 +28,8 @@ def erase_lapsed(warehouse: Warehouse, cutoff: date, run_name: str) -> dict[str,
     recent = warehouse.read(FACT_ORDERS).where(F.col("order_month") >= cutoff.replace(day=1))
     active = recent.where(F.col("order_date") >= cutoff).select("member_id").distinct()
     expired = warehouse.members.where(F.col("expiration_date") < cutoff).select("member_id")
-    journals = {table: Journal(warehouse, table, run_name) for table in (FACT_ORDERS, DIM_MEMBER_PREFERENCES, DIM_MEMBERS)}
+    tables = (FACT_ORDERS, DIM_MEMBER_PREFERENCES, DIM_MEMBERS)
+    journals = {table: Journal(warehouse, table, run_name) for table in tables}
     lapsed = journals[DIM_MEMBERS].plan("erasure", lambda: expired.join(active, "member_id", "left_anti"))
 
     def marked(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def land_csv_feed(warehouse: Warehouse, folder: str, feed: Feed, strict: bool =
     """
     with temporary_tables(warehouse.spark) as store:
         records = read_csv_feed(warehouse.spark, folder, feed, store)
-        malformed = warehouse.quarantine(f"malformed/{feed.name}", records.dropna(subset=RECORD_FAULT).drop(*feed.columns))
+        faulty = records.dropna(subset=RECORD_FAULT).drop(*feed.columns)
+        malformed = warehouse.quarantine(f"malformed/{feed.name}", faulty)
         if strict and (count := malformed.count()):
             raise ValueError(f"{feed.name} has {count} malformed records; see quarantine/malformed")
         values = (parse_text(name).alias(name) for name in feed.columns)

@@ -31,7 +31,8 @@ def net_line_amounts(star: Star) -> DataFrame:
     # A line's place is the number that lost more plus its place among those that lost as much. Both are
     # running totals, so even an order with a third of all lines is never sorted in one task.
     losers = shares.where("lost > 0").selectExpr("order_id", "-lost AS kept", "order_item_id")
-    ties = running_total(materialize(losers.groupBy("order_id", "kept").count()), "through", "count", "kept", ["order_id"])
+    ties = materialize(losers.groupBy("order_id", "kept").count())
+    ties = running_total(ties, "through", "count", "kept", ["order_id"])
     ties = ties.join(spare, "order_id").selectExpr("order_id", "kept", "wanted - through + count AS wanted")
     placed = number_rows(losers, "place", "order_item_id", ["order_id", "kept"]).join(ties, ["order_id", "kept"])
 

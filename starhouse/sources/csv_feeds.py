@@ -108,7 +108,8 @@ def _join_broken_lines(lines: DataFrame, odd_lines: DataFrame, width: int, store
     # A line that could do either, such as a lone quote, is told by counting from the last one that could not.
     opening_parity = F.last(F.expr("IF(opens AND closes, NULL, (n + int(NOT opens)) % 2)"), ignorenulls=True)
     nearby = Window.partitionBy(FILE_START, F.shiftright("n", ROW_BLOCK_BITS)).orderBy("n")
-    ends = ends.withColumn("opens", F.col("opens") & (F.col("n") % 2 == F.coalesce(opening_parity.over(nearby), F.lit(1))))
+    is_due = F.col("n") % 2 == F.coalesce(opening_parity.over(nearby), F.lit(1))
+    ends = ends.withColumn("opens", F.col("opens") & is_due)
     firsts = ends.where("opens").selectExpr(FILE_START, "n", f"{POSITION} AS first")
     lasts = ends.where("closes AND NOT opens").selectExpr(FILE_START, "n - 1 AS n", f"{POSITION} AS last")
     spans = firsts.join(lasts, [FILE_START, "n"]).where(f"last - first < {MAX_RECORD_LINES}")

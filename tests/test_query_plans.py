@@ -75,7 +75,7 @@ def test_popularity_shuffles_stored_lines_only_by_their_order(stored, as_if_huge
     steps = []
     monkeypatch.setattr(items, "materialize", lambda rows: steps.append(rows) or rows)
     items.monthly_popularity(stored)
-    exchanges = re.findall(r"Exchange hashpartitioning\((\w+).*\n.*?(HashAggregate|$)", final_plan(steps[0]), re.MULTILINE)
+    exchanges = re.findall(r"(?m)Exchange hashpartitioning\((\w+).*\n.*?(HashAggregate|$)", final_plan(steps[0]))
     assert [key for key, is_aggregated in exchanges if not is_aggregated] == ["order_id", "order_id"]
 
 

@@ -75,7 +75,12 @@ EXPECTED = {
         "Submitted|Delivered|2|0.666667|20|30",
         "Submitted|On Hold|1|0.333333|0|0",
     ],
-    plans.reconcile_revenue: ["published|5|42.00", "rejected|1|4.00", "repeated_key|1|99.00", "unknown_member_id|1|1.00"],
+    plans.reconcile_revenue: [
+        "published|5|42.00",
+        "rejected|1|4.00",
+        "repeated_key|1|99.00",
+        "unknown_member_id|1|1.00",
+    ],
     quality.orphan_key_repairs: ["fact_orders|member_id|m1 |1|M1|1"],
     quality.spelling_variants: [
         "member_feed|membership_type|ember|1|Ember|2",

@@ -64,10 +64,12 @@ def test_no_record_is_cut_short_or_split_in_two(spark, settings, tmp_path, line_
     }
     (tmp_path / "order_items.csv").write_text("\n".join(["OrderID,ItemName,Price", *30 * [*records]]), newline=line_end)
     expected = 30 * [
-        (None, None, None, read, text) if isinstance(read, str) else (*read, None, None) for text, read in records.items()
+        (None, None, None, read, text) if isinstance(read, str) else (*read, None, None)
+        for text, read in records.items()
     ]
     rows = read_csv_feed(spark, str(tmp_path), ORDER_ITEM_FEED).orderBy("feed_pos").collect()
-    assert [row[1:] for row in rows] == [tuple(text and text.replace("\n", line_end) for text in row) for row in expected]
+    as_written = [tuple(text and text.replace("\n", line_end) for text in row) for row in expected]
+    assert [row[1:] for row in rows] == as_written
 
 
 def test_a_feed_without_one_of_its_columns_is_refused(spark, tmp_path):
