@@ -22,7 +22,7 @@ CONTROL_STRINGS = (BEGIN, TURN_END, ROLE_START, ROLE_END.strip(), "[INST]", "[/I
 
 TRAINED_ROLE = "assistant"
 
-# A conversation's examples are cut in groups of this many, and the groups are dealt over the tasks.
+# A conversation with more examples is dealt over the tasks again, once for each group of this many.
 EXAMPLES_PER_GROUP = 16
 
 
@@ -57,8 +57,48 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False, train_turn_
     """
     turns = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    turns = turns.withColumns(
+        {
+            "place": F.row_number().over(order),
+            "is_last": F.lead(F.lit(1)).over(order).isNull(),
+            "is_long": F.count_if(F.col("role") == TRAINED_ROLE).over(whole) > EXAMPLES_PER_GROUP,
+        }
+    )
+    short, long = (
+        _in_groups(_transcripts(turns.where(F.col("is_long") == is_long), keep_unanswered, train_turn_end))
+        for is_long in (False, True)
+    )
+    examples = short.union(long.repartition("conv_id", "first")).select("*", F.posexplode("cuts").alias("place", "cut"))
+    return examples.selectExpr(
+        "conv_id",
+        "first + place AS example",
+        "first + place = examples - 1 AS is_last",
+        "left(whole, int(cut.end)) AS text",
+        "cut.loss_start",
+        "cut.loss_length",
+    )
+
+
+def read_turns(text: Column) -> Column:
+    """The turns of an example, as an array of ``role`` and ``text``."""
+
+    def read(turn: Column) -> Column:
+        parts = F.split(F.substr(turn, F.lit(len(ROLE_START) + 1)), re.escape(ROLE_END), 2)
+        return F.struct(unescape(parts[0]).alias("role"), unescape(parts[1]).alias("text"))
+
+    turns = F.split(F.substr(text, F.lit(len(BEGIN) + 1)), re.escape(TURN_END))
+    return F.transform(F.array_remove(turns, ""), read)
+
+
+def trained_text() -> Column:
+    """What an example has under its loss, unescaped."""
+    return unescape(F.substr("text", (F.col("loss_start") + 1).cast("int"), F.col("loss_length").cast("int")))
+
+
+def _transcripts(turns: DataFrame, keep_unanswered: bool, train_turn_end: bool) -> DataFrame:
+    """Each conversation written out once as ``whole``, with the ``cuts`` at which its examples end."""
     header = F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END))
-    turns = turns.withColumns({"place": F.row_number().over(order), "is_last": F.lead(F.lit(1)).over(order).isNull()})
     turns = turns.select(
         "conv_id",
         "place",
@@ -79,36 +119,11 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False, train_turn_
     conversations = turns.groupBy("conv_id").agg(
         F.concat(F.lit(BEGIN), written).alias("whole"), F.sort_array(F.collect_list("cut")).alias("cuts")
     )
-    return _cut_examples(conversations.where("size(cuts) > 0"))
-
-
-def read_turns(text: Column) -> Column:
-    """The turns of an example, as an array of ``role`` and ``text``."""
-
-    def read(turn: Column) -> Column:
-        parts = F.split(F.substr(turn, F.lit(len(ROLE_START) + 1)), re.escape(ROLE_END), 2)
-        return F.struct(unescape(parts[0]).alias("role"), unescape(parts[1]).alias("text"))
-
-    turns = F.split(F.substr(text, F.lit(len(BEGIN) + 1)), re.escape(TURN_END))
-    return F.transform(F.array_remove(turns, ""), read)
+    return conversations.where("size(cuts) > 0")
 
 
-def trained_text() -> Column:
-    """What an example has under its loss, unescaped."""
-    return unescape(F.substr("text", (F.col("loss_start") + 1).cast("int"), F.col("loss_length").cast("int")))
-
-
-def _cut_examples(conversations: DataFrame) -> DataFrame:
+def _in_groups(conversations: DataFrame) -> DataFrame:
     firsts = F.explode(F.sequence(F.lit(0), F.size("cuts") - 1, F.lit(EXAMPLES_PER_GROUP)))
-    groups = conversations.withColumn("first", firsts).withColumns(
+    return conversations.withColumn("first", firsts).withColumns(
         {"examples": F.size("cuts"), "cuts": F.slice("cuts", F.col("first") + 1, EXAMPLES_PER_GROUP)}
     )
-    examples = groups.repartition("conv_id", "first").select("*", F.posexplode("cuts").alias("place", "cut"))
-    return examples.selectExpr(
-        "conv_id",
-        "first + place AS example",
-        "first + place = examples - 1 AS is_last",
-        "left(whole, int(cut.end)) AS text",
-        "cut.loss_start",
-        "cut.loss_length",
-    )
