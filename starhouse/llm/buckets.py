@@ -1,9 +1,9 @@
 """Turn the buckets of a locality-sensitive hash into verified groups of texts, in DataFrame operations.
 
-The groups are those that testing every pair of every bucket would give, but those pairs are not made:
+No link between two texts of a bucket is missed, but their pairs are not made:
 
 1. Each text is tested against one central text of its bucket. That joins a group of near copies of
-   any size with one test per member.
+   any size with one test per member. From here on, the buckets around one centre count as one.
 2. Only the texts left outside their bucket's largest group are then tested, against the members of
    other groups. While they are few, that is a fixed number of tests per member. It takes no more than
    each text's difference from the centre, since two texts differ by just what those differences do.
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.shingles import shingle_set
 from starhouse.llm.union_find import find_roots, follow_roots
-from starhouse.operators.lookup import FIELD_BYTES, lookup, table_bytes
+from starhouse.operators.lookup import FIELD_BYTES, broadcast_if_small, lookup, table_bytes
 from starhouse.sources.scratch import Store
 
 # These two decide how the work is done and never change the groups.
-FEW_OUTSIDERS = 256
-SLICE_MEMBERS = 256
+FEW_OUTSIDERS = 4096
+SLICE_MEMBERS = 512
+
+# A set of shingles is summed up in 2 ** 3 words of 64 bits.
+_WORD_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -58,36 +61,39 @@ def verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarity
         members: The result of ``shared_buckets``.
         texts: A stored table with the ``text`` of each ``node`` of the members.
     """
-    # A bound on the tables below that have a few numbers per node or per bucket.
-    size = 2 * FIELD_BYTES * members.count()
-    centred = store(_with_centres(members, size))
-    differences = store(_differences(centred.select("node", "centre").distinct(), texts, similarity))
+    # A bound on the tables below that have a few numbers per node.
+    size = 4 * FIELD_BYTES * texts.count()
+    differences = store(_differences(_pairs_with_centres(members), texts, similarity))
     close = differences.where(F.size("difference") <= similarity.most_differing(F.col("size") + F.col("centre_size")))
     roots = find_roots(_confirmed(close.selectExpr("node AS a", "centre AS b"), texts, similarity), store)
-    roots = follow_roots(texts.selectExpr("node", "node AS root"), roots, size)
+    roots = store(follow_roots(texts.selectExpr("node", "node AS root"), roots, size))
 
-    unsettled = _unsettled_members(store(centred.join(roots, "node")), size, store)
+    unsettled = _unsettled_members(differences.selectExpr("centre AS bucket", "node").join(roots, "node"), size, store)
     most_outsiders = unsettled.agg(F.max("outsiders")).first()[0]
     if most_outsiders is None:
         return roots
-    sets = differences.select("node", "centre", F.struct("size", "difference").alias("payload"))
-    pairs = _pairs_with_outsiders(unsettled.where(F.col("outsiders") <= FEW_OUTSIDERS).join(sets, ["node", "centre"]))
+    payload = F.struct("size", "difference", _bit_set("difference").alias("bits")).alias("payload")
+    found = differences.withColumnRenamed("centre", "bucket").join(broadcast_if_small(unsettled), ["node", "bucket"])
+    unsettled = store(found.select(*unsettled.columns, payload))
+    pairs = _pairs_with_outsiders(unsettled.where(F.col("outsiders") <= FEW_OUTSIDERS))
     if most_outsiders > FEW_OUTSIDERS:
         crowded = unsettled.where(F.col("outsiders") > FEW_OUTSIDERS)
-        pairs = pairs.unionByName(_pairs_by_rare_shingles(crowded, texts, sets, similarity, store))
-
-    one, other = F.col("payload_a.difference"), F.col("payload_b.difference")
-    differing = F.size(one) + F.size(other) - 2 * F.size(F.array_intersect(one, other))
-    close = pairs.where(differing <= similarity.most_differing(F.expr("payload_a.size + payload_b.size")))
+        pairs = pairs.unionByName(_pairs_by_rare_shingles(crowded, texts, similarity, store))
+    close = pairs.where(_are_close(similarity))
     unions = _confirmed(close.select("a", "b", "root_a", "root_b"), texts, similarity).select("root_a", "root_b")
     return follow_roots(roots, find_roots(unions, store), size)
 
 
-def _with_centres(members: DataFrame, size: int) -> DataFrame:
-    """The members beside their bucket's centre: the one with the most shared buckets, usually the others' original."""
-    ranked = members.withColumn("reach", F.count("*").over(Window.partitionBy("node")))
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("centre"))
-    return lookup(members, centres, ["bucket"], "node", size).where("node <> centre")
+def _pairs_with_centres(members: DataFrame) -> DataFrame:
+    """A bucket's centre is the member with the most shared buckets, which is usually the original of the others."""
+    own = Window.partitionBy("node")
+    rank = F.shiftleft(F.count("*").over(own), 52) + F.shiftrightunsigned(F.bit_xor("bucket").over(own), 12)
+    # Members with the very same buckets would all do; any fixed order picks the same one in each.
+    rank = rank.bitwiseXOR(F.shiftrightunsigned(F.xxhash64("node"), 44))
+    centres = members.withColumn("rank", rank).groupBy("bucket").agg(F.max_by("node", "rank").alias("centre"))
+    # A bucket has at least two members.
+    pairs = lookup(members, centres, ["bucket"], "node", FIELD_BYTES * members.count()).where("node <> centre")
+    return pairs.select("node", "centre").distinct()
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame, one: str, other: str) -> DataFrame:
@@ -109,6 +115,24 @@ def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     )
 
 
+def _bit_set(shingles: str) -> Column:
+    words = (f"filter({shingles}, s -> shiftrightunsigned(s, {64 - _WORD_BITS}) = {n})" for n in range(1 << _WORD_BITS))
+    return F.array([F.expr(f"aggregate({word}, 0L, (bits, s) -> bits | shiftleft(1L, int(s & 63)))") for word in words])
+
+
+def _could_be_close(similarity: Similarity) -> Column:
+    """Every bit in which a pair's bit sets differ stands for a differing shingle, which rules most out cheaply."""
+    at_least = " + ".join(f"bit_count(payload_a.bits[{n}] ^ payload_b.bits[{n}])" for n in range(1 << _WORD_BITS))
+    return F.expr(at_least) <= similarity.most_differing(F.expr("payload_a.size + payload_b.size"))
+
+
+def _are_close(similarity: Similarity) -> Column:
+    sets = F.col("payload_a.difference"), F.col("payload_b.difference")
+    differing = sum(map(F.size, sets)) - 2 * F.size(F.array_intersect(*sets))
+    allowed = similarity.most_differing(F.expr("payload_a.size + payload_b.size"))
+    return _could_be_close(similarity) & (differing <= allowed)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     if similarity.confirm is None:
         return pairs
@@ -128,30 +152,41 @@ def _unsettled_members(members: DataFrame, size: int, store: Store) -> DataFrame
 
 
 def _pairs_with_outsiders(members: DataFrame) -> DataFrame:
-    """A large bucket is cut into slices, each of which meets the outsiders in a task of its own."""
+    """A large bucket is cut into slices, each of which meets the outsiders in a task of its own.
+
+    Members that are marked ``is_late`` need not meet each other, and so have slices apart from the rest.
+    """
     slices, carried = F.ceil(F.col("members") / SLICE_MEMBERS), ["node", "root", "payload"]
-    outsiders = members.where("root <> main_root").select("bucket", F.explode(F.sequence(F.lit(0), slices - 1)), *carried)
-    sliced = members.select("bucket", F.pmod(F.xxhash64("node"), slices), *carried, "main_root")
+    own, met = F.pmod(F.xxhash64("node"), slices), slices
+    if "is_late" in members.columns:
+        late = F.col("is_late").cast("int")
+        own, met = own + late * slices, (2 - late) * slices
+    outsiders = members.where("root <> main_root").select("bucket", F.explode(F.sequence(F.lit(0), met - 1)), *carried)
+    sliced = members.select("bucket", own, *carried, "main_root")
     pairs = outsiders.toDF("bucket", "slice", "a", "root_a", "payload_a").join(
         sliced.toDF("bucket", "slice", "b", "root_b", "payload_b", "main_root"), ["bucket", "slice"]
     )
     return pairs.where("root_b = main_root OR root_a < root_b").drop("bucket", "slice", "main_root")
 
 
-def _pairs_by_rare_shingles(
-    members: DataFrame, texts: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
+def _pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Like ``_pairs_with_outsiders``, in smaller buckets: one for each of the members' rarest shingles."""
-    own = texts.join(members, "node", "left_semi").withColumn("set", shingle_set(F.col("text"), similarity.shingle_chars))
+    own = texts.join(members, "node", "left_semi")
+    own = own.withColumn("set", shingle_set(F.col("text"), similarity.shingle_chars))
     shingles = store(own.withColumn("size", F.size("set")).selectExpr("node", "size", "explode_outer(set) AS shingle"))
     counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "node")
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
     rarest = counted.withColumn("place", place).where(F.col("place") <= similarity.most_unshared(F.col("size")) + 1)
+    # All shingles before a pair's first shared one differ, so in one of the two it comes within half the allowance.
+    rarest = rarest.withColumn("is_late", 2 * (F.col("place") - 1) > similarity.most_differing(2 * F.col("size")))
     cells = members.join(rarest.where("count > 1"), "node")
-    cells = store(cells.selectExpr("xxhash64(bucket, shingle) AS bucket", "node", "root", "centre AS payload"))
+    summary = "struct(bucket AS centre, payload.size, payload.bits) AS payload"
+    cells = store(cells.selectExpr(summary, "xxhash64(bucket, shingle) AS bucket", "node", "root", "is_late"))
 
     pairs = _pairs_with_outsiders(_unsettled_members(cells, table_bytes(cells), store))
-    pairs = store(pairs.groupBy("a", "b", "root_a", "root_b").agg(F.min("payload_a").alias("centre")))
+    pairs = pairs.where(_could_be_close(similarity))
+    pairs = store(pairs.groupBy("a", "b", "root_a", "root_b").agg(F.min("payload_a.centre").alias("centre")))
+    sets = members.select("node", "bucket", "payload")
     for own, partner in ("a", "b"), ("b", "a"):
         pairs = lookup(pairs, sets.toDF(own, "centre", f"payload_{own}"), [own, "centre"], partner)
     return pairs.drop("centre")

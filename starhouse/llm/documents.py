@@ -24,6 +24,8 @@ def join_decisions(documents: DataFrame, decisions: DataFrame, how: str) -> Data
     The documents' own columns travel in the struct ``row``, where no name can clash. ``is_repeat`` is
     true for all but one of the rows that agree in both id and text.
     """
-    rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
+    # With the very same key type on both sides, the window and the join share one shuffle.
+    key = document_key().cast(decisions.schema["document"].dataType)
+    rows = documents.select(key.alias("document"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return rows.withColumn("is_repeat", place > 1).join(decisions, "document", how)

@@ -10,13 +10,15 @@ from starhouse.llm.buckets import Similarity, shared_buckets, verified_groups
 from starhouse.llm.documents import WHITE_SPACE, document_key, join_decisions, text_or_empty
 from starhouse.llm.shingles import fixed_width, shingle_at, shingle_starts
 from starhouse.llm.steps import stored_steps
-from starhouse.operators.lookup import broadcast_if_small
+from starhouse.operators.lookup import FIELD_BYTES, broadcast_if_small
 from starhouse.sources.scratch import materialize
 
 # The shingles are dealt by hash into parts, and each part supplies this many bands. As in one-permutation
 # hashing (Li, Owen and Zhang, 2012), a shingle then competes for a few minima and not for all of them.
 _BANDS_PER_PART = 2
 
+_COUNTS = ("n_lines", "n_removed")
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -73,7 +75,7 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
         later = store(candidates.select("node").join(firsts, "node", "left_anti"))
         kept = lines.join(broadcast_if_small(later), "node", "left_anti")
         kept = materialize(kept.groupBy("document").agg(F.collect_list("line_number").alias("kept")))
-    return _rewrite(documents.drop("n_lines", "n_removed"), kept)
+    return _rewrite(documents.drop(*_COUNTS), kept)
 
 
 def _content(line: Column) -> Column:
@@ -98,25 +100,28 @@ def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Give each line a number, ``node``, and its ``buckets``, one for each band of its MinHash signature.
 
     Shingles exist only inside one generated loop: the lines are already partitioned by their digest, so
-    the aggregates need no shuffle.
+    the aggregate needs no shuffle. A part that gets none of a short line's shingles has null buckets.
     """
     encoded = lines.select("high", "low", "document.*", "line_number", fixed_width(F.col("line")).alias("chars"))
-    keys, chars, parts = encoded.columns[:-1], F.col("chars"), -(-matching.bands // _BANDS_PER_PART)
-    shingles = encoded.withColumn("start", F.explode_outer(shingle_starts(chars, matching.shingle_chars)))
-    shingles = shingles.select(*keys, shingle_at(chars, F.col("start"), matching.shingle_chars).alias("shingle"))
-    part = F.col("shingle").bitwiseAND(0xFFFF).cast("int") % parts
-
-    def band(number: int) -> Column:
-        minima = (F.min(F.col("shingle").bitwiseXOR(mask)) for mask in _masks(matching)[number::_BANDS_PER_PART])
-        return F.xxhash64(F.lit(number), *minima).alias(f"band_{number}")
-
-    numbers = range(_BANDS_PER_PART)
-    by_part = shingles.groupBy(*keys, part.alias("part")).agg(*map(band, numbers))
-    bands = [F.expr(f"max(IF(part = {part}, band_{number}, NULL))") for part in range(parts) for number in numbers]
-    signed = by_part.groupBy(keys).agg(*(value.alias(f"bucket_{place}") for place, value in enumerate(bands)))
-    signed = signed.withColumn("buckets", F.array(signed.columns[len(keys) :]))
+    chars, parts = F.col("chars"), -(-matching.bands // _BANDS_PER_PART)
+    shingles = (
+        encoded.withColumn("start", F.explode_outer(shingle_starts(chars, matching.shingle_chars)))
+        .withColumn("shingle", shingle_at(chars, F.col("start"), matching.shingle_chars))
+        .withColumn("part", F.expr(f"int(shingle & 65535) % {parts}"))
+    )
+
+    def bucket(band: int) -> Column:
+        part, turn = divmod(band, _BANDS_PER_PART)
+        masks = _masks(matching)[turn::_BANDS_PER_PART]
+        minima = [F.expr(f"min(shingle ^ {mask}L) FILTER (WHERE part = {part})") for mask in masks]
+        return F.when(minima[0].isNotNull(), F.xxhash64(F.lit(band), *minima))
+
+    # Where a line stands rides on its first shingle alone, which keeps the key that is looked up for each one short.
+    origin = [F.expr(f"max({name}) FILTER (WHERE start = 1) AS {name}") for name in encoded.columns[2:-1]]
+    buckets = F.array([bucket(band) for band in range(matching.bands)]).alias("buckets")
+    signed = shingles.groupBy("high", "low").agg(*origin, buckets)
     document = F.struct(*lines.schema["document"].dataType.names).alias("document")
-    return signed.select(F.monotonically_increasing_id().alias("node"), "high", "low", document, "line_number", "buckets")
+    return signed.select(F.monotonically_increasing_id().alias("node"), document, "line_number", "buckets")
 
 
 def _masks(matching: LineMatching) -> list[int]:
@@ -127,8 +132,13 @@ def _masks(matching: LineMatching) -> list[int]:
 
 def _texts_of(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """Read the few lines that need verifying from the corpus again, which is cheaper than storing all of them."""
-    found = _lines(documents).join(broadcast_if_small(candidates.select("high", "low", "node")), ["high", "low"])
-    return found.groupBy("node").agg(F.first("line").alias("text"))
+    wanted = candidates.groupBy("document").agg(F.collect_list(F.struct("node", "line_number")).alias("wanted"))
+    wanted = broadcast_if_small(wanted, size=5 * FIELD_BYTES * candidates.count())
+    rows = documents.select(document_key().alias("document"), "text").join(wanted, "document")
+    rows = rows.select("wanted", F.explode_outer(F.array(F.split(text_or_empty(), "\n"))).alias("lines"))
+    found = rows.selectExpr("inline_outer(transform(wanted, w -> struct(w.node AS node, lines[w.line_number] line)))")
+    # Wholly repeated rows bring their lines more than once.
+    return found.select("node", _content(F.col("line")).alias("text")).distinct()
 
 
 def _rewrite(documents: DataFrame, kept: DataFrame) -> DataFrame:
@@ -138,5 +148,6 @@ def _rewrite(documents: DataFrame, kept: DataFrame) -> DataFrame:
     rows = rows.withColumn("kept", F.sort_array(F.concat(own, blank)))
     text = F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "kept"))
-    rewritten = rows.select(F.col("row").withField("text", text), n_lines, n_lines - n_kept)
-    return rewritten.toDF("row", "n_lines", "n_removed").select("row.*", "n_lines", "n_removed")
+    rewritten = F.struct(F.col("row").withField("text", text), n_lines, n_lines - n_kept)
+    # Spark would copy these expressions into a caller's filter, but it pushes none through a generator.
+    return rows.select(F.inline_outer(F.array(rewritten))).toDF("row", *_COUNTS).select("row.*", *_COUNTS)

@@ -66,11 +66,13 @@ def test_lines_from_one_template_are_not_all_paired(table, monkeypatch):
     assert result.where("n_removed > 0").isEmpty() and sum(pairs) < 10_000
 
 
-def test_odd_documents_keep_their_rows_and_columns(odd_documents):
-    result = dedup_lines(odd_documents)
+def test_odd_documents_keep_their_rows_and_columns(table, odd_documents):
+    endless = table([(7, "Again and again\n" * 100_000)])
+    result = dedup_lines(odd_documents.unionByName(endless, allowMissingColumns=True))
     assert result.columns == [*odd_documents.columns, "n_lines", "n_removed"]
     expected = [(n, text, 0 if text is None else text.count("\n") + 1, 0) for n, text, *_ in set(ODD_DOCUMENTS)]
-    assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed").collect(), [*expected, (5, "", 1, 1)])
+    expected += [(5, "", 1, 1), (7, "Again and again\n", 100_001, 99_999)]
+    assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed").collect(), expected)
 
 
 def test_a_senseless_threshold_is_refused():
