@@ -11,9 +11,14 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
 def split_record(text: Column) -> Column:
     """The unquoted fields of a record; null if it is badly quoted."""
+    return F.transform(quoted_fields(text), unquote)
+
+
+def quoted_fields(text: Column) -> Column:
+    """The same fields as they were written."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, F.transform(fields, _unquote))
+    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, fields)
 
 
 def opens_field(line: Column) -> Column:
@@ -26,6 +31,7 @@ def closes_field(line: Column) -> Column:
     return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of a field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -210,6 +210,8 @@ LAYERS = (
     (FACT_ORDER_ITEMS, FACT_ORDER_STATUS),
 )
 TABLES = tuple(table for layer in LAYERS for table in layer)
+FACTS = (FACT_ORDERS, FACT_ORDER_ITEMS, FACT_ORDER_STATUS)
+DIMENSIONS = tuple(table for table in TABLES if table not in FACTS)
 
 # The column by which each fact's money is reconciled.
 AMOUNTS = {FACT_ORDERS: "total", FACT_ORDER_ITEMS: "price"}

@@ -115,10 +115,20 @@ def fact_orders(order_feed: DataFrame) -> DataFrame:
 def fact_order_items(order_item_feed: DataFrame, items: DataFrame) -> DataFrame:
     """One row per unit sold, numbered in feed order. ``items`` is a stored table with every name of the feed."""
     accepted = accepted_rows(order_item_feed, feeds.ORDER_ITEM_FEED)
-    lines = with_attributes(number_rows(accepted, "order_item_id", POSITION), items, "item_name", keys_from=accepted)
+    lines = with_item_ids(numbered_lines(order_item_feed), items, names_from=accepted)
     return lines.select(*tables.FACT_ORDER_ITEMS.columns, POSITION)
 
 
+def numbered_lines(order_item_feed: DataFrame) -> DataFrame:
+    """The same rows with their ``item_name`` still in place of an id."""
+    return number_rows(accepted_rows(order_item_feed, feeds.ORDER_ITEM_FEED), "order_item_id", POSITION)
+
+
+def with_item_ids(lines: DataFrame, items: DataFrame, names_from: DataFrame) -> DataFrame:
+    """Replace the lines' names by ids. Only lines whose name is rare in ``names_from`` may need a shuffle."""
+    return with_attributes(lines, items, "item_name", keys_from=names_from).drop("item_name")
+
+
 def fact_order_status(order_status_feed: DataFrame) -> DataFrame:
     """Every complete status change, repeats and unfamiliar statuses included, numbered in feed order."""
     changes = accepted_rows(order_status_feed, feeds.ORDER_STATUS_FEED)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import for_each
-from starhouse.functions.csv_text import closes_field, opens_field, split_record
+from starhouse.functions.csv_text import closes_field, opens_field, quoted_fields, unquote
 from starhouse.model.feeds import FEEDS, POSITION, RECORD_FAULT, RECORD_TEXT, Feed
 from starhouse.operators.lookup import broadcast_if_small
 from starhouse.operators.running import ROW_BLOCK_BITS, number_rows
@@ -91,10 +91,10 @@ def _parse(records: DataFrame, width: int) -> DataFrame:
 
     Only a text that cannot be put together again from those columns is also kept whole, as ``kept_text``.
     """
-    fields = split_record(F.expr(_without_return("text")))
+    fields = quoted_fields(F.expr(_without_return("text")))
     return records.withColumn("fields", fields).withColumns(
         {
-            **{f"_{place}": F.get("fields", place) for place in range(width)},
+            **{f"_{place}": unquote(F.get("fields", place)) for place in range(width)},
             "width": F.array_size("fields"),
             "kept_text": F.expr(f"IF(contains(text, '\"') OR size(fields) > {width}, text, NULL)"),
         }

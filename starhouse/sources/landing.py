@@ -24,17 +24,18 @@ def land(
     Args:
         file_columns: Further columns in terms of ``file_path``, which are computed once per split.
     """
-    location = [F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_block_start").alias("_split")]
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    location = [path.alias(FILE_PATH), start.alias("_start"), F.xxhash64(path, start).alias("_split")]
     landed = store(scan.select(*columns, *location, F.monotonically_increasing_id().alias("_row")))
     # One row per input split: no more than Spark has already listed in order to plan the scan.
-    splits = landed.groupBy(FILE_PATH, "_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    splits = landed.groupBy(FILE_PATH, "_start", "_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
     files_in_order = [_natural_order(FILE_PATH), FILE_PATH]
-    splits = splits.withColumn("rows_so_far", F.sum("rows").over(Window.orderBy(*files_in_order, "_split")))
+    splits = splits.withColumn("rows_so_far", F.sum("rows").over(Window.orderBy(*files_in_order, "_start")))
     file_start = F.min(F.expr("rows_so_far - rows + 1")).over(Window.partitionBy(FILE_PATH)).alias(FILE_START)
     shift = F.expr("rows_so_far - last AS _shift")
-    shifts = store(splits.select(FILE_PATH, "_split", shift, file_start, *file_columns))
-    positioned = landed.join(shifts, [FILE_PATH, "_split"]).withColumn(POSITION, F.expr("_row + _shift"))
-    return positioned.drop(FILE_PATH, "_split", "_row", "_shift")
+    shifts = store(splits.select("_split", shift, file_start, *file_columns))
+    positioned = landed.join(shifts, "_split").withColumn(POSITION, F.expr("_row + _shift"))
+    return positioned.drop(FILE_PATH, "_start", "_split", "_row", "_shift")
 
 
 def _natural_order(name: str) -> Column:
