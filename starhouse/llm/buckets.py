@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.shingles import shingle_set
+from starhouse.llm.shingles import all_shingles
 from starhouse.llm.union_find import find_roots, follow_roots
 from starhouse.operators.lookup import FIELD_BYTES, broadcast_if_small, lookup, table_bytes
 from starhouse.sources.scratch import Store
@@ -72,9 +72,7 @@ def verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarity
     most_outsiders = unsettled.agg(F.max("outsiders")).first()[0]
     if most_outsiders is None:
         return roots
-    payload = F.struct("size", "difference", _bit_set("difference").alias("bits")).alias("payload")
-    found = differences.withColumnRenamed("centre", "bucket").join(broadcast_if_small(unsettled), ["node", "bucket"])
-    unsettled = store(found.select(*unsettled.columns, payload))
+    unsettled = _with_payloads(unsettled, differences, store)
     pairs = _pairs_with_outsiders(unsettled.where(F.col("outsiders") <= FEW_OUTSIDERS))
     if most_outsiders > FEW_OUTSIDERS:
         crowded = unsettled.where(F.col("outsiders") > FEW_OUTSIDERS)
@@ -104,20 +102,28 @@ def _with_texts(pairs: DataFrame, texts: DataFrame, one: str, other: str) -> Dat
 
 def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The sizes of each text's and its centre's shingle sets, and the shingles that only one of them has."""
-    own, central = (shingle_set(F.col(name), similarity.shingle_chars) for name in ("text_node", "text_centre"))
-    sets = _with_texts(pairs, texts, "centre", "node").withColumns({"own": own, "central": central})
-    return sets.selectExpr(
+    own, central = (all_shingles(F.col(name), similarity.shingle_chars) for name in ("text_node", "text_centre"))
+    sets = _with_texts(pairs, texts, "centre", "node").withColumns({"own": F.array_distinct(own), "central": central})
+    sides = sets.withColumns({"extra": F.array_except("own", "central"), "lacking": F.array_except("central", "own")})
+    return sides.selectExpr(
         "node",
         "centre",
         "size(own) AS size",
-        "size(central) AS centre_size",
-        "concat(array_except(own, central), array_except(central, own)) AS difference",
+        "size(own) - size(extra) + size(lacking) AS centre_size",
+        "concat(extra, lacking) AS difference",
     )
 
 
-def _bit_set(shingles: str) -> Column:
-    words = (f"filter({shingles}, s -> shiftrightunsigned(s, {64 - _WORD_BITS}) = {n})" for n in range(1 << _WORD_BITS))
-    return F.array([F.expr(f"aggregate({word}, 0L, (bits, s) -> bits | shiftleft(1L, int(s & 63)))") for word in words])
+def _with_payloads(members: DataFrame, differences: DataFrame, store: Store) -> DataFrame:
+    """Add what testing a member takes: its set's ``size``, its ``difference``, and a bit set of that, ``bits``."""
+    keys = ["node", "bucket"]
+    found = differences.withColumnRenamed("centre", "bucket").join(broadcast_if_small(members), keys)
+    bit, word = "shiftleft(1L, int(shingle & 63))", f"shiftrightunsigned(shingle, {64 - _WORD_BITS})"
+    words = [F.expr(f"bit_or(IF({word} = {number}, {bit}, 0))") for number in range(1 << _WORD_BITS)]
+    shingles = found.select(*keys, F.explode_outer("difference").alias("shingle"))
+    bits = shingles.groupBy(keys).agg(F.array(words).alias("bits"))
+    described = found.join(broadcast_if_small(bits, size=len(words) * FIELD_BYTES * members.count()), keys)
+    return store(described.select(*members.columns, F.struct("size", "difference", "bits").alias("payload")))
 
 
 def _could_be_close(similarity: Similarity) -> Column:
@@ -172,7 +178,7 @@ def _pairs_with_outsiders(members: DataFrame) -> DataFrame:
 def _pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Like ``_pairs_with_outsiders``, in smaller buckets: one for each of the members' rarest shingles."""
     own = texts.join(members, "node", "left_semi")
-    own = own.withColumn("set", shingle_set(F.col("text"), similarity.shingle_chars))
+    own = own.withColumn("set", F.array_distinct(all_shingles(F.col("text"), similarity.shingle_chars)))
     shingles = store(own.withColumn("size", F.size("set")).selectExpr("node", "size", "explode_outer(set) AS shingle"))
     counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "node")
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))

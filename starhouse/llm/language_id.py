@@ -35,7 +35,7 @@ SLOT_BITS = 21
 _LEAST_RATE = 1e-6
 _FOREIGN_RATIO = 4
 
-_TRAINING_CHARS = 1 << 20
+_TRAINING_CHARS = 1 << 19
 _PREDICTION_CHARS = 1 << 15
 _ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)

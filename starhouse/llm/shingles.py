@@ -26,11 +26,11 @@ def shingle_at(chars: Column, start: Column, length: int) -> Column:
     return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * length))
 
 
-def shingle_set(text: Column, length: int) -> Column:
-    """The array of a text's distinct shingles."""
+def all_shingles(text: Column, length: int) -> Column:
+    """The array of a text's shingles, repeats included."""
 
     def shingles_of(chars: Column) -> Column:
         return F.transform(shingle_starts(chars, length), lambda start: shingle_at(chars, start, length))
 
     # Passing the encoded text as an argument keeps Spark from copying it for every shingle.
-    return F.array_distinct(F.transform(F.array(fixed_width(text)), shingles_of)[0])
+    return F.transform(F.array(fixed_width(text)), shingles_of)[0]
