@@ -53,6 +53,23 @@ def test_refresh_deliver_and_report(spark, warehouse, small_chain_csv, tmp_path,
     assert "112.02" in capsys.readouterr().out
 
 
+def test_land_extend_and_erase(spark, warehouse, tmp_path):
+    run("refresh", small_chain.write_parquet(tmp_path / "feeds"), warehouse.root, "--feed-format", "parquet")
+    run("derive", "order_timings", warehouse.root)
+    # The second line is deliberately corrupted.
+    later = small_chain.write_csv(tmp_path / "later", order="O7,M1,S1,,01/10/2023,7,7\nO8,M1,S1,,01/10/2023,7,7,50")
+    with pytest.raises(ValueError, match="1 malformed"):
+        run("land", "order_feed", later, warehouse.root, "--strict")
+    assert not Path(warehouse.path("feeds")).exists()
+    run("land", "order_feed", later, warehouse.root)
+    options = ["--feed-format", "parquet", "--only", "order_feed", "--delivery", "october"]
+    run("extend", warehouse.path("feeds"), warehouse.root, *options)
+    run("erase", warehouse.root, "--cutoff", "2024-02-01", "--run", "yearly")
+    run("infer", warehouse.root, "--run", "nightly")
+    assert spark.read.parquet(warehouse.path("order_timings")).count() == warehouse.orders.count() == 6
+    assert warehouse.members.count() == 1
+
+
 def test_a_refused_refresh_fails_with_its_counts(spark, warehouse, tmp_path, caplog):
     feed_dir = small_chain.write_parquet(tmp_path / "feeds", preferences="M9,No Ice")
     assert main(["refresh", feed_dir, warehouse.root, "--strict", "--feed-format", "parquet"]) == 1
