@@ -10,6 +10,7 @@ queries, and returns k rows per query.
 """
 
 from functools import cache
+from itertools import pairwise, starmap
 from math import ceil
 
 import numpy as np
@@ -31,6 +32,7 @@ BLOCK_QUERIES = 512
 FIRST_CANDIDATES = 8
 _MARGIN = 3
 
+_PLACE_MASK = (1 << 28) - 1
 _VECTORS_PER_PRODUCT = 1024
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -73,7 +75,8 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     ship_library(index.sparkSession)
     queries = queries.distinct()
-    shards, blocks = (max(1, ceil(rows.count() / size)) for rows, size in ((index, SHARD_VECTORS), (queries, BLOCK_QUERIES)))
+    shards = max(1, ceil(index.count() / SHARD_VECTORS))
+    blocks = max(1, ceil(queries.count() / BLOCK_QUERIES))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         rows = rows.withColumns({"dimension": F.size("embedding"), own: F.pmod(F.hash("vec_id"), F.lit(own_count))})
@@ -102,10 +105,10 @@ class InvertedFiles:
     def __init__(self, pivots: np.ndarray):
         self.size = len(pivots)
         postings = np.argsort(pivots.ravel(), kind="stable")
-        ends = np.cumsum(np.bincount(pivots.ravel(), minlength=PIVOTS))
-        self.vectors = np.split(postings // NEAREST_PIVOTS, ends)
-        self.positions = np.split((postings % NEAREST_PIVOTS).astype(np.int16), ends)
-        self.lengths = np.diff(ends, prepend=0)
+        self.vectors = postings // NEAREST_PIVOTS
+        self.leads = (NEAREST_PIVOTS - postings % NEAREST_PIVOTS).astype(np.int16)
+        self.lengths = np.bincount(pivots.ravel(), minlength=PIVOTS)
+        self.files = list(starmap(slice, pairwise([0, *np.cumsum(self.lengths).tolist()])))
 
     def footrule(self, order: np.ndarray) -> np.ndarray:
         """Every vector's distance from a query's order: the sum over all pivots of the difference in position.
@@ -113,35 +116,43 @@ class InvertedFiles:
         A pivot that an order lacks stands just behind its end. Each shared pivot therefore takes twice its
         lead on that place, in the order where it comes later, off the distance of two disjoint orders.
         """
-        pivots = order.tolist()
-        own_positions = np.repeat(np.arange(NEAREST_PIVOTS, dtype=np.int16), self.lengths[order])
-        later = np.maximum(np.concatenate([self.positions[pivot] for pivot in pivots]), own_positions)
-        vectors = np.concatenate([self.vectors[pivot] for pivot in pivots])
-        return NEAREST_PIVOTS * (NEAREST_PIVOTS + 1) - 2 * np.bincount(vectors, NEAREST_PIVOTS - later, self.size)
+        files = [self.files[pivot] for pivot in order.tolist()]
+        own_leads = np.repeat(np.arange(NEAREST_PIVOTS, 0, -1, dtype=np.int16), self.lengths[order])
+        leads = np.minimum(np.concatenate([self.leads[file] for file in files]), own_leads)
+        totals = np.zeros(self.size, np.int16)
+        np.add.at(totals, np.concatenate([self.vectors[file] for file in files]), leads)
+        return NEAREST_PIVOTS * (NEAREST_PIVOTS + 1) - 2 * totals
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"].combine_chunks())
     files = InvertedFiles(_matrix(shard["pivots"].combine_chunks(), np.int16))
-    norms, cosines = np.linalg.norm(vectors, axis=1), _cosine_by_footrule(vectors.shape[1])
+    lengths, cosines = np.linalg.norm(vectors, axis=1), _cosine_by_footrule(vectors.shape[1])
 
     found = []
     columns = (_matrix(queries["embedding"].combine_chunks()), _matrix(queries["pivots"].combine_chunks(), np.int16))
     for query_id, query, order in zip(queries["vec_id"].to_pylist(), *columns):
         # An order tells only a direction, so the footrule is weighed by the vector's length.
-        candidates = np.argsort(-norms * cosines[files.footrule(order).astype(np.int64)], kind="stable")
+        candidates = _descending(lengths * cosines.take(files.footrule(order)))
         best, scores = _rerank(candidates[ids[candidates] != query_id], vectors, query, k)
         found.append((np.full(len(best), query_id), ids[best], scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_RESULT)
 
 
+def _descending(values: np.ndarray) -> np.ndarray:
+    """The places of the values, largest first and ties in order. Sorting packed numbers is faster than ``argsort``."""
+    bits = (-values).view(np.int64)
+    return np.sort((bits ^ (bits >> 63 & (1 << 63) - 1)) & ~_PLACE_MASK | np.arange(len(values))) & _PLACE_MASK
+
+
 def _rerank(candidates: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     scores, wanted = np.empty(0), FIRST_CANDIDATES * k
     while True:
         # Unlike a matrix product, this gives equal vectors the very same score wherever they stand.
-        scores = np.append(scores, (vectors[candidates[len(scores) : wanted]] * query).sum(axis=1))
-        best = np.lexsort((candidates[:wanted], -scores))[:k]
+        scores = np.append(scores, np.einsum("ij,j->i", vectors.take(candidates[len(scores) : wanted], axis=0), query))
+        leading = np.flatnonzero(scores >= np.sort(scores)[-k:][:1])
+        best = leading[np.lexsort((candidates[leading], -scores[leading]))[:k]]
         if wanted >= len(candidates) or best.max() < wanted // _MARGIN:
             return candidates[best], scores[best]
         wanted *= 2
