@@ -39,12 +39,14 @@ class Similarity:
         most_differing: From the two sets' sizes added up, how many shingles may be in only one of them.
         most_unshared: From one set's size, how many of its shingles a similar text can lack.
         confirm: A further test of the two texts themselves, if the shingles do not settle it.
+        by_length: Whether a size is that of the text in characters, which may be far above that of its set.
     """
 
     shingle_chars: int
     most_differing: Callable[[Column], Column]
     most_unshared: Callable[[Column], Column]
     confirm: Callable[[Column, Column], Column] | None = None
+    by_length: bool = False
 
 
 def shared_buckets(banded: DataFrame, store: Store) -> DataFrame:
@@ -101,21 +103,18 @@ def _with_texts(pairs: DataFrame, texts: DataFrame, one: str, other: str) -> Dat
 
 
 def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sizes of each text's and its centre's shingle sets, and the shingles that only one of them has."""
+    """The sizes of each text and of its centre, and the shingles that only one of them has."""
     own, central = (all_shingles(F.col(name), similarity.shingle_chars) for name in ("text_node", "text_centre"))
     sets = _with_texts(pairs, texts, "centre", "node").withColumns({"own": F.array_distinct(own), "central": central})
     sides = sets.withColumns({"extra": F.array_except("own", "central"), "lacking": F.array_except("central", "own")})
-    return sides.selectExpr(
-        "node",
-        "centre",
-        "size(own) AS size",
-        "size(own) - size(extra) + size(lacking) AS centre_size",
-        "concat(extra, lacking) AS difference",
-    )
+    sizes = "size(own) AS size", "size(own) - size(extra) + size(lacking) AS centre_size"
+    if similarity.by_length:
+        sizes = "bigint(length(text_node)) AS size", "bigint(length(text_centre)) AS centre_size"
+    return sides.selectExpr("node", "centre", *sizes, "concat(extra, lacking) AS difference")
 
 
 def _with_payloads(members: DataFrame, differences: DataFrame, store: Store) -> DataFrame:
-    """Add what testing a member takes: its set's ``size``, its ``difference``, and a bit set of that, ``bits``."""
+    """Add what testing a member takes: its ``size``, its ``difference``, and a bit set of that, ``bits``."""
     keys = ["node", "bucket"]
     found = differences.withColumnRenamed("centre", "bucket").join(broadcast_if_small(members), keys)
     bit, word = "shiftleft(1L, int(shingle & 63))", f"shiftrightunsigned(shingle, {64 - _WORD_BITS})"
@@ -179,7 +178,8 @@ def _pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Si
     """Like ``_pairs_with_outsiders``, in smaller buckets: one for each of the members' rarest shingles."""
     own = texts.join(members, "node", "left_semi")
     own = own.withColumn("set", F.array_distinct(all_shingles(F.col("text"), similarity.shingle_chars)))
-    shingles = store(own.withColumn("size", F.size("set")).selectExpr("node", "size", "explode_outer(set) AS shingle"))
+    size = F.length("text").cast("long") if similarity.by_length else F.size("set")
+    shingles = store(own.withColumn("size", size).selectExpr("node", "size", "explode_outer(set) AS shingle"))
     counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "node")
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
     rarest = counted.withColumn("place", place).where(F.col("place") <= similarity.most_unshared(F.col("size")) + 1)

@@ -5,6 +5,9 @@ on is a random bit that depends only on the tick and that character, and is the
 an insertion or deletion, the walks over two texts drift until they meet again, and from there on they
 write the same. A fingerprint samples what several such walks wrote, and bands of those samples find the
 candidates whose edit distance is then verified (Zhang and Zhang, 2017).
+
+Walks that dozens of edits have parted seldom meet again, and a long text may have thousands of edits.
+So candidates also come from bands of sampled shingles, which depend on the rate of edits and not their number.
 """
 
 from functools import cache
@@ -26,14 +29,19 @@ WALKS = 8
 SAMPLES = 16
 BAND_SAMPLES = 8
 
-# Texts are near copies if they are this few edits apart, and at most one for so many characters.
-MAX_EDITS = 32
+# Texts are near copies if they are at most one edit apart for so many characters of the shorter one.
 CHARS_PER_EDIT = 20
 
+# Near copies share at least 3/7 of their shingles, and so one of these bands with a chance of over 98%.
+SHINGLE_BANDS = 128
+BAND_SHINGLES = 4
+
 _PERIOD = 1 << 16
 _TILE_CHARS = 256
 _SLAB_BYTES = 8 << 20
 _SHINGLE_CHARS = 8
+_LENGTH_CLASS_RATIO = 1.25
+_ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def add_fingerprints(documents: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -73,6 +81,16 @@ def bands(fingerprint: Column | str) -> Column:
     return F.array([F.xxhash64(F.lit(start), F.substring(fingerprint, start, BAND_SAMPLES)) for start in starts])
 
 
+def shingle_bands(text: Column) -> Column:
+    """Further buckets of a text that is not null, which near copies are as likely to share at any length."""
+
+    @F.arrow_udf("array<long>")
+    def banded(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_buckets(value.as_py()) for value in texts], pa.list_(pa.int64()))
+
+    return banded(text)
+
+
 def few_edits_apart(left: Column, right: Column) -> Column:
     """Whether two texts are near copies by their exact edit distance; false if either is null."""
 
@@ -81,7 +99,10 @@ def few_edits_apart(left: Column, right: Column) -> Column:
         pairs = ((one.as_py(), other.as_py()) for one, other in zip(lefts, rights))
         return pa.array([None not in pair and is_near_copy(*pair) for pair in pairs], pa.bool_())
 
-    return verified(left, right)
+    # Texts whose lengths alone rule them out are not sent to Python.
+    lengths = F.length(left).cast("long"), F.length(right).cast("long")
+    in_reach = F.abs(lengths[0] - lengths[1]) * CHARS_PER_EDIT <= F.least(*lengths)
+    return verified(F.when(in_reach, left), F.when(in_reach, right))
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -93,16 +114,16 @@ def near_copies(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
-    rows = materialize(add_fingerprints(texts).drop("text"))
+    rows = add_fingerprints(texts).withColumn("buckets", shingle_bands(F.col("text"))).drop("text")
+    rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
     with stored_steps(documents.sparkSession) as store:
-        distinct = rows.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("first"))
-        distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = shared_buckets(distinct.withColumn("buckets", bands("fingerprint")), store)
+        distinct = store(rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("node").alias("node")))
+        banded = rows.join(broadcast_if_small(distinct.select("node")), "node", "left_semi")
+        members = shared_buckets(banded.withColumn("buckets", F.concat(bands("fingerprint"), "buckets")), store)
         wanted = store(distinct.join(members, "node", "left_semi").select("digest", "node"))
         found = texts.join(broadcast_if_small(wanted), "digest")
         found = found.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy("doc_id")))
-        spoilt = F.lit(MAX_EDITS * _SHINGLE_CHARS)
-        similarity = Similarity(_SHINGLE_CHARS, lambda sizes: 2 * spoilt, lambda size: spoilt, few_edits_apart)
+        similarity = Similarity(_SHINGLE_CHARS, _most_spoilt, _most_spoilt, few_edits_apart, by_length=True)
         groups = verified_groups(members, store(found.where("copy = 1").select("node", "text")), similarity, store)
 
         rooted = distinct.join(groups, "node", "left").selectExpr("digest", "first", "coalesce(root, node) AS root")
@@ -137,25 +158,82 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     return samples
 
 
+def shingle_buckets(text: str) -> np.ndarray:
+    """For each band, a hash of its sampled shingles and of the class that the text's length falls into."""
+    numbers = np.arange(SHINGLE_BANDS)
+    # The classes begin elsewhere in each band, so two close lengths are parted in only a few.
+    classes = (np.log1p(len(text)) / np.log(_LENGTH_CLASS_RATIO) + numbers / SHINGLE_BANDS).astype(np.int64)
+    buckets = scramble(classes * SHINGLE_BANDS + numbers)
+    for samples in _sampled_shingles(text).reshape(BAND_SHINGLES, SHINGLE_BANDS):
+        buckets = buckets * _ROLLING_FACTOR + samples
+    return buckets.view(np.int64)
+
+
 def is_near_copy(left: str, right: str) -> bool:
-    """Whether the edit distance is within the limits, by following diagonals as far as they match (Ukkonen, 1985)."""
-    limit = min(MAX_EDITS, min(len(left), len(right)) // CHARS_PER_EDIT)
-    goal, reached = len(right) - len(left), {0: -1}
-    for edits in range(limit + 1 if abs(goal) <= limit else 0):
-        earlier, reached = reached.get, {}
-        for shift in range(-edits, edits + 1):
-            place = max(earlier(shift, -2) + 1, earlier(shift + 1, -2) + 1, earlier(shift - 1, -1))
-            end = min(len(left), len(right) - shift)
-            place, stride = min(place, end), 1
-            while stride := min(stride, end - place):
-                is_equal = left[place : place + stride] == right[place + shift : place + shift + stride]
-                place, stride = (place + stride, stride * 2) if is_equal else (place, stride // 2)
-            reached[shift] = place
-        if reached.get(goal) == len(left):
+    """Whether the edit distance is within the limit, by following diagonals as far as they match (Ukkonen, 1985)."""
+    limit, goal = min(len(left), len(right)) // CHARS_PER_EDIT, len(right) - len(left)
+    if abs(goal) > limit:
+        return False
+    # Each text ends in a mark that matches nothing.
+    ones, others = np.append(code_points(left), -1), np.append(code_points(right), -2)
+    reached = np.full(2 * limit + 3, -2)
+    reached[limit + 1] = -1
+    for edits in range(limit + 1):
+        # Only diagonals from which the remaining edits can reach the goal are followed.
+        low, high = max(-edits, goal - limit + edits), min(edits, goal + limit - edits)
+        shifts, earlier = np.arange(low, high + 1), reached[limit + low : limit + high + 3]
+        places = np.maximum(np.maximum(earlier[1:-1], earlier[2:]) + 1, earlier[:-2])
+        places = np.minimum(places, np.minimum(len(left), len(right) - shifts))
+        # Matches by chance are short, so the first steps are taken on all diagonals at once.
+        for _ in range(3):
+            matching = ones[places] == others[places + shifts]
+            places += matching
+        for diagonal in np.flatnonzero(matching).tolist():
+            places[diagonal] = _end_of_match(left, right, int(places[diagonal]), low + diagonal)
+        earlier[1:-1] = places
+        if reached[limit + 1 + goal] == len(left):
             return True
     return False
 
 
+def _end_of_match(left: str, right: str, place: int, shift: int) -> int:
+    end, stride = min(len(left), len(right) - shift), 1
+    while stride := min(stride, end - place):
+        is_equal = left[place : place + stride] == right[place + shift : place + shift + stride]
+        place, stride = (place + stride, stride * 2) if is_equal else (place, stride // 2)
+    return place
+
+
+def _most_spoilt(length: Column) -> Column:
+    """How many shingles the edits that so many characters allow can touch."""
+    return length * _SHINGLE_CHARS / CHARS_PER_EDIT
+
+
+def _sampled_shingles(text: str) -> np.ndarray:
+    """Hashes in which two texts agree as often as they share shingles (Dahlgaard, Knudsen and Thorup, 2017).
+
+    The text is padded and a shingle's repeats are numbered, so short and repetitive texts keep that share too.
+    """
+    padding = "\0" * (_SHINGLE_CHARS - 1)
+    symbols = shingles = scramble(code_points(padding + text + padding))
+    for length in range(1, _SHINGLE_CHARS):
+        shingles = shingles[:-1] * _ROLLING_FACTOR + symbols[length:]
+    shingles.sort()
+    places = np.arange(len(shingles), dtype=np.uint64)
+    firsts = np.maximum.accumulate(places * np.append(True, shingles[1:] != shingles[:-1]))
+    shingles += (places - firsts) << np.uint64(32)
+
+    # Each pass deals all shingles out to the samples, which keep the least hash of the first pass to reach them.
+    unset, done = np.iinfo(np.uint64).max, 0
+    samples = np.full(SHINGLE_BANDS * BAND_SHINGLES, unset, np.uint64)
+    while samples.max() == unset:
+        passes = np.arange(done, done + 8 * len(samples) // len(shingles) + 1, dtype=np.uint64)[:, None]
+        hashes, done = scramble(shingles + passes), done + len(passes)
+        chosen = ((hashes >> 48) * len(samples) >> 16).view(np.int64)
+        np.minimum.at(samples, chosen.ravel(), (passes << 48 | hashes & (1 << 48) - 1).ravel())
+    return samples
+
+
 def _walk(tiles: np.ndarray, first_tiles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each walk and character, the ticks spent on it. All texts, sorted longest first, advance together."""
     stays, waits = np.empty((WALKS, *tiles.shape), np.uint8), _waits()

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from starhouse.llm import buckets
 from starhouse.llm import edit_fingerprints as edits
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, prose
@@ -63,10 +64,45 @@ def test_near_copies_are_grouped_and_lookalikes_are_not(table):
         text = prose(chance, chance.choice([100, 400, 2000]))
         rows += enumerate([text, text, edited(chance, text, chance.randint(1, 5)), text + prose(chance, 15)], first)
     found = dict(edits.near_copies(table(rows)).collect())
-    assert all(found[n] in (n, n - 2) if n % 4 == 2 else found[n] == n - (n % 4 == 1) for n in range(400))
+    for first in range(0, 400, 4):
+        length, extended = len(rows[first][1]), len(rows[first + 3][1])
+        assert found[first] == found[first + 1] == first and found[first + 2] in (first, first + 2)
+        assert found[first + 3] == (first if extended - length <= length // 20 else first + 3)
     assert np.mean([found[n] == n - 2 for n in range(2, 400, 4)]) >= 0.95
 
 
+@pytest.mark.parametrize("length", [660, 3000, 40_000])
+def test_the_edit_limit_grows_with_the_length(length):
+    # Made-up text, corrupted for the test by a character that it lacks, so each costs exactly one edit.
+    text = prose(random.Random(12), length)[:length]
+    at_limit = "".join("#" if place % 20 == 10 else char for place, char in enumerate(text))
+    assert edits.is_near_copy(text, at_limit) and not edits.is_near_copy(text, "#" + at_limit[1:])
+    longer = "#" * (length // 20) + text
+    assert edits.is_near_copy(longer, text) and not edits.is_near_copy(longer + "#", text)
+
+
+def test_long_copies_with_many_edits_are_grouped(table):
+    # Made-up texts, corrupted for the test; the last share of edits is over the limit.
+    chance, rows, expected = random.Random(13), [], []
+    for words in 300, 1000, 4000:
+        for share in 0.01, 0.02, 0.045, 0.08:
+            text, first = prose(chance, words), len(rows)
+            rows += enumerate([text, edited(chance, text, int(share * len(text)))], first)
+            expected += [(first, first), (first + 1, first + (share > 0.05))]
+    assert_same_rows(edits.near_copies(table(rows)).collect(), expected)
+
+
+@pytest.mark.parametrize("few_outsiders", [buckets.FEW_OUTSIDERS, 0])
+def test_repetitive_texts_are_allowed_edits_by_their_length(table, monkeypatch, few_outsiders):
+    monkeypatch.setattr(buckets, "FEW_OUTSIDERS", few_outsiders)
+    # A made-up text with few distinct shingles, corrupted for the test into a chain of copies and a stranger.
+    chance = random.Random(14)
+    texts = [prose(chance, 5) * 100]
+    for share in 0.04, 0.04, 0.04, 0.04, 0.08:
+        texts.append(edited(chance, texts[-1], int(share * len(texts[0]))))
+    assert dict(edits.near_copies(table(enumerate(texts))).collect()) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5}
+
+
 def test_odd_documents_have_fingerprints_and_groups(odd_documents):
     expected = [(doc_id, 1 if doc_id == 2 else doc_id) for doc_id, *_ in ODD_DOCUMENTS]
     assert_same_rows(edits.near_copies(odd_documents).collect(), expected)
