@@ -7,7 +7,7 @@ from starhouse.llm import jobs, language_id, line_dedup, mixing, packing, simhas
 from starhouse.llm.documents import WHITE_SPACE
 from starhouse.llm.steps import stored_steps
 
-# Below this share of usual n-grams a text is in none of the learned languages.
+# Below this share of usual n-grams, single letters aside, a text is in none of the learned languages.
 LEAST_LANGUAGE_SCORE = 0.3
 
 
@@ -19,7 +19,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     filters = language_id.train_filters(docs)
     if not filters.languages:
         return docs
-    identified = language_id.identify_languages(docs.select("text", F.struct("*").alias("row")), filters)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    identified = language_id.identify_languages(rows, filters, single_letters=False)
     return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
 
 

@@ -49,11 +49,11 @@ class LanguageFilters:
     slots: np.ndarray
     false_positive_rates: np.ndarray
 
-    def shares(self, texts: pa.Array) -> np.ndarray:
+    def shares(self, texts: pa.Array, single_letters: bool = True) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that the language contains."""
         hits, totals = np.zeros((len(texts), 8 * len(self.slots))), np.zeros((len(texts), 1))
         for rows, parts in sections(texts, _PREDICTION_CHARS):
-            ngrams, owners = _ngrams(parts)
+            ngrams, owners = _ngrams(parts, single_letters)
             probes = [(ngrams >> SLOT_BITS * probe + 1) & (1 << SLOT_BITS) - 1 for probe in range(PROBES)]
             for group, slots in enumerate(self.slots):
                 masks = np.bitwise_and.reduce([slots.take(probe) for probe in probes])
@@ -101,12 +101,17 @@ def train_filters(documents: DataFrame, documents_per_language: int = 4000) -> L
     return LanguageFilters(languages, slots, fullness**PROBES)
 
 
-def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
+def identify_languages(documents: DataFrame, filters: LanguageFilters, single_letters: bool = True) -> DataFrame:
     """Add ``lang_pred`` and ``score`` from each whole ``text`` alone, replacing columns of those names.
 
     The score, from 0 to 1, is the share of the text's n-grams that are usual in the predicted language.
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was
     learned. Ties go to the language with most training rows. Nothing is shuffled.
+
+    Args:
+        single_letters: Whether letters count as n-grams of their own. They help to tell learned languages
+            apart, but lift the score of any text in the same alphabet. Ideographs and East Asian syllables
+            say as much as several letters do, and always count.
     """
     if not filters.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -116,7 +121,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        shares = shared.value.shares(texts)
+        shares = shared.value.shares(texts, single_letters)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         names = pc.if_else(has_letter, pa.array(shared.value.languages).take(shares.argmax(axis=1)), UNDETERMINED)
         scores = pc.if_else(has_letter, shares.max(axis=1).clip(0, 1), 0.0)
@@ -149,7 +154,7 @@ def _filter_words(counts: DataFrame) -> DataFrame:
     return slots.groupBy("language", F.expr("slot DIV 64").alias("word")).agg(bits)
 
 
-def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(texts: list[str], single_letters: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every n-gram and the number of its text. Case is dropped, and all between words is one gap."""
     padded = [f" {text.lower()} " for text in texts]
     chars = code_points("".join(padded))
@@ -158,12 +163,13 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     kept = np.ones(len(chars), bool)
     kept[1:] = in_word[1:] | in_word[:-1] | (owners[1:] != owners[:-1])
     symbols, owners, in_word = scramble((chars * in_word)[kept]), owners[kept], in_word[kept]
+    counts_alone = in_word if single_letters else _syllable_characters()[chars[kept]]
 
     hashes, their_owners, rolling = [], [], symbols
     for length in range(1, max(NGRAM_LENGTHS) + 1):
         if length in NGRAM_LENGTHS:
             starts = owners[: len(rolling)]
-            counted = in_word if length == 1 else starts == owners[length - 1 :]
+            counted = counts_alone if length == 1 else starts == owners[length - 1 :]
             hashes.append(rolling[counted])
             their_owners.append(starts[counted])
         rolling = rolling[:-1] * _ROLLING_FACTOR + symbols[length:]
@@ -174,3 +180,11 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _word_characters() -> np.ndarray:
     """For every code point, whether it is a letter or a combining mark."""
     return np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(sys.maxunicode + 1)])
+
+
+@cache
+def _syllable_characters() -> np.ndarray:
+    """For every code point, whether it is a wide letter: an ideograph, kana, hangul or the like."""
+    wide = _word_characters().copy()
+    wide[wide.nonzero()] = [unicodedata.east_asian_width(chr(code)) == "W" for code in np.flatnonzero(wide).tolist()]
+    return wide

@@ -47,6 +47,31 @@ def test_each_filter_removes_what_was_planted_for_it(stages, original):
     assert len(shortened.text.split()) == 80 and shortened.n_chars == len(shortened.text)
 
 
+def test_foreign_texts_in_a_known_alphabet_go_and_short_clean_ones_stay(spark, table, medium_feeds):
+    # Made up for the test: Italian, Finnish, Indonesian and a hex dump.
+    foreign = [
+        "La mattina siamo andati al mercato per comprare verdure e pesce fresco, poi la nonna ha cucinato per tutti.",
+        "Aamulla kävelimme järven rantaan ja katselimme, kuinka sumu nousi hitaasti veden yltä.",
+        "Setelah pulang, nenek memasak makanan kesukaan kami sambil bercerita tentang masa kecilnya di desa.",
+        random.Random(1).randbytes(300).hex(" "),
+    ]
+    known = jobs.read_table(spark, medium_feeds, "documents").select(*DOCUMENTS).collect()
+    openings = [row.text.split()[: 1 + row.doc_id % 5] for row in known[:200] if row.text]
+    short = [" ".join(words) for words in openings if "".join(words).isalpha()]
+    docs = table(known + [(-1, text) for text in foreign + short])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused").where("doc_id = -1")
+    assert len(short) > 100 and Counter(row.text for row in kept.collect()) == Counter(short)
+
+
+def test_a_language_of_ideographs_is_known_by_its_single_characters(spark, table):
+    # Made-up texts from so many ideographs that hardly any three of them recur together.
+    chance = random.Random(17)
+    texts = ["".join(map(chr, chance.choices(range(0x4E00, 0x5000), k=400))) for _ in range(21)]
+    unlabelled = (20, texts[0][:60] + texts[20])
+    docs = table([(n, text, "zh") for n, text in enumerate(texts[:20])] + [unlabelled])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "unused").count() == 21
+
+
 def test_the_mix_repeats_documents_and_every_copy_is_packed(stages):
     before, after = (sum(len(row.text.split()) for row in rows) for rows in stages[3:5])
     assert after == pytest.approx(1.5 * before, rel=0.2) and set(stages[4]) <= set(stages[3])
