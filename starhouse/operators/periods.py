@@ -72,7 +72,8 @@ def join_days_to_periods(
         .withColumn("_run", left_over)
         .drop("_first", "_last")
     )
-    return point_runs.join(period_runs, [*by, "_level", "_run"]).drop("_level", "_run")
+    # Spark judges each side by its size before the runs multiplied it, and would broadcast gigabytes.
+    return point_runs.join(period_runs.hint("merge"), [*by, "_level", "_run"]).drop("_level", "_run")
 
 
 def _day_number(column: str) -> str:

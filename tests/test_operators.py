@@ -95,6 +95,14 @@ def test_days_meet_exactly_the_periods_that_contain_them(frame, chance):
     assert_same_rows(result.collect(), [(1, day, a, b) for day in days for a, b in spans if a <= day <= b])
 
 
+def test_the_runs_of_small_stored_tables_are_not_broadcast(spark):
+    days = materialize(spark.range(50).selectExpr("1 AS g", "date_add(DATE '2023-01-01', int(id)) AS day"))
+    terms = days.selectExpr("g", "day AS a", "day + 1 AS b")
+    result = periods.join_days_to_periods(days, terms, ["g"], "day", "a", "b")
+    assert len(result.collect()) == 99
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_probes_read_totals_on_and_between_days(frame):
     daily = frame([("a", 2, 10), ("a", 2, 1), ("a", 5, 100), ("b", 1, 7)], "g string, day int, n int")
     probes = frame([("a", 1), ("a", 2), ("a", 2), ("a", 4), ("a", 9), ("c", 9)], "g string, day int")
