@@ -38,15 +38,11 @@ class Similarity:
         shingle_chars: A shingle length at which similar texts share at least one shingle.
         most_differing: From the two sets' sizes added up, how many shingles may be in only one of them.
         most_unshared: From one set's size, how many of its shingles a similar text can lack.
-        confirm: A further test of the two texts themselves, if the shingles do not settle it.
-        by_length: Whether a size is that of the text in characters, which may be far above that of its set.
     """
 
     shingle_chars: int
     most_differing: Callable[[Column], Column]
     most_unshared: Callable[[Column], Column]
-    confirm: Callable[[Column, Column], Column] | None = None
-    by_length: bool = False
 
 
 def shared_buckets(banded: DataFrame, store: Store) -> DataFrame:
@@ -67,7 +63,7 @@ def verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarity
     size = 4 * FIELD_BYTES * texts.count()
     differences = store(_differences(_pairs_with_centres(members), texts, similarity))
     close = differences.where(F.size("difference") <= similarity.most_differing(F.col("size") + F.col("centre_size")))
-    roots = find_roots(_confirmed(close.selectExpr("node AS a", "centre AS b"), texts, similarity), store)
+    roots = find_roots(close.select("node", "centre"), store)
     roots = store(follow_roots(texts.selectExpr("node", "node AS root"), roots, size))
 
     unsettled = _unsettled_members(differences.selectExpr("centre AS bucket", "node").join(roots, "node"), size, store)
@@ -79,8 +75,7 @@ def verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarity
     if most_outsiders > FEW_OUTSIDERS:
         crowded = unsettled.where(F.col("outsiders") > FEW_OUTSIDERS)
         pairs = pairs.unionByName(_pairs_by_rare_shingles(crowded, texts, similarity, store))
-    close = pairs.where(_are_close(similarity))
-    unions = _confirmed(close.select("a", "b", "root_a", "root_b"), texts, similarity).select("root_a", "root_b")
+    unions = pairs.where(_are_close(similarity)).select("root_a", "root_b")
     return follow_roots(roots, find_roots(unions, store), size)
 
 
@@ -108,8 +103,6 @@ def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     sets = _with_texts(pairs, texts, "centre", "node").withColumns({"own": F.array_distinct(own), "central": central})
     sides = sets.withColumns({"extra": F.array_except("own", "central"), "lacking": F.array_except("central", "own")})
     sizes = "size(own) AS size", "size(own) - size(extra) + size(lacking) AS centre_size"
-    if similarity.by_length:
-        sizes = "bigint(length(text_node)) AS size", "bigint(length(text_centre)) AS centre_size"
     return sides.selectExpr("node", "centre", *sizes, "concat(extra, lacking) AS difference")
 
 
@@ -138,13 +131,6 @@ def _are_close(similarity: Similarity) -> Column:
     return _could_be_close(similarity) & (differing <= allowed)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    if similarity.confirm is None:
-        return pairs
-    verdict = similarity.confirm(F.col("text_a"), F.col("text_b"))
-    return _with_texts(pairs, texts, "b", "a").where(verdict).select(pairs.columns)
-
-
 def _unsettled_members(members: DataFrame, size: int, store: Store) -> DataFrame:
     """The members of the buckets that still hold several groups, with the largest one's ``main_root``."""
     groups = members.groupBy("bucket", "root").count()
@@ -178,8 +164,7 @@ def _pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Si
     """Like ``_pairs_with_outsiders``, in smaller buckets: one for each of the members' rarest shingles."""
     own = texts.join(members, "node", "left_semi")
     own = own.withColumn("set", F.array_distinct(all_shingles(F.col("text"), similarity.shingle_chars)))
-    size = F.length("text").cast("long") if similarity.by_length else F.size("set")
-    shingles = store(own.withColumn("size", size).selectExpr("node", "size", "explode_outer(set) AS shingle"))
+    shingles = store(own.selectExpr("node", "size(set) AS size", "explode_outer(set) AS shingle"))
     counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "node")
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
     rarest = counted.withColumn("place", place).where(F.col("place") <= similarity.most_unshared(F.col("size")) + 1)

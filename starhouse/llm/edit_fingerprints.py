@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.buckets import Similarity, shared_buckets, verified_groups
 from starhouse.llm.documents import text_or_empty
+from starhouse.llm.edit_distance import CHARS_PER_EDIT, is_near_copy
+from starhouse.llm.edit_groups import find_circles, verified_groups
 from starhouse.llm.steps import stored_steps
 from starhouse.llm.workers import code_points, scramble, ship_library, slabs
 from starhouse.operators.lookup import broadcast_if_small, lookup, table_bytes
@@ -29,9 +30,6 @@ WALKS = 8
 SAMPLES = 16
 BAND_SAMPLES = 8
 
-# Texts are near copies if they are at most one edit apart for so many characters of the shorter one.
-CHARS_PER_EDIT = 20
-
 # Near copies share at least 3/7 of their shingles, and so one of these bands with a chance of over 98%.
 SHINGLE_BANDS = 128
 BAND_SHINGLES = 4
@@ -81,14 +79,23 @@ def bands(fingerprint: Column | str) -> Column:
     return F.array([F.xxhash64(F.lit(start), F.substring(fingerprint, start, BAND_SAMPLES)) for start in starts])
 
 
-def shingle_bands(text: Column) -> Column:
-    """Further buckets of a text that is not null, which near copies are as likely to share at any length."""
+def shingle_signature(text: Column) -> Column:
+    """From the sampled shingles of a text that is not null, a struct of two summaries.
+
+    Near copies are as likely to share one of its ``buckets`` at any length. Its ``sketch`` has a byte of each sample.
+    """
 
-    @F.arrow_udf("array<long>")
-    def banded(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_buckets(value.as_py()) for value in texts], pa.list_(pa.int64()))
+    @F.arrow_udf("struct<buckets: array<long>, sketch: binary>")
+    def signed(texts: pa.Array) -> pa.Array:
+        buckets, sketches = [], []
+        for value in texts:
+            sampled = _sampled_shingles(whole := value.as_py())
+            buckets.append(shingle_buckets(len(whole), sampled))
+            sketches.append(sampled.astype(np.uint8).tobytes())
+        fields = pa.array(buckets, pa.list_(pa.int64())), pa.array(sketches, pa.binary())
+        return pa.StructArray.from_arrays(fields, ["buckets", "sketch"])
 
-    return banded(text)
+    return signed.asNondeterministic()(text)
 
 
 def few_edits_apart(left: Column, right: Column) -> Column:
@@ -114,17 +121,20 @@ def near_copies(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
-    rows = add_fingerprints(texts).withColumn("buckets", shingle_bands(F.col("text"))).drop("text")
+    rows = add_fingerprints(texts).withColumn("signature", shingle_signature(F.col("text")))
+    rows = rows.select("doc_id", "digest", "fingerprint", "signature.*", F.length("text").alias("length"))
     rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
     with stored_steps(documents.sparkSession) as store:
         distinct = store(rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("node").alias("node")))
         banded = rows.join(broadcast_if_small(distinct.select("node")), "node", "left_semi")
-        members = shared_buckets(banded.withColumn("buckets", F.concat(bands("fingerprint"), "buckets")), store)
-        wanted = store(distinct.join(members, "node", "left_semi").select("digest", "node"))
+        circles = find_circles(banded.select("node", F.concat(bands("fingerprint"), "buckets").alias("buckets")), store)
+        nodes = broadcast_if_small(circles.where("centre = home").select("node"))
+        sketches = store(rows.join(nodes, "node", "left_semi").select("digest", "node", "length", "sketch"))
+        wanted = sketches.select("digest", "node")
         found = texts.join(broadcast_if_small(wanted), "digest")
         found = found.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy("doc_id")))
-        similarity = Similarity(_SHINGLE_CHARS, _most_spoilt, _most_spoilt, few_edits_apart, by_length=True)
-        groups = verified_groups(members, store(found.where("copy = 1").select("node", "text")), similarity, store)
+        found = store(found.where("copy = 1").select("node", "text"))
+        groups = verified_groups(circles, sketches.drop("digest"), found, store)
 
         rooted = distinct.join(groups, "node", "left").selectExpr("digest", "first", "coalesce(root, node) AS root")
         rooted = store(rooted)
@@ -158,57 +168,17 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     return samples
 
 
-def shingle_buckets(text: str) -> np.ndarray:
+def shingle_buckets(length: int, sampled: np.ndarray) -> np.ndarray:
     """For each band, a hash of its sampled shingles and of the class that the text's length falls into."""
     numbers = np.arange(SHINGLE_BANDS)
     # The classes begin elsewhere in each band, so two close lengths are parted in only a few.
-    classes = (np.log1p(len(text)) / np.log(_LENGTH_CLASS_RATIO) + numbers / SHINGLE_BANDS).astype(np.int64)
+    classes = (np.log1p(length) / np.log(_LENGTH_CLASS_RATIO) + numbers / SHINGLE_BANDS).astype(np.int64)
     buckets = scramble(classes * SHINGLE_BANDS + numbers)
-    for samples in _sampled_shingles(text).reshape(BAND_SHINGLES, SHINGLE_BANDS):
+    for samples in sampled.reshape(BAND_SHINGLES, SHINGLE_BANDS):
         buckets = buckets * _ROLLING_FACTOR + samples
     return buckets.view(np.int64)
 
 
-def is_near_copy(left: str, right: str) -> bool:
-    """Whether the edit distance is within the limit, by following diagonals as far as they match (Ukkonen, 1985)."""
-    limit, goal = min(len(left), len(right)) // CHARS_PER_EDIT, len(right) - len(left)
-    if abs(goal) > limit:
-        return False
-    # Each text ends in a mark that matches nothing.
-    ones, others = np.append(code_points(left), -1), np.append(code_points(right), -2)
-    reached = np.full(2 * limit + 3, -2)
-    reached[limit + 1] = -1
-    for edits in range(limit + 1):
-        # Only diagonals from which the remaining edits can reach the goal are followed.
-        low, high = max(-edits, goal - limit + edits), min(edits, goal + limit - edits)
-        shifts, earlier = np.arange(low, high + 1), reached[limit + low : limit + high + 3]
-        places = np.maximum(np.maximum(earlier[1:-1], earlier[2:]) + 1, earlier[:-2])
-        places = np.minimum(places, np.minimum(len(left), len(right) - shifts))
-        # Matches by chance are short, so the first steps are taken on all diagonals at once.
-        for _ in range(3):
-            matching = ones[places] == others[places + shifts]
-            places += matching
-        for diagonal in np.flatnonzero(matching).tolist():
-            places[diagonal] = _end_of_match(left, right, int(places[diagonal]), low + diagonal)
-        earlier[1:-1] = places
-        if reached[limit + 1 + goal] == len(left):
-            return True
-    return False
-
-
-def _end_of_match(left: str, right: str, place: int, shift: int) -> int:
-    end, stride = min(len(left), len(right) - shift), 1
-    while stride := min(stride, end - place):
-        is_equal = left[place : place + stride] == right[place + shift : place + shift + stride]
-        place, stride = (place + stride, stride * 2) if is_equal else (place, stride // 2)
-    return place
-
-
-def _most_spoilt(length: Column) -> Column:
-    """How many shingles the edits that so many characters allow can touch."""
-    return length * _SHINGLE_CHARS / CHARS_PER_EDIT
-
-
 def _sampled_shingles(text: str) -> np.ndarray:
     """Hashes in which two texts agree as often as they share shingles (Dahlgaard, Knudsen and Thorup, 2017).
 

@@ -3,8 +3,11 @@ import random
 import numpy as np
 import pytest
 
-from starhouse.llm import buckets
+from starhouse.llm import buckets, edit_groups
 from starhouse.llm import edit_fingerprints as edits
+from starhouse.llm.edit_distance import are_near_copies
+from starhouse.operators import lookup
+from starhouse.sources import scratch
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, prose
 
@@ -103,6 +106,44 @@ def test_repetitive_texts_are_allowed_edits_by_their_length(table, monkeypatch,
     assert dict(edits.near_copies(table(enumerate(texts))).collect()) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5}
 
 
+@pytest.mark.parametrize("length", [1, 25, 64, 128, 300, 3000])
+def test_many_pairs_at_once_get_the_verdicts_of_single_pairs(length):
+    # Made-up texts, corrupted for the test so that many pairs lie close to the limit.
+    chance, limit = random.Random(15), length // 20
+    text = "".join(chance.choices("ab😀", k=length))
+    texts = ["", text, text[limit:], "#" * limit + text, text + "#" * limit, text[limit // 2 :] + "#" * (limit // 2)]
+    texts += [edited(chance, text, chance.randint(0, limit + 1)) for _ in range(20)]
+    lefts, rights = np.indices((len(texts), len(texts))).reshape(2, -1)
+    expected = [edits.is_near_copy(texts[left], texts[right]) for left, right in zip(lefts, rights)]
+    assert are_near_copies(texts, lefts, rights).tolist() == expected
+
+
+def test_a_crowd_of_variants_is_grouped_exactly_without_storing_their_differences(table, monkeypatch):
+    # Made-up variants of one text, corrupted for the test; many are linked only through other variants.
+    chance = random.Random(16)
+    texts = [prose(chance, 100)]
+    for _ in range(60):
+        texts.append(edited(chance, chance.choice(texts[:12]), chance.randint(5, len(texts[0]) // 14)))
+    expected = list(range(len(texts)))
+    for one, other in zip(*np.triu_indices(len(texts), 1)):
+        if edits.is_near_copy(texts[one], texts[other]):
+            low, high = sorted((expected[one], expected[other]))
+            expected = [low if group == high else group for group in expected]
+
+    arrays, store = [], scratch._store
+
+    def watched(folder, rows):
+        arrays.extend(name for name, kind in rows.dtypes if "array" in kind)
+        return store(folder, rows)
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(edit_groups, "TILE_ROWS", 7)
+    monkeypatch.setattr(edit_groups, "TILE_COLUMNS", 16)
+    assert dict(edits.near_copies(table(enumerate(texts))).collect()) == dict(enumerate(expected))
+    assert 5 < len(set(expected)) < 40 and arrays == ["buckets", "ends"]
+
+
 def test_odd_documents_have_fingerprints_and_groups(odd_documents):
     expected = [(doc_id, 1 if doc_id == 2 else doc_id) for doc_id, *_ in ODD_DOCUMENTS]
     assert_same_rows(edits.near_copies(odd_documents).collect(), expected)
