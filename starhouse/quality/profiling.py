@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.concurrency import for_each
 from starhouse.functions.measures import most_frequent, or_zero
 from starhouse.functions.parsing import is_present, parse_date, parse_text, parse_timestamp
 from starhouse.model import tables
@@ -11,6 +12,12 @@ from starhouse.operators.frames import single_row, union_all
 from starhouse.quality.findings import is_rejected
 from starhouse.sources.feeds import Feeds
 
+# About so many values are counted by one task, however long the feed is.
+CELLS_PER_TASK = 2_000_000
+
+# Rows that arrive together tend to repeat values, so blocks of 2**16 positions stay together.
+_BLOCK_BITS = 16
+
 # The tables that take a feed's rows; stores and items take only one column's values.
 _FEED_TARGETS = (
     tables.DIM_MEMBERS,
@@ -24,13 +31,11 @@ _FEED_TARGETS = (
 
 def column_profile(raw: Feeds) -> DataFrame:
     """Gaps, exact distinct values, greatest length and dominant value of every raw column."""
-    cells = union_all(_cells(raw(feed), feed, feed.columns) for feed in FEEDS)
-    counts = cells.groupBy("feed", "column_name", parse_text("value").alias("value")).count()
+    spark = raw(FEEDS[0]).sparkSession
+    counts = union_all(for_each(spark, FEEDS, lambda feed: _value_counts(raw(feed), feed)).values())
     # A count of no rows keeps the columns of an empty feed in the result.
     declared = union_all(
-        single_row(cells.sparkSession, feed=feed.name, count=0).withColumn(
-            "column_name", F.explode(F.lit(feed.columns))
-        )
+        single_row(spark, feed=feed.name, count=0).withColumn("column_name", F.explode(F.lit(feed.columns)))
         for feed in FEEDS
     )
     present_count = F.expr("IF(value IS NULL, NULL, count)")
@@ -87,6 +92,23 @@ def timestamp_forms(raw: Feeds) -> DataFrame:
     return rows.select(POSITION, *_normal_form("status_timestamp", "parsed_timestamp", written_as))
 
 
+def _value_counts(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The ``count`` of each ``value`` of each column, with null for all missing ones.
+
+    A task holds all the distinct values that it meets, so the number of tasks follows the number of cells.
+    Each share of the rows is counted by itself first, which leaves one row per share of a dominant value.
+    """
+    tasks = rows.count() * len(feed.columns) // CELLS_PER_TASK + 1
+    share = F.pmod(F.hash(F.shiftright(POSITION, _BLOCK_BITS)), F.lit(tasks)).alias("share")
+    shares = rows.select(share, *feed.columns).repartitionById(tasks, "share")
+    cells = shares.select("share", F.posexplode(F.array(feed.columns)).alias("place", "value"))
+    counts = cells.groupBy("share", "place", "value").count()
+    counts = counts.select("place", parse_text("value").alias("value"), "count").repartition(tasks, "place", "value")
+    totals = counts.groupBy("place", "value").agg(F.sum("count").alias("count"))
+    name = F.lit(feed.columns)[F.col("place")].alias("column_name")
+    return totals.select(F.lit(feed.name).alias("feed"), name, "value", "count")
+
+
 def _cells(rows: DataFrame, feed: Feed, columns: list[str]) -> DataFrame:
     return rows.unpivot(POSITION, columns, "column_name", "value").withColumn("feed", F.lit(feed.name))
 
