@@ -31,6 +31,11 @@ def closes_field(line: Column) -> Column:
     return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
 
 
+def quote(value: Column) -> Column:
+    """A value as a field in quotes."""
+    return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def unquote(field: Column) -> Column:
     """The value of a field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

@@ -8,13 +8,14 @@ are then paired into records, and whatever does not follow the grammar is kept w
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.concurrency import for_each
-from starhouse.functions.csv_text import closes_field, opens_field, quoted_fields, unquote
+from starhouse.functions.csv_text import closes_field, opens_field, quote, quoted_fields, unquote
 from starhouse.model.feeds import FEEDS, POSITION, RECORD_FAULT, RECORD_TEXT, Feed
-from starhouse.operators.lookup import broadcast_if_small
+from starhouse.operators import lookup
+from starhouse.operators.frames import all_of
 from starhouse.operators.running import ROW_BLOCK_BITS, number_rows
 from starhouse.sources import files
 from starhouse.sources.feeds import Feeds
@@ -51,22 +52,25 @@ def read_csv_feed(spark: SparkSession, folder: str, feed: Feed, store: Store = m
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
     parsed = _parse(scan.withColumn("text", F.col("value")), len(header))
-    cells = [f"_{place}" for place in range(len(header))]
-    columns = [*cells, "width", "kept_text", F.col("text").endswith("\r").alias("has_return")]
+    names_agree = all_of(F.col(f"_{place}").eqNullSafe(name) for place, name in enumerate(header))
+    columns = [
+        *parsed.drop(*scan.columns, "text").columns,
+        F.col("text").endswith("\r").alias("has_return"),
+        (names_agree & F.col("width").eqNullSafe(len(header))).alias("conforms"),
+        (F.col("width").isNull() & (F.regexp_count("text", F.lit('"')) % 2 == 1)).alias("is_odd"),
+    ]
     lines = land(parsed, columns, [F.col(FILE_PATH).alias("file")], store)
 
     is_header = F.col(POSITION) == F.col(FILE_START)
-    conforms = F.array(cells).eqNullSafe(F.lit(header)) & F.col("width").eqNullSafe(len(header))
-    is_odd = F.col("width").isNull() & (F.regexp_count("kept_text", F.lit('"')) % 2 == 1)
-    misfit, odd_lines = lines.agg(F.min(F.when(is_header & ~conforms, F.col(POSITION))), F.count_if(is_odd)).first()
+    first_misfit = F.min(F.when(is_header & ~F.col("conforms"), F.col(POSITION)))
+    misfit, odd_lines = lines.agg(first_misfit, F.count_if("is_odd")).first()
     if misfit:
         file = lines.where(F.col(POSITION) == misfit).first().file
         raise ValueError(f"In {file}, the header does not conform to that of the feed's other files")
 
-    plain_line = F.concat(F.concat_ws(",", *cells), F.when(F.col("has_return"), "\r").otherwise(""))
-    lines = lines.where(~is_header).withColumn("text", F.coalesce("kept_text", plain_line))
-    records = _join_broken_lines(lines, lines.where(is_odd), len(header), store) if odd_lines else lines
-    return _bind(records.where("kept_text IS NOT NULL OR width > 1 OR _0 <> ''"), feed, header)
+    lines = lines.where(~is_header)
+    records = _join_broken_lines(lines, len(header), store) if odd_lines else lines
+    return _bind(records.where("quoted IS NOT NULL OR width > 1 OR _0 <> ''"), feed, header)
 
 
 def csv_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, store: Store = materialize) -> Feeds:
@@ -89,22 +93,59 @@ def write_csv_feeds(spark: SparkSession, raw: Feeds, folder: str, feeds: Sequenc
 def _parse(records: DataFrame, width: int) -> DataFrame:
     """Split ``text`` into the columns ``_0``, ``_1`` and so on; ``width`` counts its fields, or is null if it has none.
 
-    Only a text that cannot be put together again from those columns is also kept whole, as ``kept_text``.
+    If the text has quotes, ``quoted`` has a digit for each column, 1 if it stood in them. Only a text that cannot
+    be put together again from all that is also kept whole, as ``kept_text``.
     """
     fields = quoted_fields(F.expr(_without_return("text")))
-    return records.withColumn("fields", fields).withColumns(
+    digits = (F.when(F.get("fields", place).startswith('"'), "1").otherwise("0") for place in range(width))
+    parsed = records.withColumn("fields", fields).withColumns(
         {
             **{f"_{place}": unquote(F.get("fields", place)) for place in range(width)},
+            "quoted": F.when(F.col("text").contains('"'), F.concat(*digits)),
             "width": F.array_size("fields"),
-            "kept_text": F.expr(f"IF(contains(text, '\"') OR size(fields) > {width}, text, NULL)"),
+            "kept_text": F.expr(f"IF(array_size(fields) <= {width}, NULL, text)"),
         }
     )
+    return parsed.drop("fields")
+
+
+def _line_text(width: int) -> Column:
+    """A landed line as it was written."""
+    cells = [(F.col(f"_{place}"), F.substring("quoted", place + 1, 1) == "1") for place in range(width)]
+    fields = [F.when(is_quoted, quote(cell)).otherwise(cell) for cell, is_quoted in cells]
+    return F.coalesce("kept_text", F.concat(F.concat_ws(",", *fields), F.when(F.col("has_return"), "\r").otherwise("")))
 
 
-def _join_broken_lines(lines: DataFrame, odd_lines: DataFrame, width: int, store: Store) -> DataFrame:
+def _join_broken_lines(lines: DataFrame, width: int, store: Store) -> DataFrame:
+    """Replace the lines of each record that spans several by that record.
+
+    A record's two ends are odd lines, which are stored apart. The bulk of the lines is therefore only
+    searched for those that lie between two ends, and is not shuffled while these are few.
+    """
+    text = F.col("kept_text")
+    roles = opens_field(text).alias("opens"), closes_field(text).alias("closes")
+    odd_lines = store(lines.where("is_odd").select(FILE_START, POSITION, text.alias("text"), *roles))
+    spans = store(_spans(odd_lines.drop("text"), store))
+    ends = odd_lines.join(spans.withColumnRenamed("last", POSITION), POSITION, "left")
+    ends = ends.select(F.coalesce("first", POSITION).alias("first"), POSITION, "text")
+
+    between = f"explode(sequence(first + 1, last - 1)) AS {POSITION}"
+    enclosed = store(spans.where("last - first > 1").selectExpr("first", between))
+    others = lines.where("NOT is_odd").drop(FILE_START, "file", "conforms", "is_odd")
+    if lookup.table_bytes(enclosed) <= lookup.BROADCAST_BYTES:
+        others = others.join(F.broadcast(enclosed), POSITION, "left")
+    else:
+        others = store(others.join(enclosed.hint("merge"), POSITION, "left"))
+
+    parts = ends.union(others.where("first IS NOT NULL").select("first", POSITION, _line_text(width)))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "text")))["text"], "\n")
+    joined = store(_parse(parts.groupBy("first").agg(whole).toDF(POSITION, "text"), width).drop("text"))
+    return others.where("first IS NULL").select(joined.columns).union(joined)
+
+
+def _spans(odd_lines: DataFrame, store: Store) -> DataFrame:
     """A record runs from a line that leaves a field open to the next odd line of its file, if that closes it."""
-    ends = odd_lines.withColumns({"opens": opens_field(F.col("text")), "closes": closes_field(F.col("text"))})
-    ends = store(number_rows(store(ends.select(FILE_START, POSITION, "opens", "closes")), "n", POSITION, [FILE_START]))
+    ends = store(number_rows(odd_lines, "n", POSITION, [FILE_START]))
     # A line that could do either, such as a lone quote, is told by counting from the last one that could not.
     opening_parity = F.last(F.expr("IF(opens AND closes, NULL, (n + int(NOT opens)) % 2)"), ignorenulls=True)
     nearby = Window.partitionBy(FILE_START, F.shiftright("n", ROW_BLOCK_BITS)).orderBy("n")
@@ -112,13 +153,7 @@ def _join_broken_lines(lines: DataFrame, odd_lines: DataFrame, width: int, store
     ends = ends.withColumn("opens", F.col("opens") & is_due)
     firsts = ends.where("opens").selectExpr(FILE_START, "n", f"{POSITION} AS first")
     lasts = ends.where("closes AND NOT opens").selectExpr(FILE_START, "n - 1 AS n", f"{POSITION} AS last")
-    spans = firsts.join(lasts, [FILE_START, "n"]).where(f"last - first < {MAX_RECORD_LINES}")
-    spanned = broadcast_if_small(store(spans.selectExpr("first", f"explode(sequence(first, last)) AS {POSITION}")))
-
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "text")))["text"], "\n")
-    joined = lines.join(spanned, POSITION).groupBy("first").agg(text).toDF(POSITION, "text")
-    joined = store(_parse(joined, width).drop("fields", "text"))
-    return lines.join(spanned, POSITION, "left_anti").select(joined.columns).union(joined)
+    return firsts.join(lasts, [FILE_START, "n"]).where(f"last - first < {MAX_RECORD_LINES}").select("first", "last")
 
 
 def _bind(records: DataFrame, feed: Feed, header: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 
 from starhouse.model import tables
 from starhouse.model.feeds import FEEDS, MEMBER_FEED, ORDER_ITEM_FEED, PREFERENCE_FEED, RECORD_FAULT, RECORD_TEXT
+from starhouse.operators import lookup
 from starhouse.plans import exports, jobs
 from starhouse.plans.refresh import full_refresh
 from starhouse.reports import fulfilment, revenue
@@ -18,10 +19,11 @@ from starhouse.sources import csv_files
 from starhouse.sources.csv_feeds import csv_feeds, read_csv_feed, write_csv_feeds
 from starhouse.sources.database import Database, create_statements, embedded_database
 from starhouse.sources.feeds import parquet_feeds
-from starhouse.sources.scratch import scratch_folder
+from starhouse.sources.scratch import materialize, scratch_folder
 from starhouse.sources.warehouse import load_time, stamp
 from tests.compare import assert_same_rows
 from tests.feeds import read_rows, write_feeds
+from tests.plans import shuffled_rows
 
 
 def in_feed_order(rows) -> list[tuple]:
@@ -72,6 +74,27 @@ def test_no_record_is_cut_short_or_split_in_two(spark, settings, tmp_path, line_
     assert [row[1:] for row in rows] == as_written
 
 
+def test_whole_lines_are_stored_once_and_not_shuffled_for_broken_ones(spark, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 100)
+    expected = [(f"M{n}", "Lime" if n % 10 else "Lime,\nfresh") for n in range(200)]
+    records = "".join(f'"{member}","{wish}"\n' for member, wish in expected)
+    (tmp_path / "preferences.csv").write_text(f"MemberID,Preference\n{records}")
+    steps = []
+    rows = read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED, lambda step: steps.append(step) or materialize(step))
+    assert [row[1:3] for row in sorted(rows.collect())] == expected
+    assert shuffled_rows(rows, "feed_pos") == 0
+    assert steps[0].dropna(subset="kept_text").count() == 40
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, -1])
+def test_lines_inside_a_record_keep_their_quotes(spark, monkeypatch, tmp_path, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    (tmp_path / "preferences.csv").write_bytes(b'MemberID,Preference\nM1,"a\n"",b\r\n""""\nc"\n""\n\n"M2",d\n')
+    rows = read_csv_feed(spark, str(tmp_path), PREFERENCE_FEED)
+    assert in_feed_order(rows) == [("M1", 'a\n",b\r\n""\nc'), (None, None), ("M2", "d")]
+
+
 def test_a_feed_without_one_of_its_columns_is_refused(spark, tmp_path):
     (tmp_path / "preferences.csv").write_text("MemberID,Wish\nM1,Lime\n")
     with pytest.raises(ValueError, match="lacks the columns Preference"):
