@@ -19,11 +19,12 @@ from starhouse.plans import exports
 from starhouse.plans.builds import FeedStar
 from starhouse.plans.loads import land_csv_feed, load_tables, quarantine_findings
 from starhouse.plans.refresh import RefreshRefused, full_refresh, initialize, strict_refresh
+from starhouse.quality.findings import with_verdicts
 from starhouse.reports import scripts
 from starhouse.reports.fulfilment import ORDER_TIMINGS, store_order_timings
 from starhouse.session import create_session
 from starhouse.sources import csv_files, files
-from starhouse.sources.csv_feeds import csv_feeds
+from starhouse.sources.csv_feeds import Annotation, csv_feeds
 from starhouse.sources.database import Database
 from starhouse.sources.feeds import Feeds, empty_feeds, parquet_feeds
 from starhouse.sources.warehouse import UnfinishedChange, Warehouse
@@ -57,7 +58,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all nine tables from the six feeds, checking their constraints first."""
-    warehouse, raw = Warehouse(spark, args.warehouse), _read_feeds(spark, args, FEEDS)
+    warehouse, raw = Warehouse(spark, args.warehouse), _read_feeds(spark, args, FEEDS, with_verdicts)
     rebuild = strict_refresh if args.strict else full_refresh
     rebuild(warehouse, raw, Calendar(*args.calendar)).show(truncate=False)
     _update_followers(warehouse, TABLES)
@@ -177,10 +178,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     _output(job.result(), args)
 
 
-def _read_feeds(spark: SparkSession, args: Namespace, feeds: Sequence[Feed]) -> Feeds:
+def _read_feeds(
+    spark: SparkSession, args: Namespace, feeds: Sequence[Feed], annotate: Annotation | None = None
+) -> Feeds:
     if args.feed_format == "parquet":
         return parquet_feeds(spark, args.feeds)
-    return csv_feeds(spark, args.feeds, feeds)
+    return csv_feeds(spark, args.feeds, feeds, annotate=annotate)
 
 
 def _update_followers(warehouse: Warehouse, reloaded: Sequence[Table]) -> None:

@@ -6,7 +6,7 @@ are then paired into records, and whatever does not follow the grammar is kept w
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from starhouse.model.feeds import FEEDS, POSITION, RECORD_FAULT, RECORD_TEXT, Fe
 from starhouse.operators import lookup
 from starhouse.operators.frames import all_of
 from starhouse.operators.running import ROW_BLOCK_BITS, number_rows
+from starhouse.session import compilable_code
 from starhouse.sources import files
 from starhouse.sources.feeds import Feeds
-from starhouse.sources.landing import FILE_PATH, FILE_START, land
+from starhouse.sources.landing import FILE_PATH, FILE_START, land, list_files
 from starhouse.sources.scratch import Store, materialize
 
 # Quotes inside a field are doubled, backslashes are ordinary, and blanks belong to the value.
@@ -35,13 +36,21 @@ RECORDS_PER_FILE = 2_000_000
 # Two quotes further apart than this are taken for two mistakes, and not for the ends of one field.
 MAX_RECORD_LINES = 10_000
 
+# Adds columns to a feed's rows, each computed from the fields of its own row.
+Annotation = Callable[[DataFrame, Feed], DataFrame]
 
-def read_csv_feed(spark: SparkSession, folder: str, feed: Feed, store: Store = materialize) -> DataFrame:
+
+def read_csv_feed(
+    spark: SparkSession, folder: str, feed: Feed, store: Store = materialize, annotate: Annotation | None = None
+) -> DataFrame:
     """The raw rows of one feed, as text, with columns found by header name and further ones ignored.
 
     The first line of every file must be the same header. A quoted line break stays in its field. A record
     with ``surplus_fields`` or ``broken_quotes`` has that as its ``record_fault``, its text as ``record_text``
     and no values, so every load sets it aside.
+
+    Args:
+        annotate: Further columns, which are computed and stored in the one pass over the files.
     """
     single_file = files.join(folder, f"{feed.csv_stem}.csv")
     path = single_file if files.exists(spark, single_file) else files.join(folder, feed.csv_stem)
@@ -51,7 +60,13 @@ def read_csv_feed(spark: SparkSession, folder: str, feed: Feed, store: Store = m
     if absent := [field.header for field in feed.fields if field.header not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
-    parsed = _parse(scan.withColumn("text", F.col("value")), len(header))
+    def parse(texts: DataFrame) -> DataFrame:
+        cells = _parse(texts, len(header))
+        return annotate(cells.withColumns(_values(feed, header)), feed).drop(*feed.columns) if annotate else cells
+
+    texts = scan.withColumn("text", F.col("value"))
+    parsed = parse(texts)
+    notes = parsed.drop(*_parse(texts, len(header)).columns).columns
     names_agree = all_of(F.col(f"_{place}").eqNullSafe(name) for place, name in enumerate(header))
     columns = [
         *parsed.drop(*scan.columns, "text").columns,
@@ -59,7 +74,7 @@ def read_csv_feed(spark: SparkSession, folder: str, feed: Feed, store: Store = m
         (names_agree & F.col("width").eqNullSafe(len(header))).alias("conforms"),
         (F.col("width").isNull() & (F.regexp_count("text", F.lit('"')) % 2 == 1)).alias("is_odd"),
     ]
-    lines = land(parsed, columns, [F.col(FILE_PATH).alias("file")], store)
+    lines = land(parsed, list_files(spark, path), columns, [F.col(FILE_PATH).alias("file")], store)
 
     is_header = F.col(POSITION) == F.col(FILE_START)
     first_misfit = F.min(F.when(is_header & ~F.col("conforms"), F.col(POSITION)))
@@ -69,13 +84,20 @@ def read_csv_feed(spark: SparkSession, folder: str, feed: Feed, store: Store = m
         raise ValueError(f"In {file}, the header does not conform to that of the feed's other files")
 
     lines = lines.where(~is_header)
-    records = _join_broken_lines(lines, len(header), store) if odd_lines else lines
-    return _bind(records.where("quoted IS NOT NULL OR width > 1 OR _0 <> ''"), feed, header)
+    records = _join_broken_lines(lines, len(header), parse, store) if odd_lines else lines
+    return _bind(records.where("quoted IS NOT NULL OR width > 1 OR _0 <> ''"), feed, header, notes)
 
 
-def csv_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, store: Store = materialize) -> Feeds:
+def csv_feeds(
+    spark: SparkSession,
+    folder: str,
+    feeds: Sequence[Feed] = FEEDS,
+    store: Store = materialize,
+    annotate: Annotation | None = None,
+) -> Feeds:
     """Land the feeds of a CSV delivery side by side."""
-    return for_each(spark, feeds, lambda feed: read_csv_feed(spark, folder, feed, store)).__getitem__
+    with compilable_code(spark):
+        return for_each(spark, feeds, lambda feed: read_csv_feed(spark, folder, feed, store, annotate)).__getitem__
 
 
 def write_csv_feeds(spark: SparkSession, raw: Feeds, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -116,7 +138,9 @@ def _line_text(width: int) -> Column:
     return F.coalesce("kept_text", F.concat(F.concat_ws(",", *fields), F.when(F.col("has_return"), "\r").otherwise("")))
 
 
-def _join_broken_lines(lines: DataFrame, width: int, store: Store) -> DataFrame:
+def _join_broken_lines(
+    lines: DataFrame, width: int, parse: Callable[[DataFrame], DataFrame], store: Store
+) -> DataFrame:
     """Replace the lines of each record that spans several by that record.
 
     A record's two ends are odd lines, which are stored apart. The bulk of the lines is therefore only
@@ -139,7 +163,7 @@ def _join_broken_lines(lines: DataFrame, width: int, store: Store) -> DataFrame:
 
     parts = ends.union(others.where("first IS NOT NULL").select("first", POSITION, _line_text(width)))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "text")))["text"], "\n")
-    joined = store(_parse(parts.groupBy("first").agg(whole).toDF(POSITION, "text"), width).drop("text"))
+    joined = store(parse(parts.groupBy("first").agg(whole).toDF(POSITION, "text")).drop("text"))
     return others.where("first IS NULL").select(joined.columns).union(joined)
 
 
@@ -156,14 +180,17 @@ def _spans(odd_lines: DataFrame, store: Store) -> DataFrame:
     return firsts.join(lasts, [FILE_START, "n"]).where(f"last - first < {MAX_RECORD_LINES}").select("first", "last")
 
 
-def _bind(records: DataFrame, feed: Feed, header: list[str]) -> DataFrame:
+def _values(feed: Feed, header: list[str]) -> dict[str, Column]:
+    cells = {field.name: f"_{header.index(field.header)}" for field in feed.fields}
+    return {name: F.expr(f"IF(width <= {len(header)} AND {cell} <> '', {cell}, NULL)") for name, cell in cells.items()}
+
+
+def _bind(records: DataFrame, feed: Feed, header: list[str], notes: list[str]) -> DataFrame:
     fault = f"CASE WHEN width IS NULL THEN 'broken_quotes' WHEN width > {len(header)} THEN 'surplus_fields' END"
-    values = [
-        f"IF(width <= {len(header)}, nullif(_{header.index(field.header)}, ''), NULL) AS {field.name}"
-        for field in feed.fields
-    ]
     text = f"IF(width <= {len(header)}, NULL, {_without_return('kept_text')})"
-    return records.selectExpr(POSITION, *values, f"{fault} AS {RECORD_FAULT}", f"{text} AS {RECORD_TEXT}")
+    return records.withColumns(_values(feed, header)).selectExpr(
+        POSITION, *feed.columns, f"{fault} AS {RECORD_FAULT}", f"{text} AS {RECORD_TEXT}", *notes
+    )
 
 
 def _without_return(text: str) -> str:

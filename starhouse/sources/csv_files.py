@@ -13,7 +13,7 @@ from starhouse.functions.parsing import parse_text
 from starhouse.model.feeds import POSITION, Feed
 from starhouse.operators.keys import first_per_key
 from starhouse.operators.running import number_rows
-from starhouse.sources.landing import FILE_PATH, land
+from starhouse.sources.landing import FILE_PATH, land, list_files
 
 _PIECES_OF = "file_name"
 
@@ -26,7 +26,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     name = F.regexp_replace(FILE_PATH, rf"\A.*?/(?:{_PIECES_OF}=([^/]+)/[^/]+|([^/]+))\z", "$1$2")
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return land(scan, [F.col("value").alias("line_text")], [unescaped.alias("file_name")])
+    listing = list_files(spark, folder, recursiveFileLookup=True)
+    return land(scan, listing, [F.col("value").alias("line_text")], [unescaped.alias("file_name")])
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:

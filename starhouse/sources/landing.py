@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.model.feeds import POSITION
@@ -12,8 +12,17 @@ FILE_PATH = "file_path"
 FILE_START = "file_start"
 
 
+def list_files(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+    """The ``file_path`` of each file that a scan with these options reads. No file is opened."""
+    return spark.read.load(path, "binaryFile", **options).select(F.col("_metadata.file_path").alias(FILE_PATH))
+
+
 def land(
-    scan: DataFrame, columns: Sequence[Column | str], file_columns: Sequence[Column] = (), store: Store = materialize
+    scan: DataFrame,
+    listing: DataFrame,
+    columns: Sequence[Column | str],
+    file_columns: Sequence[Column] = (),
+    store: Store = materialize,
 ) -> DataFrame:
     """Select ``columns`` from a file scan, and add ``feed_pos`` and as ``file_start`` that of the file's first row.
 
@@ -22,20 +31,23 @@ def land(
     the same positions even if the cluster has changed size in between.
 
     Args:
+        listing: The scan's ``list_files``. A path is longer than most rows, so these keep only its hash.
         file_columns: Further columns in terms of ``file_path``, which are computed once per split.
     """
-    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    location = [path.alias(FILE_PATH), start.alias("_start"), F.xxhash64(path, start).alias("_split")]
+    file, start = F.xxhash64("_metadata.file_path"), F.col("_metadata.file_block_start")
+    location = [file.bitwiseXOR(start).alias("_split"), start.alias("_start")]
     landed = store(scan.select(*columns, *location, F.monotonically_increasing_id().alias("_row")))
     # One row per input split: no more than Spark has already listed in order to plan the scan.
-    splits = landed.groupBy(FILE_PATH, "_start", "_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    splits = landed.groupBy("_start", "_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    splits = splits.join(listing, F.xxhash64(FILE_PATH) == F.expr("_split ^ _start"), "left")
+    splits = splits.withColumn(FILE_PATH, F.coalesce(FILE_PATH, F.raise_error("The files changed while being landed")))
     files_in_order = [_natural_order(FILE_PATH), FILE_PATH]
     splits = splits.withColumn("rows_so_far", F.sum("rows").over(Window.orderBy(*files_in_order, "_start")))
     file_start = F.min(F.expr("rows_so_far - rows + 1")).over(Window.partitionBy(FILE_PATH)).alias(FILE_START)
     shift = F.expr("rows_so_far - last AS _shift")
     shifts = store(splits.select("_split", shift, file_start, *file_columns))
     positioned = landed.join(shifts, "_split").withColumn(POSITION, F.expr("_row + _shift"))
-    return positioned.drop(FILE_PATH, "_start", "_split", "_row", "_shift")
+    return positioned.drop("_start", "_split", "_row", "_shift")
 
 
 def _natural_order(name: str) -> Column:

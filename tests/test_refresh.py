@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from starhouse.model import tables
 from starhouse.model.calendar import Calendar
+from starhouse.model.feeds import ORDER_ITEM_FEED as LINES
 from starhouse.plans import builds, jobs
 from starhouse.plans.refresh import RefreshRefused, Violations, full_refresh, strict_refresh
+from starhouse.quality.findings import screen, with_verdicts
 from starhouse.reports import fulfilment, items, members, revenue
-from starhouse.sources.csv_feeds import csv_feeds
+from starhouse.sources import scratch as scratch_space
+from starhouse.sources.csv_feeds import csv_feeds, read_csv_feed
 from starhouse.sources.feeds import parquet_feeds
 from starhouse.sources.warehouse import Warehouse
 from tests import small_chain
@@ -166,6 +169,29 @@ def test_a_refresh_leaves_nothing_in_scratch_space(spark, tmp_path):
     assert {row.table_name: row.rows_stored for row in report.collect()} == small_chain.ROW_COUNTS
 
 
+def test_a_refresh_parses_values_only_while_it_lands_them(spark, tmp_path, monkeypatch):
+    steps, store = [], scratch_space._store
+    monkeypatch.setattr(scratch_space, "_store", lambda folder, rows: steps.append(rows) or store(folder, rows))
+    jobs.warehouse_full_refresh(spark, small_chain.write_parquet(tmp_path / "feeds"))
+    plans = [(rows, rows._jdf.queryExecution().analyzed().toString()) for rows in steps]
+    parsing = [(rows, plan) for rows, plan in plans if "try_cast" in plan]
+    assert len(parsing) == 5
+    assert all(plan.rstrip().endswith("] text") and "file_path" not in rows.columns for rows, plan in parsing)
+
+
+def test_verdicts_given_on_landing_equal_those_given_later(spark, tmp_path):
+    # Made-up records, several of them deliberately corrupted.
+    records = ["OrderID,ItemName,Price", "O1,Tea,1", 'O2,"Two\nLines",2', 'O3,"A\nB",x', "O4,Pie,12,50", ",Tea,3", '"']
+    (tmp_path / "order_items.csv").write_text("\n".join(records))
+    early, late = (
+        screen(read_csv_feed(spark, str(tmp_path), LINES, annotate=annotate), LINES, scratch_space.materialize)
+        for annotate in (with_verdicts, None)
+    )
+    for rows, expected, count in zip(early, late, (5, 4)):
+        assert rows.dtypes == expected.dtypes and rows.count() == count
+        assert_same_rows(rows.collect(), expected.collect())
+
+
 def test_repeated_keys_are_never_published(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(builds, "number_rows", lambda rows, name, position: rows.withColumn(name, F.lit(1)))
     with pytest.raises(ValueError, match="fact_order_status.status_id"):
