@@ -26,8 +26,11 @@ from starhouse.sources.scratch import Store
 FEW_OUTSIDERS = 4096
 SLICE_MEMBERS = 512
 
-# A set of shingles is summed up in 2 ** 3 words of 64 bits.
-_WORD_BITS = 3
+# A set of shingles is summed up in 2 ** 4 words of 64 bits, and in fewer where a text is copied many times.
+# Twice as many would make the test of a pair too long for the JVM to compile.
+_WORD_BITS = 4
+_WORDS = [f"bits_{number}" for number in range(1 << _WORD_BITS)]
+_FEW_WORDS = _WORDS[:8]
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ def verified_groups(members: DataFrame, texts: DataFrame, similarity: Similarity
     """
     # A bound on the tables below that have a few numbers per node.
     size = 4 * FIELD_BYTES * texts.count()
-    differences = store(_differences(_pairs_with_centres(members), texts, similarity))
+    differences = store(_differences(store(_pairs_with_centres(members)), texts, similarity, size))
     close = differences.where(F.size("difference") <= similarity.most_differing(F.col("size") + F.col("centre_size")))
     roots = find_roots(close.select("node", "centre"), store)
     roots = store(follow_roots(texts.selectExpr("node", "node AS root"), roots, size))
@@ -91,36 +94,43 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return pairs.select("node", "centre").distinct()
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame, one: str, other: str) -> DataFrame:
-    for own, partner in (one, other), (other, one):
-        pairs = lookup(pairs, texts.selectExpr(f"node AS {own}", f"text AS text_{own}"), [own], partner)
-    return pairs
+def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity, size: int) -> DataFrame:
+    """The sizes of each text and of its centre, and the shingles that only one of them has.
 
-
-def _differences(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sizes of each text and of its centre, and the shingles that only one of them has."""
-    own, central = (all_shingles(F.col(name), similarity.shingle_chars) for name in ("text_node", "text_centre"))
-    sets = _with_texts(pairs, texts, "centre", "node").withColumns({"own": F.array_distinct(own), "central": central})
+    A centre is cut into shingles once for each slice of its members, and only after its text was shuffled.
+    """
+    shingles = all_shingles(F.col("text"), similarity.shingle_chars)
+    slices = pairs.groupBy("centre").agg(F.ceil(F.count("*") / SLICE_MEMBERS).alias("slices"))
+    centres = slices.join(texts.withColumnRenamed("node", "centre"), "centre")
+    centres = centres.selectExpr("centre", "explode(sequence(0, slices - 1)) AS slice", "text")
+    centres = centres.repartition("centre", "slice").withColumn("central", F.array_distinct(shingles)).drop("text")
+    # A text has no more centres than buckets, so no node is a hot key.
+    members = lookup(pairs, slices, ["centre"], "node", size).join(texts, "node")
+    members = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+    sets = centres.hint("merge").join(members, ["centre", "slice"]).withColumn("own", shingles)
     sides = sets.withColumns({"extra": F.array_except("own", "central"), "lacking": F.array_except("central", "own")})
-    sizes = "size(own) AS size", "size(own) - size(extra) + size(lacking) AS centre_size"
+    sizes = "size(central) + size(extra) - size(lacking) AS size", "size(central) AS centre_size"
     return sides.selectExpr("node", "centre", *sizes, "concat(extra, lacking) AS difference")
 
 
 def _with_payloads(members: DataFrame, differences: DataFrame, store: Store) -> DataFrame:
-    """Add what testing a member takes: its ``size``, its ``difference``, and a bit set of that, ``bits``."""
+    """Add what testing a member takes: its ``size``, its ``difference``, and the words of a bit set of that."""
     keys = ["node", "bucket"]
     found = differences.withColumnRenamed("centre", "bucket").join(broadcast_if_small(members), keys)
     bit, word = "shiftleft(1L, int(shingle & 63))", f"shiftrightunsigned(shingle, {64 - _WORD_BITS})"
-    words = [F.expr(f"bit_or(IF({word} = {number}, {bit}, 0))") for number in range(1 << _WORD_BITS)]
+    words = [F.expr(f"bit_xor(IF(word = {number}, bit, 0)) AS {name}") for number, name in enumerate(_WORDS)]
     shingles = found.select(*keys, F.explode_outer("difference").alias("shingle"))
-    bits = shingles.groupBy(keys).agg(F.array(words).alias("bits"))
+    bits = shingles.selectExpr(*keys, f"{bit} AS bit", f"{word} AS word").groupBy(keys).agg(*words)
     described = found.join(broadcast_if_small(bits, size=len(words) * FIELD_BYTES * members.count()), keys)
-    return store(described.select(*members.columns, F.struct("size", "difference", "bits").alias("payload")))
+    return store(described.select(*members.columns, F.struct("size", "difference", *_WORDS).alias("payload")))
 
 
-def _could_be_close(similarity: Similarity) -> Column:
-    """Every bit in which a pair's bit sets differ stands for a differing shingle, which rules most out cheaply."""
-    at_least = " + ".join(f"bit_count(payload_a.bits[{n}] ^ payload_b.bits[{n}])" for n in range(1 << _WORD_BITS))
+def _could_be_close(similarity: Similarity, words: list[str] = _WORDS) -> Column:
+    """Every bit in which a pair's bit sets differ stands for a differing shingle, which rules most out cheaply.
+
+    A shingle flips its bit, so those that both texts have cancel out and do not hide the others.
+    """
+    at_least = " + ".join(f"bit_count(payload_a.{word} ^ payload_b.{word})" for word in words)
     return F.expr(at_least) <= similarity.most_differing(F.expr("payload_a.size + payload_b.size"))
 
 
@@ -171,11 +181,13 @@ def _pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Si
     # All shingles before a pair's first shared one differ, so in one of the two it comes within half the allowance.
     rarest = rarest.withColumn("is_late", 2 * (F.col("place") - 1) > similarity.most_differing(2 * F.col("size")))
     cells = members.join(rarest.where("count > 1"), "node")
-    summary = "struct(bucket AS centre, payload.size, payload.bits) AS payload"
+    words, step = [f"payload.{word}" for word in _WORDS], len(_FEW_WORDS)
+    folded = [f"{' ^ '.join(words[number::step])} AS {name}" for number, name in enumerate(_FEW_WORDS)]
+    summary = f"struct(bucket AS centre, payload.size, {', '.join(folded)}) AS payload"
     cells = store(cells.selectExpr(summary, "xxhash64(bucket, shingle) AS bucket", "node", "root", "is_late"))
 
     pairs = _pairs_with_outsiders(_unsettled_members(cells, table_bytes(cells), store))
-    pairs = pairs.where(_could_be_close(similarity))
+    pairs = pairs.where(_could_be_close(similarity, _FEW_WORDS))
     pairs = store(pairs.groupBy("a", "b", "root_a", "root_b").agg(F.min("payload_a.centre").alias("centre")))
     sets = members.select("node", "bucket", "payload")
     for own, partner in ("a", "b"), ("b", "a"):

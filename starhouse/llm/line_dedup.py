@@ -2,6 +2,8 @@
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,12 +76,24 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
         firsts = placed.groupBy("root").agg(F.min_by("node", F.struct("document", "line_number")).alias("node"))
         later = store(candidates.select("node").join(firsts, "node", "left_anti"))
         kept = lines.join(broadcast_if_small(later), "node", "left_anti")
-        kept = materialize(kept.groupBy("document").agg(F.collect_list("line_number").alias("kept")))
+        kept = materialize(_per_document(kept, F.col("line_number"), "kept"))
     return _rewrite(documents.drop(*_COUNTS), kept)
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    """Trimming walks through a whole line, so it is left to the lines that begin or end with white space."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in WHITE_SPACE))
+    return F.when(is_padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+
+
+def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    """List a value of the lines by ``document``.
+
+    A document's lines lie in different tasks, so lists made before the shuffle would save nothing.
+    Making them takes a sort, which is faster on a leading number than on a struct.
+    """
+    gathered = lines.select("document", value.alias(name)).repartition("document")
+    return gathered.groupBy("document.digest", "document").agg(F.collect_list(name).alias(name)).drop("digest")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -132,7 +146,7 @@ def _masks(matching: LineMatching) -> list[int]:
 
 def _texts_of(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """Read the few lines that need verifying from the corpus again, which is cheaper than storing all of them."""
-    wanted = candidates.groupBy("document").agg(F.collect_list(F.struct("node", "line_number")).alias("wanted"))
+    wanted = _per_document(candidates, F.struct("node", "line_number"), "wanted")
     wanted = broadcast_if_small(wanted, size=5 * FIELD_BYTES * candidates.count())
     rows = documents.select(document_key().alias("document"), "text").join(wanted, "document")
     rows = rows.select("wanted", F.explode_outer(F.array(F.split(text_or_empty(), "\n"))).alias("lines"))

@@ -66,6 +66,32 @@ def test_lines_from_one_template_are_not_all_paired(table, monkeypatch):
     assert result.where("n_removed > 0").isEmpty() and sum(pairs) < 10_000
 
 
+def test_long_lines_that_only_look_alike_are_ruled_out_before_their_shingles_are_compared(table, monkeypatch):
+    chance, counts, pair_up = random.Random(8), [], buckets._pairs_with_outsiders
+    # Made-up lines: one hex string, each time with twelve other characters spoilt.
+    original = chance.randbytes(450).hex()
+    spoilt = [chance.sample(range(len(original)), 12) for _ in range(150)]
+    lines = ["".join("#" if place in places else char for place, char in enumerate(original)) for places in spoilt]
+
+    def counting(rows):
+        pairs = pair_up(rows)
+        counts.extend([pairs.count(), pairs.where(buckets._could_be_close(LineMatching().similarity())).count()])
+        return pairs
+
+    monkeypatch.setattr(buckets, "_pairs_with_outsiders", counting)
+    result = dedup_lines(table(enumerate(lines)))
+    assert [row.text for row in sorted(result.collect())] == by_comparing_all_pairs(lines)
+    paired, compared = counts
+    assert paired > 1000 and compared < paired / 10
+
+
+def test_any_white_space_at_either_end_of_a_line_is_ignored(table):
+    spaces = " \t\v\f\r"
+    padded = [line for space in spaces for line in (f"{space}né", f"né{space}", space)]
+    result = dedup_lines(table([(1, "né"), (2, "\n".join([*padded, "n é", "né\u00a0"]))]))
+    assert [row.text for row in sorted(result.collect())] == ["né", "\n".join([*spaces, "n é", "né\u00a0"])]
+
+
 def test_odd_documents_keep_their_rows_and_columns(table, odd_documents):
     endless = table([(7, "Again and again\n" * 100_000)])
     result = dedup_lines(odd_documents.unionByName(endless, allowMissingColumns=True))
